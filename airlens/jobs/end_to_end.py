@@ -48,7 +48,7 @@ def responses_to_ranking(
 
     def load() -> dict:
         batch = Load(scan_staged_lines(run / "staging"), warehouse, run_id)
-        batch.merge() if merge else batch.append()
+        batch.run(merge)
         report = batch.report()
         stored = warehouse.measurements.read().where(F.col("id") > before["last_id"]).count()
         reconcile(staged=report.staged, stored_or_quarantined=stored + report.quarantined)

@@ -69,8 +69,7 @@ def ingest_readings(source: PullSource, staging: Folder, reports: Folder, scope:
     """
     targets = materialize(stations.target_stations(source.station_catalog, scope.cities))
     pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging))) if staging.exists() else targets
-    wanted = replies.filter_core_parameters(replies.current_sensors(source.sensor_listings), scope.parameters)
-    sensors = materialize(pull.join_station_sensors(pending, wanted))
+    sensors = materialize(pull.wanted_sensors(pending, source.sensor_listings, scope.parameters))
 
     def report_skipped() -> None:
         requests = replies.request_log(source.sensor_listings, source.day_responses)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.sources.scratch import materialize
+
 _BLOCK_BITS = 16
 _SECTION_BITS = 24
 _BAND_BITS = 18
@@ -54,14 +56,16 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     between keys. Numbers depend on the keys alone, so a retried task gives the same ones.
     """
     blocked = rows.withColumn("_block", F.shiftright(key, _BLOCK_BITS))
-    blocks = blocked.groupBy("_block").count().withColumn("_section", F.shiftright("_block", _SECTION_BITS))
+    blocks = materialize(blocked.groupBy("_block").count()).withColumn("_section", F.shiftright("_block", _SECTION_BITS))
     sections = blocks.groupBy("_section").agg(F.sum("count").alias("count"))
     section_starts = sections.select("_section", rows_before("count", [], "_section").alias("_start"))
     block_starts = blocks.join(section_starts, "_section").select(
         "_block", (F.col("_start") + rows_before("count", ["_section"], "_block")).alias("_start")
     )
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(key))
-    return blocked.join(block_starts, "_block").select(*rows.columns, (F.col("_start") + place).alias(name))
+    placed = blocked.withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(key)))
+    return placed.join(block_starts, "_block", "left").select(
+        *rows.columns, (F.col("_start") + F.col("_place")).alias(name)
+    )
 
 
 def rank_by_score(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """From stations, their sensors and the sensors' days to flat readings, and what is still missing."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from airlens.functions.dates import days_spanned
 from airlens.operators import replies
 from airlens.schemas import STAGING_COLUMNS
-from airlens.standards import LOOKBACK_DAYS, PullScope
+from airlens.standards import CORE_PARAMETERS, LOOKBACK_DAYS, PullScope
 
 
 def filter_lookback(rows: DataFrame, run_date: date, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -21,7 +22,12 @@ def join_station_sensors(stations: DataFrame, sensors: DataFrame) -> DataFrame:
     return sensors.join(stations, "location_id")
 
 
-def join_sensor_days(station_sensors: DataFrame, days: DataFrame) -> DataFrame:
+def wanted_sensors(stations: DataFrame, listings: DataFrame, parameters: Sequence[str] = CORE_PARAMETERS) -> DataFrame:
+    """The current sensors of the given stations and pollutants, each with the columns of its station."""
+    return join_station_sensors(stations, replies.filter_core_parameters(replies.current_sensors(listings), parameters))
+
+
+def join_station_sensor_days(station_sensors: DataFrame, days: DataFrame) -> DataFrame:
     """Each day with the columns of its sensor and station. A sensor without days yields nothing."""
     return days.join(station_sensors, "sensor_id")
 
@@ -39,7 +45,7 @@ def pull_readings(station_sensors: DataFrame, day_replies: DataFrame, scope: Pul
     """
     wanted = day_replies.join(station_sensors, "sensor_id", "left_semi")
     days = filter_lookback(replies.reported_days(wanted), scope.run_date, scope.lookback_days)
-    return flatten_readings(join_sensor_days(station_sensors, replies.latest_days(days)))
+    return flatten_readings(join_station_sensor_days(station_sensors, replies.latest_days(days)))
 
 
 def skipped_subjects(stations: DataFrame, station_sensors: DataFrame, log: DataFrame) -> DataFrame:

@@ -35,14 +35,17 @@ def normalize_city(stations: DataFrame, aliases: Mapping[str, str] = CITY_ALIASE
     return stations.replace(dict(aliases), subset=["city"]) if aliases else stations
 
 
+def catalog_stations(catalog: DataFrame) -> DataFrame:
+    """The ``location_id``, ``location_name`` and ``city`` of every station."""
+    stations = resolve_city(first_entries(catalog, "name", "locality"))
+    return stations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name"), "city")
+
+
 def target_stations(
     catalog: DataFrame, cities: Sequence[str] = TARGET_CITIES, aliases: Mapping[str, str] = CITY_ALIASES
 ) -> DataFrame:
-    """The ``location_id``, ``location_name`` and folded ``city`` of every station in the target cities."""
-    chosen = filter_target_cities(resolve_city(first_entries(catalog, "name", "locality")), cities)
-    return normalize_city(chosen, aliases).select(
-        F.col("id").alias("location_id"), F.col("name").alias("location_name"), "city"
-    )
+    """The ``catalog_stations`` of the target cities. Aliases are folded after the choice."""
+    return normalize_city(filter_target_cities(catalog_stations(catalog), cities), aliases)
 
 
 def search_stations(stations: DataFrame, text: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airlens.jobs import catalog, ingest
 from airlens.operators import identity, pull, replies, stations
 from airlens.plans.rehearsal import DEFAULT_SCOPE, land_pull_inputs
+from airlens.schemas import STAGING_COLUMNS
 from airlens.sources.landing import Landing, scan_catalog_json, write_catalog_json
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
@@ -65,6 +66,16 @@ def city_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.city_station_summary(Snapshot(spark, data_dir).station_catalog)
 
 
+def top_cities_by_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 cities with most stations in the saved catalog."""
+    return stations.top_cities_by_stations(city_station_summary(spark, data_dir))
+
+
+def completed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that a resumed pull will skip, because they have a staged line."""
+    return stations.completed_stations(Snapshot(spark, data_dir).staged_readings)
+
+
 def pending_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target stations that a resumed pull still has to fetch."""
     return stations.pending_stations(target_stations(spark, data_dir), Snapshot(spark, data_dir).staged_readings)
@@ -90,6 +101,15 @@ def scan_day_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.reported_days(landing.day_responses.dropDuplicates(["response_id"])).drop("fetched_at")
 
 
+def join_station_sensor_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value of every sensor-day with its station, for all cities, pollutants and dates."""
+    snapshot = Snapshot(spark, data_dir)
+    sensors = replies.current_sensors(snapshot.sensor_listings)
+    station_sensors = pull.join_station_sensors(stations.catalog_stations(snapshot.station_catalog), sensors)
+    days = replies.latest_days(replies.dated_days(snapshot.day_responses))
+    return pull.join_station_sensor_days(station_sensors, days).select("sensor_id", *STAGING_COLUMNS)
+
+
 def failed_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store failed requests apart from good ones; the stations and sensors concerned, and whether they recovered."""
     failures = ingest.report_failed_requests(Snapshot(spark, data_dir), scratch_folder(spark, "requests"))

@@ -57,12 +57,20 @@ SEARCH_STATIONS = f"SELECT entry_no, id, name, locality FROM station_catalog WHE
 
 CITY_STATION_SUMMARY = f"WITH {ENTRIES} {_CITY_SUMMARY} FROM entries GROUP BY 1"
 
+TOP_CITIES_BY_STATIONS = f"{CITY_STATION_SUMMARY} ORDER BY 2 DESC, 1 LIMIT 15"
+
+COMPLETED_STATIONS = "SELECT DISTINCT location_id FROM staged_readings WHERE location_id IS NOT NULL"
+
 PENDING_STATIONS = f"WITH {TARGETS} SELECT * FROM targets ANTI JOIN staged_readings USING (location_id)"
 
 SCAN_SENSOR_LISTINGS = f"WITH {REGISTER} SELECT *, coalesce(parameter IN {CORE}, false) AS is_core FROM register"
 
 SCAN_DAY_RESPONSES = f"WITH {DAYS} SELECT * EXCLUDE (fetched_at) FROM days"
 
+JOIN_STATION_SENSOR_DAYS = f"""WITH {ENTRIES}, {REGISTER}, {LATEST_DAYS}
+SELECT sensor_id, location_id, name AS location_name, {CITY} AS city, parameter, date, value, unit
+FROM entries JOIN register ON location_id = id JOIN latest_days USING (sensor_id)"""
+
 FAILED_REQUEST_REPORT = """WITH requests AS (
     SELECT 'station' AS kind, location_id AS subject_id, response_id, fetched_at, coalesce(status, 0) AS status
     FROM sensor_listings

@@ -1,0 +1,17 @@
+"""The daily city levels of a snapshot, on which most queries build."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airlens.operators import daily
+from airlens.sources.snapshot import Snapshot
+
+
+def daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily city means, for queries that do not need the station count."""
+    snapshot = Snapshot(spark, data_dir)
+    return daily.daily_means(snapshot.measurements, snapshot.locations)
+
+
+def scored_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``daily_levels`` with their limits and scores."""
+    return daily.city_daily_aqi(daily_levels(spark, data_dir), Snapshot(spark, data_dir).thresholds)

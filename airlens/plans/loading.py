@@ -58,6 +58,19 @@ def staged_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.staged_profile(lines).orderBy("section", F.desc("n"), "item")
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns at each stage, from the catalog through staging to the warehouse."""
+    snapshot = Snapshot(spark, data_dir)
+    return staged.row_counts(
+        {
+            "station_catalog": snapshot.station_catalog,
+            "staged_readings": snapshot.staged_readings.select(*STAGING_COLUMNS),
+            "locations": snapshot.locations,
+            "measurements": snapshot.measurements,
+        }
+    )
+
+
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged cell that the warehouse's column rules would reject."""
     return staged.check_column_rules(Snapshot(spark, data_dir).staged_readings)
@@ -109,7 +122,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: lines_from_staging_csv(Snapshot(spark, data_dir), work), warehouse.create_tables
     )
     load = Load(lines, warehouse, LOAD_ID)
-    load.append()
+    load.run()
     report = load.report()
     reconcile(staged=report.staged, stored_or_quarantined=report.stored_readings + report.quarantined)
     return join_locations(warehouse.measurements.read(), warehouse.locations.read()).select(*STAGING_COLUMNS)
@@ -124,7 +137,7 @@ def guarded_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for attempt, lines in enumerate([snapshot.staged_readings, of_new_stations, of_new_stations], start=1):
         load, clashing = Load(lines, warehouse, f"attempt-{attempt}"), 0
         try:
-            load.append()
+            load.run()
         except LoadRefused as refusal:
             log.warning("attempt %d was refused: %s", attempt, refusal)
             clashing = refusal.clashing_stations
@@ -145,7 +158,7 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, folder = Snapshot(spark, data_dir).staged_readings, scratch_folder(spark, "restart")
     Load(lines, Warehouse(folder), LOAD_ID).append_stations()
     for _ in ("restart", "rerun"):
-        Load(lines, Warehouse(folder), LOAD_ID).append()
+        Load(lines, Warehouse(folder), LOAD_ID).run()
     warehouse = Warehouse(folder)
     totals = warehouse.measurements.read().groupBy("location_id").agg(*reading_totals())
     return warehouse.locations.read().join(totals, "location_id")

@@ -26,6 +26,12 @@ UNION ALL SELECT 'city', city, count(*) FROM staged_readings WHERE city <> '' GR
 UNION ALL SELECT 'parameter', parameter, count(*) FROM staged_readings WHERE parameter <> '' GROUP BY parameter
 ORDER BY section, n DESC, item"""
 
+ROW_COUNTS = """
+SELECT 'station_catalog' AS table_name, count(*) AS row_count, CAST(6 AS BIGINT) AS column_count FROM station_catalog
+UNION ALL SELECT 'staged_readings', count(*), 7 FROM staged_readings
+UNION ALL SELECT 'locations', count(*), 3 FROM locations
+UNION ALL SELECT 'measurements', count(*), 6 FROM measurements"""
+
 CHECK_COLUMN_RULES = " UNION ALL ".join(
     f"SELECT line_no, '{column}' AS column_name, '{reason}' AS reason FROM staged_readings WHERE {condition}"
     for column, reason, condition in [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens.models import apportionment, clusters, faults, imputation, next_day, offsets
 from airlens.operators.daily import daily_means
 from airlens.operators.units import convert_units
-from airlens.plans.reports import daily_levels
+from airlens.plans.levels import daily_levels
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.jobs import upkeep
-from airlens.operators import clipping, quality, sketches, station_health
+from airlens.operators import clipping, daily, quality, sketches, station_health
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
 
@@ -33,6 +33,13 @@ def outlier_drilldown(
     return quality.outlier_drilldown(snapshot.measurements, snapshot.locations, city, parameter, dates)
 
 
+def apply_sanity_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The believable readings, on which all reports rest, each with its station's name and city."""
+    snapshot = Snapshot(spark, data_dir)
+    kept = daily.apply_sanity_caps(snapshot.measurements)
+    return daily.join_locations(kept, snapshot.locations).select(*kept.columns, "location_name", "city")
+
+
 def sanity_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the readings into kept and quarantined by the sanity caps; an account of every reading."""
     snapshot = Snapshot(spark, data_dir)

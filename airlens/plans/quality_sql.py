@@ -11,6 +11,8 @@ SELECT location_name, date, value FROM placed
 WHERE lower(city) = 'mumbai' AND lower(parameter) = 'pm25' AND date IN ('2026-05-01', '2026-05-02', '2026-05-08')
 ORDER BY 2, 3 DESC NULLS LAST, 1"""
 
+APPLY_SANITY_CAPS = f"WITH {KEPT} SELECT * FROM kept"
+
 SANITY_CAP_AUDIT = f"""WITH {PLACED}
 SELECT city, parameter,
        CASE WHEN {CAP} IS NULL THEN 'no_cap' WHEN value IS NULL THEN 'null_value' WHEN value > {CAP} THEN 'over_cap'

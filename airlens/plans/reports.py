@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airlens.jobs import publish
 from airlens.operators import daily, dashboard, drilldown, reports, units
+from airlens.plans.levels import daily_levels, scored_levels
 from airlens.sources import views
-from airlens.sources.folders import Folder
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.sql_text import parquet_relation
@@ -23,17 +23,6 @@ MAIN_MEASURES = {
 }
 
 
-def daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's daily city means, for queries that do not need the station count."""
-    snapshot = Snapshot(spark, data_dir)
-    return daily.daily_means(snapshot.measurements, snapshot.locations)
-
-
-def scored_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``daily_levels`` with their limits and scores."""
-    return daily.city_daily_aqi(daily_levels(spark, data_dir), Snapshot(spark, data_dir).thresholds)
-
-
 def city_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pollutant's mean per city and day, without implausible readings."""
     snapshot = Snapshot(spark, data_dir)
@@ -75,6 +64,13 @@ def weekday_series(spark: SparkSession, data_dir: str, *, city: str = "delhi", p
     return reports.weekday_series(weekday_pattern(spark, data_dir), city, parameter)
 
 
+def slice_city_parameter(
+    spark: SparkSession, data_dir: str, *, city: str = "delhi", parameter: str = "pm25"
+) -> DataFrame:
+    """One city's scored days for one pollutant, whatever the case of the request."""
+    return reports.slice_city_parameter(city_daily_aqi(spark, data_dir), city, parameter)
+
+
 def lookup_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both limits of every pollutant measured in a city, keeping pollutants that have none."""
     snapshot = Snapshot(spark, data_dir)
@@ -133,7 +129,7 @@ def unit_converted_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six reports as views of the session and as extracts; the size and checksum of each extract."""
     snapshot = Snapshot(spark, data_dir)
-    tables = {name: parquet_relation(Folder(spark, snapshot.path(name)).uri()) for name in views.BASE_TABLES}
+    tables = {name: parquet_relation(snapshot.files(name).uri()) for name in views.BASE_TABLES}
     views.register_views(spark, tables=tables)
     extracts = publish.write_report_extracts(
         snapshot.measurements, snapshot.locations, snapshot.thresholds, scratch_folder(spark, "extracts")

@@ -48,6 +48,8 @@ WEEKDAY_SERIES = f"""SELECT * FROM ({WEEKDAY_PATTERN})
 WHERE lower(city) = 'delhi' AND lower(parameter) = 'no2'
 ORDER BY strpos('MonTueWedThuFriSatSun', left(day_of_week, 3)), city"""
 
+SLICE_CITY_PARAMETER = f"{CITY_DAILY_AQI} WHERE lower(city) = 'delhi' AND lower(parameter) = 'pm25'"
+
 LOOKUP_LIMITS = f"""WITH {PLACED}
 SELECT city, placed.parameter, count(*) AS readings, who_limit, cpcb_limit, t.parameter IS NOT NULL AS has_threshold
 FROM placed LEFT JOIN pollutant_thresholds t ON placed.parameter = t.parameter GROUP BY ALL"""

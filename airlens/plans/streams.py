@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.operators import pull, replies, stations
+from airlens.operators import pull, stations
 from airlens.operators.daily import join_locations
 from airlens.plans.loading import reading_totals
 from airlens.plans.rehearsal import replay
@@ -41,9 +41,8 @@ def _replay_measurements(snapshot: Snapshot, work: Folder, start: _Start) -> Non
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat readings of the target stations, appended as daily replies land."""
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "stream")
-    sensors = replies.filter_core_parameters(replies.current_sensors(snapshot.sensor_listings))
-    wanted = materialize(pull.join_station_sensors(stations.target_stations(snapshot.station_catalog), sensors))
-    job = ReadingIngest(work / "output", wanted)
+    sensors = pull.wanted_sensors(stations.target_stations(snapshot.station_catalog), snapshot.sensor_listings)
+    job = ReadingIngest(work / "output", materialize(sensors))
     _replay_day_responses(snapshot, work, job.start)
     return job.readings.read()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import causes, trends
-from airlens.plans.reports import daily_levels, scored_levels
+from airlens.plans.levels import daily_levels, scored_levels
 
 
 def rolling_city_average(spark: SparkSession, data_dir: str) -> DataFrame:

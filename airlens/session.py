@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes each, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Jobs and micro-batches repeat the same plans, so generated code is kept and shared between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression would triple the calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,22 +1,30 @@
-"""The input tables as Parquet files in one folder."""
+"""The input tables in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
+from airlens.sources.folders import Folder
+from airlens.sources.versioned import VersionedTable
 
 
 class Snapshot:
-    """Reads ``<data_dir>/<name>.parquet``, a file or a folder of files, with the table's declared schema."""
+    """Reads ``<data_dir>/<name>.parquet``, a file or a folder of files, with the table's declared schema.
+
+    The folder of a warehouse serves as well, for queries that read only its three core tables.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self._folder = Folder(spark, str(data_dir))
 
-    def path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+    def files(self, name: str) -> Folder:
+        return self._folder / f"{name}.parquet"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self.path(name))
+        return self._folder.spark.read.schema(schema).parquet(self.files(name).path)
+
+    def _read_core(self, name: str, schema: str) -> DataFrame:
+        stored = self._folder / name
+        return VersionedTable(stored, schema).read() if stored.latest_version() else self._read(name, schema)
 
     @property
     def station_responses(self) -> DataFrame:
@@ -40,15 +48,15 @@ class Snapshot:
 
     @property
     def locations(self) -> DataFrame:
-        return self._read("locations", schemas.LOCATIONS)
+        return self._read_core("locations", schemas.LOCATIONS)
 
     @property
     def measurements(self) -> DataFrame:
-        return self._read("measurements", schemas.MEASUREMENTS)
+        return self._read_core("measurements", schemas.MEASUREMENTS)
 
     @property
     def thresholds(self) -> DataFrame:
-        return self._read("pollutant_thresholds", schemas.POLLUTANT_THRESHOLDS)
+        return self._read_core("pollutant_thresholds", schemas.POLLUTANT_THRESHOLDS)
 
     @property
     def fault_reviews(self) -> DataFrame:

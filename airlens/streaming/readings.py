@@ -10,7 +10,7 @@ from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
-from airlens.streaming.runner import start_stream
+from airlens.streaming.runner import mirror_aggregate, start_stream
 
 _STATION_DAYS = "location_id bigint, parameter string, date date"
 
@@ -98,11 +98,8 @@ class StationWatch:
         self.last_dates = VersionedTable(output / "last_dates", "location_id bigint, last_date date")
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
-        changed = station_health.last_report_dates(measurements)
-        return start_stream(changed, self.apply_batch, self._output, interval, output_mode="update")
-
-    def apply_batch(self, changed_stations: DataFrame, label: str) -> None:
-        self.last_dates.upsert(changed_stations, ["location_id"], label)
+        last_dates = station_health.last_report_dates(measurements)
+        return mirror_aggregate(last_dates, self.last_dates, ["location_id"], self._output, interval)
 
     def states(self, locations: DataFrame) -> DataFrame:
         """Every station as active, silent or never heard from, by the stored dates."""

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airlens.functions.dates import utc_date, utc_hour
 from airlens.operators import replies
-from airlens.operators.pull import join_sensor_days
+from airlens.operators.pull import join_station_sensor_days
 from airlens.schemas import DAY_RESPONSES
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
-from airlens.streaming.runner import start_stream
+from airlens.streaming.runner import mirror_aggregate, start_stream
 
 
 class ReadingIngest:
@@ -41,9 +41,10 @@ class ReadingIngest:
         seen = self._seen.read(self._seen.months_of(arrived))
         with cached(arrived.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")) as new:
             good, failed = replies.split_failed_responses(new)
+            readings = join_station_sensor_days(self._station_sensors, replies.dated_days(good))
             concurrently(
                 batch.sparkSession,
-                lambda: self.readings.append(join_sensor_days(self._station_sensors, replies.dated_days(good)), label),
+                lambda: self.readings.append(readings, label),
                 lambda: self.failed.append(failed, label),
             )
             # Last, so that a repeated batch still finds its replies new.
@@ -67,9 +68,10 @@ class LatestReadings:
     def start(self, day_responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(replies.dated_days(day_responses), self.apply_batch, self._output, interval)
 
-    def apply_batch(self, days: DataFrame, label: str) -> None:
-        months = self.current.months_of(days)
-        self.current.replace(replies.latest_days(days.unionByName(self.current.read(months))), label, months)
+    def apply_batch(self, batch: DataFrame, label: str) -> None:
+        with cached(batch) as days:
+            months = self.current.months_of(days)
+            self.current.replace(replies.latest_days(days.unionByName(self.current.read(months))), label, months)
 
 
 class RequestHealth:
@@ -103,7 +105,4 @@ class RequestHealth:
                 F.sum("days").alias("days_delivered"),
             )
         )
-        return start_stream(hours, self.apply_batch, self._output, interval, output_mode="update")
-
-    def apply_batch(self, changed_hours: DataFrame, label: str) -> None:
-        self.hourly.upsert(changed_hours, ["hour_start"], label)
+        return mirror_aggregate(hours, self.hourly, ["hour_start"], self._output, interval)

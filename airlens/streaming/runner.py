@@ -7,7 +7,7 @@ No stream has a watermark. Stations report weeks late and the service revises ol
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airlens.schemas import MEASUREMENTS
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
+from airlens.sources.versioned import VersionedTable
 
 
 def stream_measurements(inbox: Folder) -> DataFrame:
@@ -29,20 +30,31 @@ def start_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply_batch(rows, label)`` for every micro-batch with rows, keeping the checkpoint under ``state``.
+    """Call ``apply_batch(rows, label)`` for every micro-batch, keeping the checkpoint under ``state``.
 
     With an ``interval`` such as "5 minutes" the stream keeps running. Without one it works off what has arrived and
     ends, which suits a scheduler.
     """
     checkpoint = state / "checkpoint"
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        # Counting runs the whole batch, which stateful operators need even when every change is then skipped.
-        with cached(batch) as rows:
-            if rows.count():
-                apply_batch(rows, f"{stream_id}-{batch_id}")
+        apply_batch(batch, f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
-    return writer.foreachBatch(apply_once).trigger(**trigger).start()
+    return writer.foreachBatch(apply_labelled).trigger(**trigger).start()
+
+
+def mirror_aggregate(
+    aggregate: DataFrame, table: VersionedTable, keys: Sequence[str], state: Folder, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by upserting the groups that each micro-batch changes."""
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        with cached(batch) as changed:
+            # Spark saves its state only if the batch runs in full, also when the table has this change already.
+            if changed.count():
+                table.upsert(changed, keys, label)
+
+    return start_stream(aggregate, upsert, state, interval, output_mode="update")
