@@ -98,7 +98,5 @@ def profile_staging(staging: Folder, reports: Folder) -> DataFrame:
 def report_failed_requests(source: PullSource, output: Folder) -> DataFrame:
     """Store the log of requests under ``outcome=failed`` and ``outcome=good``, and sum up the failures from it."""
     requests = replies.request_log(source.sensor_listings, source.day_responses)
-    with output.new_version() as draft:
-        outcome = F.when(replies.succeeded(), "good").otherwise("failed")
-        requests.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(draft.path)
-    return replies.failed_requests(output.spark.read.schema(requests.schema).parquet(output.latest_version().path))
+    outcome = F.when(replies.succeeded(), "good").otherwise("failed")
+    return replies.failed_requests(save_report(requests.withColumn("outcome", outcome), output, ["outcome"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airlens.jobs.load import Load
 from airlens.jobs.reporting import log
 from airlens.operators import daily, quality, sketches, staged
-from airlens.schemas import CITY_DAY, MEASUREMENTS
+from airlens.schemas import CITY_DAY
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
@@ -76,10 +76,7 @@ def audit_sanity_caps(measurements: DataFrame, locations: DataFrame, output: Fol
     """
     verdict = F.when(F.col("outcome").isin(*quality.KEPT_OUTCOMES), "kept").otherwise("quarantined")
     judged = measurements.withColumn("outcome", quality.cap_outcome()).withColumn("verdict", verdict)
-    with output.new_version() as draft:
-        judged.write.partitionBy("verdict", "outcome").parquet(draft.path)
-    stored = output.spark.read.schema(f"{MEASUREMENTS}, verdict string, outcome string")
-    return quality.sanity_cap_audit(stored.parquet(output.latest_version().path), locations)
+    return quality.sanity_cap_audit(save_report(judged, output, partition_by=["verdict", "outcome"]), locations)
 
 
 def summarise_network_coverage(measurements: DataFrame, output: Folder) -> DataFrame:

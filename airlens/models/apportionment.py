@@ -30,24 +30,28 @@ SOURCE_GUESSES = {
     "other": {"pm25": 0.2, "pm10": 0.1, "no2": 0.1, "so2": 0.1, "co": 0.1, "o3": 1.0},
 }
 
-# How strongly a day's blend is pulled towards the typical one. It decides what unmeasured pollutants leave open.
-_PRIOR_WEIGHT = 0.005
 _SWEEPS = 20
+# Each refit is carried this much further in its direction, which saves more than half of the passes over the data.
+_MOMENTUM = 0.6
+# A faint pull towards the typical blend. It only settles what unmeasured pollutants leave open; a stronger one would
+# make all cities look alike.
+_PRIOR_WEIGHT = 1e-4
 
 
-def _blender(profiles: np.ndarray) -> Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function from city-days to their levels, weights (both pollutant x day) and best blends (source x day).
+def _blender(profiles: np.ndarray) -> Callable[[pd.DataFrame], tuple[np.ndarray, ...]]:
+    """A function from city-days to their best blends (source x day) and levels, weights, misses (pollutant x day).
 
     A level's uncertainty grows with its size, so spikes do not steer the fit. A missing level has no weight.
     """
     pollutants, prior, sweeps = list(CORE_PARAMETERS), _PRIOR_WEIGHT, _SWEEPS
 
-    def blend(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def blend(days: pd.DataFrame) -> tuple[np.ndarray, ...]:
         measured = days[pollutants].to_numpy(dtype=float).T
         levels, weights = np.nan_to_num(measured), np.nan_to_num((1 + measured) ** -2)
         gram = np.einsum("sp,tp,pn->stn", profiles, profiles, weights) + prior * np.eye(len(profiles))[:, :, None]
         moments = np.einsum("sp,pn->sn", profiles, weights * levels) + prior
-        return levels, weights, nonnegative_least_squares(gram, moments, np.ones_like(moments), sweeps)
+        blends = nonnegative_least_squares(gram, moments, np.ones_like(moments), sweeps)
+        return blends, levels, weights, np.nan_to_num(measured - np.einsum("sp,sn->pn", profiles, blends))
 
     return blend
 
@@ -58,29 +62,30 @@ def _refit(days: DataFrame, profiles: np.ndarray, can_emit: np.ndarray) -> tuple
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            levels, weights, blends = blend(batch)
+            blends, levels, weights, misses = blend(batch)
             gram = np.einsum("sn,tn,pn->stp", blends, blends, weights)
             moments = np.einsum("sn,pn->sp", blends, weights * levels)
-            error = np.sum(weights * (levels - np.einsum("sp,sn->pn", profiles, blends)) ** 2)
-            sums = np.concatenate([gram.ravel(), moments.ravel(), [error]])
+            sums = np.concatenate([gram.ravel(), moments.ravel(), [np.sum(weights * misses**2)]])
             yield pd.DataFrame({"entry": np.arange(len(sums)), "sum": sums})
 
     sums = np.zeros((sources + 1) * profiles.size + 1)
     for entry, total in days.mapInPandas(summarise, "entry bigint, sum double").groupBy("entry").sum("sum").collect():
         sums[entry] = total
-    gram, moments = np.split(sums[:-1].reshape(sources + 1, sources, pollutants), [sources])
-    return nonnegative_least_squares(gram * can_emit[:, None], moments[0] * can_emit, profiles, _SWEEPS), sums[-1]
+    equations, error = sums[:-1].reshape(sources + 1, sources, pollutants), sums[-1]
+    gram, moments = equations[:-1] * can_emit[:, None], equations[-1] * can_emit
+    return nonnegative_least_squares(gram, moments, profiles, _SWEEPS), error
 
 
 def fit_source_profiles(days: DataFrame, max_passes: int = 20, tolerance: float = 0.02) -> np.ndarray:
     """The profiles (source x pollutant), refitted until a pass lowers the error by less than ``tolerance`` of it."""
-    profiles = np.array([[guess.get(name, 0.0) for name in CORE_PARAMETERS] for guess in SOURCE_GUESSES.values()])
-    can_emit, last_error = profiles > 0, np.inf
+    guesses = np.array([[guess.get(name, 0.0) for name in CORE_PARAMETERS] for guess in SOURCE_GUESSES.values()])
+    trial, earlier, earlier_error = guesses, guesses, np.inf
     for _ in range(max_passes):
-        profiles, error = _refit(days.select(*CORE_PARAMETERS), profiles, can_emit)
-        if error >= last_error * (1 - tolerance):
+        profiles, error = _refit(days.select(*CORE_PARAMETERS), trial, guesses > 0)
+        if error >= earlier_error * (1 - tolerance):
             break
-        last_error = error
+        trial = np.maximum(profiles + _MOMENTUM * (profiles - earlier), 0.0)
+        earlier, earlier_error = profiles, error
     log.info("source profiles over %s: %s", CORE_PARAMETERS, dict(zip(SOURCE_GUESSES, profiles.round(3).tolist())))
     return profiles
 
@@ -90,9 +95,9 @@ def _city_shares(days: DataFrame, profiles: np.ndarray) -> DataFrame:
 
     def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            levels, weights, blends = blend(batch)
-            missed = np.abs(levels - np.einsum("sp,sn->pn", profiles, blends)) * (weights > 0)
-            yield batch[["city"]].assign(**dict(zip(sources, blends)), missed=missed.sum(0), measured=levels.sum(0))
+            blends, levels, _, misses = blend(batch)
+            fit = {"missed": np.abs(misses).sum(axis=0), "measured": levels.sum(axis=0)}
+            yield batch[["city"]].assign(**dict(zip(sources, blends)), **fit)
 
     columns = ", ".join(f"{name} double" for name in (*sources, "missed", "measured"))
     cities = (

@@ -27,10 +27,11 @@ def city_profiles(daily: DataFrame, parameters: Sequence[str] = CORE_PARAMETERS)
 
 def _assign_clusters(profiles: DataFrame, parameters: Sequence[str], k: int, starts: int) -> DataFrame:
     """Add ``cluster``, numbered from 0 without gaps, from the best of several k-means fits."""
-    if profiles.isEmpty():
+    k = min(k, profiles.select(*parameters).distinct().count())
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*parameters)))
-    fits = [partial(KMeans(k=k, seed=seed, maxIter=50).fit, points) for seed in range(starts)]
+    fits = [partial(KMeans(k=k, seed=seed, initSteps=max(k - 1, 2), maxIter=50).fit, points) for seed in range(starts)]
     best = min(concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
     used = [cluster for cluster, size in enumerate(best.summary.clusterSizes) if size]
     number = F.array_position(F.lit(used), F.col("prediction")) - 1

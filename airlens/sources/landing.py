@@ -67,6 +67,10 @@ class Landing:
     def catalog_folder(self) -> Folder:
         return self.folder / "station_catalog"
 
+    @property
+    def days_folder(self) -> Folder:
+        return self.folder / "day_responses"
+
     @property
     def station_catalog(self) -> DataFrame:
         return scan_catalog_json(self.catalog_folder)
@@ -85,7 +89,7 @@ class Landing:
 
     @property
     def day_responses(self) -> DataFrame:
-        return scan_json(self.folder / "day_responses", schemas.DAY_RESPONSES)
+        return scan_json(self.days_folder, schemas.DAY_RESPONSES)
 
     def land(self, name: str, replies: DataFrame) -> None:
         """Add replies to the data set ``name``, all at once."""

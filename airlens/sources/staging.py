@@ -20,7 +20,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
+_READING = {
+    **_DIALECT,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "recursiveFileLookup": "true",
+    # By default the parser gives this role to U+0000 and drops that character from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+}
 # A file whose cells may hold line breaks cannot be split, so files are kept small enough for one task.
 _WRITING = {**_DIALECT, "maxRecordsPerFile": "1000000"}
 

@@ -165,8 +165,15 @@ class VersionedTable:
         )
 
 
-def save_report(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Store rows in the place of the folder's earlier report, and return them as stored."""
-    table = VersionedTable(folder, rows.schema.toNullable().toDDL())
-    table.replace(rows)
-    return table.read()
+def save_report(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store rows as the folder's new version, in the place of the earlier report, and return them as stored."""
+    with folder.new_version() as draft:
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.latest_version().path)
+
+
+def read_report(folder: Folder) -> DataFrame:
+    """The report that ``save_report`` stored last in the folder."""
+    if not (latest := folder.latest_version()):
+        raise FileNotFoundError(f"there is no report in {folder.path}")
+    return folder.spark.read.parquet(latest.path)
