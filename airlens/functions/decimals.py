@@ -1,4 +1,10 @@
-"""Exact decimal arithmetic. Every result is rounded once, with halves away from zero."""
+"""Exact decimal arithmetic. Every result is rounded once, with halves away from zero.
+
+Sums over readings are taken in whole thousandths. They are as exact as decimal sums, but stay in one machine word,
+which makes the aggregation about a third faster and its shuffle smaller.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,14 +29,6 @@ def rounded_mean(column: Column | str, dtype: str = LEVEL) -> Column:
     return rounded_ratio(F.sum(column), F.count(column), dtype)
 
 
-def pooled_mean(total: str, count: str) -> Column:
-    """Aggregate: the mean reading behind partial totals and counts.
-
-    A sum of sums is so wide that dividing it would leave few places, so it is narrowed first.
-    """
-    return rounded_ratio(F.sum(total).cast("decimal(23,3)"), F.sum(count), LEVEL)
-
-
 def unrounded_mean(column: Column | str) -> Column:
     """Aggregate: the mean of the non-null decimals as a double that does not depend on the order of the rows."""
     return F.try_divide(F.sum(column).cast("double"), F.count(column))
@@ -41,6 +39,33 @@ def percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part.cast("decimal(19,0)") * 100, whole, PERCENT)
 
 
+def _whole_steps(column: str, steps_per_unit: int) -> Column:
+    """A double holds the ten digits of a reading with room to spare, so rounding the product restores them exactly."""
+    return F.rint(F.col(column).cast("double") * steps_per_unit).cast("bigint")
+
+
 def thousandths(column: str) -> Column:
-    """A three-place reading as a whole number, for exact arithmetic at the speed of longs."""
-    return (F.col(column) * 1000).cast("bigint")
+    """A three-place reading as a whole number."""
+    return _whole_steps(column, 1000)
+
+
+def hundredths(column: str) -> Column:
+    """A two-place level as a whole number."""
+    return _whole_steps(column, 100)
+
+
+def mean_level(total: Column, count: Column) -> Column:
+    """The mean, to two places, of ``count`` values that add up to ``total`` thousandths; null for a null total."""
+    half_step = F.when(total < 0, -5).otherwise(5) * count
+    steps = F.call_function("div", total + half_step, count * 10)
+    return (steps.cast("decimal(10,0)") * Decimal("0.01")).cast(LEVEL)
+
+
+def mean_reading(column: str) -> Column:
+    """Aggregate: the mean of the non-null readings, to two places."""
+    return mean_level(F.sum(thousandths(column)), F.count(column))
+
+
+def pooled_mean(total: str, count: str) -> Column:
+    """Aggregate: the mean reading behind partial totals, in thousandths, and their counts."""
+    return mean_level(F.sum(total), F.sum(count))

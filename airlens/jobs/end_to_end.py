@@ -24,9 +24,9 @@ def _once(progress: Folder, stage: str, work: Callable[[], dict]) -> dict:
     if record.exists():
         log.info("stage %s was finished before", stage)
     else:
-        figures, draft = work(), progress.draft()
-        draft.write_text("figures.json", json.dumps(figures))
-        draft.rename_to(record)
+        with progress.draft() as draft:
+            draft.write_text("figures.json", json.dumps(work()))
+            draft.rename_to(record)
     return json.loads(record.read_text("figures.json"))
 
 

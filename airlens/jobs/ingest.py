@@ -67,8 +67,9 @@ def ingest_readings(source: PullSource, staging: Folder, reports: Folder, scope:
     staged, and a second run appends nothing. Stations and sensors that no good reply covers are stored under
     ``reports`` as ``skipped``, with their last status.
     """
-    targets = materialize(stations.target_stations(source.station_catalog, scope.cities))
-    pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging))) if staging.exists() else targets
+    pending = targets = materialize(stations.target_stations(source.station_catalog, scope.cities))
+    if staging.exists():
+        pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging)))
     sensors = materialize(pull.wanted_sensors(pending, source.sensor_listings, scope.parameters))
 
     def report_skipped() -> None:

@@ -20,16 +20,16 @@ def _write_all(extracts: Mapping[str, DataFrame], draft: Folder) -> dict[str, Da
 
 
 def _as_published(extracts: Mapping[str, DataFrame], output: Folder) -> dict[str, DataFrame]:
-    latest = output.latest_version()
-    return {name: output.spark.read.schema(rows.schema).parquet((latest / name).path) for name, rows in extracts.items()}
+    spark, latest = output.spark, output.latest_version()
+    return {name: spark.read.schema(rows.schema).parquet((latest / name).path) for name, rows in extracts.items()}
 
 
 def check_months_add_up(monthly: DataFrame, summary: DataFrame) -> None:
     """Fail unless every city's and pollutant's monthly days and breaches add up to those of the summary."""
     totals = monthly.groupBy(*CITY_SERIES).agg(
-        F.struct(F.sum("days_in_month").alias("total_days"), F.sum("days_breached_who").alias("days_breached_who")).alias("of_months")
+        F.array(F.sum("days_in_month"), F.sum("days_breached_who")).alias("of_months")
     )
-    stated = summary.select(*CITY_SERIES, F.struct("total_days", "days_breached_who").alias("of_summary"))
+    stated = summary.select(*CITY_SERIES, F.array("total_days", "days_breached_who").alias("of_summary"))
     both = totals.join(stated, CITY_SERIES, "full")
     if mismatch := both.where(~F.col("of_months").eqNullSafe(F.col("of_summary"))).first():
         raise ReconciliationError(f"monthly counts do not add up to the summary: {mismatch}")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airlens.jobs.load import Load
 from airlens.jobs.reporting import log
 from airlens.operators import daily, quality, sketches, staged
+from airlens.operators.skew import splittable_join
 from airlens.schemas import CITY_DAY
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
@@ -44,11 +45,19 @@ def append_and_refresh(lines: DataFrame, warehouse: Warehouse, load_id: str) ->
             staged.unloadable_lines(lines, locations).withColumn("load_id", F.lit(load_id)), load_id
         ),
     )
-    dates = [day for (day,) in touched.select("date").distinct().collect()]
-    readings = warehouse.measurements.read({day.isoformat()[:7] for day in dates}).where(F.col("date").isin(dates))
-    station_days = daily.join_locations(daily.station_day_totals(readings), locations)
-    means = daily.pool_station_days(station_days.join(touched, CITY_DAY, "left_semi"))
-    warehouse.daily_means.upsert(materialize(means.withColumn("refreshed_by", F.lit(load_id))), CITY_DAY, load_id)
+    _recompute_daily_means(touched, warehouse, load_id)
+
+
+def _recompute_daily_means(city_days: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    """Replace the stored means of the given city-days. Readings of other days drop before any is grouped."""
+    months = warehouse.daily_means.months_of(city_days)
+    stations = splittable_join(warehouse.locations.read(), city_days.select("city").distinct(), ["city"], "left_semi")
+    readings = warehouse.measurements.read(months)
+    concerned = splittable_join(daily.join_locations(readings, stations), city_days, CITY_DAY, "left_semi")
+    fresh = daily.city_daily_avg(concerned.select(*readings.columns), stations)
+    untouched = warehouse.daily_means.read(months).join(city_days, CITY_DAY, "left_anti")
+    means = untouched.unionByName(fresh.withColumn("refreshed_by", F.lit(load_id)))
+    warehouse.daily_means.replace(means, load_id, months)
 
 
 def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> int:
@@ -58,11 +67,12 @@ def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int
     a reading. Of the live table, only the month in which the lookback starts is rewritten.
     """
     cutoff = run_date - timedelta(days=lookback_days)
-    months = [month for month in warehouse.measurements.months() if month <= cutoff.isoformat()[:7]]
+    months = [month for month in warehouse.measurements.months() if month < cutoff]
     candidates, is_old = warehouse.measurements.read(months), F.col("date") < cutoff
     if candidates.where(is_old).isEmpty():
         return 0
-    archived = warehouse.archive.append(candidates.where(is_old).join(warehouse.archive.read(months), "id", "left_anti"))
+    not_archived = candidates.where(is_old).join(warehouse.archive.read(months), "id", "left_anti")
+    archived = warehouse.archive.append(not_archived)
     warehouse.measurements.replace(candidates.where(~is_old), months=months)
     log.info("archived %d readings dated before %s", archived, cutoff)
     return archived

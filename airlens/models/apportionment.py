@@ -5,6 +5,7 @@ steps. Tasks find each day's blend and sum up small normal equations; the profil
 No emissions are measured, so the shares are indications rather than an inventory.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.kernels import nonnegative_least_squares
-from airlens.jobs.reporting import log
 from airlens.operators.daily import side_by_side
 from airlens.sources.folders import Folder
 from airlens.sources.literals import literal_rows
@@ -21,6 +21,8 @@ from airlens.sources.scratch import materialize
 from airlens.sources.versioned import save_report
 from airlens.standards import CORE_PARAMETERS
 
+log = logging.getLogger(__name__)
+
 # What each source can emit, with a first guess at its part of that pollutant's typical level. The proportions are
 # learned. A pollutant that is not named stays at zero, which is what ties a factor to its name.
 SOURCE_GUESSES = {
@@ -124,13 +126,13 @@ def _city_shares(days: DataFrame, profiles: np.ndarray) -> DataFrame:
 def source_apportionment(daily: DataFrame, output: Folder) -> DataFrame:
     """Per city and source: its ``share`` of all pollution and its ``pm25_share`` of the fine particles.
 
-    Each pollutant is measured in multiples of its geometric mean over all cities, so that all six weigh alike. ``unexplained``
-    is the part of a city's levels that the blends miss. The learned profiles are stored in ``output``.
+    Each pollutant is measured in multiples of its geometric mean over all cities, so that all six weigh alike.
+    ``unexplained`` is the part of a city's levels that the blends miss. The learned profiles are stored in ``output``.
     """
-    levels = materialize(daily.where(F.col("avg_value") > 0).withColumn("avg_value", F.col("avg_value").cast("double")))
-    typical = levels.groupBy("parameter").agg(F.exp(F.avg(F.ln("avg_value"))).alias("typical"))
-    scaled = levels.join(typical, "parameter").withColumn("level", F.col("avg_value") / F.col("typical"))
-    days = materialize(side_by_side(scaled, ["city", "date"], "level", CORE_PARAMETERS))
+    positive = daily.where(F.col("avg_value") > 0).withColumn("level", F.col("avg_value").cast("double"))
+    levels = materialize(side_by_side(positive, ["city", "date"], "level", CORE_PARAMETERS))
+    typical = levels.agg(*(F.exp(F.avg(F.ln(name))).alias(name) for name in CORE_PARAMETERS)).first()
+    days = levels.withColumns({name: F.col(name) / F.lit(typical[name]) for name in CORE_PARAMETERS})
 
     profiles = fit_source_profiles(days)
     schema = ", ".join(["source string", *(f"{name} double" for name in CORE_PARAMETERS)])

@@ -44,11 +44,12 @@ def cluster_city_profiles(
     """Each city's ``cluster`` and its ``distance`` from that cluster's mean profile.
 
     One k-means fit can settle on a poor grouping, so the best of ``starts`` fits is kept. The size and the mean
-    profile of each cluster are stored in ``output``.
+    profile of each cluster, at most ``k`` rows, are stored in ``output``.
     """
     cities = _assign_clusters(materialize(city_profiles(daily, parameters)), parameters, k, starts)
     centres = cities.groupBy("cluster").agg(
         F.count("*").alias("cities"), *(F.avg(name).alias(f"mean_{name}") for name in parameters)
     )
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in parameters))
-    return cities.join(save_report(centres, output), "cluster").select("city", "cluster", distance.alias("distance"))
+    saved = F.broadcast(save_report(centres, output))
+    return cities.join(saved, "cluster").select("city", "cluster", distance.alias("distance"))

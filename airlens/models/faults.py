@@ -1,5 +1,6 @@
 """A fault score for every reading, learned from analysts' verdicts."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.statistics import clamp, log_level
-from airlens.jobs.reporting import log
 from airlens.models.store import feature_array, fit_and_save, predict_probability
 from airlens.operators.ordering import rows_before
 from airlens.operators.quality import cap_outcome
+from airlens.operators.skew import splittable_join
 from airlens.operators.station_health import stuck_sensor_runs
 from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The model learns one weight per step: for log ratios to the expected level, and for days with an unchanged value.
 _EXCESS_STEPS = (0.3, 0.6, 0.9, 1.2, 1.8)
 _STUCK_STEPS = (3, 4, 5, 7)
@@ -32,22 +35,26 @@ def agreed_labels(reviews: DataFrame) -> DataFrame:
     return verdicts.where(F.col("label") == F.col("any_fault")).drop("any_fault")
 
 
+def _rough_median(column: str) -> Column:
+    return F.percentile_approx(column, 0.5, accuracy=100)
+
+
 def _expected_levels(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each station's ``usual`` log level, and each city-day's ``swing`` away from the usual levels.
 
     A city's swing starts from that of the whole network, so a city's only station is not judged by itself.
     """
     positive = readings.where(F.col("value") > 0)
-    usual = materialize(positive.groupBy(*STATION_SERIES).agg(F.percentile_approx("log_level", 0.5, 100).alias("usual")))
+    usual = materialize(positive.groupBy(*STATION_SERIES).agg(_rough_median("log_level").alias("usual")))
     cities = materialize(
         positive.join(usual, STATION_SERIES)
         .groupBy(*CITY_DAY)
         .agg(F.avg(F.col("log_level") - F.col("usual")).alias("own"), F.count("*").alias("readings"))
     )
-    network = cities.groupBy("parameter", "date").agg(F.percentile_approx("own", 0.5, 100).alias("network"))
+    network = cities.groupBy("parameter", "date").agg(_rough_median("own").alias("network"))
     pull = clamp(F.col("own") - F.col("network"), -_LARGEST_PULL, _LARGEST_PULL) * (1 - 1 / F.col("readings"))
-    swings = cities.join(network, ["parameter", "date"]).select(*CITY_DAY, (F.col("network") + pull).alias("swing"))
-    return usual, swings
+    swings = splittable_join(cities, network, ["parameter", "date"])
+    return usual, swings.select(*CITY_DAY, (F.col("network") + pull).alias("swing"))
 
 
 def _stuck_days(measurements: DataFrame) -> DataFrame:
@@ -86,7 +93,8 @@ def ranking_quality(scored: DataFrame) -> float | None:
         .agg(F.count_if("label").cast("double").alias("faulty"), F.count_if(~F.col("label")).alias("sound"))
     )
     beaten = scores.withColumn("beaten", rows_before("sound", [], "score") + F.col("sound") / 2)
-    return beaten.agg(F.try_divide(F.sum(F.col("faulty") * F.col("beaten")), F.sum("faulty") * F.sum("sound"))).first()[0]
+    chance = F.try_divide(F.sum(F.col("faulty") * F.col("beaten")), F.sum("faulty") * F.sum("sound"))
+    return beaten.agg(chance).first()[0]
 
 
 def classify_sensor_faults(

@@ -1,37 +1,64 @@
 """What stations would have read during their outages."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.statistics import log_level, relative_error
-from airlens.jobs.reporting import log
-from airlens.operators.daily import join_locations, station_day_totals
-from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
+from airlens.operators.daily import join_locations, station_day_mean, station_day_totals
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The share of a station's departure from its city that is still there a day later.
 _PERSISTENCE = 0.8
 
 
-def _gaps(days: DataFrame) -> DataFrame:
-    """One row per missing date inside a series, with the known days ``before`` and ``after`` its gap."""
+def _in_their_series(station_days: DataFrame, is_known: Column) -> DataFrame:
+    """Add the ``median`` of the series' known days, and the date and the level of the last known day before.
+
+    A series has one row per date, so the window is bounded by the calendar.
+    """
     series = Window.partitionBy(*STATION_SERIES).orderBy("date")
-    edge = F.struct("date", "swing", "departure")
-    edges = days.select(*STATION_SERIES, "city", "median", F.lag(edge).over(series).alias("before"), edge.alias("after"))
-    missing = F.sequence(F.date_add("before.date", 1), F.date_sub("after.date", 1))
-    return edges.where(F.datediff("after.date", "before.date") > 1).withColumn("date", F.explode(missing))
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    date, level = F.when(is_known, F.col("date")), F.when(is_known, F.col("level"))
+    return station_days.withColumns(
+        {
+            "median": F.percentile(level, 0.5).over(whole),
+            "date_before": F.max(date).over(earlier),
+            "level_before": F.last(level, ignorenulls=True).over(earlier),
+        }
+    )
+
+
+def _own_swing(level: str) -> Column:
+    return log_level(F.col(level)) - log_level(F.col("median"))
+
+
+def _missing_dates(known: DataFrame, swings: DataFrame) -> DataFrame:
+    """One row per date inside a gap, with the city's swing on that date and on the known days around the gap."""
+    gaps = known.where(F.datediff("date", "date_before") > 1)
+    gaps = gaps.withColumnsRenamed({"date": "date_after", "level": "level_after"})
+    for end in ("before", "after"):
+        at_end = swings.withColumnsRenamed({"date": f"date_{end}", "swing": f"swing_{end}"})
+        gaps = gaps.join(at_end, [*CITY_SERIES, f"date_{end}"], "left").fillna(0.0, [f"swing_{end}"])
+    inside = F.sequence(F.date_add("date_before", 1), F.date_sub("date_after", 1))
+    return gaps.withColumn("date", F.explode(inside)).join(swings, CITY_DAY, "left")
 
 
 def _estimate() -> Column:
-    since, until = F.datediff("date", "before.date"), F.datediff("after.date", "date")
+    since, until = F.datediff("date", "date_before"), F.datediff("date_after", "date")
 
     def between(before: Column, after: Column) -> Column:
         return (before * until + after * since) / (since + until)
 
-    swing = F.coalesce("swing", between(F.col("before.swing"), F.col("after.swing")))
+    swing = F.coalesce("swing", between(F.col("swing_before"), F.col("swing_after")))
     departure = between(
-        F.col("before.departure") * F.pow(F.lit(_PERSISTENCE), since),
-        F.col("after.departure") * F.pow(F.lit(_PERSISTENCE), until),
+        (_own_swing("level_before") - F.col("swing_before")) * F.pow(F.lit(_PERSISTENCE), since),
+        (_own_swing("level_after") - F.col("swing_after")) * F.pow(F.lit(_PERSISTENCE), until),
     )
     return F.greatest(F.expm1(log_level(F.col("median")) + swing + departure), F.lit(0.0))
 
@@ -41,30 +68,26 @@ def impute_missing_days(measurements: DataFrame, locations: DataFrame, withheld_
 
     On a log scale, a day is the station's median, plus its city's swing on that date, plus the station's own departure
     from the city. The swing comes from the stations that did report, or else is interpolated. The departure is carried
-    in from both ends of the gap and fades with distance.
+    in from both ends of the gap and fades with distance. Only the gaps are joined to the swings, not all days.
 
     To measure the error, day ``withheld_day`` of every month is hidden from the model and estimated as well, with its
     true mean in ``actual``. That error is logged beside the error of guessing the station's median.
     """
-    station_days = materialize(
-        join_locations(station_day_totals(measurements), locations).select(
-            *STATION_DAY, "city", (F.col("total").cast("double") / F.col("readings")).alias("level")
-        )
+    is_known = ~F.dayofmonth("date").eqNullSafe(withheld_day)
+    station_days = join_locations(station_day_totals(measurements), locations).select(
+        *STATION_DAY, "city", station_day_mean().alias("level")
     )
-    is_withheld = F.dayofmonth("date").eqNullSafe(withheld_day)
-    known = station_days.where(~is_withheld)
-    medians = materialize(known.groupBy(*STATION_SERIES).agg(F.median("level").alias("median")))
-    known = known.join(medians, STATION_SERIES).withColumn("own", log_level(F.col("level")) - log_level(F.col("median")))
-    swings = materialize(known.where(F.col("level") > 0).groupBy(*CITY_DAY).agg(F.avg("own").alias("swing")))
-    days = known.join(swings, CITY_DAY, "left").fillna(0.0, ["swing"])
-
-    actuals = station_days.where(is_withheld).select(*STATION_DAY, F.col("level").alias("actual"))
+    days = materialize(_in_their_series(station_days, is_known))
+    known = days.where(is_known)
+    positive = known.where(F.col("level") > 0)
+    swings = materialize(positive.groupBy(*CITY_DAY).agg(F.avg(_own_swing("level")).alias("swing")))
+
+    actuals = days.where(~is_known).select(*STATION_DAY, F.col("level").alias("actual"))
     estimates = materialize(
-        _gaps(days.withColumn("departure", F.col("own") - F.col("swing")))
-        .join(swings, CITY_DAY, "left")
+        _missing_dates(known, swings)
         .join(actuals, STATION_DAY, "left")
         .select(*STATION_DAY, "actual", _estimate().alias("estimate"), "median")
     )
-    errors = estimates.agg(*(F.avg(relative_error(F.col(guess), F.col("actual"))) for guess in ("estimate", "median")))
-    log.info("mean error on withheld days: %s; of guessing the station's median: %s", *errors.first())
+    errors = [F.avg(relative_error(F.col(guess), F.col("actual"))) for guess in ("estimate", "median")]
+    log.info("mean error on withheld days: %s; of guessing the station's median: %s", *estimates.agg(*errors).first())
     return estimates.drop("median")

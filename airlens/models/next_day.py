@@ -4,6 +4,7 @@ Pollution drifts back from yesterday's level towards that of the recent weeks. O
 cities, so one model is pooled over all series, and a city with little history is served as well as any other.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from airlens.functions.dates import is_weekend
 from airlens.functions.scoring import breaches_who_limit
 from airlens.functions.statistics import clamp, log_level, relative_error
-from airlens.jobs.reporting import log
 from airlens.models.store import feature_array, fit_and_save, predict_probability, predict_value
 from airlens.operators.daily import join_thresholds
 from airlens.schemas import CITY_DAY, CITY_SERIES
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TRAILING_DAYS = (2, 7, 28)
 TRAFFIC_POLLUTANTS = ("no2", "co")
 
@@ -75,11 +77,12 @@ def forecast_next_day(daily: DataFrame, cutoff: date, model: Folder) -> DataFram
         )
     )
     fit_and_save(LinearRegression(solver="normal", regParam=1e-4), days.where(F.col("date") < cutoff), model)
+    forecast = F.greatest(F.expm1(F.col("base") + F.col("change")), F.lit(0.0))
     forecasts = predict_value(days.where(F.col("date") >= cutoff), model, "change", untrained=F.lit(0.0)).select(
-        *CITY_DAY, "actual", "previous", F.greatest(F.expm1(F.col("base") + F.col("change")), F.lit(0.0)).alias("forecast")
+        *CITY_DAY, "actual", "previous", forecast.alias("forecast")
     )
-    errors = forecasts.agg(*(F.avg(relative_error(F.col(guess), F.col("actual"))) for guess in ("forecast", "previous")))
-    log.info("mean error of the forecast: %s; of repeating the previous day: %s", *errors.first())
+    errors = [F.avg(relative_error(F.col(guess), F.col("actual"))) for guess in ("forecast", "previous")]
+    log.info("mean error of the forecast: %s; of repeating the previous day: %s", *forecasts.agg(*errors).first())
     return forecasts
 
 
@@ -110,6 +113,6 @@ def predict_next_day_breach(daily: DataFrame, thresholds: DataFrame, cutoff: dat
         "breached_before",
         F.when(limit.isNull(), 0.0).otherwise(F.col("chance")).alias("probability"),
     )
-    errors = chances.agg(*(F.avg((F.col(guess) - F.col("breached")) ** 2) for guess in ("probability", "breached_before")))
-    log.info("mean squared error of the chance: %s; of repeating the previous day: %s", *errors.first())
+    errors = [F.avg((F.col(guess) - F.col("breached")) ** 2) for guess in ("probability", "breached_before")]
+    log.info("mean squared error of the chance: %s; of repeating the previous day: %s", *chances.agg(*errors).first())
     return chances

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.kernels import level_equations
-from airlens.operators.daily import join_locations, station_day_totals
+from airlens.operators.daily import join_locations, station_day_mean, station_day_totals
+from airlens.operators.skew import splittable_join
 from airlens.schemas import CITY_SERIES, STATION_SERIES
+from airlens.sources.scratch import materialize
 
 STATIONS_PER_TASK = 2000
 
@@ -95,7 +97,7 @@ def _fit_across_tasks(days: DataFrame, penalty: float) -> DataFrame:
 def station_offsets(
     measurements: DataFrame, locations: DataFrame, penalty: float = 10.0, stations_per_task: int = STATIONS_PER_TASK
 ) -> DataFrame:
-    """Per station and pollutant: the ``bias_factor`` by which its positive, believable readings exceed the city's level.
+    """Per station and pollutant: the ``bias_factor`` by which its positive, believable readings exceed its city's.
 
     ``penalty`` pulls the offsets of stations with few days towards none. Cities with more than ``stations_per_task``
     stations are split into shards, with the same exact result.
@@ -106,14 +108,16 @@ def station_offsets(
         *CITY_SERIES,
         "location_id",
         F.unix_date("date").alias("day"),
-        F.ln(F.col("total").cast("double") / F.col("readings")).alias("log_level"),
+        F.ln(station_day_mean()).alias("log_level"),
     )
     shards = locations.groupBy("city").agg(F.ceil(F.count("*") / stations_per_task).alias("shards"))
     large = shards.where(F.col("shards") > 1)
     if large.isEmpty():
         offsets = _fit_within_tasks(days, penalty)
     else:
-        offsets = _fit_within_tasks(days.join(large, "city", "left_anti"), penalty).unionByName(
-            _fit_across_tasks(days.join(large, "city"), penalty)
+        days = materialize(splittable_join(days, materialize(large), ["city"], "left"))
+        is_large = F.col("shards").isNotNull()
+        offsets = _fit_within_tasks(days.where(~is_large), penalty).unionByName(
+            _fit_across_tasks(days.where(is_large), penalty)
         )
     return offsets.select(*STATION_SERIES, "city", "days", F.exp("offset").alias("bias_factor"))

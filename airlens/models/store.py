@@ -1,5 +1,6 @@
 """Saving fitted models and loading them again. A new fit becomes a new version; earlier ones stay."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
@@ -9,9 +10,10 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.jobs.reporting import log
 from airlens.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 def feature_array(features: Sequence[Column]) -> Column:
     """The ``features`` column. Features are built so that zero means "nothing unusual", which stands in for null."""

@@ -6,15 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.decimals import LEVEL, rounded_ratio, thousandths
+from airlens.functions.decimals import mean_level, thousandths
 from airlens.functions.kernels import clip_groups
 from airlens.operators.daily import apply_sanity_caps, join_locations
 from airlens.operators.ordering import doubled_median
+from airlens.operators.skew import READINGS_PER_TASK, splittable_join
 from airlens.schemas import CITY_DAY
 from airlens.sources.scratch import materialize
 
-READINGS_PER_TASK = 250_000
-
 _OUTCOME = "city string, parameter string, date date, readings bigint, kept bigint, total bigint, rounds bigint"
 
 
@@ -38,12 +37,11 @@ def _mark_far_values(histogram: DataFrame, tolerance: int) -> DataFrame:
     """Add ``is_far`` to counted values. With fewer than three values none is farther than the median distance."""
     count = F.col("count")
     medians = doubled_median(histogram, CITY_DAY, "value", count, "median")
-    distances = materialize(
-        histogram.join(medians, CITY_DAY).withColumn("distance", F.abs(F.col("value") * 2 - F.col("median")))
-    )
+    distance = F.abs(F.col("value") * 2 - F.col("median"))
+    distances = materialize(splittable_join(histogram, medians, CITY_DAY).withColumn("distance", distance))
     spreads = doubled_median(distances, CITY_DAY, "distance", count, "spread")
     is_far = (F.col("spread") > 0) & (F.col("distance") * 2 > F.col("spread") * tolerance)
-    return distances.join(spreads, CITY_DAY).select(*histogram.columns, is_far.alias("is_far"))
+    return splittable_join(distances, spreads, CITY_DAY).select(*histogram.columns, is_far.alias("is_far"))
 
 
 def _clip_across_tasks(values: DataFrame, sizes: DataFrame, tolerance: int) -> DataFrame:
@@ -55,12 +53,12 @@ def _clip_across_tasks(values: DataFrame, sizes: DataFrame, tolerance: int) -> D
         days = marked.groupBy(*CITY_DAY).agg(
             F.bool_or("is_far").alias("shrinks"),
             F.sum("count").alias("kept"),
-            F.sum(F.col("value").cast("decimal(11,0)") * F.col("count")).alias("total"),
+            F.sum(F.col("value") * F.col("count")).alias("total"),
         )
         finished = days.where(~F.col("shrinks")).select(*CITY_DAY, "kept", "total", F.lit(passes).alias("rounds"))
         settled = finished if settled is None else settled.unionByName(finished)
         remaining = marked.where(~F.col("is_far")).drop("is_far")
-        histogram = materialize(remaining.join(days.where("shrinks"), CITY_DAY, "left_semi"))
+        histogram = materialize(splittable_join(remaining, days.where("shrinks"), CITY_DAY, "left_semi"))
         passes += 1
     return sizes.join(settled, CITY_DAY)
 
@@ -84,13 +82,13 @@ def clipped_daily_avg(
     if large.isEmpty():
         days = _clip_within_tasks(values, tolerance)
     else:
-        days = _clip_within_tasks(values.join(large, CITY_DAY, "left_anti"), tolerance).unionByName(
-            _clip_across_tasks(values.join(large, CITY_DAY, "left_semi"), large, tolerance)
+        days = _clip_within_tasks(splittable_join(values, large, CITY_DAY, "left_anti"), tolerance).unionByName(
+            _clip_across_tasks(splittable_join(values, large, CITY_DAY, "left_semi"), large, tolerance)
         )
     return days.select(
         *CITY_DAY,
         "readings",
         (F.col("readings") - F.col("kept")).alias("removed"),
         F.col("rounds").cast("int"),
-        rounded_ratio(F.col("total").cast("decimal(22,0)"), F.col("kept") * 1000, LEVEL).alias("clipped_avg"),
+        mean_level(F.col("total"), F.col("kept")).alias("clipped_avg"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import scoring
-from airlens.functions.decimals import pooled_mean, rounded_mean
+from airlens.functions.decimals import mean_reading, pooled_mean, thousandths
 from airlens.schemas import CITY_DAY, STATION_DAY
 from airlens.standards import SANITY_CAPS, SEVERITY_TIERS
 
@@ -42,36 +42,37 @@ def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def join_thresholds(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add both limits; rows of a pollutant without a threshold row drop."""
+    """Add both limits; rows of a pollutant without a threshold row drop.
+
+    The thresholds are settings with one row per pollutant. They do not grow with the data, so they are broadcast.
+    """
     limits = thresholds.select("parameter", "who_limit", "cpcb_limit")
-    return rows.join(limits, "parameter").select(*rows.columns, "who_limit", "cpcb_limit")
+    return rows.join(F.broadcast(limits), "parameter").select(*rows.columns, "who_limit", "cpcb_limit")
 
 
 def lookup_limit(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add both limits and ``has_threshold``; the limits are null for a pollutant without a threshold row."""
     limits = thresholds.select("parameter", "who_limit", "cpcb_limit", F.lit(True).alias("listed"))
-    return rows.join(limits, "parameter", "left").select(
+    return rows.join(F.broadcast(limits), "parameter", "left").select(
         *rows.columns, "who_limit", "cpcb_limit", F.col("listed").isNotNull().alias("has_threshold")
     )
 
 
 def station_day_totals(measurements: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
-    """The ``total`` and number of believable ``readings`` per station, pollutant and date.
+    """The ``total``, in thousandths, and number of believable ``readings`` per station, pollutant and date.
 
     After this step a gateway with thousands of sensors has no more rows than any other station.
     """
     return (
         apply_sanity_caps(measurements, caps)
         .groupBy(*STATION_DAY)
-        .agg(F.sum("value").alias("total"), F.count("*").alias("readings"))
+        .agg(F.sum(thousandths("value")).alias("total"), F.count("*").alias("readings"))
     )
 
 
-def pool_station_days(station_days: DataFrame) -> DataFrame:
-    """Combine ``station_day_totals`` that carry their city into the rows of ``city_daily_avg``."""
-    return station_days.groupBy(*CITY_DAY).agg(
-        pooled_mean("total", "readings").alias("avg_value"), F.count("*").alias("stations_reporting")
-    )
+def station_day_mean() -> Column:
+    """The unrounded mean behind a row of ``station_day_totals``."""
+    return F.col("total") / F.col("readings") / 1000
 
 
 def city_daily_avg(measurements: DataFrame, locations: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
@@ -79,15 +80,22 @@ def city_daily_avg(measurements: DataFrame, locations: DataFrame, caps: Mapping[
 
     Every reading weighs the same, so a station with two sensors counts twice in the mean and once as a station.
     """
-    return pool_station_days(join_locations(station_day_totals(measurements, caps), locations))
+    return (
+        join_locations(station_day_totals(measurements, caps), locations)
+        .groupBy(*CITY_DAY)
+        .agg(pooled_mean("total", "readings").alias("avg_value"), F.count("*").alias("stations_reporting"))
+    )
 
 
 def daily_means(measurements: DataFrame, locations: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
-    """``city_daily_avg`` without the station count, which saves the shuffle by station and day."""
+    """``city_daily_avg`` without the station count, which saves the shuffle by station and day.
+
+    Each task sums its readings by city-day first, so a hot station or city sends on one row per pollutant and date.
+    """
     return (
         join_locations(apply_sanity_caps(measurements, caps), locations)
         .groupBy(*CITY_DAY)
-        .agg(rounded_mean("value").alias("avg_value"))
+        .agg(mean_reading("value").alias("avg_value"))
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import month_label
-from airlens.functions.decimals import LEVEL, pooled_mean, rounded_mean, rounded_ratio
-from airlens.operators.daily import apply_sanity_caps, join_locations, station_day_totals
+from airlens.functions.decimals import mean_level, mean_reading, pooled_mean, thousandths
+from airlens.operators.daily import apply_sanity_caps, join_locations, station_day_mean, station_day_totals
 from airlens.operators.ordering import top_per_key
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
 
@@ -20,7 +20,11 @@ def drilldown_totals(measurements: DataFrame, locations: DataFrame) -> DataFrame
     station_months = (
         apply_sanity_caps(measurements)
         .groupBy(*STATION_SERIES, F.trunc("date", "month").alias("month"))
-        .agg(F.count("*").alias("readings"), F.sum("value").alias("total"), F.max("value").alias("max_value"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum(thousandths("value")).alias("total"),
+            F.max("value").alias("max_value"),
+        )
         .withColumn("month", month_label(F.col("month")))
     )
     depths = [DRILL_PATH[:depth] for depth in range(1, len(DRILL_PATH) + 1)]
@@ -42,9 +46,9 @@ def worst_stations(measurements: DataFrame, locations: DataFrame, k: int = 3, mi
     """The ``k`` stations with the highest mean of daily means per city and pollutant; ties go to the lower id."""
     stations = (
         station_day_totals(measurements)
-        .select(*STATION_SERIES, rounded_ratio("total", "readings", LEVEL).alias("day_mean"))
+        .select(*STATION_SERIES, mean_level(F.col("total"), F.col("readings")).alias("day_mean"))
         .groupBy(*STATION_SERIES)
-        .agg(rounded_mean("day_mean").alias("mean_value"), F.count("*").alias("days"))
+        .agg(mean_reading("day_mean").alias("mean_value"), F.count("*").alias("days"))
         .where(F.col("days") >= min_days)
     )
     order = [F.desc("mean_value"), "location_id"]
@@ -61,7 +65,7 @@ def station_weighted_daily_avg(measurements: DataFrame, locations: DataFrame) ->
         .agg(
             F.sum("readings").alias("readings"),
             F.count("*").alias("stations"),
-            (F.sum("total").cast("double") / F.sum("readings")).alias("reading_mean"),
-            F.avg(F.col("total").cast("double") / F.col("readings")).alias("station_mean"),
+            (F.sum("total") / F.sum("readings") / 1000).alias("reading_mean"),
+            F.avg(station_day_mean()).alias("station_mean"),
         )
     )

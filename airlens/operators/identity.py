@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators.replies import succeeded
+from airlens.operators.skew import splittable_join
 from airlens.sources.scratch import materialize
 
 
@@ -13,21 +14,21 @@ def _links_through(marks: DataFrame) -> DataFrame:
     """Link every station to the lowest one with the same ``mark``: k stations give k - 1 links, not all pairs."""
     marks = marks.distinct()
     lowest = marks.groupBy("mark").agg(F.min("location_id").alias("low"))
-    links = marks.join(lowest, "mark").select(F.col("location_id").alias("high"), "low")
+    links = splittable_join(marks, lowest, ["mark"]).select(F.col("location_id").alias("high"), "low")
     return links.where(F.col("high") != F.col("low"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's higher neighbours to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return splittable_join(links, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return splittable_join(links, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -62,7 +63,7 @@ def station_identity_groups(catalog: DataFrame, listings: DataFrame) -> DataFram
     sensors = (
         listings.where(succeeded() & F.col("sensor_id").isNotNull())
         .select("location_id", F.col("sensor_id").alias("mark"))
-        .join(stations, "location_id", "left_semi")
+        .transform(splittable_join, stations, ["location_id"], "left_semi")
     )
     links = _links_through(names).unionByName(_links_through(sensors))
     members = connected_components(links).toDF("location_id", "group_id")
@@ -70,6 +71,6 @@ def station_identity_groups(catalog: DataFrame, listings: DataFrame) -> DataFram
     return (
         stations.join(members, "location_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "location_id"))
-        .join(sizes, "group_id", "left")
+        .transform(splittable_join, sizes, ["group_id"], "left")
         .select("location_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )

@@ -1,31 +1,34 @@
 """Order-dependent building blocks that never bring a whole group into one task, however large it is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.operators.skew import splittable_join
 from airlens.sources.scratch import materialize
 
 _BLOCK_BITS = 16
 _SECTION_BITS = 24
 _BAND_BITS = 18
 
+_Aggregate = Callable[[Column], Column]
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+
+def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: _Aggregate) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*")
+    row = F.struct(*order, *(name for name in others if name not in order))
+    return rows.groupBy(*keys).agg(pick(row).alias("_row")).select(*keys, *(f"_row.{name}" for name in others))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``order``. Every task sends on one row per key."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+    return _pick_per_key(rows, keys, order, F.min)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order``. Every task sends on one row per key."""
-    return _pick_per_key(rows, keys, order, F.max_by)
+    return _pick_per_key(rows, keys, order, F.max)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:
@@ -56,7 +59,8 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     between keys. Numbers depend on the keys alone, so a retried task gives the same ones.
     """
     blocked = rows.withColumn("_block", F.shiftright(key, _BLOCK_BITS))
-    blocks = materialize(blocked.groupBy("_block").count()).withColumn("_section", F.shiftright("_block", _SECTION_BITS))
+    blocks = materialize(blocked.groupBy("_block").count())
+    blocks = blocks.withColumn("_section", F.shiftright("_block", _SECTION_BITS))
     sections = blocks.groupBy("_section").agg(F.sum("count").alias("count"))
     section_starts = sections.select("_section", rows_before("count", [], "_section").alias("_start"))
     block_starts = blocks.join(section_starts, "_section").select(
@@ -96,4 +100,4 @@ def doubled_median(rows: DataFrame, keys: Sequence[str], value: str, weight: Col
     # If the middle elements lie in different bands, the median band is an empty one between them.
     across_bands = F.max(F.when(band < middle, number)) + F.min(F.when(band > middle, number))
     median = F.when(F.bool_or(band == middle), within_band).otherwise(across_bands)
-    return weighted.join(middles, list(keys)).groupBy(*keys).agg(median.alias(name))
+    return splittable_join(weighted, middles, keys).groupBy(*keys).agg(median.alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airlens.functions.dates import days_spanned
 from airlens.operators import replies
+from airlens.operators.skew import splittable_join
 from airlens.schemas import STAGING_COLUMNS
 from airlens.standards import CORE_PARAMETERS, LOOKBACK_DAYS, PullScope
 
@@ -19,7 +20,7 @@ def filter_lookback(rows: DataFrame, run_date: date, days: int = LOOKBACK_DAYS)
 
 def join_station_sensors(stations: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each sensor with the columns of its station. A station without sensors yields nothing."""
-    return sensors.join(stations, "location_id")
+    return splittable_join(sensors, stations, ["location_id"])
 
 
 def wanted_sensors(stations: DataFrame, listings: DataFrame, parameters: Sequence[str] = CORE_PARAMETERS) -> DataFrame:
@@ -29,7 +30,7 @@ def wanted_sensors(stations: DataFrame, listings: DataFrame, parameters: Sequenc
 
 def join_station_sensor_days(station_sensors: DataFrame, days: DataFrame) -> DataFrame:
     """Each day with the columns of its sensor and station. A sensor without days yields nothing."""
-    return days.join(station_sensors, "sensor_id")
+    return splittable_join(days, station_sensors, ["sensor_id"])
 
 
 def flatten_readings(joined: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def pull_readings(station_sensors: DataFrame, day_replies: DataFrame, scope: Pul
     Replies of other sensors are dropped while they are still one row each, and station names are attached only after
     the shuffle that picks the latest day.
     """
-    wanted = day_replies.join(station_sensors, "sensor_id", "left_semi")
+    wanted = splittable_join(day_replies, station_sensors, ["sensor_id"], "left_semi")
     days = filter_lookback(replies.reported_days(wanted), scope.run_date, scope.lookback_days)
     return flatten_readings(join_station_sensor_days(station_sensors, replies.latest_days(days)))
 

@@ -6,31 +6,47 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.decimals import rounded_mean
+from airlens.functions.decimals import mean_reading
 from airlens.functions.text import plain_unit
 from airlens.operators.daily import apply_sanity_caps, join_locations, lookup_limit, within_cap
+from airlens.operators.day_sets import day_runs, pack_days, unite_days, unpack_days
 from airlens.operators.ordering import top_per_key
 from airlens.operators.reports import slice_city_parameter
-from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.standards import SANITY_CAPS
 
 KEPT_OUTCOMES = ("kept", "kept_negative")
 UNIT_VERDICTS = ("missing_unit", "same_unit", "respelt_unit", "other_unit")
 
 
+def _covered_days(measurements: DataFrame, locations: DataFrame) -> DataFrame:
+    return unite_days(join_locations(pack_days(measurements, STATION_SERIES), locations), CITY_SERIES)
+
+
 def coverage_report(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Per city and pollutant: the number and range of dates with any reading, believable or not."""
     return (
-        join_locations(measurements, locations)
+        unpack_days(_covered_days(measurements, locations))
         .groupBy(*CITY_SERIES)
         .agg(
-            F.count_distinct("date").alias("days_with_data"),
+            F.count("*").alias("days_with_data"),
             F.min("date").alias("earliest_date"),
             F.max("date").alias("latest_date"),
         )
     )
 
 
+def coverage_gaps(measurements: DataFrame, locations: DataFrame) -> DataFrame:
+    """The runs of dates that ``coverage_report`` lacks: no station of the city has any reading of the pollutant."""
+    after_gaps = day_runs(_covered_days(measurements, locations), CITY_SERIES).where(F.col("missed") > 0)
+    return after_gaps.select(
+        *CITY_SERIES,
+        F.date_sub("first_date", "missed").alias("missing_from"),
+        F.date_sub("first_date", 1).alias("missing_to"),
+        F.col("missed").alias("days"),
+    )
+
+
 def outlier_drilldown(
     measurements: DataFrame, locations: DataFrame, city: str, parameter: str, dates: Sequence[date]
 ) -> DataFrame:
@@ -76,8 +92,8 @@ def cap_impact(
         .groupBy(*CITY_DAY)
         .agg(
             F.count_if(F.col("kept").isNull()).alias("rejected"),
-            rounded_mean("value").alias("raw_avg"),
-            rounded_mean("kept").alias("capped_avg"),
+            mean_reading("value").alias("raw_avg"),
+            mean_reading("kept").alias("capped_avg"),
         )
         .where(F.col("rejected") > 0)
     )
@@ -95,11 +111,25 @@ def unit_mismatch_report(measurements: DataFrame, locations: DataFrame, threshol
         .otherwise("other_unit")
     )
     stations = apply_sanity_caps(measurements).groupBy(*STATION_SERIES, "unit").count()
-    limit_units = thresholds.select("parameter", unit.alias("limit_unit")).dropna()
+    limit_units = F.broadcast(thresholds.select("parameter", unit.alias("limit_unit")).dropna())
     tallies = [F.sum(F.when(verdict == name, F.col("count")).otherwise(0)).alias(name) for name in UNIT_VERDICTS]
     return join_locations(stations, locations).join(limit_units, "parameter").groupBy(*CITY_SERIES).agg(*tallies)
 
 
+def repeated_loads(measurements: DataFrame) -> DataFrame:
+    """The station-dates that look loaded more than once: each of their readings is stored at least ``copies`` times.
+
+    Readings have no natural key, so nothing stops an overlapping append, and the copies then weigh in the city's mean.
+    Twin sensors may agree by chance, but hardly on every pollutant of a day.
+    """
+    versions = measurements.groupBy(*STATION_DAY, "value", "unit").count()
+    copies = F.min("count")
+    days = versions.groupBy("location_id", "date").agg(
+        F.sum("count").alias("readings"), copies.alias("copies"), ((copies - 1) * F.count("*")).alias("surplus")
+    )
+    return days.where(F.col("copies") > 1)
+
+
 def review_sample(measurements: DataFrame, locations: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` raw readings from every city and pollutant, for checking by eye.
 

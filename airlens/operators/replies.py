@@ -105,13 +105,11 @@ def reported_days(replies: DataFrame) -> DataFrame:
     elements = replies.where(succeeded()).select(
         "response_id", "sensor_id", "fetched_at", F.posexplode("body.results").alias("index", "day")
     )
+    # Exploding a single element changes no row, but keeps the parsing from being copied into every later filter.
+    date = F.explode(F.array(local_date(F.col("day.period.datetime_from.local"))))
+    position = F.col("index") + 1
     return elements.select(
-        "response_id",
-        (F.col("index") + 1).alias("position"),
-        "sensor_id",
-        local_date(F.col("day.period.datetime_from.local")).alias("date"),
-        "day.value",
-        "fetched_at",
+        "response_id", position.alias("position"), "sensor_id", date.alias("date"), "day.value", "fetched_at"
     )
 
 
@@ -126,7 +124,7 @@ def latest_days(days: DataFrame) -> DataFrame:
 
 
 def _merge_versions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge adjacent spans of versions, counting a change wherever one starts with another value than the last ended."""
+    """Merge adjacent spans of versions, counting a change wherever one does not start as the last ended."""
     history = Window.partitionBy(*keys).orderBy("recency")
     place = F.row_number().over(history)
     differs = (place > 1) & ~F.col("first_value").eqNullSafe(F.lag("last_value").over(history))

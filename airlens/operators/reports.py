@@ -6,7 +6,7 @@ days with data, not calendar days.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import dates, scoring
@@ -16,7 +16,7 @@ from airlens.operators.daily import join_locations, join_thresholds, lookup_limi
 from airlens.operators.ordering import last_per_key, rank_by_score
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
 from airlens.sources.scratch import materialize
-from airlens.standards import CORE_PARAMETERS, SEVERITY_TIERS, WORST_TIER
+from airlens.standards import ALLOWED_EXCEEDANCE_PERCENT, CORE_PARAMETERS, SEVERITY_TIERS, WORST_TIER
 
 
 def _breach_share() -> Column:
@@ -112,6 +112,30 @@ def any_breach_days(aqi: DataFrame) -> DataFrame:
     )
 
 
+def national_standard_compliance(aqi: DataFrame, allowed_percent: int = ALLOWED_EXCEEDANCE_PERCENT) -> DataFrame:
+    """Per city and pollutant with a national standard: how often and how far it was exceeded, and the verdict.
+
+    A city ``complies`` if it is over the standard on at most ``allowed_percent`` of its days and never on two in a row.
+    """
+    level, limit, days = F.col("avg_value"), F.col("cpcb_limit"), F.count("*")
+    date_over = F.when(level > limit, F.col("date"))
+    follows_on = F.datediff(date_over, F.lag(date_over).over(Window.partitionBy(*CITY_SERIES).orderBy("date"))) == 1
+    days_over, repeats = F.count(date_over), F.count_if("follows_on")
+    return (
+        aqi.where(limit.isNotNull())
+        .withColumn("follows_on", follows_on)
+        .groupBy(*CITY_SERIES)
+        .agg(
+            days.alias("days"),
+            days_over.alias("days_over"),
+            percentage(days_over, days).alias("pct_days_over"),
+            repeats.alias("days_over_in_a_row"),
+            rounded_ratio(F.max(level), F.max(limit)).alias("worst_times_limit"),
+            ((days_over * 100 <= days * allowed_percent) & (repeats == 0)).alias("complies"),
+        )
+    )
+
+
 def category_distribution(aqi: DataFrame, categories: Sequence[str] = (*SEVERITY_TIERS, WORST_TIER)) -> DataFrame:
     """Per city and pollutant: the days in every severity tier, also in those that never occur."""
     tallies = [

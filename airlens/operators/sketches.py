@@ -30,7 +30,7 @@ def approx_reading_percentiles(measurements: DataFrame, locations: DataFrame, ac
 
 
 def coverage_sketches(measurements: DataFrame) -> DataFrame:
-    """Per pollutant and month: the number of non-null readings and HyperLogLog sketches of stations and station-days."""
+    """Per pollutant and month: the count of non-null readings and HyperLogLog sketches of stations and station-days."""
     return (
         measurements.where(F.col("value").isNotNull())
         .groupBy("parameter", F.trunc("date", "month").alias("month"))

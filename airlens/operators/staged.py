@@ -13,7 +13,9 @@ from airlens.functions.dates import strict_date
 from airlens.functions.decimals import READING
 from airlens.functions.text import empty_as_null
 from airlens.operators.ordering import first_per_key, number_rows
+from airlens.operators.skew import splittable_join
 from airlens.schemas import REQUIRED_COLUMNS, STAGING_COLUMNS, STATION_DAY, STATION_SERIES, TEXT_WIDTHS
+from airlens.sources.literals import literal_rows
 
 # The smallest size that rounds out of decimal(10,3). Spark orders NaN above every number, so it is out too.
 _TOO_LARGE = 9_999_999.9995
@@ -26,9 +28,13 @@ def _column_rules() -> list[tuple[str, str, Column]]:
         cell = F.col(name)
         return cell.isNull() if name == "location_id" else cell.isNull() | (cell == "")
 
+    def is_longer(name: str, width: int) -> Column:
+        # Counting code points walks the whole text, so it is done only where the bytes are too many.
+        return F.col(name).isNotNull() & (F.octet_length(name) > width) & (F.length(name) > width)
+
     return [
         *((name, "missing", is_blank(name)) for name in REQUIRED_COLUMNS),
-        *((name, "too_long", ~is_blank(name) & (F.length(name) > width)) for name, width in TEXT_WIDTHS.items()),
+        *((name, "too_long", is_longer(name, width)) for name, width in TEXT_WIDTHS.items()),
         ("date", "bad_date", ~is_blank("date") & strict_date(F.col("date")).isNull()),
         ("value", "out_of_range", F.col("value").isNotNull() & (F.abs("value") >= _TOO_LARGE)),
     ]
@@ -91,9 +97,16 @@ def unloadable_lines(lines: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def dedup_locations(lines: DataFrame) -> DataFrame:
-    """One row per station, with the ``location_name``, ``city`` and ``line_no`` of its first line."""
-    named = lines.where(F.col("location_id").isNotNull()).select("location_id", "location_name", "city", "line_no")
-    return first_per_key(named, ["location_id"], ["line_no"])
+    """One row per station, with the ``location_name``, ``city`` and ``line_no`` of its first line.
+
+    A station has few spellings. Reducing the lines to those first spares sorting them all with their texts.
+    """
+    spellings = (
+        lines.where(F.col("location_id").isNotNull())
+        .groupBy("location_id", "location_name", "city")
+        .agg(F.min("line_no").alias("line_no"))
+    )
+    return first_per_key(spellings, ["location_id"], ["line_no"])
 
 
 def project_measurements(valid: DataFrame) -> DataFrame:
@@ -138,12 +151,10 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def staged_profile(lines: DataFrame) -> DataFrame:
     """The shape of the staging file and its lines per city and per pollutant, as ``section``, ``item`` and ``n``."""
-    shape = (
-        row_counts({"shape": lines.select(*STAGING_COLUMNS)})
-        .toDF("section", "rows", "columns")
-        .unpivot("section", ["rows", "columns"], "item", "n")
-    )
-    return shape.unionByName(value_counts(lines, ["city", "parameter"]))
+    counts = value_counts(lines.withColumn("shape", F.lit("rows")), ["shape", "city", "parameter"])
+    of_empty_file = [("shape", "rows", 0), ("shape", "columns", len(STAGING_COLUMNS))]
+    shape = literal_rows(lines.sparkSession, "section string, item string, n bigint", of_empty_file)
+    return counts.unionByName(shape).groupBy("section", "item").agg(F.sum("n").alias("n"))
 
 
 def reconcile_staged_stored(valid: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -152,7 +163,7 @@ def reconcile_staged_stored(valid: DataFrame, measurements: DataFrame) -> DataFr
     Two sides agree if they hold the same values equally often. That is decided from counts per value, so no day's
     readings are ever gathered into a list.
     """
-    stored = measurements.join(valid.select(*STATION_SERIES).distinct(), STATION_SERIES, "left_semi")
+    stored = splittable_join(measurements, valid.select(*STATION_SERIES).distinct(), STATION_SERIES, "left_semi")
     both = valid.select(*STATION_DAY, "value", F.lit(True).alias("is_staged")).unionByName(
         stored.select(*STATION_DAY, "value", F.lit(False).alias("is_staged"))
     )

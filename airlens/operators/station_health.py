@@ -1,54 +1,81 @@
 """Faults that city-level reports hide: stations that spike, stick, fall silent or disagree with their neighbours.
 
-Every operator first reduces the readings to one row per station and day, so a gateway with thousands of sensors
-weighs no more in the later joins and windows than any other station.
+Readings are reduced to at most one row per station and day before any window, so a gateway with thousands of sensors
+weighs no more there than any other station.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import consecutive_days, days_spanned
-from airlens.functions.decimals import READING, percentage, rounded_ratio, thousandths
+from airlens.functions.decimals import READING, mean_reading, percentage, rounded_ratio, thousandths
 from airlens.functions.statistics import correlation
 from airlens.operators.daily import apply_sanity_caps, join_locations
+from airlens.operators.day_sets import day_runs, pack_days
 from airlens.operators.ordering import doubled_median
+from airlens.operators.skew import READINGS_PER_TASK, splittable_join
 from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
 from airlens.sources.scratch import materialize
 
 
-def _station_peaks(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each station's highest reading per pollutant and date, as ``peak`` in thousandths, with its city."""
-    peaks = readings.groupBy(*STATION_DAY).agg(F.max("value").alias("value"))
-    return join_locations(peaks, locations).select(*STATION_DAY, "city", thousandths("value").alias("peak"))
+def _peak() -> Column:
+    """Aggregate: the highest reading, in thousandths."""
+    return F.max(thousandths("value")).alias("peak")
+
+
+def _medians_within_tasks(peaks: DataFrame) -> DataFrame:
+    """Add ``stations`` and the ``doubled`` median to the peaks of city-days of a checked size."""
+    city_day = Window.partitionBy(*CITY_DAY)
+    doubled = (F.percentile("peak", 0.5).over(city_day) * 2).cast("bigint")
+    return peaks.withColumns({"stations": F.count("*").over(city_day), "doubled": doubled})
+
+
+def _medians_across_tasks(peaks: DataFrame) -> DataFrame:
+    """Add ``stations`` and the ``doubled`` median to the peaks of city-days of any size."""
+    peaks = materialize(peaks)
+    days = peaks.groupBy(*CITY_DAY).agg(F.count("*").alias("stations"))
+    medians = doubled_median(peaks, CITY_DAY, "peak", F.lit(1), "doubled")
+    return splittable_join(peaks, days.join(medians, CITY_DAY), CITY_DAY)
 
 
 def cross_station_outliers(
-    measurements: DataFrame, locations: DataFrame, factor: int = 10, min_stations: int = 3
+    measurements: DataFrame,
+    locations: DataFrame,
+    factor: int = 10,
+    min_stations: int = 3,
+    readings_per_task: int = READINGS_PER_TASK,
 ) -> DataFrame:
     """The station-days whose highest raw reading is more than ``factor`` times the positive median of their city.
 
-    The median is at least the lowest value, so it is computed only where the highest exceeds ``factor`` times that.
+    The median is at least the lowest reading, so a first pass that shuffles no readings rules out all city-days whose
+    highest is within ``factor`` times that. Of the others, those with more than ``readings_per_task`` readings get
+    their median across tasks, with the same exact result.
     """
-    peaks = _station_peaks(measurements.where(F.col("value").isNotNull()), locations)
-    suspect_days = (
-        peaks.groupBy(*CITY_DAY)
-        .agg(F.count("*").alias("stations"), (F.max("peak") > F.min("peak") * factor).alias("is_uneven"))
-        .where((F.col("stations") >= min_stations) & F.col("is_uneven"))
+    readings = join_locations(measurements.where(F.col("value").isNotNull()), locations)
+    value, count = thousandths("value"), F.count("*")
+    suspect_days = materialize(
+        readings.groupBy(*CITY_DAY)
+        .agg(
+            ((count >= min_stations) & (F.max(value) > F.min(value) * factor)).alias("is_suspect"),
+            (count > readings_per_task).alias("is_large"),
+        )
+        .where("is_suspect")
     )
-    suspects = materialize(peaks.join(suspect_days.drop("is_uneven"), CITY_DAY))
-    medians = doubled_median(suspects, CITY_DAY, "peak", F.lit(1), "doubled")
+
+    def peaks_on(days: DataFrame) -> DataFrame:
+        return splittable_join(readings, days, CITY_DAY, "left_semi").groupBy(*STATION_DAY, "city").agg(_peak())
+
+    compared = _medians_within_tasks(peaks_on(suspect_days.where(~F.col("is_large"))))
+    if not (large := suspect_days.where("is_large")).isEmpty():
+        compared = compared.unionByName(_medians_across_tasks(peaks_on(large)))
     peak, doubled = F.col("peak"), F.col("doubled")
-    return (
-        suspects.join(medians.where(doubled > 0), CITY_DAY)
-        .where(peak * 2 > doubled * factor)
-        .select(
-            *STATION_DAY,
-            "city",
-            rounded_ratio(peak.cast("decimal(11,0)"), F.lit(1000), READING).alias("station_value"),
-            rounded_ratio(doubled.cast("decimal(11,0)"), F.lit(2000), "decimal(11,4)").alias("city_median"),
-            "stations",
-            (peak * 2 / doubled).alias("times_median"),
-        )
+    return compared.where((F.col("stations") >= min_stations) & (doubled > 0) & (peak * 2 > doubled * factor)).select(
+        *STATION_DAY,
+        "city",
+        rounded_ratio(peak.cast("decimal(11,0)"), F.lit(1000), READING).alias("station_value"),
+        rounded_ratio(doubled.cast("decimal(11,0)"), F.lit(2000), "decimal(11,4)").alias("city_median"),
+        "stations",
+        (peak * 2 / doubled).alias("times_median"),
     )
 
 
@@ -67,16 +94,19 @@ def stuck_sensor_runs(measurements: DataFrame, min_days: int = 5) -> DataFrame:
 
 def station_completeness(measurements: DataFrame) -> DataFrame:
     """Per station and pollutant: the dates reported, and the outages between the first and the last of them."""
-    reported = measurements.where(F.col("value").isNotNull()).select(*STATION_DAY).distinct()
-    previous = F.lag("date").over(Window.partitionBy(*STATION_SERIES).orderBy("date"))
-    gaps = reported.withColumn("missed", F.coalesce(F.datediff("date", previous) - 1, F.lit(0)))
-    return gaps.groupBy(*STATION_SERIES).agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("*").alias("days_reported"),
-        F.count_if(F.col("missed") > 0).alias("outages"),
-        F.max("missed").alias("longest_outage"),
-        percentage(F.count("*"), days_spanned(F.min("date"), F.max("date"))).alias("pct_complete"),
+    reported = pack_days(measurements.where(F.col("value").isNotNull()), STATION_SERIES)
+    first, last, days = F.min("first_date"), F.max("last_date"), F.sum(days_spanned("first_date", "last_date"))
+    return (
+        day_runs(reported, STATION_SERIES)
+        .groupBy(*STATION_SERIES)
+        .agg(
+            first.alias("first_date"),
+            last.alias("last_date"),
+            days.alias("days_reported"),
+            F.count_if(F.col("missed") > 0).alias("outages"),
+            F.max("missed").alias("longest_outage"),
+            percentage(days, days_spanned(first, last)).alias("pct_complete"),
+        )
     )
 
 
@@ -85,9 +115,9 @@ def station_city_agreement(measurements: DataFrame, locations: DataFrame, min_da
 
     The others' level is the city's total less the station's own, so stations are never paired with each other.
     """
-    peaks = _station_peaks(apply_sanity_caps(measurements), locations)
+    peaks = join_locations(apply_sanity_caps(measurements).groupBy(*STATION_DAY).agg(_peak()), locations)
     cities = peaks.groupBy(*CITY_DAY).agg(F.sum("peak").alias("total"), F.count("*").alias("stations"))
-    compared = peaks.join(cities.where(F.col("stations") > 1), CITY_DAY).withColumns(
+    compared = splittable_join(peaks, cities.where(F.col("stations") > 1), CITY_DAY).withColumns(
         {"own": F.col("peak") / 1000, "peers": (F.col("total") - F.col("peak")) / (F.col("stations") - 1) / 1000}
     )
     return (
@@ -102,6 +132,31 @@ def station_city_agreement(measurements: DataFrame, locations: DataFrame, min_da
     )
 
 
+def particle_ratio_check(measurements: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per station with both particle sizes: on how many dates its mean PM2.5 was above its mean PM10.
+
+    Fine particles are part of the coarse ones, so on such a date a sensor is wrong. Unlike the comparisons with other
+    stations, this also works where a city has only one.
+    """
+    particles = apply_sanity_caps(measurements).where(F.col("parameter").isin("pm25", "pm10"))
+    sizes = {size: F.when(F.col("parameter") == size, F.col("value")) for size in ("pm25", "pm10")}
+    is_inverted = F.col("pm25") > F.col("pm10")
+    stations = (
+        particles.withColumns(sizes)
+        .groupBy("location_id", "date")
+        .agg(*(mean_reading(size).alias(size) for size in sizes))
+        .dropna()
+        .groupBy("location_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(is_inverted).alias("days_inverted"),
+            percentage(F.count_if(is_inverted), F.count("*")).alias("pct_inverted"),
+            F.max(F.when(is_inverted, F.col("date"))).alias("last_inverted"),
+        )
+    )
+    return join_locations(stations, locations).select("location_id", "city", *stations.columns[1:])
+
+
 def last_report_dates(measurements: DataFrame) -> DataFrame:
     """The ``last_date`` on which each station reported a value. Works on a stream too."""
     return measurements.where(F.col("value").isNotNull()).groupBy("location_id").agg(F.max("date").alias("last_date"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions import dates
-from airlens.functions.decimals import LEVEL, MULTIPLE, rounded_mean, rounded_ratio
+from airlens.functions.decimals import MULTIPLE, hundredths, mean_level, rounded_mean, rounded_ratio, thousandths
 from airlens.functions.kernels import median_slope
 from airlens.operators.ordering import rank_by_score
 from airlens.operators.reports import monthly_trend
@@ -27,13 +27,13 @@ def _month_before(column: str, *keys: str) -> Column:
 def rolling_city_average(daily: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Add the mean and the number of the daily means in each trailing span of calendar days."""
     series = Window.partitionBy(*CITY_SERIES).orderBy("day")
-    # A sliding frame is summed anew for every row, which is far cheaper in whole hundredths than in decimals.
-    prepared = daily.withColumns({"day": F.unix_date("date"), "hundredths": (F.col("avg_value") * 100).cast("bigint")})
+    # A sliding frame is summed anew for every row, which is far cheaper in whole numbers than in decimals.
+    prepared = daily.withColumns({"day": F.unix_date("date"), "level": thousandths("avg_value")})
     columns = []
     for span in spans:
         trailing = series.rangeBetween(1 - span, 0)
-        total, days = F.sum("hundredths").over(trailing).cast("decimal(18,0)"), F.count("*").over(trailing)
-        columns += [rounded_ratio(total, days * 100, LEVEL).alias(f"avg_{span}d"), days.alias(f"days_{span}d")]
+        total, days = F.sum("level").over(trailing), F.count("*").over(trailing)
+        columns += [mean_level(total, days).alias(f"avg_{span}d"), days.alias(f"days_{span}d")]
     return prepared.select(*CITY_DAY, "avg_value", *columns)
 
 
@@ -120,7 +120,7 @@ def robust_trend(daily: DataFrame, min_days: int = 10, critical_z: float = 1.96)
         fits = [median_slope(np.asarray(x, np.int64), np.asarray(y, np.int64)) for x, y in zip(days, levels)]
         return pd.DataFrame(fits, columns=["slope", "score"])
 
-    point = F.struct(F.unix_date("date").alias("day"), (F.col("avg_value") * 100).cast("bigint").alias("hundredths"))
+    point = F.struct(F.unix_date("date").alias("day"), hundredths("avg_value").alias("hundredths"))
     series = (
         daily.groupBy(*CITY_SERIES)
         .agg(F.count("*").alias("days"), F.sort_array(F.collect_list(point)).alias("points"))

@@ -1,43 +1,41 @@
 """Conversion of readings into the unit of the caps and limits, which the standard reports do not do."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.functions.decimals import READING, rounded_mean
-from airlens.functions.text import empty_as_null, plain_unit
+from airlens.functions.decimals import READING, mean_reading
 from airlens.operators.daily import apply_sanity_caps, join_locations
 from airlens.schemas import CITY_DAY
-from airlens.standards import LIMIT_UNIT, MICROGRAMS_PER_PPB
+from airlens.sources.literals import literal_rows
+from airlens.standards import CORE_PARAMETERS, LIMIT_UNIT, MICROGRAMS_PER_PPB
 
+# Mass units in µg/m³, in all their spellings. A missing unit is taken to be µg/m³.
+_MASS_PREFIXES = {"u": 1, "\N{MICRO SIGN}": 1, "\N{GREEK SMALL LETTER MU}": 1, "m": 1000}
+_MASS_UNITS = {"": 1} | {f"{prefix}g/m{cubed}": size for prefix, size in _MASS_PREFIXES.items() for cubed in "3³"}
+# Mixing ratios in parts per billion.
+_MIXING_RATIOS = {"ppb": 1, "ppm": 1000}
 
-def _conversion_factor() -> Column:
-    unit = plain_unit(F.coalesce(empty_as_null(F.col("unit")), F.lit(LIMIT_UNIT)))
-    per_ppb = F.coalesce(*(F.when(F.col("parameter") == gas, factor) for gas, factor in MICROGRAMS_PER_PPB.items()))
-    return (
-        F.when((F.col("unit") == LIMIT_UNIT) | (unit == "ug/m3"), 1)
-        .when(unit == "mg/m3", 1000)
-        .when(unit == "ppb", per_ppb)
-        .when(unit == "ppm", per_ppb * 1000)
-    )
+
+def conversion_factors(spark: SparkSession) -> DataFrame:
+    """The ``factor`` that turns a core pollutant's reading in a ``unit`` into µg/m³: a few dozen rows."""
+    rows = [(parameter, unit, size) for parameter in CORE_PARAMETERS for unit, size in _MASS_UNITS.items()]
+    for gas, per_ppb in MICROGRAMS_PER_PPB.items():
+        rows += [(gas, unit, per_ppb * size) for unit, size in _MIXING_RATIOS.items()]
+    return literal_rows(spark, "parameter string, unit string, factor decimal(7,3)", rows)
 
 
 def convert_units(measurements: DataFrame) -> DataFrame:
-    """The readings in µg/m³, with ``was_converted``.
+    """The readings of the core pollutants in µg/m³, with ``was_converted``.
 
-    A missing unit is taken to be µg/m³. A value becomes null if its unit cannot be converted, as with particles in
-    ppb, or if the result is too large to store.
+    A reading drops if its unit cannot be converted, as with particles in ppb. Its value becomes null if the result is
+    too large to store.
     """
-    factor = F.col("factor")
+    factors, factor = conversion_factors(measurements.sparkSession), F.col("factor")
     return (
-        measurements.withColumn("factor", _conversion_factor())
-        .withColumns(
-            {
-                "value": (F.col("value") * factor).try_cast(READING),
-                "unit": F.lit(LIMIT_UNIT),
-                "was_converted": factor != 1,
-            }
-        )
-        .drop("factor")
+        measurements.fillna("", ["unit"])
+        .join(F.broadcast(factors), ["parameter", "unit"])
+        .withColumns({"value": (F.col("value") * factor).try_cast(READING), "unit": F.lit(LIMIT_UNIT)})
+        .select(*measurements.columns, (factor != 1).alias("was_converted"))
     )
 
 
@@ -47,7 +45,7 @@ def unit_converted_daily_avg(measurements: DataFrame, locations: DataFrame) -> D
         join_locations(apply_sanity_caps(convert_units(measurements)), locations)
         .groupBy(*CITY_DAY)
         .agg(
-            rounded_mean("value").alias("avg_value"),
+            mean_reading("value").alias("avg_value"),
             F.count("*").alias("readings"),
             F.count_if("was_converted").alias("converted"),
         )

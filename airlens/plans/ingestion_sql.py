@@ -44,7 +44,8 @@ current AS (SELECT id, name, locality, list_sort(list_distinct({_NAMES})) AS tra
 SELECT id, CASE WHEN s.id IS NULL THEN 'added' WHEN c.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
        s.name AS old_name, c.name AS new_name
 FROM saved s FULL JOIN current c USING (id)
-WHERE s.name IS DISTINCT FROM c.name OR s.locality IS DISTINCT FROM c.locality OR s.tracked IS DISTINCT FROM c.tracked"""
+WHERE s.name IS DISTINCT FROM c.name OR s.locality IS DISTINCT FROM c.locality
+   OR s.tracked IS DISTINCT FROM c.tracked"""
 
 STATION_PROFILES = f"""
 SELECT entry_no, id, {CITY} AS city, coalesce(datetime_last.utc, 'N/A') AS last_updated,

@@ -13,7 +13,13 @@ from airlens.jobs.load import Load, LoadRefused
 from airlens.jobs.reporting import log, log_preview, reconcile
 from airlens.operators import staged
 from airlens.operators.daily import join_locations
-from airlens.plans.rehearsal import DEFAULT_SCOPE, land_pull_inputs, lines_from_staging_csv, warehouse_with_database
+from airlens.plans.rehearsal import (
+    DEFAULT_SCOPE,
+    in_batches,
+    land_pull_inputs,
+    lines_from_staging_csv,
+    warehouse_with_database,
+)
 from airlens.schemas import CITY_SERIES, STAGING_COLUMNS, STATION_SERIES
 from airlens.session import concurrently
 from airlens.sources.database import URL_VARIABLE, Database
@@ -45,9 +51,9 @@ def _copy_of_warehouse(spark: SparkSession, snapshot: Snapshot) -> Warehouse:
 def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged lines to a CSV in two batches, with an empty one between them; the CSV as read back."""
     lines, staging = Snapshot(spark, data_dir).staged_readings, scratch_folder(spark, "staging")
-    goes_first = F.xxhash64("line_no") < 0
-    for batch in (goes_first, F.lit(False), ~goes_first):
-        append_readings_csv(lines.where(batch), staging)
+    earlier, later = in_batches(lines, "line_no", 2)
+    for batch in (earlier, lines.where(F.lit(False)), later):
+        append_readings_csv(batch, staging)
     return scan_readings_csv(staging)
 
 

@@ -94,7 +94,8 @@ SELECT 1 AS attempt, all_lines AS offered_lines, known_stations AS clashing_stat
 FROM offer
 UNION ALL SELECT 2, new_lines, if(known_stations = 0, new_stations, 0) AS clashes, clashes = 0,
                  stations + new_stations, readings + new_lines FROM offer
-UNION ALL SELECT 3, new_lines, new_stations, new_stations = 0, stations + new_stations, readings + new_lines FROM offer"""
+UNION ALL SELECT 3, new_lines, new_stations, new_stations = 0, stations + new_stations, readings + new_lines
+FROM offer"""
 
 RESTART_INTERRUPTED_LOAD = f"""WITH {LOADED}
 SELECT location_id, location_name, city, {READING_TOTALS} FROM loaded GROUP BY 1, 2, 3"""
@@ -103,19 +104,22 @@ LOAD_RELATIONAL_DATABASE = f"""WITH {LOADED}
 SELECT city, parameter, count(DISTINCT location_id) AS stations, {READING_TOTALS} FROM loaded GROUP BY 1, 2"""
 
 RESPONSES_TO_RANKING = f"""WITH {PULLED},
-seeded (parameter, who_limit) AS (VALUES ('pm25', 15), ('pm10', 45), ('no2', 25), ('so2', 40), ('co', 4000), ('o3', 100)),
+seeded (parameter, who_limit) AS (
+    VALUES ('pm25', 15), ('pm10', 45), ('no2', 25), ('so2', 40), ('co', 4000), ('o3', 100)),
 stored AS (
     SELECT city, parameter, date, {ROUNDED_VALUE} AS reading FROM pulled
     WHERE length(location_name) <= 255 AND coalesce(length(unit), 0) <= 20),
 daily AS (SELECT city, parameter, date, {mean("reading")} AS level FROM stored WHERE reading <= {CAP} GROUP BY 1, 2, 3),
 scored AS (SELECT *, {half_up("level", "who_limit", 14)} AS multiple FROM daily JOIN seeded USING (parameter))
-SELECT city, {mean("multiple", 14)} AS avg_times_who_limit, {percent(tally("level > who_limit"))} AS pct_days_any_breach,
+SELECT city, {mean("multiple", 14)} AS avg_times_who_limit,
+       {percent(tally("level > who_limit"))} AS pct_days_any_breach,
        count(DISTINCT parameter) AS pollutants_tracked
 FROM scored GROUP BY 1 ORDER BY 2 DESC, 1"""
 
 UPSERT_LOCATIONS = f"""WITH {LOADED}
 SELECT s.*, CASE WHEN l.location_id IS NULL THEN 'inserted'
-                 WHEN l.location_name <> s.location_name OR l.city <> s.city THEN 'updated' ELSE 'unchanged' END AS action
+                 WHEN l.location_name <> s.location_name OR l.city <> s.city THEN 'updated'
+                 ELSE 'unchanged' END AS action
 FROM staged_stations s LEFT JOIN locations l ON s.location_id = l.location_id
 UNION ALL SELECT *, 'unchanged' FROM locations ANTI JOIN staged_stations USING (location_id)"""
 

@@ -20,6 +20,12 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage_report(snapshot.measurements, snapshot.locations).orderBy("city", "parameter")
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges in which a city has no reading at all of a pollutant that it measures."""
+    snapshot = Snapshot(spark, data_dir)
+    return quality.coverage_gaps(snapshot.measurements, snapshot.locations)
+
+
 def outlier_drilldown(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +64,11 @@ def unit_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unit_mismatch_report(snapshot.measurements, snapshot.locations, snapshot.thresholds)
 
 
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-dates whose readings were all stored more than once, and so weigh too much in the means."""
+    return quality.repeated_loads(Snapshot(spark, data_dir).measurements)
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty random raw readings of every city and pollutant, for checking by eye."""
     snapshot = Snapshot(spark, data_dir)
@@ -86,6 +97,12 @@ def station_city_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_health.station_city_agreement(snapshot.measurements, snapshot.locations)
 
 
+def particle_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each station reports more PM2.5 than PM10, which cannot be true."""
+    snapshot = Snapshot(spark, data_dir)
+    return station_health.particle_ratio_check(snapshot.measurements, snapshot.locations)
+
+
 def clipped_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily city means after repeatedly removing the readings that disagree with the rest."""
     snapshot = Snapshot(spark, data_dir)

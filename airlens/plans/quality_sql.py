@@ -6,6 +6,12 @@ COVERAGE_REPORT = f"""WITH {PLACED}
 SELECT city, parameter, count(*) AS days_with_data, min(date) AS earliest_date, max(date) AS latest_date
 FROM (SELECT DISTINCT city, parameter, date FROM placed) GROUP BY 1, 2 ORDER BY 1, 2"""
 
+COVERAGE_GAPS = f"""WITH {PLACED}
+SELECT city, parameter, date + 1 AS missing_from,
+       lead(date) OVER (PARTITION BY city, parameter ORDER BY date) - 1 AS missing_to,
+       CAST(missing_to - date AS INT) AS days
+FROM (SELECT DISTINCT city, parameter, date FROM placed) QUALIFY days > 0"""
+
 OUTLIER_DRILLDOWN = f"""WITH {PLACED}
 SELECT location_name, date, value FROM placed
 WHERE lower(city) = 'mumbai' AND lower(parameter) = 'pm25' AND date IN ('2026-05-01', '2026-05-02', '2026-05-08')
@@ -38,12 +44,18 @@ SELECT city, parameter, {tally("verdict = 1")} AS missing_unit, {tally("verdict
        {tally("verdict = 3")} AS respelt_unit, {tally("verdict = 4")} AS other_unit
 FROM judged GROUP BY 1, 2"""
 
+REPEATED_LOADS = """
+SELECT location_id, date, count(*) AS readings, min(stored) AS copies,
+       (min(stored) - 1) * count(DISTINCT (parameter, value, unit)) AS surplus
+FROM (SELECT *, count(*) OVER (PARTITION BY location_id, date, parameter, value, unit) AS stored FROM measurements)
+GROUP BY 1, 2 HAVING min(stored) > 1"""
+
 CROSS_STATION_OUTLIERS = f"""WITH {PLACED},
 peaks AS (
     SELECT location_id, parameter, date, city, max(value) AS station_value
     FROM placed WHERE value IS NOT NULL GROUP BY ALL)
-SELECT *, median(CAST(station_value AS DECIMAL(11, 4))) OVER same_day AS city_median, count(*) OVER same_day AS stations,
-       station_value / city_median AS times_median
+SELECT *, median(CAST(station_value AS DECIMAL(11, 4))) OVER same_day AS city_median,
+       count(*) OVER same_day AS stations, station_value / city_median AS times_median
 FROM peaks WINDOW same_day AS (PARTITION BY city, parameter, date)
 QUALIFY stations >= 3 AND city_median > 0 AND station_value > 10 * city_median"""
 
@@ -72,3 +84,13 @@ compared AS (
 SELECT location_id, parameter, city, count(*) AS days, avg(own) AS own_mean, avg(peers) AS peer_mean,
        if(min(own) < max(own) AND max(peers) - min(peers) > 1e-9, corr(own, peers), NULL) AS correlation
 FROM compared WHERE peers IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 10"""
+
+PARTICLE_RATIO_CHECK = f"""WITH {KEPT},
+levels AS (SELECT location_id, city, parameter, date, {mean("value")} AS level FROM kept GROUP BY 1, 2, 3, 4),
+days AS (
+    SELECT location_id, city, date, fine.level > coarse.level AS inverted
+    FROM levels fine JOIN levels coarse USING (location_id, city, date)
+    WHERE fine.parameter = 'pm25' AND coarse.parameter = 'pm10')
+SELECT location_id, city, count(*) AS days, {tally("inverted")} AS days_inverted,
+       {percent(tally("inverted"))} AS pct_inverted, max(date) FILTER (WHERE inverted) AS last_inverted
+FROM days GROUP BY 1, 2"""

@@ -1,5 +1,6 @@
 """Setting the scene for a job: a snapshot's tables, unchanged, in the files and folders where the job expects them."""
 
+import itertools
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -19,7 +20,8 @@ from airlens.standards import PullScope
 # The pull that the ready-made queries repeat unless they are given another.
 DEFAULT_SCOPE = PullScope(run_date=date(2026, 8, 9))
 
-DELIVERIES = 3
+# The order in which the parts of a table reach a stream. The oldest part is late.
+DELIVERY_ORDER = (1, 0, 2)
 
 
 def land_pull_inputs(snapshot: Snapshot, work: Folder) -> Landing:
@@ -45,21 +47,28 @@ def warehouse_with_database(work: Folder) -> Warehouse:
     return Warehouse(work / "warehouse", database=work.name.replace("-", "_"))
 
 
+def in_batches(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
+    """All rows, split into ``count`` consecutive ranges of a whole-number column."""
+    lowest, highest = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
+    edges = [lowest + (highest - lowest + 1) * number // count for number in range(count + 1)]
+    return [rows.where(F.col(key).between(first, after - 1)) for first, after in itertools.pairwise(edges)]
+
+
 def replay(
     rows: DataFrame,
+    key: str,
     writer: Callable[[DataFrame], DataFrameWriter],
     work: Folder,
     start: Callable[[Folder], StreamingQuery],
-    deliveries: int = DELIVERIES,
 ) -> None:
-    """Feed all rows to a stream as files, dealt at random into several deliveries.
+    """Feed all rows to a stream as files, in one delivery for each range of ``key``.
 
     ``start`` gets the inbox and starts the stream. It is started anew from its checkpoint for each delivery, so rows
     arrive late, out of order and across restarts.
     """
-    waiting, inbox = work / "waiting", work / "inbox"
-    writer(rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))).partitionBy("delivery").save(waiting.path)
-    for name in waiting.names():
-        if name.startswith("delivery="):
-            (waiting / name).rename_to(inbox / name.replace("=", "-"))
-            start(inbox).awaitTermination()
+    batches = in_batches(rows, key, len(DELIVERY_ORDER))
+    waiting = [work / "waiting" / f"delivery-{number}" for number in range(len(batches))]
+    concurrently(work.spark, *(partial(writer(batch).save, folder.path) for batch, folder in zip(batches, waiting)))
+    for number in DELIVERY_ORDER:
+        waiting[number].rename_to(work / "inbox" / waiting[number].name)
+        start(work / "inbox").awaitTermination()

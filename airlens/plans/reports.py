@@ -87,6 +87,11 @@ def any_breach_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.any_breach_days(scored_levels(spark, data_dir))
 
 
+def national_standard_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each city meets the national standard of each pollutant, and how often and how far it is over."""
+    return reports.national_standard_compliance(scored_levels(spark, data_dir))
+
+
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each city spends in each severity tier."""
     return reports.category_distribution(scored_levels(spark, data_dir))

@@ -68,6 +68,16 @@ SELECT city, count(*) AS city_days, {tally("n >= 1")} AS days_any_breach, {tally
        {percent(tally("n >= 1"))} AS pct_city_days_breached
 FROM (SELECT city, date, {_BREACHES} AS n FROM scored GROUP BY 1, 2) GROUP BY 1"""
 
+NATIONAL_STANDARD_COMPLIANCE = f"""WITH {SCORED},
+days AS (
+    SELECT a.*, a.avg_value > a.cpcb_limit AS exceeds, least(a.avg_value, b.avg_value) > b.cpcb_limit AS again
+    FROM scored a LEFT JOIN scored b ON a.city = b.city AND a.parameter = b.parameter AND a.date = b.date + 1
+    WHERE a.cpcb_limit IS NOT NULL)
+SELECT city, parameter, count(*) AS days, {tally("exceeds")} AS days_over, {percent(tally("exceeds"))} AS pct_days_over,
+       {tally("again")} AS days_over_in_a_row, {half_up("max(avg_value)", "max(cpcb_limit)", 14)} AS worst_times_limit,
+       days_over * 50 <= count(*) AND days_over_in_a_row = 0 AS complies
+FROM days GROUP BY 1, 2"""
+
 CATEGORY_DISTRIBUTION = f"""WITH {SCORED}
 SELECT city, parameter, tier AS aqi_category, {tally("tier = reached")} AS days,
        {percent(tally("tier = reached"))} AS pct_days
@@ -94,7 +104,8 @@ FROM (SELECT *, {MONTH} AS month FROM kept) GROUP BY parameter, ROLLUP (city, lo
 
 WORST_STATIONS = f"""WITH {KEPT},
 station_days AS (
-    SELECT city, parameter, location_id, location_name, date, {mean("value")} AS level FROM kept GROUP BY 1, 2, 3, 4, 5),
+    SELECT city, parameter, location_id, location_name, date, {mean("value")} AS level
+    FROM kept GROUP BY 1, 2, 3, 4, 5),
 stations AS (
     SELECT city, parameter, location_id, location_name, {mean("level")} AS mean_value, count(*) AS days
     FROM station_days GROUP BY 1, 2, 3, 4 HAVING count(*) >= 30)

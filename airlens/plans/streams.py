@@ -26,12 +26,13 @@ _Start = Callable[[DataFrame], StreamingQuery]
 
 
 def _replay_day_responses(snapshot: Snapshot, work: Folder, start: _Start) -> None:
-    replay(snapshot.day_responses, json_writer, work, lambda inbox: start(stream_day_responses(inbox)))
+    replay(snapshot.day_responses, "response_id", json_writer, work, lambda inbox: start(stream_day_responses(inbox)))
 
 
 def _replay_measurements(snapshot: Snapshot, work: Folder, start: _Start) -> None:
     replay(
         snapshot.measurements,
+        "id",
         lambda rows: rows.write.format("parquet"),
         work,
         lambda inbox: start(stream_measurements(inbox)),
@@ -68,7 +69,8 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "stream")
     warehouse = Warehouse(work / "warehouse")
     job = WarehouseLoader(work / "state", warehouse)
-    replay(Snapshot(spark, data_dir).staged_readings, csv_writer, work, lambda inbox: job.start(stream_staged_lines(inbox)))
+    lines = Snapshot(spark, data_dir).staged_readings
+    replay(lines, "line_no", csv_writer, work, lambda inbox: job.start(stream_staged_lines(inbox)))
     series = warehouse.measurements.read().groupBy(*STATION_SERIES)
     totals = series.agg(*reading_totals(), F.max("date").alias("latest_date"))
     return join_locations(totals, warehouse.locations.read()).select(

@@ -42,7 +42,8 @@ breaches AS (
     FROM scored WHERE breaches_who_limit = 1)
 SELECT city, parameter, first_date, max(date) AS last_date, CAST(count(*) AS INT) AS days,
        max(avg_value) AS peak_value, first(date ORDER BY avg_value DESC, date) AS peak_date
-FROM (SELECT *, max(if(opens, date, NULL)) OVER (PARTITION BY city, parameter ORDER BY date) AS first_date FROM breaches)
+FROM (SELECT *, max(if(opens, date, NULL)) OVER (PARTITION BY city, parameter ORDER BY date) AS first_date
+      FROM breaches)
 GROUP BY 1, 2, 3"""
 
 WEEKEND_EFFECT = f"""WITH {DAILY},

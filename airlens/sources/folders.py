@@ -80,9 +80,18 @@ class Folder:
         if not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def draft(self) -> "Draft":
-        """A new subfolder to write into. Spark's readers skip it, because its name starts with an underscore."""
-        return Draft(self.spark, (self / f"_draft-{uuid.uuid4().hex}").path)
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """Yield a new, uniquely named subfolder to write into, and remove it unless the block has renamed it.
+
+        Its name starts with an underscore, so Spark's readers skip it, also if the run is killed and leaves it behind.
+        """
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            file_system, path = draft._locate()
+            file_system.delete(path, True)
 
     def latest_version(self) -> "Folder | None":
         """The last version published in this folder, if any."""
@@ -90,12 +99,12 @@ class Folder:
         return self / f"{VERSION_PREFIX}{number}" if number else None
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator["Draft"]:
-        """Yield a draft that becomes the latest version if the block succeeds. Earlier versions are left as they are."""
+    def new_version(self, number: int | None = None) -> Iterator["Folder"]:
+        """Yield a draft that becomes the latest version if the block succeeds. Earlier versions stay as they are."""
         target = self / f"{VERSION_PREFIX}{number or self.last_number(VERSION_PREFIX) + 1}"
-        draft = self.draft()
-        yield draft
-        draft.rename_to(target)
+        with self.draft() as draft:
+            yield draft
+            draft.rename_to(target)
 
     def temporary(self, prefix: str) -> "Folder":
         """Create a uniquely named subfolder that is removed when the application ends."""
@@ -104,11 +113,3 @@ class Folder:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
-
-
-class Draft(Folder):
-    """A hidden folder that this run made. If the run stops before renaming it, no reader ever sees its files."""
-
-    def discard(self) -> None:
-        file_system, path = self._locate()
-        file_system.delete(path, True)

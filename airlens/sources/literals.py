@@ -1,12 +1,19 @@
 """Small tables of settings and results, as literals in the plan."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, schema: str, rows: Sequence[Sequence] = ()) -> DataFrame:
-    """A few rows, or none. Unlike with ``createDataFrame``, no Python worker starts and the optimizer knows the size."""
-    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{schema}>>")
+    """A few rows, or none.
+
+    Unlike with ``createDataFrame``, no Python worker starts and the optimizer knows the size.
+    """
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=str)
+    values = F.from_json(F.lit(text), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
     return spark.tvf.inline(values).limit(len(rows))

@@ -44,12 +44,11 @@ def append_readings_csv(readings: DataFrame, staging: Folder) -> int:
 
     Without rows nothing is appended, not even a header.
     """
-    written, draft = Observation(), staging.draft()
-    csv_writer(readings.select(*STAGING_COLUMNS).observe(written, F.count("*").alias("rows"))).save(draft.path)
-    if written.get["rows"]:
-        draft.rename_to(staging / f"{_BATCH_PREFIX}{staging.last_number(_BATCH_PREFIX) + 1:08d}")
-    else:
-        draft.discard()
+    written = Observation()
+    with staging.draft() as draft:
+        csv_writer(readings.select(*STAGING_COLUMNS).observe(written, F.count("*").alias("rows"))).save(draft.path)
+        if written.get["rows"]:
+            draft.rename_to(staging / f"{_BATCH_PREFIX}{staging.last_number(_BATCH_PREFIX) + 1:08d}")
     return written.get["rows"]
 
 
@@ -66,5 +65,5 @@ def scan_staged_lines(staging: Folder) -> DataFrame:
 
 
 def stream_staged_lines(inbox: Folder) -> DataFrame:
-    """Staging files as they arrive. Their order of arrival means nothing, so each record starts with its ``line_no``."""
+    """Staging files as they arrive. That order means nothing, so each record starts with its ``line_no``."""
     return inbox.spark.readStream.schema(STAGED_READINGS).options(**_READING).csv(inbox.path)

@@ -4,21 +4,22 @@ A change writes only new files, into a new version folder, together with a manif
 make up the table. Renaming that one folder publishes both. Nothing is overwritten or deleted, so a reader sees the old
 rows or the new ones and a stopped job loses nothing::
 
-    measurements/version=1/month=2026-04/part-*.parquet
-    measurements/version=1/month=2026-05/part-*.parquet     replaced by version 2
-    measurements/version=2/month=2026-05/part-*.parquet
+    measurements/version=1/month=2026-04-01/part-*.parquet
+    measurements/version=1/month=2026-05-01/part-*.parquet     replaced by version 2
+    measurements/version=2/month=2026-05-01/part-*.parquet
     measurements/version=2/_manifest.json
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlens.functions.dates import month_label
+from airlens.operators.skew import splittable_join
 from airlens.sources.folders import VERSION_PREFIX, Folder
 from airlens.sources.literals import literal_rows
 from airlens.sources.sql_text import identifier, literal
@@ -36,8 +37,8 @@ class Manifest:
     last_id: int = 0
 
 
-def _month_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _month_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,17 @@ class VersionedTable:
     def has_applied(self, label: str) -> bool:
         return label in self.manifest().labels
 
-    def months(self) -> list[str]:
-        """The months (yyyy-MM) that hold rows."""
+    def months(self) -> list[date]:
+        """The months that hold rows, each as its first day."""
         return sorted({_month_of(folder) for folder in self.manifest().folders})
 
-    def months_of(self, rows: DataFrame) -> list[str] | None:
+    def months_of(self, rows: DataFrame) -> list[date] | None:
         """The months in which the given rows belong; None if the table is not partitioned."""
         if not self.dated_by:
             return None
-        return [month for (month,) in rows.select(month_label(F.col(self.dated_by))).distinct().collect()]
+        return [month for (month,) in rows.select(self._month()).distinct().collect()]
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all months or of some. Later changes do not affect the returned DataFrame."""
         folders = [folder for folder in self.manifest().folders if months is None or _month_of(folder) in months]
         if not folders:
@@ -83,14 +84,14 @@ class VersionedTable:
         """Add rows. Returns the number written."""
         return self._commit(rows, label, stays=lambda folder: True)
 
-    def replace(self, rows: DataFrame, label: str | None = None, months: Collection[str] | None = None) -> int:
+    def replace(self, rows: DataFrame, label: str | None = None, months: Collection[date] | None = None) -> int:
         """Put rows in the place of the whole table or of some months. Returns the number written."""
         return self._commit(rows, label, stays=lambda folder: months is not None and _month_of(folder) not in months)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> int:
         """Put rows in the place of all stored rows with the same keys, which must include ``dated_by``."""
         months = self.months_of(rows)
-        untouched = self.read(months).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        untouched = splittable_join(self.read(months), rows.select(*keys).distinct(), keys, "left_anti")
         return self.replace(untouched.unionByName(rows), label, months)
 
     def compact(self) -> None:
@@ -104,6 +105,9 @@ class VersionedTable:
         earlier = (f"{VERSION_PREFIX}{number}" for number in range(1, manifest.version))
         return [(self.folder / name).path for name in earlier if name not in needed and (self.folder / name).exists()]
 
+    def _month(self) -> Column:
+        return F.trunc(self.dated_by, "month")
+
     def _commit(self, rows: DataFrame, label: str | None, stays: Callable[[str], bool]) -> int:
         before = self.manifest()
         if label in before.labels:
@@ -130,7 +134,7 @@ class VersionedTable:
             written, F.count("*").alias("rows"), F.max(self.numbered_by or F.lit(0)).alias("last_id")
         )
         if self.dated_by:
-            typed.withColumn("month", month_label(F.col(self.dated_by))).write.partitionBy("month").parquet(target.path)
+            typed.withColumn("month", self._month()).write.partitionBy("month").parquet(target.path)
         else:
             typed.write.parquet(target.path)
         return written.get

@@ -22,6 +22,9 @@ DEFAULT_LIMITS = {
 }
 LIMIT_UNIT = "µg/m³"
 
+# The share of days on which the national standard may be exceeded, though not on two in a row.
+ALLOWED_EXCEEDANCE_PERCENT = 2
+
 # One part per billion of each gas in µg/m³, at 25 °C and sea-level pressure.
 MICROGRAMS_PER_PPB = {"no2": Decimal("1.88"), "so2": Decimal("2.62"), "co": Decimal("1.145"), "o3": Decimal("1.96")}
 

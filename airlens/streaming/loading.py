@@ -8,6 +8,7 @@ from airlens.operators.staged import dedup_locations
 from airlens.schemas import LOCATIONS
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
+from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.runner import start_stream
@@ -26,12 +27,13 @@ class WarehouseLoader:
         self._first_lines = VersionedTable(state / "first_lines", f"{LOCATIONS}, line_no bigint")
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(lines, self.apply_batch, self._state, interval)
+        return start_stream(lines, self._apply_batch, self._state, interval)
 
-    def apply_batch(self, lines: DataFrame, label: str) -> None:
-        load = Load(lines, self._warehouse, label)
-        concurrently(lines.sparkSession, load.quarantine, lambda: self._store_stations(load.valid, label))
-        load.append_readings()
+    def _apply_batch(self, batch: DataFrame, label: str) -> None:
+        with cached(batch) as lines:
+            load = Load(lines, self._warehouse, label)
+            concurrently(lines.sparkSession, load.quarantine, lambda: self._store_stations(load.valid, label))
+            load.append_readings()
 
     def _store_stations(self, valid: DataFrame, label: str) -> None:
         known = self._first_lines.read()

@@ -1,93 +1,97 @@
 """Streams over typed readings: city scores, breach alerts and silent stations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.functions.decimals import pooled_mean
-from airlens.operators import daily, station_health
+from airlens.functions.decimals import pooled_mean, thousandths
+from airlens.operators import daily, day_sets, station_health
 from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
 from airlens.streaming.runner import mirror_aggregate, start_stream
 
-_STATION_DAYS = "location_id bigint, parameter string, date date"
+_STATION_DAY_SETS = "location_id bigint, parameter string, start date, days bigint"
+_SUMS = ["total", "readings", "stations_reporting"]
 
 
 class CityScores:
     """Keeps the scored daily means of all cities in ``scores``, correcting days that get late readings.
 
     Each row stores the exact total and count behind its mean, so a batch is added without reading earlier readings.
-    A table of the station-days seen keeps the station count exact without a set of stations per city.
+    The dates on which each station has reported are kept as day sets, which keeps the station count exact.
     """
 
     def __init__(self, output: Folder, locations: DataFrame, thresholds: DataFrame):
         self._output = output
-        self._locations = locations
+        self._locations = locations.select("location_id", "city")
         self._thresholds = thresholds
-        self._seen = VersionedTable(output / "station_days", _STATION_DAYS, dated_by="date")
+        self._seen = VersionedTable(output / "station_days", _STATION_DAY_SETS, dated_by="start")
         self.scores = VersionedTable(
             output / "scores",
             "city string, parameter string, date date, avg_value decimal(10,2), stations_reporting bigint, "
-            "aqi_category string, breaches_who_limit int, total decimal(23,3), readings bigint",
+            "aqi_category string, breaches_who_limit int, total bigint, readings bigint",
             dated_by="date",
         )
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(measurements, self.apply_batch, self._output, interval)
-
-    def apply_batch(self, batch: DataFrame, label: str) -> None:
-        months = self.scores.months_of(batch)
-        seen = self._seen.read(months).withColumn("stations_reporting", F.lit(0))
-        arrived = daily.station_day_totals(batch).join(seen, STATION_DAY, "left").fillna(1, ["stations_reporting"])
-        with cached(daily.join_locations(arrived, self._locations.select("location_id", "city"))) as station_days:
-            sums = ["total", "readings", "stations_reporting"]
-            parts = station_days.select(*CITY_DAY, *sums).unionByName(self.scores.read(months).select(*CITY_DAY, *sums))
+        believable = daily.apply_sanity_caps(measurements).select(*STATION_DAY, thousandths("value").alias("total"))
+        return start_stream(believable, self._apply_batch, self._output, interval)
+
+    def _apply_batch(self, readings: DataFrame, label: str) -> None:
+        with cached(day_sets.pack_days(readings, STATION_SERIES)) as arrived:
+            seen_months = self._seen.months_of(arrived)
+            seen = day_sets.add_days(self._seen.read(seen_months), arrived, STATION_SERIES)
+            months = self.scores.months_of(day_sets.unpack_days(day_sets.unite_days(arrived, [])))
+            parts = self._increments(readings, seen).unionByName(self.scores.read(months).select(*CITY_DAY, *_SUMS))
             means = parts.groupBy(*CITY_DAY).agg(
-                pooled_mean("total", "readings").alias("avg_value"), *(F.sum(name).alias(name) for name in sums)
+                pooled_mean("total", "readings").alias("avg_value"), *(F.sum(name).alias(name) for name in _SUMS)
             )
             self.scores.replace(daily.city_daily_aqi(means, self._thresholds), label, months)
             # Last, so that a repeated batch still finds its station-days new.
-            self._seen.append(station_days.where(F.col("stations_reporting") == 1), label)
+            self._seen.replace(seen, label, seen_months)
+
+    def _increments(self, readings: DataFrame, seen: DataFrame) -> DataFrame:
+        """What the batch adds to the sums: one row per reading, and one per station-day that it is first to report."""
+        values = daily.join_locations(readings, self._locations).withColumn("readings", F.lit(1))
+        new_days = day_sets.without(F.col("days"), F.col("known_days"))
+        stations = day_sets.unpack_days(daily.join_locations(seen, self._locations), new_days)
+        both = values.unionByName(stations.withColumn("stations_reporting", F.lit(1)), allowMissingColumns=True)
+        return both.select(*CITY_DAY, *_SUMS)
 
 
 class BreachAlerts:
     """Appends to ``alerts`` whenever a station has been above the national standard ``run_days`` days running.
 
-    An alert is raised by the batch that brings the last missing day of its run, whichever day that is.
+    Each station's high days are kept as day sets. An alert is raised by the batch that brings the last missing day of
+    its run, whichever day that is.
     """
 
     def __init__(self, output: Folder, locations: DataFrame, thresholds: DataFrame, run_days: int = 3):
         self._output = output
-        self._locations = locations
+        self._locations = locations.select("location_id", "city")
         self._thresholds = thresholds
         self._run_days = run_days
-        self._high_days = VersionedTable(output / "high_days", _STATION_DAYS, dated_by="date")
-        self.alerts = VersionedTable(output / "alerts", f"{_STATION_DAYS}, city string")
+        self._high_days = VersionedTable(output / "high_days", _STATION_DAY_SETS, dated_by="start")
+        self.alerts = VersionedTable(output / "alerts", "location_id bigint, parameter string, date date, city string")
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(measurements, self.apply_batch, self._output, interval)
-
-    def apply_batch(self, batch: DataFrame, label: str) -> None:
-        reach = self._run_days - 1
-        nearby = F.sequence(F.date_sub("date", reach), F.date_add("date", reach))
-        months = self._high_days.months_of(batch.select("date").distinct().select(F.explode(nearby).alias("date")))
-        known = self._high_days.read(months)
-        limited = daily.join_thresholds(daily.apply_sanity_caps(batch), self._thresholds)
-        high = limited.where(F.col("value") > F.col("cpcb_limit")).select(*STATION_DAY).distinct()
-        with cached(high.join(known, STATION_DAY, "left_anti")) as new:
-            self.alerts.append(daily.join_locations(self._completed_runs(new, known), self._locations), label)
+        limited = daily.join_thresholds(daily.apply_sanity_caps(measurements), self._thresholds)
+        high = limited.where(F.col("value") > F.col("cpcb_limit")).select(*STATION_DAY)
+        return start_stream(high, self._apply_batch, self._output, interval)
+
+    def _apply_batch(self, high: DataFrame, label: str) -> None:
+        with cached(day_sets.pack_days(high, STATION_SERIES)) as arrived:
+            nearby = F.array(*(F.date_add("start", blocks * day_sets.BLOCK_DAYS) for blocks in (-1, 0, 1)))
+            months = self._high_days.months_of(arrived.select(F.explode(nearby).alias("start")))
+            sets = day_sets.add_days(self._high_days.read(months), arrived, STATION_SERIES)
+            due = day_sets.streak_ends("days", STATION_SERIES, self._run_days)
+            raised = day_sets.streak_ends("known_days", STATION_SERIES, self._run_days)
+            completed = day_sets.unpack_days(sets, day_sets.without(due, raised))
+            self.alerts.append(daily.join_locations(completed, self._locations), label)
             # Last, so that a repeated batch still finds its days new.
-            self._high_days.append(new, label)
-
-    def _completed_runs(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """The last days of full runs that contain a new day. A series has at most one row per date."""
-        context = known.join(new.select(*STATION_SERIES).distinct(), STATION_SERIES, "left_semi")
-        days = new.withColumn("is_new", F.lit(True)).unionByName(context.withColumn("is_new", F.lit(False)))
-        run = Window.partitionBy(*STATION_SERIES).orderBy("day").rangeBetween(1 - self._run_days, 0)
-        completes = (F.count("*").over(run) == self._run_days) & F.bool_or("is_new").over(run)
-        return days.withColumn("day", F.unix_date("date")).withColumn("completes", completes).where("completes")
+            self._high_days.replace(sets, label, months)
 
 
 class StationWatch:

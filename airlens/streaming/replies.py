@@ -34,12 +34,12 @@ class ReadingIngest:
         )
 
     def start(self, day_responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(day_responses, self.apply_batch, self._output, interval)
+        return start_stream(day_responses, self._apply_batch, self._output, interval)
 
-    def apply_batch(self, batch: DataFrame, label: str) -> None:
-        arrived = batch.withColumn("fetched_on", utc_date(F.col("fetched_at")))
-        seen = self._seen.read(self._seen.months_of(arrived))
-        with cached(arrived.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")) as new:
+    def _apply_batch(self, batch: DataFrame, label: str) -> None:
+        dated = batch.withColumn("fetched_on", utc_date(F.col("fetched_at")))
+        with cached(dated.dropDuplicates(["response_id"])) as arrived:
+            new = arrived.join(self._seen.read(self._seen.months_of(arrived)), "response_id", "left_anti")
             good, failed = replies.split_failed_responses(new)
             readings = join_station_sensor_days(self._station_sensors, replies.dated_days(good))
             concurrently(
@@ -66,9 +66,9 @@ class LatestReadings:
         )
 
     def start(self, day_responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_stream(replies.dated_days(day_responses), self.apply_batch, self._output, interval)
+        return start_stream(replies.dated_days(day_responses), self._apply_batch, self._output, interval)
 
-    def apply_batch(self, batch: DataFrame, label: str) -> None:
+    def _apply_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as days:
             months = self.current.months_of(days)
             self.current.replace(replies.latest_days(days.unionByName(self.current.read(months))), label, months)

@@ -118,7 +118,8 @@ def _measurements(rng: random.Random) -> list[tuple]:
             for parameter in [*PARAMETERS, "PM25"][: 7 if station in (1, 4, 6) else 3]:
                 for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 2]) * (4 if station == 1 else 1)):
                     usual = rng.randrange(2000, 24000) * 5 / 1000
-                    readings.append((station, parameter, when, usual if rng.random() < 0.93 else rng.choice(odd_values)))
+                    value = usual if rng.random() < 0.93 else rng.choice(odd_values)
+                    readings.append((station, parameter, when, value))
         level = rng.randrange(1, 60)
         readings += [(8, "pm25", when, 16), (9, "pm25", when, 16), (8, "no2", when, level), (9, "no2", when, 0.1)]
         readings += [(8, "so2", when, rng.randrange(50)), (12, "pm25", when, -0.005), (12, "no2", when, 0)]

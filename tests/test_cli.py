@@ -1,6 +1,7 @@
 """The command line, from landed replies to answers."""
 
 import shlex
+from datetime import date
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_a_working_day(spark, work, small_dir, capsys):
     with pytest.raises(SystemExit, match="load refused"):
         airlens(f"load --staging @staging {warehouse} --load-id second")
     airlens(f"expire {warehouse} --run-date 2026-08-09 --lookback-days 39")
-    assert Warehouse(work / "warehouse").measurements.months() == ["2026-07", "2026-08"]
+    assert Warehouse(work / "warehouse").measurements.months() == [date(2026, 7, 1), date(2026, 8, 1)]
 
     airlens(f"sql {warehouse} --save @by_sql \"SELECT * FROM monthly_trend WHERE city = 'Delhi'\"")
     airlens("query monthly_series --data @warehouse --city DELHI --parameter no2 --save @by_query")

@@ -1,6 +1,7 @@
 """Loading staged lines into the warehouse and into a relational database, and looking after the warehouse."""
 
 import math
+from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from unittest import mock
 
@@ -118,7 +119,7 @@ def test_merging_replaces_station_days_and_can_be_repeated(spark, filled):
 
 def test_a_refresh_survives_a_stop_and_equals_a_rebuild(spark, filled):
     upkeep.rebuild_daily_means(filled)
-    april_files = filled.daily_means.read(["2026-04"]).inputFiles()
+    april_files = filled.daily_means.read([date(2026, 4, 1)]).inputFiles()
     lines = staged_lines(spark, line(1, 2, value=50.0), line(2, 9), line(3, 1, value=5000.0, date="2026-04-30"))
     with crash_before_publishing("daily_means"):
         upkeep.append_and_refresh(lines, filled, "late")
@@ -126,11 +127,12 @@ def test_a_refresh_survives_a_stop_and_equals_a_rebuild(spark, filled):
     after = versions(filled)
     upkeep.append_and_refresh(lines, filled, "late")
 
-    means, rebuilt = filled.daily_means.read(), daily.city_daily_avg(filled.measurements.read(), filled.locations.read())
+    means = filled.daily_means.read()
+    rebuilt = daily.city_daily_avg(filled.measurements.read(), filled.locations.read())
     assert versions(filled) == after
     assert bag(means.drop("refreshed_by")) == bag(rebuilt)
     assert listed(means.where("refreshed_by = 'late'"), "date", "avg_value", "stations_reporting") == [(day(0), 30, 2)]
-    assert filled.daily_means.read(["2026-04"]).inputFiles() == april_files
+    assert april_files and filled.daily_means.read([date(2026, 4, 1)]).inputFiles() == april_files
     assert listed(filled.quarantine.read().where("load_id = 'late'"), "violations.reason") == [(["unknown_station"],)]
 
 

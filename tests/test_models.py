@@ -60,7 +60,8 @@ def test_the_breach_chance_beats_repeating_yesterday(spark, medium_dir):
     assert_matches_sql(result.drop("probability"), sql, medium_dir)
     rows = result.toPandas()
     assert rows.probability.between(0, 1).all()
-    error, error_of_repeating = (((guess - rows.breached) ** 2).mean() for guess in (rows.probability, rows.breached_before))
+    guesses = rows.probability, rows.breached_before
+    error, error_of_repeating = (((guess - rows.breached) ** 2).mean() for guess in guesses)
     assert error <= 0.8 * error_of_repeating
 
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators import daily
+from airlens.functions.decimals import thousandths
+from airlens.operators import daily, ordering, staged, station_health
 from airlens.plans import quality, reports
+from airlens.sources.scratch import materialize
 from tests.rows import day
 
 
@@ -33,23 +35,55 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, capsys, query)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir), capsys, "simple"))
 
 
-def test_a_hot_station_is_split_when_the_stations_are_too_many_to_broadcast(spark, capsys):
+@pytest.fixture(scope="module")
+def crowded(spark) -> tuple[DataFrame, DataFrame]:
+    """Readings and stations in a session that treats them as too large to broadcast, and 16 kB as a large partition.
+
+    One station has a third of the readings, and one city a third of the stations. All are of one pollutant and date.
+    """
     large = spark.newSession()
     for setting, value in {
-        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }.items():
         large.conf.set(setting, value)
-    readings = large.range(90_000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("location_id"),
+    rows, number = large.range(90_000, numPartitions=8), F.col("id")
+    readings = rows.select(
+        F.when(number % 3 == 0, 0).otherwise(number).alias("location_id"),
         F.lit("pm25").alias("parameter"),
         F.lit(day(0)).alias("date"),
         (F.pmod(F.xxhash64("id"), F.lit(10**6)) / 1000).cast("decimal(10,3)").alias("value"),
     )
-    means = daily.daily_means(readings, large.range(1000).selectExpr("id AS location_id", "string(id % 7) AS city"))
-    assert len(means.collect()) == 7
-    plan = plan_of(means, capsys, "simple")
-    assert "skew=true" in plan and "Broadcast" not in plan
+    city = F.when(number % 9 < 3, "Delhi").otherwise((number % 5000).cast("string"))
+    return materialize(readings), materialize(rows.select(number.alias("location_id"), city.alias("city")))
+
+
+def split_joins(rows: DataFrame, capsys) -> str:
+    """The keys of the joins that split a partition while the rows were computed."""
+    rows.collect()
+    plan = plan_of(rows, capsys, "simple")
+    assert "Broadcast" not in plan
+    return " ".join(re.findall(r"Join\(skew=true\) \[(.*?)\]", plan))
+
+
+def test_a_hot_station_is_split_when_the_stations_are_too_many_to_broadcast(crowded, capsys):
+    assert "location_id" in split_joins(daily.daily_means(*crowded), capsys)
+
+
+def test_a_hot_station_is_split_when_it_is_looked_up_among_the_staged_ones(crowded, capsys):
+    readings, _ = crowded
+    assert "location_id" in split_joins(staged.reconcile_staged_stored(readings, readings), capsys)
+
+
+def test_a_hot_city_is_split_when_it_is_joined_to_its_own_totals(crowded, capsys):
+    assert "city" in split_joins(station_health.station_city_agreement(*crowded, min_days=1), capsys)
+
+
+def test_a_hot_group_is_split_while_its_median_is_taken(crowded, capsys):
+    values = crowded[0].withColumn("value", thousandths("value"))
+    medians = ordering.doubled_median(values, ["location_id"], "value", F.lit(1), "doubled")
+    assert "location_id" in split_joins(medians, capsys)

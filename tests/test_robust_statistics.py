@@ -15,11 +15,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airlens.functions import kernels
-from airlens.operators import clipping, ordering
-from airlens.plans import quality, trends
+from airlens.operators import clipping, ordering, station_health
+from airlens.plans import quality, quality_sql, trends
 from airlens.plans.common_sql import DAILY, KEPT
 from airlens.sources.snapshot import Snapshot
-from tests.comparison import duckdb_over
+from tests.comparison import assert_matches_sql, duckdb_over
 from tests.rows import frame, listed
 
 quick = settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -47,6 +47,16 @@ def test_weighted_medians_are_exact_within_and_across_bands(spark):
     assert dict(listed(medians)) == {group: 2 * statistics.median(values) for group, values in groups.items()}
 
 
+@pytest.mark.parametrize("readings_per_task", [0, 6])
+def test_city_days_too_large_for_a_task_have_the_same_outliers(spark, awkward_dir, readings_per_task):
+    snapshot = Snapshot(spark, awkward_dir)
+    found = station_health.cross_station_outliers(
+        snapshot.measurements, snapshot.locations, readings_per_task=readings_per_task
+    )
+    assert not found.isEmpty()
+    assert_matches_sql(found, quality_sql.CROSS_STATION_OUTLIERS, awkward_dir)
+
+
 def clip(values: list) -> tuple[list, int]:
     for passes in itertools.count():
         middle = statistics.median(values)

@@ -8,6 +8,7 @@ from tests.rows import day, frame, listed
 
 SCHEMA = "id bigint, date date, note string"
 APRIL, MAY, JUNE = day(-1), day(0), day(31)
+ALL_OF_APRIL = [APRIL.replace(day=1)]
 
 
 @pytest.fixture
@@ -28,10 +29,10 @@ def test_a_labelled_change_is_applied_once(spark, table):
 
 
 def test_an_upsert_rewrites_only_its_months_and_leaves_readers_undisturbed(spark, table):
-    before, april_files = table.read(), table.read(["2026-04"]).inputFiles()
+    before, april_files = table.read(), table.read(ALL_OF_APRIL).inputFiles()
     table.upsert(frame(spark, SCHEMA, [(2, MAY, "x"), (3, JUNE, "y")]), ["id", "date"])
     assert notes(table) == "acxy"
-    assert table.read(["2026-04"]).inputFiles() == april_files
+    assert april_files and table.read(ALL_OF_APRIL).inputFiles() == april_files
     assert sorted(listed(before, "note")) == [("a",), ("b",), ("c",)]
 
 
@@ -45,8 +46,8 @@ def test_a_stopped_change_leaves_no_trace_and_can_be_repeated(spark, table):
 
 
 def test_emptying_a_month_does_not_free_its_ids(spark, table):
-    table.replace(frame(spark, SCHEMA, []), months=["2026-05"])
-    assert (notes(table), table.months(), table.manifest().last_id) == ("a", ["2026-04"], 9)
+    table.replace(frame(spark, SCHEMA, []), months=[MAY])
+    assert (notes(table), table.months(), table.manifest().last_id) == ("a", ALL_OF_APRIL, 9)
 
 
 def test_the_second_of_two_simultaneous_writers_fails(spark, table):
