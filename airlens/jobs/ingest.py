@@ -97,7 +97,18 @@ def profile_staging(staging: Folder, reports: Folder) -> DataFrame:
 
 
 def report_failed_requests(source: PullSource, output: Folder) -> DataFrame:
-    """Store the log of requests under ``outcome=failed`` and ``outcome=good``, and sum up the failures from it."""
-    requests = replies.request_log(source.sensor_listings, source.day_responses)
+    """Store failed replies apart from good ones, and sum up the failures from what is stored.
+
+    ``output`` gets ``sensor_listings`` and ``day_responses``, each split into ``outcome=failed`` and ``outcome=good``.
+    """
     outcome = F.when(replies.succeeded(), "good").otherwise("failed")
-    return replies.failed_requests(save_report(requests.withColumn("outcome", outcome), output, ["outcome"]))
+
+    def split(landed: DataFrame, name: str) -> DataFrame:
+        return save_report(landed.withColumn("outcome", outcome), output / name, partition_by=["outcome"])
+
+    listings, day_replies = concurrently(
+        output.spark,
+        lambda: split(source.sensor_listings, "sensor_listings"),
+        lambda: split(source.day_responses, "day_responses"),
+    )
+    return replies.failed_requests(replies.request_log(listings, day_replies))

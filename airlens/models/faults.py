@@ -39,13 +39,17 @@ def _rough_median(column: str) -> Column:
     return F.percentile_approx(column, 0.5, accuracy=100)
 
 
-def _expected_levels(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each station's ``usual`` log level, and each city-day's ``swing`` away from the usual levels.
+def _expected_levels(readings: DataFrame, locations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each station's city and ``usual`` log level, and each city-day's ``swing`` away from the usual levels.
 
     A city's swing starts from that of the whole network, so a city's only station is not judged by itself.
     """
     positive = readings.where(F.col("value") > 0)
-    usual = materialize(positive.groupBy(*STATION_SERIES).agg(_rough_median("log_level").alias("usual")))
+    usual = materialize(
+        positive.groupBy(*STATION_SERIES)
+        .agg(_rough_median("log_level").alias("usual"))
+        .join(locations.select("location_id", "city"), "location_id", "left")
+    )
     cities = materialize(
         positive.join(usual, STATION_SERIES)
         .groupBy(*CITY_DAY)
@@ -106,13 +110,9 @@ def classify_sensor_faults(
     its value has stood still. The model is saved in ``model`` and applied as loaded from there. Later labels are
     returned and used to log the quality, and for nothing else.
     """
-    readings = (
-        measurements.where(F.col("value").isNotNull())
-        .join(locations.select("location_id", "city"), "location_id", "left")
-        .withColumn("log_level", log_level(F.col("value")))
-    )
+    readings = measurements.where(F.col("value").isNotNull()).withColumn("log_level", log_level(F.col("value")))
     (usual, swings), stuck = concurrently(
-        model.spark, lambda: _expected_levels(readings), lambda: _stuck_days(measurements)
+        model.spark, lambda: _expected_levels(readings, locations), lambda: _stuck_days(measurements)
     )
     is_later = F.col("date") >= cutoff
     described = materialize(

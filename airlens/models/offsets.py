@@ -52,7 +52,8 @@ def _fit_across_tasks(days: DataFrame, penalty: float) -> DataFrame:
         stations = np.unique(rows["location_id"].to_numpy(), return_inverse=True)[1]
         calendar, dates = np.unique(rows["day"].to_numpy(), return_inverse=True)
         matrix, target = level_equations(stations, dates, rows["log_level"].to_numpy(), penalty)
-        row, column = np.nonzero(matrix)
+        # The matrix is symmetric, so only its upper half is shuffled.
+        row, column = np.nonzero(np.triu(matrix))
         return pa.table(
             {
                 "city": pa.repeat(key[0], len(row)),
@@ -67,7 +68,8 @@ def _fit_across_tasks(days: DataFrame, penalty: float) -> DataFrame:
     def solve(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
         calendar, row = np.unique(entries["day"].to_numpy(), return_inverse=True)
         matrix = np.zeros((len(calendar), len(calendar)))
-        matrix[row, np.searchsorted(calendar, entries["other_day"].to_numpy())] = entries["weight"].to_numpy()
+        column = np.searchsorted(calendar, entries["other_day"].to_numpy())
+        matrix[row, column] = matrix[column, row] = entries["weight"].to_numpy()
         return pa.table(
             {
                 "city": pa.repeat(key[0], len(calendar)),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airlens.operators.skew import splittable_join
 from airlens.sources.scratch import materialize
 
-_BLOCK_BITS = 16
-_SECTION_BITS = 24
+_BLOCK_BITS = 14
+_SECTION_BITS = 25
 _BAND_BITS = 18
 
 _Aggregate = Callable[[Column], Column]
@@ -55,7 +55,7 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... in the order of the unique bigint column ``key``.
 
     The key's bits split it into sections of blocks. A row's number is its place in its block plus the rows of all
-    earlier blocks. A block holds at most 2^16 rows and the two running totals at most 2^24 counts, whatever the gaps
+    earlier blocks. A block holds at most 2^14 rows and the two running totals at most 2^25 counts, whatever the gaps
     between keys. Numbers depend on the keys alone, so a retried task gives the same ones.
     """
     blocked = rows.withColumn("_block", F.shiftright(key, _BLOCK_BITS))

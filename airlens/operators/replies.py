@@ -105,8 +105,9 @@ def reported_days(replies: DataFrame) -> DataFrame:
     elements = replies.where(succeeded()).select(
         "response_id", "sensor_id", "fetched_at", F.posexplode("body.results").alias("index", "day")
     )
+    local_time = F.coalesce("day.period.datetime_from.local", "day.period.datetimeFrom.local")
     # Exploding a single element changes no row, but keeps the parsing from being copied into every later filter.
-    date = F.explode(F.array(local_date(F.col("day.period.datetime_from.local"))))
+    date = F.explode(F.array(local_date(local_time)))
     position = F.col("index") + 1
     return elements.select(
         "response_id", position.alias("position"), "sensor_id", date.alias("date"), "day.value", "fetched_at"
@@ -159,8 +160,19 @@ def reading_revisions(replies: DataFrame) -> DataFrame:
     return _merge_versions(hours, SENSOR_DAY).where(F.col("changes") > 0)
 
 
+def request_outcomes(day_replies: DataFrame) -> DataFrame:
+    """Each daily reply without its body, as counts to be summed: how it ended and how many days it delivered."""
+    outcomes = {"succeeded": succeeded(), "rate_limited": rate_limited(), "failed": ~succeeded() & ~rate_limited()}
+    return day_replies.select(
+        "response_id",
+        "fetched_at",
+        *(applies.cast("int").alias(name) for name, applies in outcomes.items()),
+        F.coalesce(F.when(succeeded(), F.array_size("body.results")), F.lit(0)).alias("days_delivered"),
+    )
+
+
 def request_log(listings: DataFrame, day_replies: DataFrame) -> DataFrame:
-    """Every request once: its ``kind`` (station or sensor), ``subject_id``, reply, time and status."""
+    """Every landed row's request: its ``kind`` (station or sensor), ``subject_id``, reply, time and status."""
 
     def requests(replies: DataFrame, kind: str, subject: str) -> DataFrame:
         return replies.select(
@@ -168,7 +180,7 @@ def request_log(listings: DataFrame, day_replies: DataFrame) -> DataFrame:
         )
 
     stations, sensors = requests(listings, "station", "location_id"), requests(day_replies, "sensor", "sensor_id")
-    return stations.unionByName(sensors).distinct()
+    return stations.unionByName(sensors)
 
 
 def failed_requests(log: DataFrame) -> DataFrame:

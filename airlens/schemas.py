@@ -14,9 +14,11 @@ SENSOR_RESPONSES = (
     "response_id bigint, location_id bigint, fetched_at timestamp, status int, "
     "body struct<results: array<struct<id: bigint, parameter: struct<name: string, units: string>>>>"
 )
+# The service spells the start of a day datetimeFrom, and exports of its replies datetime_from. Either is read.
+_PERIOD = "struct<datetime_from: struct<local: string>, datetimeFrom: struct<local: string>>"
 DAY_RESPONSES = (
     "response_id bigint, sensor_id bigint, fetched_at timestamp, date_from date, date_to date, status int, "
-    "body struct<results: array<struct<value: double, period: struct<datetime_from: struct<local: string>>>>>"
+    f"body struct<results: array<struct<value: double, period: {_PERIOD}>>>"
 )
 
 # The saved catalog and the staging CSV.

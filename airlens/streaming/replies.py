@@ -1,5 +1,8 @@
 """Streams over the daily replies of the measurement service."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,20 +15,39 @@ from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
-from airlens.streaming.runner import mirror_aggregate, start_stream
+from airlens.streaming.runner import start_stream
+
+
+class _SeenReplies:
+    """The ids of the replies that a stream has handled, so that a copy counts once however late it lands.
+
+    Without a watermark, Spark's own deduplication would hold every id on the executors for good. Here they are in a
+    table by month of asking. Copies share that month, so a batch looks up only its own months.
+    """
+
+    def __init__(self, folder: Folder):
+        self._ids = VersionedTable(folder, "response_id bigint, fetched_on date", dated_by="fetched_on")
+
+    @contextmanager
+    def admit(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
+        """Yield each new reply once. They count as seen only after the block, so a repeated batch gets them again."""
+        dated = batch.withColumn("fetched_on", utc_date(F.col("fetched_at")))
+        with cached(dated.dropDuplicates(["response_id"])) as arrived:
+            new = arrived.join(self._ids.read(self._ids.months_of(arrived)), "response_id", "left_anti")
+            yield new
+            self._ids.append(new, label)
 
 
 class ReadingIngest:
     """Appends the days of every new good reply to ``readings``, and sets failed replies aside in ``failed``.
 
-    ``station_sensors`` says which sensors are wanted; a sensor must be listed before its replies land. The ids of the
-    replies seen are kept in a table by month of asking. Copies share that month, so a batch looks up only its own.
+    ``station_sensors`` says which sensors are wanted; a sensor must be listed before its replies land.
     """
 
     def __init__(self, output: Folder, station_sensors: DataFrame):
         self._output = output
         self._station_sensors = station_sensors
-        self._seen = VersionedTable(output / "seen", "response_id bigint, fetched_on date", dated_by="fetched_on")
+        self._seen = _SeenReplies(output / "seen")
         self.failed = VersionedTable(output / "failed", DAY_RESPONSES)
         self.readings = VersionedTable(
             output / "readings",
@@ -37,9 +59,7 @@ class ReadingIngest:
         return start_stream(day_responses, self._apply_batch, self._output, interval)
 
     def _apply_batch(self, batch: DataFrame, label: str) -> None:
-        dated = batch.withColumn("fetched_on", utc_date(F.col("fetched_at")))
-        with cached(dated.dropDuplicates(["response_id"])) as arrived:
-            new = arrived.join(self._seen.read(self._seen.months_of(arrived)), "response_id", "left_anti")
+        with self._seen.admit(batch, label) as new:
             good, failed = replies.split_failed_responses(new)
             readings = join_station_sensor_days(self._station_sensors, replies.dated_days(good))
             concurrently(
@@ -47,8 +67,6 @@ class ReadingIngest:
                 lambda: self.readings.append(readings, label),
                 lambda: self.failed.append(failed, label),
             )
-            # Last, so that a repeated batch still finds its replies new.
-            self._seen.append(new, label)
 
 
 class LatestReadings:
@@ -77,32 +95,23 @@ class LatestReadings:
 class RequestHealth:
     """Keeps the successes, rate limits, failures and days delivered of every UTC hour in ``hourly``.
 
-    Spark's state holds one id per reply, never a body, so that a copy counts once however late it lands.
+    A late reply is added to the hour in which it was asked for. Bodies are reduced to a count before any shuffle.
     """
 
     def __init__(self, output: Folder):
         self._output = output
+        self._seen = _SeenReplies(output / "seen")
         self.hourly = VersionedTable(
             output / "hourly",
             "hour_start timestamp, succeeded bigint, rate_limited bigint, failed bigint, days_delivered bigint",
         )
 
     def start(self, day_responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-        succeeded, rate_limited = replies.succeeded(), replies.rate_limited()
-        requests = day_responses.select(
-            "response_id",
-            "status",
-            utc_hour(F.col("fetched_at")).alias("hour_start"),
-            F.coalesce(F.when(succeeded, F.array_size("body.results")), F.lit(0)).alias("days"),
-        )
-        hours = (
-            requests.dropDuplicates(["response_id"])
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(succeeded).alias("succeeded"),
-                F.count_if(rate_limited).alias("rate_limited"),
-                F.count_if(~succeeded & ~rate_limited).alias("failed"),
-                F.sum("days").alias("days_delivered"),
-            )
-        )
-        return mirror_aggregate(hours, self.hourly, ["hour_start"], self._output, interval)
+        return start_stream(replies.request_outcomes(day_responses), self._apply_batch, self._output, interval)
+
+    def _apply_batch(self, batch: DataFrame, label: str) -> None:
+        with self._seen.admit(batch, label) as new:
+            stored = self.hourly.read()
+            added = new.withColumn("hour_start", utc_hour(F.col("fetched_at"))).select(*stored.columns)
+            totals = [F.sum(name).alias(name) for name in stored.drop("hour_start").columns]
+            self.hourly.replace(stored.unionByName(added).groupBy("hour_start").agg(*totals), label)

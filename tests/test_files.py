@@ -9,12 +9,13 @@ from unittest import mock
 import pytest
 
 from airlens import schemas
+from airlens.operators.replies import reported_days
 from airlens.sources.landing import Landing
 from airlens.sources.scratch import materialize, scratch_folder
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.staging import append_readings_csv, scan_readings_csv, scan_staged_lines
 from tests.crashes import crash_before_publishing
-from tests.rows import bag, line, listed, staged_lines
+from tests.rows import bag, day, line, listed, staged_lines
 
 HEADER = ",".join(schemas.STAGING_COLUMNS)
 
@@ -86,6 +87,14 @@ def test_whole_sensor_replies_become_listings(work, tmp_path):
     assert listings == [(200, 1, "o3"), (200, 2, None), (429, None, None)]
 
 
+def test_daily_replies_are_read_as_the_service_spells_them(work, tmp_path):
+    result = {"value": 1.5, "period": {"label": "1day", "datetimeFrom": {"local": "2026-05-01T00:00:00+05:30"}}}
+    reply = {"response_id": 1, "sensor_id": 7, "status": 200, "body": {"meta": {}, "results": [result]}}
+    (tmp_path / "day_responses").mkdir()
+    (tmp_path / "day_responses" / "0.json").write_text(json.dumps(reply))
+    assert listed(reported_days(Landing(work).day_responses), "sensor_id", "date", "value") == [(7, day(0), 1.5)]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     with mock.patch.object(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get):
         stored = materialize(spark.range(3))

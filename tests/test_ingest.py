@@ -71,7 +71,11 @@ def test_a_trial_takes_every_sensor_and_reports_what_it_skipped(source, caplog):
 def test_failed_requests_are_stored_apart(spark, source, work):
     failures = ingest.report_failed_requests(source, work)
     assert sorted(listed(failures, "subject_id", "recovered")) == [(3, False), (12, False), (20, True)]
-    assert bag(spark.read.parquet((work.latest_version() / "outcome=failed").path), "status") == {(429,): 2, (503,): 1}
+    for name, statuses in {"day_responses": {(429,): 2}, "sensor_listings": {(503,): 1}}.items():
+        stored = (work / name).latest_version()
+        failed, good = (spark.read.parquet((stored / f"outcome={outcome}").path) for outcome in ("failed", "good"))
+        assert bag(failed, "status") == statuses
+        assert sorted(map(repr, listed(failed) + listed(good))) == sorted(map(repr, listed(getattr(source, name))))
 
 
 def test_a_restarted_run_skips_finished_stages_and_a_later_run_merges(source, work):
