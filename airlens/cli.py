@@ -18,6 +18,7 @@ from airlens.sources.database import Database
 from airlens.sources.folders import Folder
 from airlens.sources.landing import Landing, stream_day_responses
 from airlens.sources.staging import scan_staged_lines, stream_staged_lines
+from airlens.sources.versioned import retired_folders
 from airlens.sources.views import register_views
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import CORE_PARAMETERS, LOOKBACK_DAYS, TARGET_CITIES, PullScope
@@ -43,6 +44,7 @@ _FOLDERS = {
     "runs": "folder that gets one subfolder per run date",
     "inbox": "folder in which new files arrive",
     "output": "folder for the results",
+    "tables": "folder of a warehouse or of a stream's output",
 }
 _OPTIONS = {
     **{name: {"required": True, "metavar": "FOLDER", "help": text} for name, text in _FOLDERS.items()},
@@ -56,6 +58,7 @@ _OPTIONS = {
     "merge": {"action": "store_true", "help": "replace overlapping data instead of refusing known stations"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
 }
+_DATA_HELP = "folder with landing/, staging/ and warehouse/, or with each table as NAME.parquet"
 _SCOPE = ("run_date", "lookback_days", "cities", "parameters")
 _WAREHOUSE = ("warehouse", "database")
 _QUERY_OPTIONS = {
@@ -148,11 +151,18 @@ def _expire(args: argparse.Namespace) -> None:
 
 @_command("compact", *_WAREHOUSE)
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite small files as large ones, and list the folders that are no longer needed."""
+    """Rewrite the small files that many loads have left as large ones."""
     warehouse = _warehouse(args)
-    for table in (warehouse.locations, warehouse.measurements):
-        table.compact()
-        print(*table.retired_versions(), sep="\n")
+    warehouse.locations.compact()
+    warehouse.measurements.compact()
+
+
+@_command("list-retired", "tables")
+def _list_retired(args: argparse.Namespace) -> None:
+    """List the folders that hold only replaced rows and can be cleared."""
+    for name in args.tables.names():
+        for path in retired_folders(args.tables / name):
+            print(path)
 
 
 @_command("publish", *_WAREHOUSE, "output")
@@ -230,7 +240,7 @@ def _sql(args: argparse.Namespace) -> DataFrame:
 
 @_command("query")
 def _query(args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query on a snapshot or a warehouse."""
+    """Run a ready-made query."""
     options = {name: getattr(args, name) for name in _QUERY_OPTIONS if name in args}
     if "run_date" in args:
         options["scope"] = _scope(args)
@@ -248,7 +258,7 @@ def _add_result_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_query(parser: argparse.ArgumentParser, query: Callable) -> None:
-    parser.add_argument("--data", required=True, metavar="FOLDER", help="folder of a snapshot or a warehouse")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help=_DATA_HELP)
     for name, parameter in inspect.signature(query).parameters.items():
         if name in _QUERY_OPTIONS:
             parser.add_argument(f"--{name}", default=parameter.default, **_QUERY_OPTIONS[name])
@@ -285,6 +295,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = _COMMANDS[args.command][0](args)
     except LoadRefused as refusal:
         raise SystemExit(f"load refused: {refusal}; use --merge to replace overlapping data") from refusal
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
     if args.save:
         result.write.parquet(args.save)
     elif result is not None:

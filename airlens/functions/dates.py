@@ -50,16 +50,6 @@ def is_weekend(date: Column) -> Column:
     return F.weekday(date) >= WEEKDAYS.index("Saturday")
 
 
-def consecutive_days(date: Column) -> Column:
-    """Grouping key that puts each unbroken run of calendar dates into one group.
-
-    It is a session window with a gap of just over a day. Unlike numbering rows in a window, it merges repeated dates
-    before its single shuffle.
-    """
-    midnight = F.timestamp_seconds(F.unix_date(date).cast("bigint") * _SECONDS_PER_DAY)
-    return F.session_window(midnight, f"{_SECONDS_PER_DAY + 1} seconds")
-
-
 def days_spanned(first: Column | str, last: Column | str) -> Column:
     """The number of dates from the first to the last, both included."""
     return F.datediff(last, first) + 1

@@ -20,17 +20,28 @@ from airlens.standards import LOOKBACK_DAYS
 
 def rebuild_daily_means(warehouse: Warehouse) -> None:
     """Store ``city_daily_avg`` of all readings in the place of the stored daily means."""
+    loads, included = warehouse.measurements.manifest().labels, warehouse.daily_means.manifest().labels
+    label = loads[-1] if loads and loads[-1] not in included else None
     means = daily.city_daily_avg(warehouse.measurements.read(), warehouse.locations.read())
-    warehouse.daily_means.replace(means.withColumn("refreshed_by", F.lit(None)))
+    stored = warehouse.daily_means.replace(means.withColumn("refreshed_by", F.lit(None)), label)
+    log.info("rebuilt %d daily means", stored)
+
+
+def _means_are_behind(warehouse: Warehouse, load_id: str) -> bool:
+    """Whether the means lack any load but this one. Each of their changes is labelled with the last load it covers."""
+    means = warehouse.daily_means.manifest()
+    others = [label for label in warehouse.measurements.manifest().labels if label != load_id]
+    return not means.version or (bool(others) and others[-1] not in means.labels)
 
 
 def append_and_refresh(lines: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Append the valid lines of known stations as readings, and recompute the daily means that they enter.
 
     Only the months of those days are read and rewritten, and the result equals a rebuild. Recomputed rows carry
-    ``load_id`` in ``refreshed_by``. Other lines go to quarantine. Repeating a ``load_id`` changes nothing.
+    ``load_id`` in ``refreshed_by``. Other lines go to quarantine. Repeating a ``load_id`` changes nothing. If
+    readings were loaded in another way since the last refresh, the means are rebuilt first.
     """
-    if not warehouse.daily_means.manifest().version:
+    if _means_are_behind(warehouse, load_id):
         rebuild_daily_means(warehouse)
     if warehouse.daily_means.has_applied(load_id):
         return
@@ -58,6 +69,7 @@ def _recompute_daily_means(city_days: DataFrame, warehouse: Warehouse, load_id:
     untouched = warehouse.daily_means.read(months).join(city_days, CITY_DAY, "left_anti")
     means = untouched.unionByName(fresh.withColumn("refreshed_by", F.lit(load_id)))
     warehouse.daily_means.replace(means, load_id, months)
+    log.info("load %s changed the daily means of %d months", load_id, len(months))
 
 
 def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> int:

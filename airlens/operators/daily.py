@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from airlens.functions import scoring
 from airlens.functions.decimals import mean_reading, pooled_mean, thousandths
-from airlens.schemas import CITY_DAY, STATION_DAY
+from airlens.operators.day_sets import count_sets, pack_days
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.standards import SANITY_CAPS, SEVERITY_TIERS
 
 
@@ -75,20 +76,37 @@ def station_day_mean() -> Column:
     return F.col("total") / F.col("readings") / 1000
 
 
+def city_day_parts(readings: DataFrame, station_days: DataFrame, locations: DataFrame) -> DataFrame:
+    """What adds up to each city-day: the ``total`` and number of ``readings``, and the ``stations_reporting``.
+
+    ``station_days`` holds, as day sets, the dates on which each station is to be counted.
+    """
+    values = join_locations(readings, locations).select(
+        *CITY_DAY, thousandths("value").alias("total"), F.lit(1).alias("readings")
+    )
+    stations = count_sets(join_locations(station_days, locations), CITY_SERIES, "stations_reporting")
+    return values.unionByName(stations, allowMissingColumns=True)
+
+
+def pool_city_days(parts: DataFrame) -> DataFrame:
+    """Add up ``city_day_parts`` and derive ``avg_value``. The result can be pooled again with further parts."""
+    sums = [F.sum(name).alias(name) for name in ("stations_reporting", "total", "readings")]
+    return parts.groupBy(*CITY_DAY).agg(pooled_mean("total", "readings").alias("avg_value"), *sums)
+
+
 def city_daily_avg(measurements: DataFrame, locations: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
     """The mean believable reading (``avg_value``) and ``stations_reporting`` per city, pollutant and date.
 
     Every reading weighs the same, so a station with two sensors counts twice in the mean and once as a station.
+    Stations are counted from day sets, where ``count_distinct`` would shuffle one row for every station and day.
     """
-    return (
-        join_locations(station_day_totals(measurements, caps), locations)
-        .groupBy(*CITY_DAY)
-        .agg(pooled_mean("total", "readings").alias("avg_value"), F.count("*").alias("stations_reporting"))
-    )
+    believable = apply_sanity_caps(measurements, caps)
+    parts = city_day_parts(believable, pack_days(believable, STATION_SERIES), locations)
+    return pool_city_days(parts).drop("total", "readings")
 
 
 def daily_means(measurements: DataFrame, locations: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
-    """``city_daily_avg`` without the station count, which saves the shuffle by station and day.
+    """``city_daily_avg`` without the station count, which saves a pass over the readings.
 
     Each task sums its readings by city-day first, so a hot station or city sends on one row per pollutant and date.
     """

@@ -6,6 +6,7 @@ up to 32 times fewer rows are shuffled, joined and stored than with one row per
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 BLOCK_DAYS = 32
 
 
+def block_start(day: date) -> date:
+    """The first date of the block that holds ``day``. Blocks are counted from 1970."""
+    return day - timedelta(days=(day - date(1970, 1, 1)).days % BLOCK_DAYS)
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The dates of each key as ``start`` and ``days``."""
     offset = F.pmod(F.unix_date("date"), F.lit(BLOCK_DAYS))
@@ -46,6 +52,24 @@ def unpack_days(sets: DataFrame, days: Column | None = None) -> DataFrame:
     )
 
 
+def count_sets(sets: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Per key and ``date``: how many sets hold that date, if any does. They are counted while still packed."""
+    counts = F.expr(f"array({', '.join(f'sum(getbit(days, {offset}))' for offset in range(BLOCK_DAYS))})")
+    return (
+        sets.groupBy(*keys, "start")
+        .agg(counts.alias("counts"))
+        .select(*keys, "start", F.posexplode("counts").alias("offset", name))
+        .where(F.col(name) > 0)
+        .select(*keys, F.date_add("start", "offset").alias("date"), name)
+    )
+
+
+def may_hold_streak(length: int) -> Column:
+    """Whether a set can be part of ``length`` consecutive dates: it has that many, or reaches an end of its block."""
+    both_ends = 1 | 1 << (BLOCK_DAYS - 1)
+    return (F.bit_count("days") >= length) | (F.col("days").bitwiseAND(both_ends) != 0)
+
+
 def streak_ends(days: str, keys: Sequence[str], length: int) -> Column:
     """The subset of the dates that end ``length`` consecutive dates of the set, which may start a block earlier."""
     if not 1 <= length <= BLOCK_DAYS:

@@ -12,7 +12,9 @@ from airlens.operators.daily import apply_sanity_caps, join_locations, lookup_li
 from airlens.operators.day_sets import day_runs, pack_days, unite_days, unpack_days
 from airlens.operators.ordering import top_per_key
 from airlens.operators.reports import slice_city_parameter
+from airlens.operators.skew import splittable_join
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
+from airlens.sources.scratch import materialize
 from airlens.standards import SANITY_CAPS
 
 KEPT_OUTCOMES = ("kept", "kept_negative")
@@ -133,12 +135,21 @@ def repeated_loads(measurements: DataFrame) -> DataFrame:
 def review_sample(measurements: DataFrame, locations: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform sample of ``size`` raw readings from every city and pollutant, for checking by eye.
 
-    Readings are drawn in the order of a hash of their id, so the sample does not depend on row order or retries.
+    Readings are drawn in the order of a ticket, a hash of their id, so the sample does not depend on row order or
+    retries. To avoid sorting them all, a first pass deals each stratum's tickets into ``size`` lots. The lowest of each
+    lot are ``size`` tickets, so none above them all can be drawn.
     """
-    readings = join_locations(measurements, locations).select(*CITY_SERIES, "id", "location_id", "date", "value")
-    ticketed = readings.withColumn("ticket", F.xxhash64(F.lit(seed), "id"))
-    draws = top_per_key(ticketed, CITY_SERIES, ["ticket", "id"], size, "draw_no")
-    strata = readings.groupBy(*CITY_SERIES).agg(F.count("*").alias("stratum_size"))
-    return draws.join(strata, CITY_SERIES).select(
+    readings = measurements.withColumn("ticket", F.xxhash64(F.lit(seed), "id"))
+    cities = locations.select("location_id", "city")
+    strata = (
+        join_locations(readings, cities)
+        .groupBy(*CITY_SERIES, F.pmod("ticket", size))
+        .agg(F.count("*").alias("readings"), F.min("ticket").alias("lowest"))
+        .groupBy(*CITY_SERIES)
+        .agg(F.sum("readings").alias("stratum_size"), F.when(F.count("*") == size, F.max("lowest")).alias("bar"))
+    )
+    stations = materialize(splittable_join(cities, strata, ["city"]))
+    in_reach = readings.join(stations, STATION_SERIES).where(F.col("ticket") <= F.coalesce("bar", "ticket"))
+    return top_per_key(in_reach, CITY_SERIES, ["ticket", "id"], size, "draw_no").select(
         *CITY_SERIES, "draw_no", "stratum_size", "id", "location_id", "date", "value"
     )

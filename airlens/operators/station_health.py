@@ -7,11 +7,11 @@ weighs no more there than any other station.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.functions.dates import consecutive_days, days_spanned
+from airlens.functions.dates import days_spanned
 from airlens.functions.decimals import READING, mean_reading, percentage, rounded_ratio, thousandths
 from airlens.functions.statistics import correlation
 from airlens.operators.daily import apply_sanity_caps, join_locations
-from airlens.operators.day_sets import day_runs, pack_days
+from airlens.operators.day_sets import day_runs, may_hold_streak, pack_days
 from airlens.operators.ordering import doubled_median
 from airlens.operators.skew import READINGS_PER_TASK, splittable_join
 from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
@@ -80,15 +80,21 @@ def cross_station_outliers(
 
 
 def stuck_sensor_runs(measurements: DataFrame, min_days: int = 5) -> DataFrame:
-    """Runs of at least ``min_days`` consecutive dates on which a station reported the very same raw value."""
+    """Runs of at least ``min_days`` consecutive dates on which a station reported the very same raw value.
+
+    Most values occur on a single date, and are ruled out as day sets before anything is sorted.
+    """
+    same_value = [*STATION_SERIES, "value"]
+    sets = pack_days(measurements.where(F.col("value").isNotNull()), same_value).where(may_hold_streak(min_days))
+    missed_so_far = F.sum("missed").over(Window.partitionBy(*same_value).orderBy("first_date"))
+    first, last = F.min("first_date"), F.max("last_date")
     return (
-        measurements.where(F.col("value").isNotNull())
-        .groupBy(*STATION_SERIES, "value", consecutive_days(F.col("date")))
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-        .select(
-            *STATION_SERIES, "value", "first_date", "last_date", days_spanned("first_date", "last_date").alias("days")
-        )
+        day_runs(sets, same_value)
+        .withColumn("run", missed_so_far)
+        .groupBy(*same_value, "run")
+        .agg(first.alias("first_date"), last.alias("last_date"), days_spanned(first, last).alias("days"))
         .where(F.col("days") >= min_days)
+        .drop("run")
     )
 
 

@@ -1,4 +1,4 @@
-"""Ready-made queries over a snapshot: a folder that holds each input table as ``<name>.parquet``.
+"""Ready-made queries over the tables in one folder, which ``Snapshot`` finds and reads.
 
 Every query takes ``(spark, data_dir)`` and returns a DataFrame. A query of a job that writes runs the job in a new
 scratch folder and returns what the job stored, so the snapshot is never changed.

@@ -5,6 +5,8 @@
     sensor_responses/     one line per whole reply about a station's sensors
     day_responses/        one line per reply with a sensor's daily means
     station_catalog/      the catalog saved from the station listing
+
+Other bodies are nested JSON. An error page, which is not, must be left out of its line.
 """
 
 from dataclasses import dataclass
@@ -17,6 +19,8 @@ from airlens.operators.replies import listed_sensors
 from airlens.sources.file_order import number_records
 from airlens.sources.folders import Folder
 
+LANDED_TABLES = ("station_responses", "station_catalog", "sensor_listings", "day_responses")
+
 # The default format writes milliseconds only, which would change which of two replies is the later one.
 _WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _READING = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}

@@ -1,63 +1,75 @@
-"""The input tables in one folder."""
+"""The input tables of the ready-made queries, under one folder."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens import schemas
 from airlens.sources.folders import Folder
+from airlens.sources.landing import LANDED_TABLES, Landing
+from airlens.sources.staging import scan_staged_lines
 from airlens.sources.versioned import VersionedTable
 
 
 class Snapshot:
-    """Reads ``<data_dir>/<name>.parquet``, a file or a folder of files, with the table's declared schema.
+    """Each table as it is when first asked for, with its declared schema.
 
-    The folder of a warehouse serves as well, for queries that read only its three core tables.
+    It is read from ``<data_dir>/<name>.parquet``, a file or a folder of files, or else from where the jobs keep it:
+    the subfolders ``landing``, ``staging`` and ``warehouse``. ``data_dir`` may also be a warehouse itself.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._folder = Folder(spark, str(data_dir))
 
     def files(self, name: str) -> Folder:
+        """Where the table's Parquet export is expected."""
         return self._folder / f"{name}.parquet"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self._folder.spark.read.schema(schema).parquet(self.files(name).path)
-
-    def _read_core(self, name: str, schema: str) -> DataFrame:
-        stored = self._folder / name
-        return VersionedTable(stored, schema).read() if stored.latest_version() else self._read(name, schema)
-
-    @property
+        landing, staging = self._folder / "landing", self._folder / "staging"
+        if self.files(name).exists():
+            return self._folder.spark.read.schema(schema).parquet(self.files(name).path)
+        if name in LANDED_TABLES and landing.exists():
+            return getattr(Landing(landing), name)
+        if name == "staged_readings" and staging.exists():
+            return scan_staged_lines(staging)
+        for warehouse in (self._folder / "warehouse", self._folder):
+            if (warehouse / name).latest_version():
+                return VersionedTable(warehouse / name, schema).read()
+        raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
+
+    @cached_property
     def station_responses(self) -> DataFrame:
         return self._read("station_responses", schemas.STATION_RESPONSES)
 
-    @property
+    @cached_property
     def station_catalog(self) -> DataFrame:
         return self._read("station_catalog", schemas.STATION_CATALOG)
 
-    @property
+    @cached_property
     def sensor_listings(self) -> DataFrame:
         return self._read("sensor_listings", schemas.SENSOR_LISTINGS)
 
-    @property
+    @cached_property
     def day_responses(self) -> DataFrame:
         return self._read("day_responses", schemas.DAY_RESPONSES)
 
-    @property
+    @cached_property
     def staged_readings(self) -> DataFrame:
         return self._read("staged_readings", schemas.STAGED_READINGS)
 
-    @property
+    @cached_property
     def locations(self) -> DataFrame:
-        return self._read_core("locations", schemas.LOCATIONS)
+        return self._read("locations", schemas.LOCATIONS)
 
-    @property
+    @cached_property
     def measurements(self) -> DataFrame:
-        return self._read_core("measurements", schemas.MEASUREMENTS)
+        return self._read("measurements", schemas.MEASUREMENTS)
 
-    @property
+    @cached_property
     def thresholds(self) -> DataFrame:
-        return self._read_core("pollutant_thresholds", schemas.POLLUTANT_THRESHOLDS)
+        return self._read("pollutant_thresholds", schemas.POLLUTANT_THRESHOLDS)
 
-    @property
+    @cached_property
     def fault_reviews(self) -> DataFrame:
         return self._read("fault_reviews", schemas.FAULT_REVIEWS)

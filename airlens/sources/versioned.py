@@ -11,6 +11,7 @@ rows or the new ones and a stopped job loses nothing::
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -24,6 +25,8 @@ from airlens.sources.folders import VERSION_PREFIX, Folder
 from airlens.sources.literals import literal_rows
 from airlens.sources.sql_text import identifier, literal
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 
 
@@ -37,6 +40,15 @@ class Manifest:
     last_id: int = 0
 
 
+def _read_manifest(table: Folder) -> Manifest:
+    latest = table.latest_version()
+    return Manifest(**json.loads(latest.read_text(_MANIFEST))) if latest else Manifest()
+
+
+def _month_folders(version: str, files: Folder) -> list[str]:
+    return [f"{version}/{name}" for name in files.names() if name.startswith("month=")]
+
+
 def _month_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
@@ -57,8 +69,7 @@ class VersionedTable:
     sql_name: str | None = None
 
     def manifest(self) -> Manifest:
-        latest = self.folder.latest_version()
-        return Manifest(**json.loads(latest.read_text(_MANIFEST))) if latest else Manifest()
+        return _read_manifest(self.folder)
 
     def has_applied(self, label: str) -> bool:
         return label in self.manifest().labels
@@ -98,25 +109,19 @@ class VersionedTable:
         """Rewrite the small files that many appends have left as few large ones."""
         self.replace(self.read().hint("rebalance", *filter(None, [self.dated_by])))
 
-    def retired_versions(self) -> list[str]:
-        """The paths of versions that no longer hold current rows. They can be cleared once no reader needs them."""
-        manifest = self.manifest()
-        needed = {folder.partition("/")[0] for folder in manifest.folders}
-        earlier = (f"{VERSION_PREFIX}{number}" for number in range(1, manifest.version))
-        return [(self.folder / name).path for name in earlier if name not in needed and (self.folder / name).exists()]
-
     def _month(self) -> Column:
         return F.trunc(self.dated_by, "month")
 
     def _commit(self, rows: DataFrame, label: str | None, stays: Callable[[str], bool]) -> int:
         before = self.manifest()
         if label in before.labels:
+            log.info("%s has the change %s already", self.folder.name, label)
             return 0
         version = before.version + 1
         with self.folder.new_version(version) as draft:
             written = self._write(rows, draft)
             name = f"{VERSION_PREFIX}{version}"
-            months = [f"{name}/{month}" for month in draft.names() if month.startswith("month=")]
+            months = _month_folders(name, draft)
             after = Manifest(
                 version,
                 folders=[*filter(stays, before.folders), *(months or [name] if written["rows"] else [])],
@@ -169,6 +174,23 @@ class VersionedTable:
         )
 
 
+def retired_folders(table: Folder) -> list[str]:
+    """The paths in a table that hold only replaced rows; none if the folder is no table.
+
+    Nothing is removed here, because only the owner knows when the last reader of an earlier version has finished.
+    """
+    latest = table.latest_version()
+    if not latest or not (latest / _MANIFEST).exists():
+        return []
+    manifest, retired = _read_manifest(table), []
+    current = set(manifest.folders)
+    in_use = {folder.partition("/")[0] for folder in current}
+    earlier = {f"{VERSION_PREFIX}{number}" for number in range(1, manifest.version)}
+    for version in sorted(earlier.intersection(table.names())):
+        retired += _month_folders(version, table / version) if version in in_use else [version]
+    return [(table / name).path for name in retired if name not in current]
+
+
 def save_report(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as the folder's new version, in the place of the earlier report, and return them as stored."""
     with folder.new_version() as draft:

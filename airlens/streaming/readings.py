@@ -1,33 +1,51 @@
 """Streams over typed readings: city scores, breach alerts and silent stations."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.functions.decimals import pooled_mean, thousandths
 from airlens.operators import daily, day_sets, station_health
-from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
+from airlens.schemas import STATION_DAY, STATION_SERIES
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
 from airlens.streaming.runner import mirror_aggregate, start_stream
 
-_STATION_DAY_SETS = "location_id bigint, parameter string, start date, days bigint"
-_SUMS = ["total", "readings", "stations_reporting"]
+
+class _StationDays:
+    """The dates on which each station has sent a stream readings of each pollutant, as a table of day sets.
+
+    A row also keeps what it held before the batch that last wrote it, so a repeated batch finds the same dates new.
+    """
+
+    def __init__(self, folder: Folder):
+        schema = "location_id bigint, parameter string, start date, days bigint, known_days bigint"
+        self._sets = VersionedTable(folder, schema, dated_by="start")
+
+    def add(self, readings: DataFrame, label: str, reach: int = 0) -> tuple[list[date], DataFrame]:
+        """Store a batch. Returns its dates, and the sets that cover everything up to ``reach`` days from them."""
+        with cached(day_sets.pack_days(readings, STATION_SERIES)) as arrived:
+            dates = [row.date for row in day_sets.unpack_days(day_sets.unite_days(arrived, [])).collect()]
+            nearby = {day + timedelta(days=shift) for day in dates for shift in (-reach, 0, reach)}
+            months = {day_sets.block_start(day).replace(day=1) for day in nearby}
+            self._sets.replace(day_sets.add_days(self._sets.read(months), arrived, STATION_SERIES), label, months)
+        return dates, self._sets.read(months)
 
 
 class CityScores:
     """Keeps the scored daily means of all cities in ``scores``, correcting days that get late readings.
 
     Each row stores the exact total and count behind its mean, so a batch is added without reading earlier readings.
-    The dates on which each station has reported are kept as day sets, which keeps the station count exact.
+    A station is counted by the batch that brings its first reading of the day, which keeps that count exact too.
     """
 
     def __init__(self, output: Folder, locations: DataFrame, thresholds: DataFrame):
         self._output = output
-        self._locations = locations.select("location_id", "city")
+        self._locations = locations
         self._thresholds = thresholds
-        self._seen = VersionedTable(output / "station_days", _STATION_DAY_SETS, dated_by="start")
+        self._reported_days = _StationDays(output / "station_days")
         self.scores = VersionedTable(
             output / "scores",
             "city string, parameter string, date date, avg_value decimal(10,2), stations_reporting bigint, "
@@ -36,44 +54,30 @@ class CityScores:
         )
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
-        believable = daily.apply_sanity_caps(measurements).select(*STATION_DAY, thousandths("value").alias("total"))
+        believable = daily.apply_sanity_caps(measurements).select(*STATION_DAY, "value")
         return start_stream(believable, self._apply_batch, self._output, interval)
 
     def _apply_batch(self, readings: DataFrame, label: str) -> None:
-        with cached(day_sets.pack_days(readings, STATION_SERIES)) as arrived:
-            seen_months = self._seen.months_of(arrived)
-            seen = day_sets.add_days(self._seen.read(seen_months), arrived, STATION_SERIES)
-            months = self.scores.months_of(day_sets.unpack_days(day_sets.unite_days(arrived, [])))
-            parts = self._increments(readings, seen).unionByName(self.scores.read(months).select(*CITY_DAY, *_SUMS))
-            means = parts.groupBy(*CITY_DAY).agg(
-                pooled_mean("total", "readings").alias("avg_value"), *(F.sum(name).alias(name) for name in _SUMS)
-            )
-            self.scores.replace(daily.city_daily_aqi(means, self._thresholds), label, months)
-            # Last, so that a repeated batch still finds its station-days new.
-            self._seen.replace(seen, label, seen_months)
-
-    def _increments(self, readings: DataFrame, seen: DataFrame) -> DataFrame:
-        """What the batch adds to the sums: one row per reading, and one per station-day that it is first to report."""
-        values = daily.join_locations(readings, self._locations).withColumn("readings", F.lit(1))
-        new_days = day_sets.without(F.col("days"), F.col("known_days"))
-        stations = day_sets.unpack_days(daily.join_locations(seen, self._locations), new_days)
-        both = values.unionByName(stations.withColumn("stations_reporting", F.lit(1)), allowMissingColumns=True)
-        return both.select(*CITY_DAY, *_SUMS)
+        dates, sets = self._reported_days.add(readings, label)
+        first_reports = sets.withColumn("days", day_sets.without(F.col("days"), F.col("known_days")))
+        added = daily.city_day_parts(readings, first_reports.where(F.col("days") != 0), self._locations)
+        months = {day.replace(day=1) for day in dates}
+        means = daily.pool_city_days(added.unionByName(self.scores.read(months).select(*added.columns)))
+        self.scores.replace(daily.city_daily_aqi(means, self._thresholds), label, months)
 
 
 class BreachAlerts:
     """Appends to ``alerts`` whenever a station has been above the national standard ``run_days`` days running.
 
-    Each station's high days are kept as day sets. An alert is raised by the batch that brings the last missing day of
-    its run, whichever day that is.
+    An alert is raised by the batch that brings the last missing day of its run, whichever day that is.
     """
 
     def __init__(self, output: Folder, locations: DataFrame, thresholds: DataFrame, run_days: int = 3):
         self._output = output
-        self._locations = locations.select("location_id", "city")
+        self._locations = locations
         self._thresholds = thresholds
         self._run_days = run_days
-        self._high_days = VersionedTable(output / "high_days", _STATION_DAY_SETS, dated_by="start")
+        self._high_days = _StationDays(output / "high_days")
         self.alerts = VersionedTable(output / "alerts", "location_id bigint, parameter string, date date, city string")
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -82,16 +86,10 @@ class BreachAlerts:
         return start_stream(high, self._apply_batch, self._output, interval)
 
     def _apply_batch(self, high: DataFrame, label: str) -> None:
-        with cached(day_sets.pack_days(high, STATION_SERIES)) as arrived:
-            nearby = F.array(*(F.date_add("start", blocks * day_sets.BLOCK_DAYS) for blocks in (-1, 0, 1)))
-            months = self._high_days.months_of(arrived.select(F.explode(nearby).alias("start")))
-            sets = day_sets.add_days(self._high_days.read(months), arrived, STATION_SERIES)
-            due = day_sets.streak_ends("days", STATION_SERIES, self._run_days)
-            raised = day_sets.streak_ends("known_days", STATION_SERIES, self._run_days)
-            completed = day_sets.unpack_days(sets, day_sets.without(due, raised))
-            self.alerts.append(daily.join_locations(completed, self._locations), label)
-            # Last, so that a repeated batch still finds its days new.
-            self._high_days.replace(sets, label, months)
+        due, raised = (day_sets.streak_ends(days, STATION_SERIES, self._run_days) for days in ("days", "known_days"))
+        _, sets = self._high_days.add(high, label, reach=self._run_days - 1)
+        completed = day_sets.unpack_days(sets, day_sets.without(due, raised))
+        self.alerts.append(daily.join_locations(completed, self._locations), label)
 
 
 class StationWatch:

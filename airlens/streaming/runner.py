@@ -7,6 +7,7 @@ No stream has a watermark. Stations report weeks late and the service revises ol
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def stream_measurements(inbox: Folder) -> DataFrame:
     """Typed readings as their Parquet files arrive."""
@@ -40,6 +43,7 @@ def start_stream(
     def apply_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
         apply_batch(batch, f"{stream_id}-{batch_id}")
+        log.info("stored batch %d of the stream in %s", batch_id, state.path)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
     }
-    session = build_session("local[4]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

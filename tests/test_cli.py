@@ -9,7 +9,7 @@ from airlens import cli
 from airlens.sources.landing import Landing
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.warehouse import Warehouse
-from tests.rows import bag
+from tests.rows import bag, listed
 
 
 def test_every_query_can_be_called_by_name():
@@ -41,5 +41,12 @@ def test_a_working_day(spark, work, small_dir, capsys):
     by_sql, by_query = (bag(spark.read.parquet((work / name).path)) for name in ("by_sql", "by_query"))
     assert len(by_sql) == 2 and by_sql == by_query
 
+    airlens("query row_counts --data @ --save @counts")
+    counts = dict(listed(spark.read.parquet((work / "counts").path), "table_name", "row_count"))
+    assert counts["station_catalog"] > counts["locations"] > 0
+    assert counts["staged_readings"] > counts["measurements"] > 0
+
+    with pytest.raises(SystemExit, match="no table staged_readings"):
+        airlens("query check_column_rules --data @warehouse")
     with pytest.raises(SystemExit, match="no warehouse"):
         airlens("expire --warehouse @mistyped")

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -37,6 +38,10 @@ def test_packing_keeps_every_date_once(packed, dates):
     assert sorted(listed(united, "date")) == sorted({(when,) for _, when in dates})
 
 
+def test_sets_are_counted_per_date(packed, dates):
+    assert dict(listed(day_sets.count_sets(packed, [], "keys"))) == Counter(when for _, when in dates)
+
+
 def test_added_dates_can_be_told_from_known_ones(spark, packed, dates):
     arriving = {(key, day(offset)) for key in (1, 99) for offset in range(-40, 40)}
     both = day_sets.add_days(packed, day_sets.pack_days(frame(spark, SCHEMA, arriving), ["key"]), ["key"])
@@ -47,9 +52,10 @@ def test_added_dates_can_be_told_from_known_ones(spark, packed, dates):
 
 @pytest.mark.parametrize("length", [1, 3, day_sets.BLOCK_DAYS])
 def test_streaks_reach_across_blocks(packed, dates, length):
-    ends = day_sets.unpack_days(packed, day_sets.streak_ends("days", ["key"], length))
     expected = [(key, end) for key, end in dates if all((key, end - timedelta(n)) in dates for n in range(length))]
-    assert sorted(listed(ends, "key", "date")) == sorted(expected)
+    for sets in (packed, packed.where(day_sets.may_hold_streak(length))):
+        ends = day_sets.unpack_days(sets, day_sets.streak_ends("days", ["key"], length))
+        assert sorted(listed(ends, "key", "date")) == sorted(expected)
 
 
 def test_runs_cover_the_dates_and_measure_the_gaps(packed, dates):

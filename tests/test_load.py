@@ -136,6 +136,14 @@ def test_a_refresh_survives_a_stop_and_equals_a_rebuild(spark, filled):
     assert listed(filled.quarantine.read().where("load_id = 'late'"), "violations.reason") == [(["unknown_station"],)]
 
 
+def test_a_refresh_catches_up_with_loads_that_bypassed_it(spark, filled):
+    upkeep.rebuild_daily_means(filled)
+    Load(staged_lines(spark, line(1, 1, city="Delhi", value=7.0, date="2026-04-30")), filled, "merged").run(merge=True)
+    upkeep.append_and_refresh(staged_lines(spark, line(1, 2, value=50.0)), filled, "late")
+    rebuilt = daily.city_daily_avg(filled.measurements.read(), filled.locations.read())
+    assert bag(filled.daily_means.read().drop("refreshed_by")) == bag(rebuilt)
+
+
 @pytest.mark.parametrize("table", ["archive", "measurements"])
 def test_expiry_neither_loses_nor_doubles_after_a_stop(filled, table):
     everything = bag(filled.measurements.read())

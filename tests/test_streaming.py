@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airlens import schemas
+from airlens.operators.day_sets import block_start
 from airlens.sources.folders import Folder
 from airlens.sources.landing import json_writer, stream_day_responses
 from airlens.sources.staging import csv_writer, stream_staged_lines
@@ -76,10 +77,11 @@ def test_a_late_older_reply_adds_dates_but_overwrites_none(work, inbox):
     assert sorted(listed(job.current.read(), "date", "value")) == [(day(0), None), (day(1), 2), (day(31), 6)]
 
 
-def test_request_health_corrects_old_hours_and_ignores_late_copies(work, inbox):
+@pytest.mark.parametrize("crash_at", ["hourly", "seen"])
+def test_request_health_corrects_old_hours_and_ignores_late_copies(work, inbox, crash_at):
     job, first = RequestHealth(work / "out"), day_reply(1, 7, 0, {day(0): 1.0, day(1): 1.0})
     run(job, inbox.replies(first, day_reply(2, 7, 90 * 86400, {}, status=None)))
-    run(job, inbox.replies(first, day_reply(3, 7, 3599, {day(0): 1.0}, status=429)), crash_at="hourly")
+    run(job, inbox.replies(first, day_reply(3, 7, 3599, {day(0): 1.0}, status=429)), crash_at)
     assert listed(job.hourly.read().orderBy("hour_start").drop("hour_start")) == [(1, 1, 0, 2), (0, 0, 1, 0)]
 
 
@@ -115,6 +117,14 @@ def test_the_reading_that_fills_a_gap_raises_all_its_alerts_once(spark, work, in
     assert job.alerts.read().count() == 3
 
 
+def test_a_run_may_span_two_blocks_of_stored_days(spark, work, inbox):
+    job = BreachAlerts(work / "out", locations(spark, {1: "Pune", 2: "Pune"}), pollutant_thresholds(spark))
+    edge = (block_start(day(40)) - day(0)).days
+    for station, offsets in [(1, (-2, -1)), (2, (0, 1)), (1, (0,)), (2, (-1,))]:
+        run(job, inbox.readings(*((station, "pm25", day(edge + offset), 61) for offset in offsets)))
+    assert sorted(listed(job.alerts.read(), "location_id", "date")) == [(1, day(edge)), (2, day(edge + 1))]
+
+
 def test_a_late_reading_never_moves_the_last_date_back(spark, work, inbox):
     job = StationWatch(work / "out")
     run(job, inbox.readings((1, "o3", day(8), 1), (2, "o3", day(1), 1), (3, "o3", day(0), 1)))

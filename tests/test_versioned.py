@@ -1,8 +1,9 @@
 """All-or-nothing, repeatable changes to Parquet tables."""
 
 import pytest
+from pyspark import TaskContext
 
-from airlens.sources.versioned import VersionedTable
+from airlens.sources.versioned import VersionedTable, retired_folders
 from tests.crashes import crash_before_publishing
 from tests.rows import day, frame, listed
 
@@ -22,6 +23,10 @@ def notes(table: VersionedTable) -> str:
     return "".join(sorted(note for (note,) in listed(table.read(), "note")))
 
 
+def retired(table: VersionedTable) -> list[str]:
+    return [path.removeprefix(f"{table.folder.path}/") for path in retired_folders(table.folder)]
+
+
 def test_a_labelled_change_is_applied_once(spark, table):
     rows = frame(spark, SCHEMA, [(10, JUNE, "d")])
     assert [table.append(rows, "first"), table.append(rows, "first"), table.append(rows, "second")] == [1, 0, 1]
@@ -34,13 +39,25 @@ def test_an_upsert_rewrites_only_its_months_and_leaves_readers_undisturbed(spark
     assert notes(table) == "acxy"
     assert april_files and table.read(ALL_OF_APRIL).inputFiles() == april_files
     assert sorted(listed(before, "note")) == [("a",), ("b",), ("c",)]
+    assert retired(table) == ["version=1/month=2026-05-01"]
+
+
+def test_a_task_that_is_lost_after_writing_rows_counts_once(spark, table):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    rows = spark.range(10, 50_010, numPartitions=2).selectExpr("id", "DATE '2026-06-01' AS date", "'' AS note")
+    assert table.append(rows.mapInArrow(fail_the_first_attempt, SCHEMA)) == 50_000
+    assert (table.read().count(), table.manifest().last_id) == (50_003, 50_009)
 
 
 def test_a_stopped_change_leaves_no_trace_and_can_be_repeated(spark, table):
     rows = frame(spark, SCHEMA, [(2, MAY, "x")])
     with crash_before_publishing("version=2"):
         table.replace(rows, "swap")
-    assert notes(table) == "abc"
+    assert (notes(table), table.folder.names()) == ("abc", ["version=1"])
     table.replace(rows, "swap")
     assert notes(table) == "x"
 
@@ -59,8 +76,8 @@ def test_the_second_of_two_simultaneous_writers_fails(spark, table):
 
 def test_compaction_keeps_the_rows_and_retires_the_earlier_versions(spark, table):
     table.append(frame(spark, SCHEMA, [(10, MAY, "d")]))
-    assert table.retired_versions() == []
+    assert retired(table) == []
     table.compact()
     assert notes(table) == "abcd"
     assert len(table.read().inputFiles()) == 2
-    assert [path.rpartition("/")[2] for path in table.retired_versions()] == ["version=1", "version=2"]
+    assert retired(table) == ["version=1", "version=2"]
