@@ -54,10 +54,11 @@ def hundredths(column: str) -> Column:
     return _whole_steps(column, 100)
 
 
-def mean_level(total: Column, count: Column) -> Column:
-    """The mean, to two places, of ``count`` values that add up to ``total`` thousandths; null for a null total."""
+def mean_level(total: Column | str, count: Column | str) -> Column:
+    """The mean, to two places, of ``count`` values that add up to ``total`` thousandths; null without values."""
+    total, count = (F.col(column) if isinstance(column, str) else column for column in (total, count))
     half_step = F.when(total < 0, -5).otherwise(5) * count
-    steps = F.call_function("div", total + half_step, count * 10)
+    steps = F.call_function("div", total + half_step, F.when(count > 0, count * 10))
     return (steps.cast("decimal(10,0)") * Decimal("0.01")).cast(LEVEL)
 
 

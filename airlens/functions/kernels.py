@@ -8,6 +8,7 @@ import sys
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,16 +93,40 @@ def clip_groups(values: np.ndarray, sizes: np.ndarray, tolerance: int) -> tuple[
     return kept, totals, passes
 
 
+def weekly_cells(weeks: pa.Table, day_columns: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The station, the day number and the value of every non-null cell in rows of station-weeks."""
+    cells = np.column_stack([weeks[name].to_numpy() for name in day_columns])
+    row, weekday = np.nonzero(~np.isnan(cells))
+    mondays = weeks["week"].cast(pa.int32()).to_numpy()
+    return weeks["location_id"].to_numpy()[row], mondays[row] + weekday.astype(np.int32), cells[row, weekday]
+
+
+def _reported(stations: np.ndarray, days: np.ndarray) -> np.ndarray:
+    reported = np.zeros((stations.max() + 1, days.max() + 1))
+    reported[stations, days] = 1.0
+    return reported
+
+
+def ridge_offsets(stations: np.ndarray, days: np.ndarray, values: np.ndarray, penalty: float) -> np.ndarray:
+    """The station offsets in value = day level + offset, by least squares with a ridge penalty on the offsets.
+
+    ``stations`` and ``days`` are indices from 0, with at most one value for each pair. The levels are eliminated, so
+    the system has one row per station.
+    """
+    reported = _reported(stations, days)
+    shares = reported / reported.sum(axis=0)
+    matrix = np.diag(reported.sum(axis=1) + penalty) - shares @ reported.T
+    return np.linalg.solve(matrix, np.bincount(stations, values) - shares @ np.bincount(days, values))
+
+
 def level_equations(
     stations: np.ndarray, days: np.ndarray, values: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Normal equations for the day levels in value = level + station offset, with a ridge penalty on the offsets.
+    """Normal equations for the day levels of the fit that ``ridge_offsets`` makes.
 
-    ``stations`` and ``days`` are indices from 0, with at most one value for each pair. The offsets are eliminated, so
-    the system has one row per day, and the systems of disjoint sets of stations add up.
+    The offsets are eliminated, so the system has one row per day, and the systems of disjoint sets of stations add up.
     """
-    reported = np.zeros((stations.max() + 1, days.max() + 1))
-    reported[stations, days] = 1.0
+    reported = _reported(stations, days)
     shares = reported / (reported.sum(axis=1, keepdims=True) + penalty)
     matrix = np.diag(reported.sum(axis=0)) - reported.T @ shares
     return matrix, np.bincount(days, values) - shares.T @ np.bincount(stations, values)

@@ -60,7 +60,7 @@ def write_dashboard_extracts(
     measurements: DataFrame, locations: DataFrame, thresholds: DataFrame, output: Folder
 ) -> dict[str, DataFrame]:
     """Publish the four dashboard pages as a new version of ``output``, and return them by name as read back."""
-    aqi = materialize(daily.city_daily_aqi(daily.daily_means(measurements, locations), thresholds))
+    aqi = materialize(daily.city_daily_aqi(daily.city_daily_avg(measurements, locations), thresholds))
     pages = {
         "overview": dashboard.overview_page(aqi),
         "city_detail": dashboard.city_detail_page(aqi),

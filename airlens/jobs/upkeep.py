@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airlens.jobs.load import Load
 from airlens.jobs.reporting import log
 from airlens.operators import daily, quality, sketches, staged
-from airlens.operators.skew import splittable_join
 from airlens.schemas import CITY_DAY
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
@@ -60,16 +59,15 @@ def append_and_refresh(lines: DataFrame, warehouse: Warehouse, load_id: str) ->
 
 
 def _recompute_daily_means(city_days: DataFrame, warehouse: Warehouse, load_id: str) -> None:
-    """Replace the stored means of the given city-days. Readings of other days drop before any is grouped."""
-    months = warehouse.daily_means.months_of(city_days)
-    stations = splittable_join(warehouse.locations.read(), city_days.select("city").distinct(), ["city"], "left_semi")
-    readings = warehouse.measurements.read(months)
-    concerned = splittable_join(daily.join_locations(readings, stations), city_days, CITY_DAY, "left_semi")
-    fresh = daily.city_daily_avg(concerned.select(*readings.columns), stations)
+    """Replace the stored means of the given city-days, from the readings of their dates."""
+    dates = [day for (day,) in city_days.select("date").distinct().collect()]
+    months = {day.replace(day=1) for day in dates}
+    readings = warehouse.measurements.read(months).where(F.col("date").isin(dates))
+    fresh = daily.city_daily_avg(readings, warehouse.locations.read()).join(city_days, CITY_DAY, "left_semi")
     untouched = warehouse.daily_means.read(months).join(city_days, CITY_DAY, "left_anti")
     means = untouched.unionByName(fresh.withColumn("refreshed_by", F.lit(load_id)))
     warehouse.daily_means.replace(means, load_id, months)
-    log.info("load %s changed the daily means of %d months", load_id, len(months))
+    log.info("load %s changed the daily means of %d dates", load_id, len(dates))
 
 
 def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> int:

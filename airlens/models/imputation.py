@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.statistics import log_level, relative_error
-from airlens.operators.daily import join_locations, station_day_mean, station_day_totals
+from airlens.operators.daily import apply_sanity_caps, join_locations, station_weeks
+from airlens.operators.weeks import unpack_weeks
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.sources.scratch import materialize
 
@@ -74,8 +75,10 @@ def impute_missing_days(measurements: DataFrame, locations: DataFrame, withheld_
     true mean in ``actual``. That error is logged beside the error of guessing the station's median.
     """
     is_known = ~F.dayofmonth("date").eqNullSafe(withheld_day)
-    station_days = join_locations(station_day_totals(measurements), locations).select(
-        *STATION_DAY, "city", station_day_mean().alias("level")
+    weeks = join_locations(station_weeks(apply_sanity_caps(measurements), mean=("avg", "value")), locations)
+    # Each series is brought together for the window while it still has a seventh of its rows.
+    station_days = unpack_weeks(weeks.repartition(*STATION_SERIES), "mean").select(
+        *STATION_DAY, "city", (F.col("mean") / 1000).alias("level")
     )
     days = materialize(_in_their_series(station_days, is_known))
     known = days.where(is_known)

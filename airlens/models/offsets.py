@@ -1,7 +1,8 @@
 """Each station's steady bias against its city, although stations report on different days.
 
-Per city and pollutant, log level = day level + station offset is fitted by ridge regression. Eliminating the offsets
-leaves one equation per date, so the system to solve is bounded by the calendar and not by the size of the city.
+Per city and pollutant, log level = day level + station offset is fitted by ridge regression. A small city has one
+equation per station. For a large one the offsets are eliminated instead, which leaves one equation per date, so the
+system to solve is bounded by the calendar and not by the size of the city.
 """
 
 import numpy as np
@@ -9,49 +10,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.kernels import level_equations
-from airlens.operators.daily import join_locations, station_day_mean, station_day_totals
+from airlens.functions.kernels import level_equations, ridge_offsets, weekly_cells
+from airlens.operators.daily import apply_sanity_caps, join_locations, station_weeks
 from airlens.operators.skew import splittable_join
+from airlens.operators.weeks import day_columns, unpack_weeks
 from airlens.schemas import CITY_SERIES, STATION_SERIES
 from airlens.sources.scratch import materialize
 
 STATIONS_PER_TASK = 2000
 
+_LOG_LEVELS = day_columns("log_level")
 _OFFSETS = "location_id bigint, parameter string, city string, days bigint, offset double"
 
 
-def _fit_within_tasks(days: DataFrame, penalty: float) -> DataFrame:
+def _fit_within_tasks(weeks: DataFrame, penalty: float) -> DataFrame:
     """Fit cities of a checked size, each pollutant of each city in one task."""
 
     def fit(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ids, stations = np.unique(rows["location_id"].to_numpy(), return_inverse=True)
-        dates = np.unique(rows["day"].to_numpy(), return_inverse=True)[1]
-        values = rows["log_level"].to_numpy()
-        # A lone station is its city's level.
-        levels = values[np.argsort(dates)]
-        if len(ids) > 1:
-            levels = np.linalg.solve(*level_equations(stations, dates, values, penalty))
-        counts = np.bincount(stations)
+        owners, days, values = weekly_cells(rows, _LOG_LEVELS)
+        ids, stations = np.unique(owners, return_inverse=True)
+        dates = np.unique(days, return_inverse=True)[1]
         return pa.table(
             {
                 "location_id": ids,
                 "parameter": pa.repeat(key[1], len(ids)),
                 "city": pa.repeat(key[0], len(ids)),
-                "days": counts,
-                "offset": np.bincount(stations, values - levels[dates]) / (counts + penalty),
+                "days": np.bincount(stations),
+                "offset": ridge_offsets(stations, dates, values, penalty),
             }
         )
 
-    return days.groupBy(*CITY_SERIES).applyInArrow(fit, _OFFSETS)
+    return weeks.groupBy(*CITY_SERIES).applyInArrow(fit, _OFFSETS)
 
 
-def _fit_across_tasks(days: DataFrame, penalty: float) -> DataFrame:
+def _fit_across_tasks(weeks: DataFrame, penalty: float) -> DataFrame:
     """Fit cities of any size: shards of stations build their equations, Spark adds them up, one task solves them."""
 
     def build(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        stations = np.unique(rows["location_id"].to_numpy(), return_inverse=True)[1]
-        calendar, dates = np.unique(rows["day"].to_numpy(), return_inverse=True)
-        matrix, target = level_equations(stations, dates, rows["log_level"].to_numpy(), penalty)
+        owners, days, values = weekly_cells(rows, _LOG_LEVELS)
+        stations = np.unique(owners, return_inverse=True)[1]
+        calendar, dates = np.unique(days, return_inverse=True)
+        matrix, target = level_equations(stations, dates, values, penalty)
         # The matrix is symmetric, so only its upper half is shuffled.
         row, column = np.nonzero(np.triu(matrix))
         return pa.table(
@@ -80,7 +79,7 @@ def _fit_across_tasks(days: DataFrame, penalty: float) -> DataFrame:
         )
 
     levels = (
-        days.withColumn("shard", F.pmod(F.xxhash64("location_id"), "shards"))
+        weeks.withColumn("shard", F.pmod(F.xxhash64("location_id"), "shards"))
         .groupBy(*CITY_SERIES, "shard")
         .applyInArrow(build, "city string, parameter string, day int, other_day int, weight double, target double")
         .groupBy(*CITY_SERIES, "day", "other_day")
@@ -90,7 +89,9 @@ def _fit_across_tasks(days: DataFrame, penalty: float) -> DataFrame:
     )
     offset = F.sum(F.col("log_level") - F.col("level")) / (F.count("*") + penalty)
     return (
-        days.join(levels, [*CITY_SERIES, "day"])
+        unpack_weeks(weeks, "log_level")
+        .withColumn("day", F.unix_date("date"))
+        .join(levels, [*CITY_SERIES, "day"])
         .groupBy(*STATION_SERIES, "city")
         .agg(F.count("*").alias("days"), offset.alias("offset"))
     )
@@ -106,20 +107,17 @@ def station_offsets(
     """
     if penalty <= 0:
         raise ValueError(f"penalty must be positive for the fit to be unique, got {penalty}")
-    days = join_locations(station_day_totals(measurements.where(F.col("value") > 0)), locations).select(
-        *CITY_SERIES,
-        "location_id",
-        F.unix_date("date").alias("day"),
-        F.ln(station_day_mean()).alias("log_level"),
-    )
+    means = station_weeks(apply_sanity_caps(measurements).where(F.col("value") > 0), mean=("avg", "value"))
+    logs = [F.ln(F.col(mean) / 1000).alias(log) for mean, log in zip(day_columns("mean"), _LOG_LEVELS)]
+    weeks = join_locations(means, locations).select(*CITY_SERIES, "location_id", "week", *logs)
     shards = locations.groupBy("city").agg(F.ceil(F.count("*") / stations_per_task).alias("shards"))
     large = shards.where(F.col("shards") > 1)
     if large.isEmpty():
-        offsets = _fit_within_tasks(days, penalty)
+        offsets = _fit_within_tasks(weeks, penalty)
     else:
-        days = materialize(splittable_join(days, materialize(large), ["city"], "left"))
+        weeks = materialize(splittable_join(weeks, materialize(large), ["city"], "left"))
         is_large = F.col("shards").isNotNull()
-        offsets = _fit_within_tasks(days.where(~is_large), penalty).unionByName(
-            _fit_across_tasks(days.where(is_large), penalty)
+        offsets = _fit_within_tasks(weeks.where(~is_large), penalty).unionByName(
+            _fit_across_tasks(weeks.where(is_large), penalty)
         )
     return offsets.select(*STATION_SERIES, "city", "days", F.exp("offset").alias("bias_factor"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from airlens.functions.decimals import mean_level, thousandths
 from airlens.functions.kernels import clip_groups
-from airlens.operators.daily import apply_sanity_caps, join_locations
+from airlens.operators.daily import apply_sanity_caps, city_days, join_locations, station_weeks
 from airlens.operators.ordering import doubled_median
-from airlens.operators.skew import READINGS_PER_TASK, splittable_join
+from airlens.operators.skew import VALUES_PER_TASK, splittable_join
 from airlens.schemas import CITY_DAY
 from airlens.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def _clip_across_tasks(values: DataFrame, sizes: DataFrame, tolerance: int) -> D
 
 
 def clipped_daily_avg(
-    measurements: DataFrame, locations: DataFrame, tolerance: int = 5, readings_per_task: int = READINGS_PER_TASK
+    measurements: DataFrame, locations: DataFrame, tolerance: int = 5, readings_per_task: int = VALUES_PER_TASK
 ) -> DataFrame:
     """Per city, pollutant and date: the mean of the believable readings that agree with the rest.
 
@@ -74,10 +74,9 @@ def clipped_daily_avg(
     """
     if tolerance < 1:
         raise ValueError(f"tolerance must be at least 1, got {tolerance}")
-    values = join_locations(apply_sanity_caps(measurements), locations).select(
-        *CITY_DAY, thousandths("value").alias("value")
-    )
-    sizes = values.groupBy(*CITY_DAY).agg(F.count("*").alias("readings"))
+    believable = apply_sanity_caps(measurements)
+    values = join_locations(believable, locations).select(*CITY_DAY, thousandths("value").alias("value"))
+    sizes = city_days(station_weeks(believable, readings=("count", "value")), locations, readings=("sum", "readings"))
     large = materialize(sizes.where(F.col("readings") > readings_per_task))
     if large.isEmpty():
         days = _clip_within_tasks(values, tolerance)

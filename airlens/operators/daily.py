@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import scoring
-from airlens.functions.decimals import mean_reading, pooled_mean, thousandths
-from airlens.operators.day_sets import count_sets, pack_days
-from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
+from airlens.functions.decimals import mean_level, thousandths
+from airlens.operators.weeks import Measure, pack_weeks, pool_weeks, unpack_weeks
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
 from airlens.standards import SANITY_CAPS, SEVERITY_TIERS
 
+# The measures from which an exact mean follows: over a station's readings, and then over a city's stations.
+READING_SUMS = {"total": ("sum", "value"), "readings": ("count", "value")}
+POOLED_SUMS = {"total": ("sum", "total"), "readings": ("sum", "readings")}
+
 
 def within_cap(caps: Mapping[str, int] = SANITY_CAPS) -> Column:
     """Whether a reading's pollutant has a cap and its value is at or below it.
@@ -36,8 +40,8 @@ def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add each station's name and city; rows of unknown stations drop.
 
     Stations grow with the data, so there is no broadcast hint. Spark broadcasts them while they are under its size
-    threshold. Beyond it, adaptive execution splits the partition of a hot station, provided that the next step
-    regroups the rows. Callers that go on to group by station therefore aggregate before they join.
+    threshold, and shuffles both sides beyond it. Callers therefore aggregate by station first wherever they can. Where
+    they need single readings, adaptive execution splits the partition of a hot station.
     """
     return rows.join(locations, "location_id")
 
@@ -59,62 +63,27 @@ def lookup_limit(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def station_day_totals(measurements: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
-    """The ``total``, in thousandths, and number of believable ``readings`` per station, pollutant and date.
+def station_weeks(readings: DataFrame, /, **measures: Measure) -> DataFrame:
+    """Measures of each station's readings per pollutant and date, packed by week. ``value`` is in thousandths.
 
     After this step a gateway with thousands of sensors has no more rows than any other station.
     """
-    return (
-        apply_sanity_caps(measurements, caps)
-        .groupBy(*STATION_DAY)
-        .agg(F.sum(thousandths("value")).alias("total"), F.count("*").alias("readings"))
-    )
-
-
-def station_day_mean() -> Column:
-    """The unrounded mean behind a row of ``station_day_totals``."""
-    return F.col("total") / F.col("readings") / 1000
-
-
-def city_day_parts(readings: DataFrame, station_days: DataFrame, locations: DataFrame) -> DataFrame:
-    """What adds up to each city-day: the ``total`` and number of ``readings``, and the ``stations_reporting``.
-
-    ``station_days`` holds, as day sets, the dates on which each station is to be counted.
-    """
-    values = join_locations(readings, locations).select(
-        *CITY_DAY, thousandths("value").alias("total"), F.lit(1).alias("readings")
-    )
-    stations = count_sets(join_locations(station_days, locations), CITY_SERIES, "stations_reporting")
-    return values.unionByName(stations, allowMissingColumns=True)
+    return pack_weeks(readings.withColumn("value", thousandths("value")), STATION_SERIES, **measures)
 
 
-def pool_city_days(parts: DataFrame) -> DataFrame:
-    """Add up ``city_day_parts`` and derive ``avg_value``. The result can be pooled again with further parts."""
-    sums = [F.sum(name).alias(name) for name in ("stations_reporting", "total", "readings")]
-    return parts.groupBy(*CITY_DAY).agg(pooled_mean("total", "readings").alias("avg_value"), *sums)
+def city_days(weeks: DataFrame, locations: DataFrame, **measures: Measure) -> DataFrame:
+    """Measures over the ``station_weeks`` of each city, as one row per city, pollutant and date."""
+    return unpack_weeks(pool_weeks(join_locations(weeks, locations), CITY_SERIES, **measures), *measures)
 
 
 def city_daily_avg(measurements: DataFrame, locations: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
     """The mean believable reading (``avg_value``) and ``stations_reporting`` per city, pollutant and date.
 
     Every reading weighs the same, so a station with two sensors counts twice in the mean and once as a station.
-    Stations are counted from day sets, where ``count_distinct`` would shuffle one row for every station and day.
     """
-    believable = apply_sanity_caps(measurements, caps)
-    parts = city_day_parts(believable, pack_days(believable, STATION_SERIES), locations)
-    return pool_city_days(parts).drop("total", "readings")
-
-
-def daily_means(measurements: DataFrame, locations: DataFrame, caps: Mapping[str, int] = SANITY_CAPS) -> DataFrame:
-    """``city_daily_avg`` without the station count, which saves a pass over the readings.
-
-    Each task sums its readings by city-day first, so a hot station or city sends on one row per pollutant and date.
-    """
-    return (
-        join_locations(apply_sanity_caps(measurements, caps), locations)
-        .groupBy(*CITY_DAY)
-        .agg(mean_reading("value").alias("avg_value"))
-    )
+    weeks = station_weeks(apply_sanity_caps(measurements, caps), **READING_SUMS)
+    days = city_days(weeks, locations, **POOLED_SUMS, stations_reporting=("count", "total"))
+    return days.select(*CITY_DAY, mean_level("total", "readings").alias("avg_value"), "stations_reporting")
 
 
 def city_daily_aqi(daily: DataFrame, thresholds: DataFrame, tiers: Mapping[str, Decimal] = SEVERITY_TIERS) -> DataFrame:

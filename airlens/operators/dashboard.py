@@ -12,8 +12,8 @@ from airlens.functions.dates import days_spanned
 from airlens.functions.decimals import percentage
 from airlens.operators import reports
 from airlens.operators.daily import join_locations, lookup_limit
-from airlens.operators.quality import cap_outcome
-from airlens.schemas import CITY_DAY, CITY_SERIES
+from airlens.operators.quality import cap_outcome, coverage_report
+from airlens.schemas import CITY_SERIES, STATION_SERIES
 
 _AXES = ["city", "parameter", "period"]
 
@@ -43,19 +43,16 @@ def pollutant_comparison_page(aqi: DataFrame, thresholds: DataFrame) -> DataFram
 
 def data_quality_page(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Per city and pollutant: how complete the data is, and how many readings the reports leave out and why."""
-    rejections = ("no_cap", "null_value", "over_cap")
-    days = (
-        join_locations(measurements.withColumn("outcome", cap_outcome()), locations)
-        .groupBy(*CITY_DAY)
-        .agg(F.count("*").alias("readings"), *(F.count_if(F.col("outcome") == why).alias(why) for why in rejections))
-    )
-    return days.groupBy(*CITY_SERIES).agg(
-        F.min("date").alias("earliest_date"),
-        F.max("date").alias("latest_date"),
-        F.count("*").alias("days_with_data"),
-        percentage(F.count("*"), days_spanned(F.min("date"), F.max("date"))).alias("pct_days_covered"),
-        F.sum("readings").alias("readings"),
-        *(F.sum(why).alias(f"rejected_{why}") for why in rejections),
+    tallies = {"readings": F.count("*")}
+    tallies |= {f"rejected_{why}": F.count_if(F.col("outcome") == why) for why in ("no_cap", "null_value", "over_cap")}
+    judged = measurements.withColumn("outcome", cap_outcome())
+    stations = judged.groupBy(*STATION_SERIES).agg(*(tally.alias(name) for name, tally in tallies.items()))
+    totals = [F.sum(name).alias(name) for name in tallies]
+    covered = percentage(F.col("days_with_data"), days_spanned("earliest_date", "latest_date"))
+    return (
+        coverage_report(measurements, locations)
+        .withColumn("pct_days_covered", covered)
+        .join(join_locations(stations, locations).groupBy(*CITY_SERIES).agg(*totals), CITY_SERIES)
     )
 
 

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from airlens.functions.dates import month_label
 from airlens.functions.decimals import mean_level, mean_reading, pooled_mean, thousandths
-from airlens.operators.daily import apply_sanity_caps, join_locations, station_day_mean, station_day_totals
+from airlens.operators.daily import (
+    POOLED_SUMS,
+    READING_SUMS,
+    apply_sanity_caps,
+    city_days,
+    join_locations,
+    station_weeks,
+)
 from airlens.operators.ordering import top_per_key
+from airlens.operators.weeks import unpack_weeks
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
 
 DRILL_PATH = ["parameter", "city", "location_id", "month"]
@@ -45,8 +53,8 @@ def drilldown_totals(measurements: DataFrame, locations: DataFrame) -> DataFrame
 def worst_stations(measurements: DataFrame, locations: DataFrame, k: int = 3, min_days: int = 30) -> DataFrame:
     """The ``k`` stations with the highest mean of daily means per city and pollutant; ties go to the lower id."""
     stations = (
-        station_day_totals(measurements)
-        .select(*STATION_SERIES, mean_level(F.col("total"), F.col("readings")).alias("day_mean"))
+        unpack_weeks(station_weeks(apply_sanity_caps(measurements), **READING_SUMS), *READING_SUMS)
+        .select(*STATION_SERIES, mean_level("total", "readings").alias("day_mean"))
         .groupBy(*STATION_SERIES)
         .agg(mean_reading("day_mean").alias("mean_value"), F.count("*").alias("days"))
         .where(F.col("days") >= min_days)
@@ -59,13 +67,11 @@ def worst_stations(measurements: DataFrame, locations: DataFrame, k: int = 3, mi
 
 def station_weighted_daily_avg(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Per city, pollutant and date: the mean of the readings beside the mean with one vote per station."""
-    return (
-        join_locations(station_day_totals(measurements), locations)
-        .groupBy(*CITY_DAY)
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.count("*").alias("stations"),
-            (F.sum("total") / F.sum("readings") / 1000).alias("reading_mean"),
-            F.avg(station_day_mean()).alias("station_mean"),
-        )
+    weeks = station_weeks(apply_sanity_caps(measurements), **READING_SUMS, mean=("avg", "value"))
+    return city_days(weeks, locations, **POOLED_SUMS, stations=("count", "mean"), mean=("avg", "mean")).select(
+        *CITY_DAY,
+        "readings",
+        "stations",
+        (F.col("total") / (F.col("readings") * 1000)).alias("reading_mean"),
+        (F.col("mean") / 1000).alias("station_mean"),
     )

@@ -6,9 +6,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.functions.decimals import mean_reading
+from airlens.functions.decimals import mean_level, thousandths
 from airlens.functions.text import plain_unit
-from airlens.operators.daily import apply_sanity_caps, join_locations, lookup_limit, within_cap
+from airlens.operators.daily import (
+    POOLED_SUMS,
+    READING_SUMS,
+    apply_sanity_caps,
+    city_days,
+    join_locations,
+    lookup_limit,
+    station_weeks,
+    within_cap,
+)
 from airlens.operators.day_sets import day_runs, pack_days, unite_days, unpack_days
 from airlens.operators.ordering import top_per_key
 from airlens.operators.reports import slice_city_parameter
@@ -89,15 +98,13 @@ def cap_impact(
 ) -> DataFrame:
     """The city-days on which the caps rejected something, with both means and whether a false breach was averted."""
     readings = measurements.where(F.col("parameter").isin(list(caps)) & F.col("value").isNotNull())
-    days = (
-        join_locations(readings.withColumn("kept", F.when(within_cap(caps), F.col("value"))), locations)
-        .groupBy(*CITY_DAY)
-        .agg(
-            F.count_if(F.col("kept").isNull()).alias("rejected"),
-            mean_reading("value").alias("raw_avg"),
-            mean_reading("kept").alias("capped_avg"),
-        )
-        .where(F.col("rejected") > 0)
+    marked = readings.withColumn("over_cap", F.when(~within_cap(caps), thousandths("value")))
+    weeks = station_weeks(marked, excess=("sum", "over_cap"), rejected=("count", "over_cap"), **READING_SUMS)
+    days = city_days(weeks, locations, excess=("sum", "excess"), rejected=("sum", "rejected"), **POOLED_SUMS).select(
+        *CITY_DAY,
+        "rejected",
+        mean_level("total", "readings").alias("raw_avg"),
+        mean_level(F.col("total") - F.col("excess"), F.col("readings") - F.col("rejected")).alias("capped_avg"),
     )
     averted = (F.col("raw_avg") > F.col("who_limit")) & (F.col("capped_avg") <= F.col("who_limit"))
     return lookup_limit(days, thresholds).select(*days.columns, F.coalesce(averted, F.lit(False)).alias("false_breach"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most readings of one group that an operator takes into one task. Larger groups go an exact, distributed way.
-READINGS_PER_TASK = 250_000
+# The most values of one group that an operator takes into one task. Larger groups go an exact, distributed way.
+VALUES_PER_TASK = 250_000
 
 
 def splittable_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

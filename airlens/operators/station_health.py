@@ -4,38 +4,37 @@ Readings are reduced to at most one row per station and day before any window, s
 weighs no more there than any other station.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import days_spanned
-from airlens.functions.decimals import READING, mean_reading, percentage, rounded_ratio, thousandths
+from airlens.functions.decimals import READING, mean_reading, percentage, rounded_ratio
 from airlens.functions.statistics import correlation
-from airlens.operators.daily import apply_sanity_caps, join_locations
+from airlens.operators.daily import apply_sanity_caps, join_locations, station_weeks
 from airlens.operators.day_sets import day_runs, may_hold_streak, pack_days
 from airlens.operators.ordering import doubled_median
-from airlens.operators.skew import READINGS_PER_TASK, splittable_join
-from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
+from airlens.operators.skew import VALUES_PER_TASK, splittable_join
+from airlens.operators.weeks import Measure, pool_weeks, unpack_weeks
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.sources.scratch import materialize
 
 
-def _peak() -> Column:
-    """Aggregate: the highest reading, in thousandths."""
-    return F.max(thousandths("value")).alias("peak")
+def _peaks_in_their_city(readings: DataFrame, locations: DataFrame, **of_city: Measure) -> DataFrame:
+    """Each station-day's highest reading, as ``peak`` in thousandths, beside measures of its city's peaks that day."""
+    weeks = join_locations(station_weeks(readings, peak=("max", "value")), locations.select("location_id", "city"))
+    cities = pool_weeks(weeks, CITY_SERIES, **of_city)
+    return unpack_weeks(splittable_join(weeks, cities, [*CITY_SERIES, "week"]), "peak", *of_city)
 
 
 def _medians_within_tasks(peaks: DataFrame) -> DataFrame:
-    """Add ``stations`` and the ``doubled`` median to the peaks of city-days of a checked size."""
-    city_day = Window.partitionBy(*CITY_DAY)
-    doubled = (F.percentile("peak", 0.5).over(city_day) * 2).cast("bigint")
-    return peaks.withColumns({"stations": F.count("*").over(city_day), "doubled": doubled})
+    """Add the ``doubled`` median to the peaks of city-days of a checked size."""
+    median = F.percentile("peak", 0.5).over(Window.partitionBy(*CITY_DAY))
+    return peaks.withColumn("doubled", (median * 2).cast("bigint"))
 
 
 def _medians_across_tasks(peaks: DataFrame) -> DataFrame:
-    """Add ``stations`` and the ``doubled`` median to the peaks of city-days of any size."""
-    peaks = materialize(peaks)
-    days = peaks.groupBy(*CITY_DAY).agg(F.count("*").alias("stations"))
-    medians = doubled_median(peaks, CITY_DAY, "peak", F.lit(1), "doubled")
-    return splittable_join(peaks, days.join(medians, CITY_DAY), CITY_DAY)
+    """Add the ``doubled`` median to the peaks of city-days of any size."""
+    return splittable_join(peaks, doubled_median(peaks, CITY_DAY, "peak", F.lit(1), "doubled"), CITY_DAY)
 
 
 def cross_station_outliers(
@@ -43,33 +42,29 @@ def cross_station_outliers(
     locations: DataFrame,
     factor: int = 10,
     min_stations: int = 3,
-    readings_per_task: int = READINGS_PER_TASK,
+    stations_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """The station-days whose highest raw reading is more than ``factor`` times the positive median of their city.
 
-    The median is at least the lowest reading, so a first pass that shuffles no readings rules out all city-days whose
-    highest is within ``factor`` times that. Of the others, those with more than ``readings_per_task`` readings get
-    their median across tasks, with the same exact result.
+    The median is at least the lowest value, so it is computed only where the highest exceeds ``factor`` times that.
+    City-days with more than ``stations_per_task`` stations get it across tasks, with the same exact result.
     """
-    readings = join_locations(measurements.where(F.col("value").isNotNull()), locations)
-    value, count = thousandths("value"), F.count("*")
-    suspect_days = materialize(
-        readings.groupBy(*CITY_DAY)
-        .agg(
-            ((count >= min_stations) & (F.max(value) > F.min(value) * factor)).alias("is_suspect"),
-            (count > readings_per_task).alias("is_large"),
-        )
-        .where("is_suspect")
+    of_city = {"stations": ("count", "peak"), "lowest": ("min", "peak"), "highest": ("max", "peak")}
+    suspects = (
+        _peaks_in_their_city(measurements.where(F.col("value").isNotNull()), locations, **of_city)
+        .where((F.col("stations") >= min_stations) & (F.col("highest") > F.col("lowest") * factor))
+        .drop("lowest", "highest")
     )
-
-    def peaks_on(days: DataFrame) -> DataFrame:
-        return splittable_join(readings, days, CITY_DAY, "left_semi").groupBy(*STATION_DAY, "city").agg(_peak())
-
-    compared = _medians_within_tasks(peaks_on(suspect_days.where(~F.col("is_large"))))
-    if not (large := suspect_days.where("is_large")).isEmpty():
-        compared = compared.unionByName(_medians_across_tasks(peaks_on(large)))
+    is_large = F.col("stations") > stations_per_task
+    if locations.groupBy("city").agg(F.count("*").alias("stations")).where(is_large).isEmpty():
+        compared = _medians_within_tasks(suspects)
+    else:
+        suspects = materialize(suspects)
+        compared = _medians_within_tasks(suspects.where(~is_large)).unionByName(
+            _medians_across_tasks(suspects.where(is_large))
+        )
     peak, doubled = F.col("peak"), F.col("doubled")
-    return compared.where((F.col("stations") >= min_stations) & (doubled > 0) & (peak * 2 > doubled * factor)).select(
+    return compared.where((doubled > 0) & (peak * 2 > doubled * factor)).select(
         *STATION_DAY,
         "city",
         rounded_ratio(peak.cast("decimal(11,0)"), F.lit(1000), READING).alias("station_value"),
@@ -121,9 +116,9 @@ def station_city_agreement(measurements: DataFrame, locations: DataFrame, min_da
 
     The others' level is the city's total less the station's own, so stations are never paired with each other.
     """
-    peaks = join_locations(apply_sanity_caps(measurements).groupBy(*STATION_DAY).agg(_peak()), locations)
-    cities = peaks.groupBy(*CITY_DAY).agg(F.sum("peak").alias("total"), F.count("*").alias("stations"))
-    compared = splittable_join(peaks, cities.where(F.col("stations") > 1), CITY_DAY).withColumns(
+    of_city = {"stations": ("count", "peak"), "total": ("sum", "peak")}
+    peaks = _peaks_in_their_city(apply_sanity_caps(measurements), locations, **of_city)
+    compared = peaks.where(F.col("stations") > 1).withColumns(
         {"own": F.col("peak") / 1000, "peers": (F.col("total") - F.col("peak")) / (F.col("stations") - 1) / 1000}
     )
     return (

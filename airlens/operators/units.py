@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.functions.decimals import READING, mean_reading
-from airlens.operators.daily import apply_sanity_caps, join_locations
+from airlens.functions.decimals import READING, mean_level
+from airlens.operators.daily import POOLED_SUMS, READING_SUMS, apply_sanity_caps, city_days, station_weeks
 from airlens.schemas import CITY_DAY
 from airlens.sources.literals import literal_rows
 from airlens.standards import CORE_PARAMETERS, LIMIT_UNIT, MICROGRAMS_PER_PPB
@@ -41,12 +41,7 @@ def convert_units(measurements: DataFrame) -> DataFrame:
 
 def unit_converted_daily_avg(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Daily city means of the readings that are believable once converted, and how many of them needed converting."""
-    return (
-        join_locations(apply_sanity_caps(convert_units(measurements)), locations)
-        .groupBy(*CITY_DAY)
-        .agg(
-            mean_reading("value").alias("avg_value"),
-            F.count("*").alias("readings"),
-            F.count_if("was_converted").alias("converted"),
-        )
-    )
+    believable = apply_sanity_caps(convert_units(measurements))
+    weeks = station_weeks(believable, **READING_SUMS, converted=("count_if", "was_converted"))
+    days = city_days(weeks, locations, **POOLED_SUMS, converted=("sum", "converted"))
+    return days.select(*CITY_DAY, mean_level("total", "readings").alias("avg_value"), "readings", "converted")

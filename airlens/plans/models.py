@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.models import apportionment, clusters, faults, imputation, next_day, offsets
-from airlens.operators.daily import daily_means
-from airlens.operators.units import convert_units
-from airlens.plans.levels import daily_levels
+from airlens.operators import units
+from airlens.plans.reports import city_daily_avg
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
 
@@ -18,12 +17,12 @@ FAULT_CUTOFF = date(2026, 6, 1)
 
 def forecast_next_day(spark: SparkSession, data_dir: str, *, cutoff: date = NEXT_DAY_CUTOFF) -> DataFrame:
     """A forecast of each city's pollutant levels one day ahead, beside what was then measured."""
-    return next_day.forecast_next_day(daily_levels(spark, data_dir), cutoff, scratch_folder(spark, "model"))
+    return next_day.forecast_next_day(city_daily_avg(spark, data_dir), cutoff, scratch_folder(spark, "model"))
 
 
 def predict_next_day_breach(spark: SparkSession, data_dir: str, *, cutoff: date = NEXT_DAY_CUTOFF) -> DataFrame:
     """The chance that a city breaches a WHO guideline the next day, beside whether it did."""
-    levels, thresholds = daily_levels(spark, data_dir), Snapshot(spark, data_dir).thresholds
+    levels, thresholds = city_daily_avg(spark, data_dir), Snapshot(spark, data_dir).thresholds
     return next_day.predict_next_day_breach(levels, thresholds, cutoff, scratch_folder(spark, "model"))
 
 
@@ -49,11 +48,11 @@ def station_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_city_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities in four groups with a similar mix of pollutants."""
-    return clusters.cluster_city_profiles(daily_levels(spark, data_dir), scratch_folder(spark, "clusters"))
+    return clusters.cluster_city_profiles(city_daily_avg(spark, data_dir), scratch_folder(spark, "clusters"))
 
 
 def source_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's pollution split into shares from traffic, dust, industry and other sources."""
     snapshot = Snapshot(spark, data_dir)
-    levels = daily_means(convert_units(snapshot.measurements), snapshot.locations)
+    levels = units.unit_converted_daily_avg(snapshot.measurements, snapshot.locations)
     return apportionment.source_apportionment(levels, scratch_folder(spark, "sources"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airlens.jobs import publish
 from airlens.operators import daily, dashboard, drilldown, reports, units
-from airlens.plans.levels import daily_levels, scored_levels
 from airlens.sources import views
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
@@ -36,27 +35,27 @@ def city_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean level, worst day and share of days in breach, per pollutant."""
-    return reports.city_summary_stats(scored_levels(spark, data_dir))
+    return reports.city_summary_stats(city_daily_aqi(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal course of each pollutant in each city."""
-    return reports.monthly_trend(scored_levels(spark, data_dir)).orderBy("city", "parameter", "month")
+    return reports.monthly_trend(city_daily_aqi(spark, data_dir)).orderBy("city", "parameter", "month")
 
 
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's pollutant levels by day of the week."""
-    return reports.weekday_pattern(scored_levels(spark, data_dir))
+    return reports.weekday_pattern(city_daily_aqi(spark, data_dir))
 
 
 def city_overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities by how far they exceed the WHO guidelines over all pollutants, worst first."""
-    return reports.ranked_cities(reports.city_overall_ranking(scored_levels(spark, data_dir)))
+    return reports.ranked_cities(reports.city_overall_ranking(city_daily_aqi(spark, data_dir)))
 
 
 def monthly_series(spark: SparkSession, data_dir: str, *, city: str = "delhi", parameter: str = "pm25") -> DataFrame:
     """One city's months for one pollutant, whatever the case of the request."""
-    return reports.monthly_series(reports.monthly_trend(scored_levels(spark, data_dir)), city, parameter)
+    return reports.monthly_series(reports.monthly_trend(city_daily_aqi(spark, data_dir)), city, parameter)
 
 
 def weekday_series(spark: SparkSession, data_dir: str, *, city: str = "delhi", parameter: str = "no2") -> DataFrame:
@@ -79,32 +78,32 @@ def lookup_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_city_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities have the most dangerous air now, pollutant by pollutant."""
-    return reports.current_city_status(scored_levels(spark, data_dir))
+    return reports.current_city_status(city_daily_aqi(spark, data_dir))
 
 
 def any_breach_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of dates on which a city breached at least one WHO guideline."""
-    return reports.any_breach_days(scored_levels(spark, data_dir))
+    return reports.any_breach_days(city_daily_aqi(spark, data_dir))
 
 
 def national_standard_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city meets the national standard of each pollutant, and how often and how far it is over."""
-    return reports.national_standard_compliance(scored_levels(spark, data_dir))
+    return reports.national_standard_compliance(city_daily_aqi(spark, data_dir))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each city spends in each severity tier."""
-    return reports.category_distribution(scored_levels(spark, data_dir))
+    return reports.category_distribution(city_daily_aqi(spark, data_dir))
 
 
 def dominant_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollutant that sets each city's overall tier on each day."""
-    return reports.dominant_pollutant(daily_levels(spark, data_dir), Snapshot(spark, data_dir).thresholds)
+    return reports.dominant_pollutant(city_daily_avg(spark, data_dir), Snapshot(spark, data_dir).thresholds)
 
 
 def pollutant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's six pollutants side by side, as multiples of their WHO guidelines."""
-    return reports.pollutant_comparison(daily_levels(spark, data_dir), Snapshot(spark, data_dir).thresholds)
+    return reports.pollutant_comparison(city_daily_avg(spark, data_dir), Snapshot(spark, data_dir).thresholds)
 
 
 def drilldown_totals(spark: SparkSession, data_dir: str) -> DataFrame:

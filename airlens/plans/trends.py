@@ -3,49 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.operators import causes, trends
-from airlens.plans.levels import daily_levels, scored_levels
+from airlens.plans.reports import city_daily_aqi, city_daily_avg
 
 
 def rolling_city_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily city mean smoothed over the trailing 7 and 30 days."""
-    return trends.rolling_city_average(daily_levels(spark, data_dir))
+    return trends.rolling_city_average(city_daily_avg(spark, data_dir))
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each city's levels rose or fell since the month before."""
-    return trends.month_over_month(daily_levels(spark, data_dir))
+    return trends.month_over_month(city_daily_avg(spark, data_dir))
 
 
 def best_and_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's cleanest and dirtiest month, and whether any month was safe."""
-    return trends.best_and_worst_month(scored_levels(spark, data_dir))
+    return trends.best_and_worst_month(city_daily_aqi(spark, data_dir))
 
 
 def monthly_city_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of cities in every month, and who moved up or down."""
-    return trends.monthly_city_ranks(scored_levels(spark, data_dir))
+    return trends.monthly_city_ranks(city_daily_aqi(spark, data_dir))
 
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pollution episodes: unbroken runs of days above the WHO guideline."""
-    return trends.breach_episodes(scored_levels(spark, data_dir))
+    return trends.breach_episodes(city_daily_aqi(spark, data_dir))
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's air is improving or worsening, unswayed by single bad days."""
-    return trends.robust_trend(daily_levels(spark, data_dir))
+    return trends.robust_trend(city_daily_avg(spark, data_dir))
 
 
 def weekend_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weekday levels really differ from weekend levels."""
-    return causes.weekend_effect(daily_levels(spark, data_dir))
+    return causes.weekend_effect(city_daily_avg(spark, data_dir))
 
 
 def pollutant_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pollutants that rise and fall together in a city, a sign of a shared source."""
-    return causes.pollutant_correlation(daily_levels(spark, data_dir))
+    return causes.pollutant_correlation(city_daily_avg(spark, data_dir))
 
 
 def traffic_tracer_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each city's fine particles follow traffic (NO2) rather than industry (SO2)."""
-    return causes.traffic_tracer_regression(daily_levels(spark, data_dir))
+    return causes.traffic_tracer_regression(city_daily_avg(spark, data_dir))

@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins carry no broadcast hints: Spark broadcasts a side that it measures as small, and otherwise splits the
-    # partitions of a hot station or city.
+    # Tables that grow carry no broadcast hints: Spark broadcasts a side that it measures as small, and otherwise
+    # splits the partitions of a hot station or city.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a cached micro-batch keeps all shuffle partitions, and each of them is written as a tiny file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Readings compress to a few bytes each, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # Jobs and micro-batches repeat the same plans, so generated code is kept and shared between them.

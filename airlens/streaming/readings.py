@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airlens.functions.decimals import pooled_mean
 from airlens.operators import daily, day_sets, station_health
-from airlens.schemas import STATION_DAY, STATION_SERIES
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
 from airlens.sources.versioned import VersionedTable
@@ -59,12 +60,24 @@ class CityScores:
 
     def _apply_batch(self, readings: DataFrame, label: str) -> None:
         dates, sets = self._reported_days.add(readings, label)
-        first_reports = sets.withColumn("days", day_sets.without(F.col("days"), F.col("known_days")))
-        added = daily.city_day_parts(readings, first_reports.where(F.col("days") != 0), self._locations)
         months = {day.replace(day=1) for day in dates}
-        means = daily.pool_city_days(added.unionByName(self.scores.read(months).select(*added.columns)))
+        sums = [F.sum(name).alias(name) for name in ("total", "readings", "stations_reporting")]
+        means = (
+            self.scores.read(months)
+            .unionByName(self._increments(readings, sets), allowMissingColumns=True)
+            .groupBy(*CITY_DAY)
+            .agg(pooled_mean("total", "readings").alias("avg_value"), *sums)
+        )
         self.scores.replace(daily.city_daily_aqi(means, self._thresholds), label, months)
 
+    def _increments(self, readings: DataFrame, sets: DataFrame) -> DataFrame:
+        """What a batch adds to the city-days: its readings, and the stations that it is the first to report."""
+        weeks = daily.station_weeks(readings, **daily.READING_SUMS)
+        totals = daily.city_days(weeks, self._locations, **daily.POOLED_SUMS)
+        new = sets.withColumn("days", day_sets.without(F.col("days"), F.col("known_days"))).where(F.col("days") != 0)
+        stations = day_sets.count_sets(daily.join_locations(new, self._locations), CITY_SERIES, "stations_reporting")
+        return totals.unionByName(stations, allowMissingColumns=True)
+
 
 class BreachAlerts:
     """Appends to ``alerts`` whenever a station has been above the national standard ``run_days`` days running.

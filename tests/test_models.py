@@ -12,7 +12,7 @@ from airlens import schemas
 from airlens.models import apportionment, clusters, faults, imputation, next_day, offsets
 from airlens.plans import models
 from airlens.plans.common_sql import DAILY, KEPT, SCORED
-from airlens.plans.levels import daily_levels
+from airlens.plans.reports import city_daily_avg
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.versioned import read_report
 from airlens.sources.warehouse import pollutant_thresholds
@@ -67,7 +67,7 @@ def test_the_breach_chance_beats_repeating_yesterday(spark, medium_dir):
 
 @pytest.mark.parametrize("figure", ["forecast", "probability"])
 def test_next_day_models_do_not_see_the_day_they_predict(spark, awkward_dir, work, figure):
-    levels, cutoff = daily_levels(spark, awkward_dir), day(20)
+    levels, cutoff = city_daily_avg(spark, awkward_dir), day(20)
     altered = levels.withColumn("avg_value", F.when(F.col("date") < cutoff, F.col("avg_value")).otherwise(7))
 
     def first_day(daily):
@@ -154,7 +154,7 @@ def test_offsets_match_a_full_least_squares_fit(spark, data_dir, stations_per_ta
 
 
 def test_clusters_come_close_to_the_best_of_all_groupings(spark, small_dir, work):
-    levels = daily_levels(spark, small_dir)
+    levels = city_daily_avg(spark, small_dir)
     means = levels.toPandas().astype({"avg_value": float}).pivot_table("avg_value", "city", "parameter")
     profiles = np.log(means[means > 0].dropna())
     points = profiles.to_numpy()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.decimals import thousandths
-from airlens.operators import daily, ordering, staged, station_health
+from airlens.operators import daily, ordering, sketches, staged, station_health
 from airlens.plans import quality, reports
 from airlens.sources.scratch import materialize
 from tests.rows import day
@@ -71,7 +71,13 @@ def split_joins(rows: DataFrame, capsys) -> str:
 
 
 def test_a_hot_station_is_split_when_the_stations_are_too_many_to_broadcast(crowded, capsys):
-    assert "location_id" in split_joins(daily.daily_means(*crowded), capsys)
+    assert "location_id" in split_joins(sketches.approx_reading_percentiles(*crowded), capsys)
+
+
+def test_daily_means_reduce_a_hot_station_before_the_join_in_one_scan(crowded, capsys):
+    plan = plan_of(daily.city_daily_avg(*crowded), capsys, "simple")
+    assert re.search(r"SortMergeJoin .*HashAggregate\(keys=\[location_id.*partial_sum", plan, re.DOTALL)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*value", plan)) == 1
 
 
 def test_a_hot_station_is_split_when_it_is_looked_up_among_the_staged_ones(crowded, capsys):

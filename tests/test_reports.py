@@ -116,15 +116,14 @@ def test_tier_bounds_are_inclusive(spark):
     assert tiers[1::2] == ["Satisfactory", "Moderate", "Poor", "Very Poor", "Severe"]
 
 
-@pytest.mark.parametrize("average", [daily.city_daily_avg, daily.daily_means])
-def test_a_large_group_just_under_a_tie_is_rounded_once(spark, average):
+def test_a_large_group_just_under_a_tie_is_rounded_once(spark):
     readings = spark.range(100_000).select(
         F.lit(1).alias("location_id"),
         F.lit("pm25").alias("parameter"),
         F.lit(day(0)).alias("date"),
         F.when(F.col("id") == 0, "15.004").otherwise("15.005").cast("decimal(10,3)").alias("value"),
     )
-    assert listed(average(readings, locations(spark, {1: "Pune"})), "avg_value") == [(15,)]
+    assert listed(daily.city_daily_avg(readings, locations(spark, {1: "Pune"})), "avg_value") == [(15,)]
 
 
 def test_unknown_weekdays_sort_first(spark):

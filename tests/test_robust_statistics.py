@@ -47,11 +47,11 @@ def test_weighted_medians_are_exact_within_and_across_bands(spark):
     assert dict(listed(medians)) == {group: 2 * statistics.median(values) for group, values in groups.items()}
 
 
-@pytest.mark.parametrize("readings_per_task", [0, 6])
-def test_city_days_too_large_for_a_task_have_the_same_outliers(spark, awkward_dir, readings_per_task):
+@pytest.mark.parametrize("stations_per_task", [0, 3])
+def test_city_days_too_large_for_a_task_have_the_same_outliers(spark, awkward_dir, stations_per_task):
     snapshot = Snapshot(spark, awkward_dir)
     found = station_health.cross_station_outliers(
-        snapshot.measurements, snapshot.locations, readings_per_task=readings_per_task
+        snapshot.measurements, snapshot.locations, stations_per_task=stations_per_task
     )
     assert not found.isEmpty()
     assert_matches_sql(found, quality_sql.CROSS_STATION_OUTLIERS, awkward_dir)
