@@ -13,7 +13,8 @@ from airlens.operators.ordering import rows_before
 from airlens.operators.quality import cap_outcome
 from airlens.operators.skew import splittable_join
 from airlens.operators.station_health import stuck_sensor_runs
-from airlens.schemas import CITY_DAY, STATION_DAY, STATION_SERIES
+from airlens.operators.weeks import day_columns, pack_weeks, pool_weeks, unpack_weeks
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
@@ -50,13 +51,12 @@ def _expected_levels(readings: DataFrame, locations: DataFrame) -> tuple[DataFra
         .agg(_rough_median("log_level").alias("usual"))
         .join(locations.select("location_id", "city"), "location_id", "left")
     )
-    cities = materialize(
-        positive.join(usual, STATION_SERIES)
-        .groupBy(*CITY_DAY)
-        .agg(F.avg(F.col("log_level") - F.col("usual")).alias("own"), F.count("*").alias("readings"))
-    )
+    weeks = pack_weeks(positive, STATION_SERIES, own=("avg", "log_level")).join(usual, STATION_SERIES)
+    weeks = weeks.withColumns({day: F.col(day) - F.col("usual") for day in day_columns("own")})
+    pooled = pool_weeks(weeks, CITY_SERIES, own=("avg", "own"), stations=("count", "own"))
+    cities = unpack_weeks(materialize(pooled), "own", "stations")
     network = cities.groupBy("parameter", "date").agg(_rough_median("own").alias("network"))
-    pull = clamp(F.col("own") - F.col("network"), -_LARGEST_PULL, _LARGEST_PULL) * (1 - 1 / F.col("readings"))
+    pull = clamp(F.col("own") - F.col("network"), -_LARGEST_PULL, _LARGEST_PULL) * (1 - 1 / F.col("stations"))
     swings = splittable_join(cities, network, ["parameter", "date"])
     return usual, swings.select(*CITY_DAY, (F.col("network") + pull).alias("swing"))
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+Most are lazy. Those that need an intermediate result twice, or its size, first write it to the scratch folder.
+"""

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from airlens import schemas
 from airlens.functions.dates import local_date, utc_hour
 from airlens.operators.ordering import last_per_key
+from airlens.operators.skew import splittable_join
+from airlens.operators.weeks import pack_weeks, unpack_weeks
+from airlens.sources.scratch import materialize
 from airlens.standards import CORE_PARAMETERS
 
 HTTP_OK = 200
@@ -141,13 +144,23 @@ def _merge_versions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _revised_days(days: DataFrame) -> DataFrame:
+    """The sensor-days that were reported with two values, or with a value and without. No order is needed for that."""
+    measures = {"lowest": ("min", "value"), "highest": ("max", "value"), "was_null": ("bool_or", "is_null")}
+    weeks = pack_weeks(days.withColumn("is_null", F.col("value").isNull()), ["sensor_id"], **measures)
+    differs = (F.col("lowest") != F.col("highest")) | F.col("was_null")
+    return unpack_weeks(weeks, *measures).where(differs).select(*SENSOR_DAY)
+
+
 def reading_revisions(replies: DataFrame) -> DataFrame:
     """The sensor-days whose value the service changed between replies, with how often and from what to what.
 
-    Histories are summed up per hour of asking and then joined, so a sensor that is asked for incessantly is spread
-    over many tasks.
+    Only their versions are put in order. These histories are summed up per hour of asking and then joined, so a sensor
+    that is asked for incessantly is spread over many tasks.
     """
-    versions = dated_days(replies.dropDuplicates(["response_id"])).select(
+    days = dated_days(replies)
+    revised = splittable_join(days, materialize(_revised_days(days)), SENSOR_DAY, "left_semi")
+    versions = revised.dropDuplicates([*SENSOR_DAY, *RECENCY]).select(
         *SENSOR_DAY,
         utc_hour(F.col("fetched_at")).alias("hour"),
         F.struct(*RECENCY).alias("recency"),
