@@ -60,9 +60,10 @@ def append_and_refresh(lines: DataFrame, warehouse: Warehouse, load_id: str) ->
 
 def _recompute_daily_means(city_days: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Replace the stored means of the given city-days, from the readings of their dates."""
-    dates = [day for (day,) in city_days.select("date").distinct().collect()]
+    dates = dict(city_days.select("date", F.unix_date("date")).distinct().collect())
     months = {day.replace(day=1) for day in dates}
-    readings = warehouse.measurements.read(months).where(F.col("date").isin(dates))
+    # By day number: on its way into the scan, a mistyped date in the calendar gap of 1582 would become another date.
+    readings = warehouse.measurements.read(months).where(F.unix_date("date").isin(list(dates.values())))
     fresh = daily.city_daily_avg(readings, warehouse.locations.read()).join(city_days, CITY_DAY, "left_semi")
     untouched = warehouse.daily_means.read(months).join(city_days, CITY_DAY, "left_anti")
     means = untouched.unionByName(fresh.withColumn("refreshed_by", F.lit(load_id)))

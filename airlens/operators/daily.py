@@ -72,7 +72,7 @@ def station_weeks(readings: DataFrame, /, **measures: Measure) -> DataFrame:
 
 
 def city_days(weeks: DataFrame, locations: DataFrame, **measures: Measure) -> DataFrame:
-    """Measures over the ``station_weeks`` of each city, as one row per city, pollutant and date."""
+    """Measures over the ``station_weeks`` of each city, as one row per city-day on which the first is not null."""
     return unpack_weeks(pool_weeks(join_locations(weeks, locations), CITY_SERIES, **measures), *measures)
 
 

@@ -6,7 +6,7 @@ up to 32 times fewer rows are shuffled, joined and stored than with one row per
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 BLOCK_DAYS = 32
 
 
-def block_start(day: date) -> date:
-    """The first date of the block that holds ``day``. Blocks are counted from 1970."""
-    return day - timedelta(days=(day - date(1970, 1, 1)).days % BLOCK_DAYS)
+def block_start(day: date, shift: int = 0) -> date:
+    """The first date of the block that holds the date ``shift`` days after ``day``, kept within the years 1 to 9999."""
+    offset = ((day - date(1970, 1, 1)).days + shift) % BLOCK_DAYS
+    return date.fromordinal(min(max(day.toordinal() + shift - offset, 1), date.max.toordinal()))
 
 
 def pack_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

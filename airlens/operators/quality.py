@@ -100,6 +100,7 @@ def cap_impact(
     readings = measurements.where(F.col("parameter").isin(list(caps)) & F.col("value").isNotNull())
     marked = readings.withColumn("over_cap", F.when(~within_cap(caps), thousandths("value")))
     weeks = station_weeks(marked, excess=("sum", "over_cap"), rejected=("count", "over_cap"), **READING_SUMS)
+    # Only days with a rejected reading have an excess, and so only they get a row.
     days = city_days(weeks, locations, excess=("sum", "excess"), rejected=("sum", "rejected"), **POOLED_SUMS).select(
         *CITY_DAY,
         "rejected",

@@ -110,7 +110,8 @@ class VersionedTable:
         self.replace(self.read().hint("rebalance", *filter(None, [self.dated_by])))
 
     def _month(self) -> Column:
-        return F.trunc(self.dated_by, "month")
+        """Each row's month. Rows without a date that Python can name count to the first month of the year 1."""
+        return F.trunc(F.greatest(self.dated_by, F.lit(date.min.isoformat()).cast("date")), "month")
 
     def _commit(self, rows: DataFrame, label: str | None, stays: Callable[[str], bool]) -> int:
         before = self.manifest()
@@ -121,10 +122,12 @@ class VersionedTable:
         with self.folder.new_version(version) as draft:
             written = self._write(rows, draft)
             name = f"{VERSION_PREFIX}{version}"
-            months = _month_folders(name, draft)
+            added = _month_folders(name, draft)
+            if written["rows"] and not self.dated_by:
+                added = [name]
             after = Manifest(
                 version,
-                folders=[*filter(stays, before.folders), *(months or [name] if written["rows"] else [])],
+                folders=[*filter(stays, before.folders), *added],
                 labels=before.labels + ([label] if label else []),
                 last_id=max(before.last_id, written["last_id"] or 0),
             )

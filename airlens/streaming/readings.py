@@ -1,6 +1,6 @@
 """Streams over typed readings: city scores, breach alerts and silent stations."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,9 @@ class _StationDays:
     def add(self, readings: DataFrame, label: str, reach: int = 0) -> tuple[list[date], DataFrame]:
         """Store a batch. Returns its dates, and the sets that cover everything up to ``reach`` days from them."""
         with cached(day_sets.pack_days(readings, STATION_SERIES)) as arrived:
-            dates = [row.date for row in day_sets.unpack_days(day_sets.unite_days(arrived, [])).collect()]
-            nearby = {day + timedelta(days=shift) for day in dates for shift in (-reach, 0, reach)}
-            months = {day_sets.block_start(day).replace(day=1) for day in nearby}
+            calendar = day_sets.unpack_days(day_sets.unite_days(arrived, []))
+            dates = [day for (day,) in calendar.select("date").collect()]
+            months = {day_sets.block_start(day, shift).replace(day=1) for day in dates for shift in (-reach, 0, reach)}
             self._sets.replace(day_sets.add_days(self._sets.read(months), arrived, STATION_SERIES), label, months)
         return dates, self._sets.read(months)
 

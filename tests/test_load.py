@@ -136,6 +136,13 @@ def test_a_refresh_survives_a_stop_and_equals_a_rebuild(spark, filled):
     assert listed(filled.quarantine.read().where("load_id = 'late'"), "violations.reason") == [(["unknown_station"],)]
 
 
+def test_a_refresh_finds_the_readings_of_any_real_date(spark, filled):
+    dates = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    upkeep.append_and_refresh(staged_lines(spark, *(line(n, date=text) for n, text in enumerate(dates))), filled, "odd")
+    refreshed = filled.daily_means.read().where("refreshed_by = 'odd'")
+    assert sorted(when.isoformat() for (when,) in listed(refreshed, "date")) == dates
+
+
 def test_a_refresh_catches_up_with_loads_that_bypassed_it(spark, filled):
     upkeep.rebuild_daily_means(filled)
     Load(staged_lines(spark, line(1, 1, city="Delhi", value=7.0, date="2026-04-30")), filled, "merged").run(merge=True)

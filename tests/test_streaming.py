@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -125,6 +126,14 @@ def test_a_run_may_span_two_blocks_of_stored_days(spark, work, inbox):
     assert sorted(listed(job.alerts.read(), "location_id", "date")) == [(1, day(edge)), (2, day(edge + 1))]
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_count_like_any_other(spark, work, inbox):
+    job = BreachAlerts(work / "out", locations(spark, {1: "Pune"}), pollutant_thresholds(spark))
+    first_days, last_days = [date(1, 1, n) for n in (1, 2, 3)], [date(9999, 12, n) for n in (29, 30, 31)]
+    for dates in (first_days[:2] + last_days[1:], [first_days[2], last_days[0]]):
+        run(job, inbox.readings(*((1, "pm25", when, 61) for when in dates)))
+    assert sorted(listed(job.alerts.read(), "date")) == [(first_days[2],), (last_days[2],)]
+
+
 def test_a_late_reading_never_moves_the_last_date_back(spark, work, inbox):
     job = StationWatch(work / "out")
     run(job, inbox.readings((1, "o3", day(8), 1), (2, "o3", day(1), 1), (3, "o3", day(0), 1)))
