@@ -2,14 +2,16 @@
 
 import functools
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.session import runs_in_one_process
 from airlens.sources.folders import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @functools.cache
 def _local_root() -> str:
@@ -30,9 +32,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, _shared_root(spark)).temporary(f"airlens-{purpose}")
 
 
-def write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: Folder, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows as Parquet into a folder that does not exist yet, and return them as read from there."""
-    rows.write.parquet(folder.path)
+    rows.write.options(**(options or {})).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -44,6 +46,56 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, "table") / "rows")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends instead of at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+class Workspace:
+    """The intermediate tables of a job of several steps, which then needs the disk of its largest step only.
+
+    Use it in a ``with`` block. Each table gets a new folder in the shared space, and is removed when it is released or
+    the block ends, unless it is kept. ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, options: Mapping[str, str] | None = None):
+        self._folder = scratch_folder(spark, purpose)
+        self._options = options
+        self._removals: dict[int, tuple[DataFrame, ExitStack]] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*(table for table, _ in self._removals.values()))
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for use within the block."""
+        with ExitStack() as removal:
+            table = self._write(rows, removal.enter_context(self._folder.draft()))
+            self._removals[id(table)] = table, removal.pop_all()
+        return table
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, as a table that lasts as long as the application."""
+        return self._write(rows, self._folder.temporary("kept"))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``table`` returned and that nothing will read again."""
+        for table in tables:
+            self._removals.pop(id(table))[1].close()
+
+    def _write(self, rows: DataFrame, folder: Folder) -> DataFrame:
+        with shuffles_freed(rows.sparkSession):
+            return write_and_read(rows, folder / "rows", self._options)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in memory or on disk for the length of a block that reads them several times."""
