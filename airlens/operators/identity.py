@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.operators.replies import succeeded
 from airlens.operators.skew import splittable_join
-from airlens.sources.scratch import materialize
+from airlens.sources.scratch import Workspace
 
 
 def _links_through(marks: DataFrame) -> DataFrame:
@@ -45,10 +45,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes about as many passes as the logarithm of its length, the links never grow in number, and a node's neighbours
     are reduced with ``min`` instead of being gathered.
     """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with Workspace(links.sparkSession, "components") as work:
+        links = work.table(links.distinct())
+        while not _are_stars(links):
+            links, before = work.table(_small_star(_large_star(links))), links
+            work.release(before)
+        return work.keep(links)
 
 
 def station_identity_groups(catalog: DataFrame, listings: DataFrame) -> DataFrame:

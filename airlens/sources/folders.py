@@ -106,10 +106,19 @@ class Folder:
             yield draft
             draft.rename_to(target)
 
-    def temporary(self, prefix: str) -> "Folder":
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+    def temporary(self, prefix: str) -> "TemporaryFolder":
+        """Create a uniquely named subfolder that is removed when the application ends, if not before."""
+        folder = TemporaryFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
         file_system, path = folder._locate()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         return folder
+
+
+class TemporaryFolder(Folder):
+    """A folder that ``Folder.temporary`` created in this run, and so the only kind that can be removed."""
+
+    def remove(self) -> None:
+        file_system, path = self._locate()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)

@@ -3,12 +3,12 @@
 import functools
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlens.session import runs_in_one_process
-from airlens.sources.folders import Folder
+from airlens.sources.folders import Folder, TemporaryFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -67,33 +67,32 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str, options: Mapping[str, str] | None = None):
         self._folder = scratch_folder(spark, purpose)
         self._options = options
-        self._removals: dict[int, tuple[DataFrame, ExitStack]] = {}
+        self._tables: dict[int, tuple[DataFrame, TemporaryFolder]] = {}
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_) -> None:
-        self.release(*(table for table, _ in self._removals.values()))
+        self.release(*(table for table, _ in self._tables.values()))
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, for use within the block."""
-        with ExitStack() as removal:
-            table = self._write(rows, removal.enter_context(self._folder.draft()))
-            self._removals[id(table)] = table, removal.pop_all()
+        folder = self._folder.temporary("table")
+        with shuffles_freed(rows.sparkSession):
+            table = write_and_read(rows, folder / "rows", self._options)
+        self._tables[id(table)] = table, folder
         return table
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once, as a table that lasts as long as the application."""
-        return self._write(rows, self._folder.temporary("kept"))
+        """Compute rows once, unless ``table`` has, as a table that lasts as long as the application."""
+        table = rows if id(rows) in self._tables else self.table(rows)
+        del self._tables[id(table)]
+        return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``table`` returned and that nothing will read again."""
         for table in tables:
-            self._removals.pop(id(table))[1].close()
-
-    def _write(self, rows: DataFrame, folder: Folder) -> DataFrame:
-        with shuffles_freed(rows.sparkSession):
-            return write_and_read(rows, folder / "rows", self._options)
+            self._tables.pop(id(table))[1].remove()
 
 
 @contextmanager
