@@ -7,9 +7,23 @@ checksum of the id; ``held_out`` marks the other part, on which they can be judg
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import language, line_quality, packing, quality_model, secret_scan, tokens
+from airlens.llm import (
+    katz,
+    language,
+    line_quality,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_model,
+    repeats,
+    secret_scan,
+    segmentation,
+    tokens,
+)
+from airlens.llm.texts import WORD_PATTERN
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 GOOD_SCORE = 0.7
 
@@ -43,6 +57,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "segments")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 20-word windows that occur earlier, with a digest of the words left."""
+    kept_words = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0), " ")
+    shortened = repeats.remove_repeats(_texts(spark, data_dir))
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned from three quarters of the labels."""
     docs = _texts(spark, data_dir, "n_chars", _held_out(4, 2))
@@ -59,6 +80,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with each one whose id is divisible by 20, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of secrets of the three base kinds, a digest of their spans, and all spans."""
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -76,3 +103,23 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed("findings").alias("spans"),
     )
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of each document, with their ids and whether those decode to it."""
+    vocabulary = segmentation.load_vocabulary(tokens.vocabulary_path(PIECE_VOCABULARY))
+    return segmentation.encode_nbest(_texts(spark, data_dir), vocabulary).select("doc_id", F.inline("segmentations"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model of six sevenths of the documents, and under unigrams."""
+    docs = _texts(spark, data_dir)
+    model = katz.fit_katz(docs.where(~_held_out(7, 2)))
+    train_tokens = F.lit(model.estimates.train_tokens).cast("bigint").alias("train_tokens")
+    scored = katz.score_documents(docs, model)
+    return scored.select("doc_id", _held_out(7, 2), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a similarity of 0.75 on five-word shingles, and who stays."""
+    return near_duplicates.near_duplicate_groups(_texts(spark, data_dir))
