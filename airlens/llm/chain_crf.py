@@ -4,6 +4,7 @@ The items of many sequences lie in one array, cut by ``bounds``. The recursions
 time, so Python loops over the length of the longest sequence only.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,11 +95,11 @@ def fit_chain_crf(
     batches: list[tuple[Features, np.ndarray, np.ndarray]],
     n_features: int,
     n_labels: int,
-    epochs: int,
+    steps: int,
     rate: float = 0.2,
     penalty: float = 0.01,
 ) -> ChainCrf:
-    """Fit by ``epochs`` passes of AdaGrad over batches of (features, labels, bounds). No batches give zero weights."""
+    """Fit by ``steps`` steps of AdaGrad, going round the batches of (features, labels, bounds). None give zeros."""
     weights, transitions = np.zeros((n_labels, n_features), np.float32), np.zeros((n_labels, n_labels))
     weight_squares, transition_squares = np.full_like(weights, 0.1), np.full_like(transitions, 0.1)
     compact = []
@@ -106,12 +107,11 @@ def fit_chain_crf(
         used, ids = np.unique(features.ids, return_inverse=True)
         renumbered = Features(features.size, features.items.astype(np.int32), ids.astype(np.int32))
         compact.append((used, renumbered, labels, bounds))
-    for _ in range(epochs):
-        for used, features, labels, bounds in compact:
-            by_weight, by_transition = ChainCrf(weights[:, used], transitions).gradients(features, labels, bounds)
-            by_weight = by_weight + penalty * weights[:, used]
-            weight_squares[:, used] += by_weight**2
-            weights[:, used] -= rate * by_weight / np.sqrt(weight_squares[:, used])
-            transition_squares += by_transition**2
-            transitions -= rate * by_transition / np.sqrt(transition_squares)
+    for used, features, labels, bounds in itertools.islice(itertools.cycle(compact), steps):
+        by_weight, by_transition = ChainCrf(weights[:, used], transitions).gradients(features, labels, bounds)
+        by_weight = by_weight + penalty * weights[:, used]
+        weight_squares[:, used] += by_weight**2
+        weights[:, used] -= rate * by_weight / np.sqrt(weight_squares[:, used])
+        transition_squares += by_transition**2
+        transitions -= rate * by_transition / np.sqrt(transition_squares)
     return ChainCrf(weights, transitions)

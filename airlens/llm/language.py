@@ -120,7 +120,7 @@ def fit_language_model(
     passages_per_language: int = 3000,
     max_languages: int = 256,
     lexicon_words: int = 500,
-    epochs: int = 3,
+    steps: int = 500,
 ) -> LanguageModel:
     """Learn from ``text`` and non-null ``lang``, on at most ``passages_per_language`` passages of 16 words each.
 
@@ -147,7 +147,7 @@ def fit_language_model(
         features = _features(spellings.select(words[part]), lexicons)
         bounds = np.append(np.arange(0, features.size, 4 * _PASSAGE_WORDS), features.size)
         batches.append((features, labels[part], bounds))
-    crf = fit_chain_crf(batches, _BUCKETS + len(languages), len(languages), epochs)
+    crf = fit_chain_crf(batches, _BUCKETS + len(languages), len(languages), steps)
     return LanguageModel(languages, tuple(lexicons), crf)
 
 

@@ -43,14 +43,14 @@ def _features(lines: Lines) -> Features:
     return Features(size, np.concatenate([short, items]), np.concatenate([buckets, _TEMPLATE_BUCKETS + ids]))
 
 
-def fit_on_pages(pages: Sequence[Page], epochs: int = 6) -> ChainCrf:
+def fit_on_pages(pages: Sequence[Page], steps: int = 500) -> ChainCrf:
     """Fit the line model on texts that come with a label for each of their lines."""
     batches = []
     for start in range(0, len(pages), _PAGES_PER_BATCH):
         texts, labels = zip(*pages[start : start + _PAGES_PER_BATCH])
         lines = _measured(texts)
         batches.append((_features(lines), np.concatenate(labels), lines.bounds))
-    return fit_chain_crf(batches, _TEMPLATE_BUCKETS + 3 + INDICATORS, 2, epochs)
+    return fit_chain_crf(batches, _TEMPLATE_BUCKETS + 3 + INDICATORS, 2, steps)
 
 
 def _template_lines(texts: Sequence[bytes]) -> set[bytes]:

@@ -5,6 +5,7 @@ Every pair of features interacts through the inner product of two short vectors.
 a fixed size, and scoring is one pass with no shuffle.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -84,8 +85,7 @@ def fit_machine(
         used, ids = np.unique(features.ids, return_inverse=True)
         parameters[1:, used] = random.normal(0, 0.01, (rank, len(used)))
         compact.append((used, SparseRows(features.size, features.rows, ids, features.values), labels))
-    for step in range(steps if compact else 0):
-        used, features, labels = compact[step % len(compact)]
+    for used, features, labels in itertools.islice(itertools.cycle(compact), steps):
         current = parameters[:, used]
         by_bias, slopes = FactorisationMachine(bias, current).gradients(features, labels)
         slopes += penalty * current
