@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +13,18 @@ from airlens.jobs import catalog, database_load, end_to_end, ingest, publish, up
 from airlens.jobs.load import Load, LoadRefused
 from airlens.jobs.reporting import log
 from airlens.operators import pull, stations
-from airlens.plans import ingestion, loading, models, quality, reports, streams, trends
+from airlens.plans import ingestion, loading, maintenance, models, quality, reports, streams, trends
+from airlens.schemas import FAULT_REVIEWS, POLLUTANT_THRESHOLDS
 from airlens.session import build_session
 from airlens.sources.database import Database
 from airlens.sources.folders import Folder
 from airlens.sources.landing import Landing, stream_day_responses
+from airlens.sources.literals import literal_rows
 from airlens.sources.staging import scan_staged_lines, stream_staged_lines
 from airlens.sources.versioned import retired_folders
-from airlens.sources.views import register_views
+from airlens.sources.views import register_lookups, register_views
 from airlens.sources.warehouse import Warehouse
-from airlens.standards import CORE_PARAMETERS, LOOKBACK_DAYS, TARGET_CITIES, PullScope
+from airlens.standards import CORE_PARAMETERS, LIMIT_UNIT, LOOKBACK_DAYS, MICRO_BATCH_BYTES, TARGET_CITIES, PullScope
 from airlens.streaming.loading import WarehouseLoader
 from airlens.streaming.readings import BreachAlerts, CityScores, StationWatch
 from airlens.streaming.replies import LatestReadings, ReadingIngest, RequestHealth
@@ -29,7 +32,7 @@ from airlens.streaming.runner import stream_measurements
 
 QUERIES = {
     name: function
-    for module in (ingestion, loading, reports, trends, quality, streams, models)
+    for module in (ingestion, loading, maintenance, reports, trends, quality, streams, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
@@ -41,7 +44,8 @@ _FOLDERS = {
     "staging": "folder of the staging CSV, or one CSV file to read",
     "warehouse": "folder of the warehouse",
     "reports": "folder for quarantined input and other findings",
-    "runs": "folder that gets one subfolder per run date",
+    "runs": "folder that gets one subfolder per run date and scope",
+    "reviews": "Parquet table of analysts' verdicts on readings",
     "inbox": "folder in which new files arrive",
     "output": "folder for the results",
     "tables": "folder of a warehouse or of a stream's output",
@@ -57,9 +61,19 @@ _OPTIONS = {
     "load_id": {"required": True, "help": "name of this load; repeat it to finish a load that stopped"},
     "merge": {"action": "store_true", "help": "replace overlapping data instead of refusing known stations"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "batch_bytes": {"type": int, "default": MICRO_BATCH_BYTES, "help": "input per micro-batch (default: %(default)s)"},
+    "numbered": {"action": "store_true", "help": "each record starts with its line_no, so files may come in any order"},
+    "limit": {
+        "nargs": 3,
+        "action": "append",
+        "required": True,
+        "metavar": ("POLLUTANT", "WHO", "NATIONAL"),
+        "help": f"a pollutant's limits in {LIMIT_UNIT}, or 'none'; may be repeated",
+    },
 }
 _DATA_HELP = "folder with landing/, staging/ and warehouse/, or with each table as NAME.parquet"
 _SCOPE = ("run_date", "lookback_days", "cities", "parameters")
+_STREAM = ("interval", "batch_bytes")
 _WAREHOUSE = ("warehouse", "database")
 _QUERY_OPTIONS = {
     "city": {},
@@ -102,10 +116,10 @@ def _refresh_catalog(args: argparse.Namespace) -> DataFrame:
     return stations.top_cities_by_stations(stations.city_station_summary(saved))
 
 
-@_command("trial-pull", "landing", "search", "run_date", "lookback_days")
+@_command("trial-pull", "landing", "reports", "search", "run_date", "lookback_days")
 def _trial_pull(args: argparse.Namespace) -> None:
     """Try the pull on three stations without staging anything."""
-    ingest.trial_pull(Landing(args.landing), _scope(args), args.search)
+    ingest.trial_pull(Landing(args.landing), args.reports, _scope(args), args.search)
 
 
 @_command("ingest", "landing", "staging", "reports", *_SCOPE)
@@ -137,6 +151,31 @@ def _run(args: argparse.Namespace) -> DataFrame:
     return end_to_end.responses_to_ranking(Landing(args.landing), args.runs, warehouse, _scope(args), args.merge)
 
 
+@_command("roll-forward", "landing", "runs", *_WAREHOUSE, *_SCOPE)
+def _roll_forward(args: argparse.Namespace) -> None:
+    """Update a filled warehouse: ingest, merge, archive, and renew the daily means and the views."""
+    counts = end_to_end.roll_warehouse_forward(Landing(args.landing), args.runs, _warehouse(args), _scope(args))
+    log.info("readings: %s", counts)
+
+
+@_command("set-limits", *_WAREHOUSE, "limit")
+def _set_limits(args: argparse.Namespace) -> DataFrame:
+    """Replace or add the limits of pollutants, all at once, and show all limits."""
+    rows = [
+        (name, *(None if limit == "none" else Decimal(limit) for limit in limits), LIMIT_UNIT)
+        for name, *limits in args.limit
+    ]
+    warehouse = _warehouse(args)
+    upkeep.edit_limits(warehouse, literal_rows(args.spark, POLLUTANT_THRESHOLDS, rows), datetime.now(UTC).isoformat())
+    return warehouse.thresholds.read().orderBy("parameter")
+
+
+@_command("retract", *_WAREHOUSE, "reviews")
+def _retract(args: argparse.Namespace) -> None:
+    """Take the readings that analysts confirmed as sensor faults out of the warehouse."""
+    upkeep.retract_faulty_readings(_warehouse(args), args.spark.read.schema(FAULT_REVIEWS).parquet(args.reviews.path))
+
+
 @_command("refresh-daily", "staging", *_WAREHOUSE, "load_id")
 def _refresh_daily(args: argparse.Namespace) -> None:
     """Append staged readings of known stations and bring the stored daily means up to date."""
@@ -167,73 +206,75 @@ def _list_retired(args: argparse.Namespace) -> None:
 
 @_command("publish", *_WAREHOUSE, "output")
 def _publish(args: argparse.Namespace) -> None:
-    """Publish the six report views, and write their extracts and those of the dashboard pages."""
+    """Publish the six report views and the two lookups, and write the report and dashboard extracts."""
     warehouse = _warehouse(args)
     register_views(args.spark, args.database)
+    register_lookups(args.spark, args.database)
     tables = warehouse.measurements.read(), warehouse.locations.read(), warehouse.thresholds.read()
     publish.write_report_extracts(*tables, args.output / "reports")
     publish.write_dashboard_extracts(*tables, args.output / "dashboard")
 
 
-@_command("stream-ingest", "landing", "output", "cities", "parameters", "interval")
+@_command("stream-ingest", "landing", "output", "cities", "parameters", *_STREAM)
 def _stream_ingest(args: argparse.Namespace) -> None:
     """Append flat readings as daily replies land."""
     landing = Landing(args.landing)
     targets = stations.target_stations(landing.station_catalog, args.cities)
     job = ReadingIngest(args.output, pull.wanted_sensors(targets, landing.sensor_listings, args.parameters))
-    job.start(stream_day_responses(landing.days_folder), args.interval).awaitTermination()
+    job.start(stream_day_responses(landing.days_folder, args.batch_bytes), args.interval).awaitTermination()
 
 
-@_command("stream-latest", "landing", "output", "interval")
+@_command("stream-latest", "landing", "output", *_STREAM)
 def _stream_latest(args: argparse.Namespace) -> None:
     """Keep one current value per sensor and day as daily replies land."""
-    replies = stream_day_responses(Landing(args.landing).days_folder)
+    replies = stream_day_responses(Landing(args.landing).days_folder, args.batch_bytes)
     LatestReadings(args.output).start(replies, args.interval).awaitTermination()
 
 
-@_command("stream-health", "landing", "output", "interval")
+@_command("stream-health", "landing", "output", *_STREAM)
 def _stream_health(args: argparse.Namespace) -> None:
     """Keep hourly counts of successful, rate-limited and failed requests."""
-    replies = stream_day_responses(Landing(args.landing).days_folder)
+    replies = stream_day_responses(Landing(args.landing).days_folder, args.batch_bytes)
     RequestHealth(args.output).start(replies, args.interval).awaitTermination()
 
 
-@_command("stream-load", "inbox", *_WAREHOUSE, "output", "interval")
+@_command("stream-load", "inbox", "numbered", *_WAREHOUSE, "output", *_STREAM)
 def _stream_load(args: argparse.Namespace) -> None:
-    """Load numbered staging files into the warehouse as they arrive."""
+    """Load staging files into the warehouse as they arrive."""
     job = WarehouseLoader(args.output, _warehouse(args, must_exist=False))
-    job.start(stream_staged_lines(args.inbox), args.interval).awaitTermination()
+    job.start(stream_staged_lines(args.inbox, args.numbered, args.batch_bytes), args.interval).awaitTermination()
 
 
-@_command("stream-scores", "inbox", *_WAREHOUSE, "output", "interval")
+@_command("stream-scores", "inbox", *_WAREHOUSE, "output", *_STREAM)
 def _stream_scores(args: argparse.Namespace) -> None:
     """Keep daily city scores current as Parquet files of readings arrive."""
     warehouse = _warehouse(args)
     job = CityScores(args.output, warehouse.locations.read(), warehouse.thresholds.read())
-    job.start(stream_measurements(args.inbox), args.interval).awaitTermination()
+    job.start(stream_measurements(args.inbox, args.batch_bytes), args.interval).awaitTermination()
 
 
-@_command("stream-alerts", "inbox", *_WAREHOUSE, "output", "interval")
+@_command("stream-alerts", "inbox", *_WAREHOUSE, "output", *_STREAM)
 def _stream_alerts(args: argparse.Namespace) -> None:
     """Raise an alert when a station has been above the national standard three days running."""
     warehouse = _warehouse(args)
     job = BreachAlerts(args.output, warehouse.locations.read(), warehouse.thresholds.read())
-    job.start(stream_measurements(args.inbox), args.interval).awaitTermination()
+    job.start(stream_measurements(args.inbox, args.batch_bytes), args.interval).awaitTermination()
 
 
-@_command("stream-silence", "inbox", *_WAREHOUSE, "output", "interval")
+@_command("stream-silence", "inbox", *_WAREHOUSE, "output", *_STREAM)
 def _stream_silence(args: argparse.Namespace) -> DataFrame:
     """Track when each station last reported, and show those that are not active."""
     locations, job = _warehouse(args).locations.read(), StationWatch(args.output)
-    job.start(stream_measurements(args.inbox), args.interval).awaitTermination()
+    job.start(stream_measurements(args.inbox, args.batch_bytes), args.interval).awaitTermination()
     return job.states(locations).where("state <> 'active'")
 
 
 @_command("sql", *_WAREHOUSE)
 def _sql(args: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL statement against the warehouse's tables and report views."""
+    """Run a Spark SQL statement against the warehouse's tables, report views and lookups."""
     _warehouse(args)
     register_views(args.spark, args.database)
+    register_lookups(args.spark, args.database)
     args.spark.catalog.setCurrentDatabase(args.database)
     return args.spark.sql(args.statement)
 
@@ -295,6 +336,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = _COMMANDS[args.command][0](args)
     except LoadRefused as refusal:
         raise SystemExit(f"load refused: {refusal}; use --merge to replace overlapping data") from refusal
+    except upkeep.EditRefused as refusal:
+        raise SystemExit(f"edit refused: {refusal}") from refusal
     except FileNotFoundError as missing:
         raise SystemExit(str(missing)) from missing
     if args.save:

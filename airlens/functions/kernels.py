@@ -4,6 +4,7 @@ Spark does the grouping and bounds the size of each group. This module imports n
 pickled by value, so executors need no installed copy of it.
 """
 
+import itertools
 import sys
 from fractions import Fraction
 
@@ -132,16 +133,18 @@ def level_equations(
     return matrix, np.bincount(days, values) - shares.T @ np.bincount(stations, values)
 
 
-def nonnegative_least_squares(gram: np.ndarray, moments: np.ndarray, start: np.ndarray, sweeps: int) -> np.ndarray:
-    """Solve many small problems "minimise x'Gx / 2 - m'x with x >= 0" at once, by coordinate descent.
+def nonnegative_least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Solve many problems "minimise x'Gx / 2 - m'x with x >= 0" in a handful of unknowns, exactly and all at once.
 
-    The last axis of every argument runs over the problems. An unknown with a zero on the diagonal stays as it starts.
+    The first axis of both arguments runs over the problems, and every G must be positive definite. The minimum is the
+    free one over some subset of the unknowns, so all subsets are tried.
     """
-    solution = start.astype(float)
-    diagonal = np.einsum("iin->in", gram)
-    step = np.divide(1.0, diagonal, out=np.zeros_like(diagonal), where=diagonal > 0)
-    for _ in range(sweeps):
-        for unknown in range(len(solution)):
-            slope = moments[unknown] - np.einsum("jn,jn->n", gram[unknown], solution)
-            solution[unknown] = np.maximum(solution[unknown] + slope * step[unknown], 0.0)
-    return solution
+    best, gains = np.zeros_like(moments), np.zeros(len(moments))
+    unknowns = range(moments.shape[1])
+    for free in (list(subset) for size in unknowns for subset in itertools.combinations(unknowns, size + 1)):
+        trial = np.zeros_like(moments)
+        trial[:, free] = np.linalg.solve(gram[:, free][:, :, free], moments[:, free, None])[:, :, 0]
+        gain = (trial * moments).sum(axis=1)
+        better = (gain > gains) & (trial >= 0).all(axis=1)
+        best[better], gains[better] = trial[better], gain[better]
+    return best

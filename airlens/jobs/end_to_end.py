@@ -1,33 +1,41 @@
-"""Everything from landed replies to the ranking of cities, as one restartable run."""
+"""Everything from landed replies to the published reports, as restartable runs.
 
-import json
-from collections.abc import Callable
+Each run date and scope has its own folder under ``runs``, with its staging CSV, reports and finished stages. Starting
+the same run again skips those stages.
+"""
+
+import hashlib
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlens.jobs import upkeep
 from airlens.jobs.ingest import PullSource, ingest_readings
 from airlens.jobs.load import Load
-from airlens.jobs.reporting import log, reconcile
+from airlens.jobs.reporting import once, reconcile
+from airlens.operators import replies, staged
+from airlens.operators.skew import splittable_join
+from airlens.schemas import STATION_DAY
 from airlens.sources.folders import Folder
 from airlens.sources.sql_text import identifier
 from airlens.sources.staging import scan_staged_lines
+from airlens.sources.versioned import save_report
 from airlens.sources.views import register_views
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import PullScope
 
 
-def _once(progress: Folder, stage: str, work: Callable[[], dict]) -> dict:
-    """Do a stage and record its figures, or return the figures that an earlier start of the run recorded."""
-    record = progress / stage
-    if record.exists():
-        log.info("stage %s was finished before", stage)
-    else:
-        with progress.draft() as draft:
-            draft.write_text("figures.json", json.dumps(work()))
-            draft.rename_to(record)
-    return json.loads(record.read_text("figures.json"))
+def _run_folder(runs: Folder, warehouse: Warehouse, scope: PullScope) -> Folder:
+    if not warehouse.database:
+        raise ValueError("the report views need a warehouse with a database")
+    covered = repr((scope.lookback_days, sorted(set(scope.cities)), sorted(set(scope.parameters))))
+    return runs / f"pull-{scope.run_date}-{hashlib.sha256(covered.encode()).hexdigest()[:8]}"
+
+
+def _counts(**tables: DataFrame) -> dict[str, int]:
+    return dict(staged.row_counts(tables).select("table_name", "row_count").collect())
 
 
 def responses_to_ranking(
@@ -35,19 +43,15 @@ def responses_to_ranking(
 ) -> DataFrame:
     """Ingest, create the schema, load and publish the report views. Returns the ranking, worst city first.
 
-    Each run date has its own folder under ``runs``, with its staging CSV, reports and finished stages; starting the
-    same date again skips those. A first run appends. Pass ``merge`` for later runs, which overlap the stored data.
+    A first run appends. Pass ``merge`` for later runs, which overlap the stored data.
     """
-    if not warehouse.database:
-        raise ValueError("the report views need a warehouse with a database")
-    run_id = f"pull-{scope.run_date}"
-    run = runs / run_id
+    run = _run_folder(runs, warehouse, scope)
 
     def ingest() -> dict:
         return asdict(ingest_readings(source, run / "staging", run / "reports", scope))
 
     def load() -> dict:
-        batch = Load(scan_staged_lines(run / "staging"), warehouse, run_id)
+        batch = Load(scan_staged_lines(run / "staging"), warehouse, run.name)
         batch.run(merge)
         report = batch.report()
         stored = warehouse.measurements.read().where(F.col("id") > before["last_id"]).count()
@@ -56,10 +60,61 @@ def responses_to_ranking(
             reconcile(pulled=pulled["rows_appended"], staged=report.staged)
         return asdict(report)
 
-    pulled = _once(run / "progress", "ingest", ingest)
+    pulled = once(run / "progress", "ingest", ingest)
     # Tables and views are declared on every start: that reads no data, and a catalog may not outlast its session.
     warehouse.create_tables()
-    before = _once(run / "progress", "schema", lambda: {"last_id": warehouse.measurements.manifest().last_id})
-    _once(run / "progress", "load", load)
+    before = once(run / "progress", "schema", lambda: {"last_id": warehouse.measurements.manifest().last_id})
+    once(run / "progress", "load", load)
     register_views(warehouse.spark, warehouse.database)
     return warehouse.spark.table(identifier(f"{warehouse.database}.city_overall_ranking"))
+
+
+def roll_warehouse_forward(source: PullSource, runs: Folder, warehouse: Warehouse, scope: PullScope) -> dict[str, int]:
+    """The recurring update: ingest, merge, archive what left the lookback, and renew the daily means and the views.
+
+    Returns the counts of readings by which the run is reconciled: stored less replaced plus pulled must equal live plus
+    archived. Every failed reply is listed in the run's ``reports``, and invalid lines go to quarantine.
+    """
+    run = _run_folder(runs, warehouse, scope)
+    progress = run / "progress"
+    months = {(scope.first_date + timedelta(days)).replace(day=1) for days in range(scope.lookback_days + 1)}
+
+    def ingest() -> dict:
+        _, failed = replies.split_failed_responses(replies.request_log(source.sensor_listings, source.day_responses))
+        save_report(failed.distinct(), run / "reports" / "failed_replies")
+        return asdict(ingest_readings(source, run / "staging", run / "reports", scope))
+
+    def take_stock(load: Load) -> dict:
+        pulled = load.checked.valid
+        covered = pulled.select(*STATION_DAY).distinct()
+        return _counts(
+            stored=warehouse.all_readings(),
+            replaced=splittable_join(warehouse.all_readings(months), covered, STATION_DAY, "left_semi"),
+            pulled=pulled,
+            new_or_moved=load.stations.join(warehouse.locations.read(), ["location_id", "city"], "left_anti"),
+        )
+
+    def merge() -> dict:
+        load = Load(scan_staged_lines(run / "staging"), warehouse, run.name)
+        stock = once(progress, "stock", lambda: take_stock(load))
+        load.run(merge=True)
+        return stock
+
+    def archive() -> dict:
+        upkeep.expire_old_readings(warehouse, scope.run_date, scope.lookback_days)
+        held = _counts(live=warehouse.measurements.read(), archived=warehouse.archive.read())
+        reconcile(expected=before["stored"] - before["replaced"] + before["pulled"], live_or_archived=sum(held.values()))
+        return held
+
+    def renew_means() -> None:
+        # A station's new city also holds for its readings from before the lookback.
+        everything = before["new_or_moved"] or upkeep.means_are_behind(warehouse, run.name)
+        upkeep.rebuild_daily_means(warehouse, None if everything else months)
+
+    once(progress, "ingest", ingest)
+    warehouse.create_tables()
+    before = once(progress, "merge", merge)
+    after = once(progress, "archive", archive)
+    once(progress, "means", renew_means)
+    register_views(warehouse.spark, warehouse.database)
+    return {name: before[name] for name in ("stored", "replaced", "pulled")} | after

@@ -1,15 +1,16 @@
 """From landed replies to the staging CSV."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.jobs.reporting import log, log_preview
+from airlens.jobs.reporting import PREVIEW_ROWS, log_preview, save_figures
 from airlens.operators import pull, replies, stations
 from airlens.operators.ordering import preview_rows
 from airlens.operators.staged import staged_profile
+from airlens.schemas import STATION_DAY
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
@@ -37,26 +38,46 @@ class IngestReport:
     rows_appended: int
 
 
-def trial_pull(source: PullSource, scope: PullScope, search_text: str, station_count: int = 3) -> DataFrame:
+def _parsed(spark: SparkSession, source: PullSource) -> list[DataFrame]:
+    """The listings and the daily replies, parsed once for both the readings and the account of failed requests."""
+    return concurrently(spark, lambda: materialize(source.sensor_listings), lambda: materialize(source.day_responses))
+
+
+def _report_skipped(stations: DataFrame, sensors: DataFrame, requests: DataFrame, reports: Folder) -> int:
+    """Store all stations and sensors that no good reply covers as ``skipped``, and count them."""
+    counted = Observation()
+    skipped = pull.skipped_subjects(stations, sensors, requests).observe(counted, F.count("*").alias("subjects"))
+    save_report(skipped, reports / "skipped")
+    return counted.get["subjects"]
+
+
+def trial_pull(
+    source: PullSource, reports: Folder, scope: PullScope, search_text: str, station_count: int = 3
+) -> DataFrame:
     """Pull every sensor of the first stations that match a search, to see the data before pulling it in full.
 
-    Nothing is staged. Only the dates of ``scope`` apply, not its cities or pollutants.
+    Nothing is staged. Only the dates of ``scope`` apply, not its cities or pollutants. ``reports`` gets the counts as
+    ``figures``, the ``first_records``, and everything ``skipped`` for failed replies.
     """
     entries = stations.first_entries(source.station_catalog, "name", "locality")
-    matches = materialize(stations.search_stations(entries, search_text))
+    matches, (listings, day_replies) = concurrently(
+        reports.spark,
+        lambda: materialize(stations.search_stations(entries, search_text)),
+        lambda: _parsed(reports.spark, source),
+    )
     chosen = preview_rows(matches, station_count, ["entry_no"]).select(
         F.col("id").alias("location_id"), F.col("name").alias("location_name")
     )
-    sensors = materialize(pull.join_station_sensors(chosen, replies.current_sensors(source.sensor_listings)))
-    skipped = pull.skipped_subjects(chosen, sensors, replies.request_log(source.sensor_listings, source.day_responses))
-    readings, matching, _ = concurrently(
-        sensors.sparkSession,
-        lambda: materialize(pull.pull_readings(sensors, source.day_responses, scope)),
+    sensors = materialize(pull.join_station_sensors(chosen, replies.current_sensors(listings)))
+    readings, matching, skipped = concurrently(
+        reports.spark,
+        lambda: materialize(pull.pull_readings(sensors, day_replies, scope)),
         matches.count,
-        lambda: log_preview("skipped for failed replies", skipped, ["kind", "subject_id"], _PROFILE_LINES),
+        lambda: _report_skipped(chosen, sensors, replies.request_log(listings, day_replies), reports),
     )
-    log.info("%d stations match %r; the trial pulled %d records", matching, search_text, readings.count())
-    log_preview("first records", readings, ["location_id", "parameter", "date"])
+    save_figures(reports, "trial pull", matching_stations=matching, records=readings.count(), skipped=skipped)
+    first = save_report(preview_rows(readings, PREVIEW_ROWS, STATION_DAY), reports / "first_records")
+    log_preview("first records", first, STATION_DAY)
     return readings
 
 
@@ -65,27 +86,24 @@ def ingest_readings(source: PullSource, staging: Folder, reports: Folder, scope:
 
     The same call starts a pull and resumes one. The append is all-or-nothing, so a stop never leaves a station half
     staged, and a second run appends nothing. Stations and sensors that no good reply covers are stored under
-    ``reports`` as ``skipped``, with their last status.
+    ``reports`` as ``skipped``, with their last status, and the counts as ``figures``.
     """
-    pending = targets = materialize(stations.target_stations(source.station_catalog, scope.cities))
-    if staging.exists():
-        pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging)))
-    sensors = materialize(pull.wanted_sensors(pending, source.sensor_listings, scope.parameters))
-
-    def report_skipped() -> None:
-        requests = replies.request_log(source.sensor_listings, source.day_responses)
-        skipped = save_report(pull.skipped_subjects(pending, sensors, requests), reports / "skipped")
-        log_preview("skipped for failed replies", skipped, ["kind", "subject_id"])
-
-    appended, target_count, pending_count, _ = concurrently(
+    targets, (listings, day_replies) = concurrently(
+        staging.spark,
+        lambda: materialize(stations.target_stations(source.station_catalog, scope.cities)),
+        lambda: _parsed(staging.spark, source),
+    )
+    pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging))) if staging.exists() else targets
+    sensors = materialize(pull.wanted_sensors(pending, listings, scope.parameters))
+    appended, target_count, pending_count, skipped = concurrently(
         staging.spark,
-        lambda: append_readings_csv(pull.pull_readings(sensors, source.day_responses, scope), staging),
+        lambda: append_readings_csv(pull.pull_readings(sensors, day_replies, scope), staging),
         targets.count,
         pending.count,
-        report_skipped,
+        lambda: _report_skipped(pending, sensors, replies.request_log(listings, day_replies), reports),
     )
     report = IngestReport(target_count - pending_count, pending_count, appended)
-    log.info("%s", report)
+    save_figures(reports, "pull", **asdict(report), skipped=skipped)
     return report
 
 

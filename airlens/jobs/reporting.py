@@ -1,16 +1,20 @@
 """How jobs tell what they did: whole findings go to stored tables, and a few rows of them to the log."""
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from airlens.operators.ordering import preview_rows
+from airlens.sources.folders import Folder
 
 log = logging.getLogger("airlens")
 
 PREVIEW_ROWS = 5
 
+_FIGURES = "figures.json"
+
 
 class ReconciliationError(RuntimeError):
     """Rows were lost or doubled between two stages."""
@@ -22,6 +26,30 @@ def log_preview(title: str, rows: DataFrame, order: Sequence[Column | str], n: i
     log.info("%s: %s", title, "".join(f"\n  {line}" for line in lines) or "none")
 
 
+def save_figures(folder: Folder, title: str, **figures) -> None:
+    """Log a job's figures, and keep them in ``folder`` as a new version of ``figures``."""
+    log.info("%s: %s", title, figures)
+    with (folder / "figures").new_version() as draft:
+        draft.write_text(_FIGURES, json.dumps(figures))
+
+
+def read_figures(folder: Folder) -> dict:
+    """The figures that ``save_figures`` kept last in the folder."""
+    return json.loads((folder / "figures").latest_version().read_text(_FIGURES))
+
+
+def once(progress: Folder, stage: str, work: Callable[[], dict | None]) -> dict | None:
+    """Do a stage of a run and record its figures, or return those that an earlier start of the run recorded."""
+    record = progress / stage
+    if record.exists():
+        log.info("stage %s was finished before", stage)
+    else:
+        with progress.draft() as draft:
+            draft.write_text(_FIGURES, json.dumps(work()))
+            draft.rename_to(record)
+    return json.loads(record.read_text(_FIGURES))
+
+
 def reconcile(**counts: int) -> None:
     """Fail unless all the named counts are equal."""
     if len(set(counts.values())) > 1:

@@ -1,14 +1,16 @@
-"""Routine care of a filled warehouse: the stored daily means, retention, the cap audit and coverage summaries."""
+"""Routine care of a filled warehouse: daily means, retention, retractions, limits, the cap audit and coverage."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.jobs.load import Load
 from airlens.jobs.reporting import log
 from airlens.operators import daily, quality, sketches, staged
-from airlens.schemas import CITY_DAY
+from airlens.operators.skew import splittable_join
+from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
@@ -16,17 +18,31 @@ from airlens.sources.versioned import save_report
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import LOOKBACK_DAYS
 
+# The days before and after the ten that the change of calendar skipped.
+_CALENDAR_GAP = date(1582, 10, 4), date(1582, 10, 15)
 
-def rebuild_daily_means(warehouse: Warehouse) -> None:
-    """Store ``city_daily_avg`` of all readings in the place of the stored daily means."""
+
+class EditRefused(ValueError):
+    """An edit of the limits had a null or repeated pollutant. They are also listed in ``refused_limits``."""
+
+    def __init__(self, keys: list[str | None]):
+        super().__init__(f"null or repeated pollutants: {keys}")
+        self.keys = keys
+
+
+def rebuild_daily_means(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+    """Store ``city_daily_avg`` of the readings, archived ones too, in the place of the stored daily means.
+
+    Name ``months`` only if the means of all others are up to date.
+    """
     loads, included = warehouse.measurements.manifest().labels, warehouse.daily_means.manifest().labels
     label = loads[-1] if loads and loads[-1] not in included else None
-    means = daily.city_daily_avg(warehouse.measurements.read(), warehouse.locations.read())
-    stored = warehouse.daily_means.replace(means.withColumn("refreshed_by", F.lit(None)), label)
+    means = daily.city_daily_avg(warehouse.all_readings(months), warehouse.locations.read())
+    stored = warehouse.daily_means.replace(means.withColumn("refreshed_by", F.lit(None)), label, months)
     log.info("rebuilt %d daily means", stored)
 
 
-def _means_are_behind(warehouse: Warehouse, load_id: str) -> bool:
+def means_are_behind(warehouse: Warehouse, load_id: str | None = None) -> bool:
     """Whether the means lack any load but this one. Each of their changes is labelled with the last load it covers."""
     means = warehouse.daily_means.manifest()
     others = [label for label in warehouse.measurements.manifest().labels if label != load_id]
@@ -40,31 +56,42 @@ def append_and_refresh(lines: DataFrame, warehouse: Warehouse, load_id: str) ->
     ``load_id`` in ``refreshed_by``. Other lines go to quarantine. Repeating a ``load_id`` changes nothing. If
     readings were loaded in another way since the last refresh, the means are rebuilt first.
     """
-    if _means_are_behind(warehouse, load_id):
+    if means_are_behind(warehouse, load_id):
         rebuild_daily_means(warehouse)
     if warehouse.daily_means.has_applied(load_id):
         return
     locations = warehouse.locations.read()
-    load = Load(lines.join(locations, "location_id", "left_semi"), warehouse, load_id)
-    believable = daily.apply_sanity_caps(staged.project_measurements(load.valid))
+    load = Load(lines, warehouse, load_id)
+    load.checked.reject_unknown_stations(locations)
     touched, _, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(daily.join_locations(believable, locations).select(*CITY_DAY).distinct()),
-        load.append_readings,
-        lambda: warehouse.quarantine.append(
-            staged.unloadable_lines(lines, locations).withColumn("load_id", F.lit(load_id)), load_id
-        ),
+        warehouse.spark, lambda: _city_days_of(load.checked.valid, locations), load.append_readings, load.quarantine
     )
     _recompute_daily_means(touched, warehouse, load_id)
 
 
+def _city_days_of(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """The city-days whose means the readings enter."""
+    weeks = daily.station_weeks(daily.apply_sanity_caps(readings), total=("sum", "value"))
+    return materialize(daily.city_days(weeks, locations, total=("sum", "total")).select(*CITY_DAY))
+
+
+def _on_dates(day_numbers: dict[date, int]) -> Column:
+    """A range that reaches the scan, and the exact days. A bound inside the calendar gap would shift on its way there."""
+    first, last = min(day_numbers, default=date.max), max(day_numbers, default=date.min)
+    before, after = _CALENDAR_GAP
+    span = (before if before < first < after else first), (after if before < last < after else last)
+    in_range = F.col("date").between(*(F.lit(day.isoformat()).cast("date") for day in span))
+    return in_range & F.unix_date("date").isin(list(day_numbers.values()))
+
+
 def _recompute_daily_means(city_days: DataFrame, warehouse: Warehouse, load_id: str) -> None:
     """Replace the stored means of the given city-days, from the readings of their dates."""
     dates = dict(city_days.select("date", F.unix_date("date")).distinct().collect())
     months = {day.replace(day=1) for day in dates}
-    # By day number: on its way into the scan, a mistyped date in the calendar gap of 1582 would become another date.
-    readings = warehouse.measurements.read(months).where(F.unix_date("date").isin(list(dates.values())))
-    fresh = daily.city_daily_avg(readings, warehouse.locations.read()).join(city_days, CITY_DAY, "left_semi")
+    locations = warehouse.locations.read()
+    series = splittable_join(locations, city_days.select(*CITY_SERIES).distinct(), ["city"]).select(*STATION_SERIES)
+    readings = daily.readings_of(warehouse.all_readings(months).where(_on_dates(dates)), series)
+    fresh = daily.city_daily_avg(readings, locations).join(city_days, CITY_DAY, "left_semi")
     untouched = warehouse.daily_means.read(months).join(city_days, CITY_DAY, "left_anti")
     means = untouched.unionByName(fresh.withColumn("refreshed_by", F.lit(load_id)))
     warehouse.daily_means.replace(means, load_id, months)
@@ -89,6 +116,44 @@ def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int
     return archived
 
 
+def retract_faulty_readings(warehouse: Warehouse, reviews: DataFrame) -> int:
+    """Move the readings that reviews call a fault, and none calls sound, to ``retracted``. Returns how many are new there.
+
+    That table is written first and skips ids that it holds, so a stop neither loses nor doubles a reading. Only the
+    months concerned are rewritten, in the archive too. Stored daily means follow.
+    """
+    verdicts = reviews.groupBy(F.col("measurement_id").alias("id")).agg(F.bool_and("is_fault").alias("is_fault"))
+    faulty = materialize(warehouse.all_readings().join(verdicts.where("is_fault"), "id", "left_semi"))
+    has_means, label, retracted = warehouse.daily_means.manifest().version > 0, None, 0
+    if not faulty.isEmpty():
+        label = f"retraction-{warehouse.measurements.manifest().version}"
+        retracted = warehouse.retracted.append(faulty.join(warehouse.retracted.read(), "id", "left_anti"))
+        months, _ = warehouse.measurements.partitions_of(faulty)
+        remaining = warehouse.measurements.read(months).join(faulty, "id", "left_anti")
+        warehouse.measurements.replace(remaining, label, months)
+        warehouse.archive.delete(faulty, ["id", "date"])
+    if has_means and means_are_behind(warehouse, label):
+        rebuild_daily_means(warehouse)
+    elif has_means and label:
+        _recompute_daily_means(_city_days_of(faulty, warehouse.locations.read()), warehouse, label)
+    log.info("retracted %d readings", retracted)
+    return retracted
+
+
+def edit_limits(warehouse: Warehouse, edit: DataFrame, edit_id: str) -> bool:
+    """Replace or insert the threshold rows of an edit, all at once. Returns whether anything changed.
+
+    An edit with a null or repeated pollutant changes no limit and raises ``EditRefused``.
+    """
+    stored = warehouse.thresholds.read()
+    problems = staged.check_primary_key(edit, stored.limit(0), "parameter").orderBy("parameter")
+    if keys := [row.parameter for row in problems.collect()]:
+        warehouse.refused_limits.append(problems.withColumn("edit_id", F.lit(edit_id)))
+        raise EditRefused(keys)
+    changes = edit.to(stored.schema).subtract(stored)
+    return not changes.isEmpty() and warehouse.thresholds.upsert(changes, ["parameter"]) > 0
+
+
 def audit_sanity_caps(measurements: DataFrame, locations: DataFrame, output: Folder) -> DataFrame:
     """Split the readings by the sanity caps in one pass, and account for them as read back.
 

@@ -2,18 +2,21 @@
 
 A city-day's six levels are modelled as a non-negative blend of four source profiles. The fit alternates between two
 steps. Tasks find each day's blend and sum up small normal equations; the profiles are then solved from those sums.
+Only days whose measured pollutants can tell all four sources apart take part.
 No emissions are measured, so the shares are indications rather than an inventory.
 """
 
+import itertools
 import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.kernels import nonnegative_least_squares
+from airlens.jobs.reporting import save_figures
 from airlens.operators.daily import side_by_side
 from airlens.sources.folders import Folder
 from airlens.sources.literals import literal_rows
@@ -32,64 +35,78 @@ SOURCE_GUESSES = {
     "other": {"pm25": 0.2, "pm10": 0.1, "no2": 0.1, "so2": 0.1, "co": 0.1, "o3": 1.0},
 }
 
-_SWEEPS = 20
+_GUESSES = np.array([[guess.get(name, 0.0) for name in CORE_PARAMETERS] for guess in SOURCE_GUESSES.values()])
+
+NOT_SEPARABLE = "too few pollutants are measured on the same day to tell the sources apart"
+
 # Each refit is carried this much further in its direction, which saves more than half of the passes over the data.
 _MOMENTUM = 0.6
-# A faint pull towards the typical blend. It only settles what unmeasured pollutants leave open; a stronger one would
-# make all cities look alike.
+# A faint pull towards the typical blend and the present profiles, which keeps the equations regular.
 _PRIOR_WEIGHT = 1e-4
 
 
+def _separates_sources() -> Column:
+    """Whether no two blends of the sources could give the same levels of the pollutants that a day has."""
+    choices = map(np.array, itertools.product([False, True], repeat=len(CORE_PARAMETERS)))
+    bits = 1 << np.arange(len(CORE_PARAMETERS))
+    enough = [int(bits @ chosen) for chosen in choices if np.linalg.matrix_rank(_GUESSES * chosen) == len(_GUESSES)]
+    return sum(F.nvl2(name, F.lit(int(bit)), F.lit(0)) for name, bit in zip(CORE_PARAMETERS, bits)).isin(enough)
+
+
 def _blender(profiles: np.ndarray) -> Callable[[pd.DataFrame], tuple[np.ndarray, ...]]:
-    """A function from city-days to their best blends (source x day) and levels, weights, misses (pollutant x day).
+    """A function from city-days to their best blends (day x source) and levels, weights, misses (day x pollutant).
 
     A level's uncertainty grows with its size, so spikes do not steer the fit. A missing level has no weight.
     """
-    pollutants, prior, sweeps = list(CORE_PARAMETERS), _PRIOR_WEIGHT, _SWEEPS
+    pollutants, prior = list(CORE_PARAMETERS), _PRIOR_WEIGHT
 
     def blend(days: pd.DataFrame) -> tuple[np.ndarray, ...]:
-        measured = days[pollutants].to_numpy(dtype=float).T
+        measured = days[pollutants].to_numpy(dtype=float)
         levels, weights = np.nan_to_num(measured), np.nan_to_num((1 + measured) ** -2)
-        gram = np.einsum("sp,tp,pn->stn", profiles, profiles, weights) + prior * np.eye(len(profiles))[:, :, None]
-        moments = np.einsum("sp,pn->sn", profiles, weights * levels) + prior
-        blends = nonnegative_least_squares(gram, moments, np.ones_like(moments), sweeps)
-        return blends, levels, weights, np.nan_to_num(measured - np.einsum("sp,sn->pn", profiles, blends))
+        gram = (weights[:, None] * profiles) @ profiles.T + prior * np.eye(len(profiles))
+        blends = nonnegative_least_squares(gram, (weights * levels) @ profiles.T + prior)
+        return blends, levels, weights, np.nan_to_num(measured - blends @ profiles)
 
     return blend
 
 
-def _refit(days: DataFrame, profiles: np.ndarray, can_emit: np.ndarray) -> tuple[np.ndarray, float]:
+def _refit(days: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, float]:
     """One pass over all days. Returns better profiles, and the weighted squared error of the given ones."""
     blend, (sources, pollutants) = _blender(profiles), profiles.shape
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             blends, levels, weights, misses = blend(batch)
-            gram = np.einsum("sn,tn,pn->stp", blends, blends, weights)
-            moments = np.einsum("sn,pn->sp", blends, weights * levels)
-            sums = np.concatenate([gram.ravel(), moments.ravel(), [np.sum(weights * misses**2)]])
+            gram = np.einsum("ns,nt,np->stp", blends, blends, weights)
+            sums = np.concatenate([gram.ravel(), (blends.T @ (weights * levels)).ravel(), [np.sum(weights * misses**2)]])
             yield pd.DataFrame({"entry": np.arange(len(sums)), "sum": sums})
 
     sums = np.zeros((sources + 1) * profiles.size + 1)
     for entry, total in days.mapInPandas(summarise, "entry bigint, sum double").groupBy("entry").sum("sum").collect():
         sums[entry] = total
-    equations, error = sums[:-1].reshape(sources + 1, sources, pollutants), sums[-1]
-    gram, moments = equations[:-1] * can_emit[:, None], equations[-1] * can_emit
-    return nonnegative_least_squares(gram, moments, profiles, _SWEEPS), error
+    equations, can_emit = sums[:-1].reshape(sources + 1, sources, pollutants), _GUESSES > 0
+    gram = (equations[:-1] * can_emit * can_emit[:, None]).T + _PRIOR_WEIGHT * np.eye(sources)
+    return nonnegative_least_squares(gram, (equations[-1] * can_emit + _PRIOR_WEIGHT * profiles).T).T, sums[-1]
 
 
-def fit_source_profiles(days: DataFrame, max_passes: int = 20, tolerance: float = 0.02) -> np.ndarray:
-    """The profiles (source x pollutant), refitted until a pass lowers the error by less than ``tolerance`` of it."""
-    guesses = np.array([[guess.get(name, 0.0) for name in CORE_PARAMETERS] for guess in SOURCE_GUESSES.values()])
-    trial, earlier, earlier_error = guesses, guesses, np.inf
-    for _ in range(max_passes):
-        profiles, error = _refit(days.select(*CORE_PARAMETERS), trial, guesses > 0)
-        if error >= earlier_error * (1 - tolerance):
-            break
-        trial = np.maximum(profiles + _MOMENTUM * (profiles - earlier), 0.0)
-        earlier, earlier_error = profiles, error
-    log.info("source profiles over %s: %s", CORE_PARAMETERS, dict(zip(SOURCE_GUESSES, profiles.round(3).tolist())))
-    return profiles
+def fit_source_profiles(days: DataFrame, max_passes: int = 200, tolerance: float = 1e-3) -> tuple[np.ndarray, dict]:
+    """The best profiles found (source x pollutant), and the fit's ``error``, ``passes`` and whether it ``converged``.
+
+    It has converged when a plain refit lowers the error by less than ``tolerance`` of it. Running out of passes before
+    that is logged as a warning.
+    """
+    best, lowest, refitted = _GUESSES, np.inf, _GUESSES
+    trial, is_plain, converged, passes = _GUESSES, True, False, 0
+    while not converged and passes < max_passes:
+        (better, error), passes = _refit(days, trial), passes + 1
+        stalled = error >= lowest * (1 - tolerance)
+        converged, is_plain, earlier = bool(stalled and is_plain), stalled, refitted
+        if error < lowest:
+            best, lowest, refitted = trial, error, better
+        trial = refitted if is_plain else np.maximum(refitted + _MOMENTUM * (refitted - earlier), 0.0)
+    if not converged:
+        log.warning("the source profiles have not converged after %d passes", passes)
+    return best, {"error": float(lowest), "passes": passes, "converged": converged}
 
 
 def _city_shares(days: DataFrame, profiles: np.ndarray) -> DataFrame:
@@ -98,19 +115,25 @@ def _city_shares(days: DataFrame, profiles: np.ndarray) -> DataFrame:
     def attribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             blends, levels, _, misses = blend(batch)
-            fit = {"missed": np.abs(misses).sum(axis=0), "measured": levels.sum(axis=0)}
-            yield batch[["city"]].assign(**dict(zip(sources, blends)), **fit)
+            fit = {"missed": np.abs(misses).sum(axis=1), "measured": levels.sum(axis=1)}
+            yield batch[["city"]].assign(**dict(zip(sources, blends.T)), **fit)
 
     columns = ", ".join(f"{name} double" for name in (*sources, "missed", "measured"))
-    cities = (
-        days.mapInPandas(attribute, f"city string, {columns}")
+    fitted = (
+        days.where("separates")
+        .mapInPandas(attribute, f"city string, {columns}")
         .groupBy("city")
         .agg(
-            F.count("*").alias("days"),
             F.try_divide(F.sum("missed"), F.sum("measured")).alias("unexplained"),
             *(F.sum(source).alias(source) for source in sources),
         )
     )
+    coverage = days.groupBy("city").agg(
+        F.count("*").alias("days"),
+        F.count_if("separates").alias("fitted_days"),
+        sum((F.count(name) > 0).cast("int") for name in CORE_PARAMETERS).alias("pollutants"),
+        F.count(F.when(F.col("separates"), F.col("pm25"))).alias("particle_days"),
+    )
     yields = {"share": profiles.sum(axis=1), "pm25_share": profiles[:, CORE_PARAMETERS.index("pm25")]}
     amounts = {name: [F.col(s) * float(y) for s, y in zip(sources, per_unit)] for name, per_unit in yields.items()}
     shares = [
@@ -120,21 +143,31 @@ def _city_shares(days: DataFrame, profiles: np.ndarray) -> DataFrame:
         )
         for index, source in enumerate(sources)
     ]
-    return cities.select("city", F.inline(F.array(*shares)), "days", "unexplained")
+    return (
+        coverage.join(fitted, "city", "left")
+        .select("city", F.inline(F.array(*shares)), *coverage.columns[1:], "unexplained")
+        .withColumn("pm25_share", F.when(F.col("particle_days") > 0, F.col("pm25_share")))
+        .withColumn("reason", F.when(F.col("fitted_days") == 0, NOT_SEPARABLE))
+        .drop("particle_days")
+    )
 
 
 def source_apportionment(daily: DataFrame, output: Folder) -> DataFrame:
     """Per city and source: its ``share`` of all pollution and its ``pm25_share`` of the fine particles.
 
     Each pollutant is measured in multiples of its geometric mean over all cities, so that all six weigh alike.
-    ``unexplained`` is the part of a city's levels that the blends miss. The learned profiles are stored in ``output``.
+    ``unexplained`` is the part of a city's levels that the blends miss. The shares rest on the ``fitted_days`` among
+    its ``days``. A city without any, such as one with few ``pollutants``, has null shares and a ``reason``. The learned
+    profiles and the figures of the fit are stored in ``output``.
     """
     positive = daily.where(F.col("avg_value") > 0).withColumn("level", F.col("avg_value").cast("double"))
     levels = materialize(side_by_side(positive, ["city", "date"], "level", CORE_PARAMETERS))
     typical = levels.agg(*(F.exp(F.avg(F.ln(name))).alias(name) for name in CORE_PARAMETERS)).first()
     days = levels.withColumns({name: F.col(name) / F.lit(typical[name]) for name in CORE_PARAMETERS})
+    days = days.withColumn("separates", _separates_sources())
 
-    profiles = fit_source_profiles(days)
+    profiles, figures = fit_source_profiles(materialize(days.where("separates").select(*CORE_PARAMETERS)))
+    save_figures(output, "source profiles", **figures)
     schema = ", ".join(["source string", *(f"{name} double" for name in CORE_PARAMETERS)])
     rows = [(source, *profile) for source, profile in zip(SOURCE_GUESSES, profiles.tolist())]
     save_report(literal_rows(output.spark, schema, rows), output)

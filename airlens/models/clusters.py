@@ -1,5 +1,6 @@
 """Groups of cities with a similar mix of pollutants."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -17,6 +18,11 @@ from airlens.sources.scratch import materialize
 from airlens.sources.versioned import save_report
 from airlens.standards import CORE_PARAMETERS
 
+log = logging.getLogger(__name__)
+
+# A fit ends when no centre moves any more. This bound only guards against one that never does.
+_MAX_ITERATIONS = 1000
+
 
 def city_profiles(daily: DataFrame, parameters: Sequence[str] = CORE_PARAMETERS) -> DataFrame:
     """Per city with a positive mean of every pollutant: the logarithms of those means, side by side."""
@@ -31,8 +37,11 @@ def _assign_clusters(profiles: DataFrame, parameters: Sequence[str], k: int, sta
     if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*parameters)))
-    fits = [partial(KMeans(k=k, seed=seed, initSteps=max(k - 1, 2), maxIter=50).fit, points) for seed in range(starts)]
-    best = min(concurrently(profiles.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    kmeans = partial(KMeans, k=k, initSteps=max(k - 1, 2), maxIter=_MAX_ITERATIONS)
+    fits = concurrently(profiles.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(starts)))
+    if unfinished := sum(fit.summary.numIter == _MAX_ITERATIONS for fit in fits):
+        log.warning("%d k-means fits have not converged after %d iterations", unfinished, _MAX_ITERATIONS)
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
     used = [cluster for cluster, size in enumerate(best.summary.clusterSizes) if size]
     number = F.array_position(F.lit(used), F.col("prediction")) - 1
     return best.transform(points).select(*profiles.columns, number.cast("int").alias("cluster"))

@@ -1,6 +1,5 @@
 """A fault score for every reading, learned from analysts' verdicts."""
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.statistics import clamp, log_level
+from airlens.jobs.reporting import save_figures
 from airlens.models.store import feature_array, fit_and_save, predict_probability
 from airlens.operators.ordering import rows_before
 from airlens.operators.quality import cap_outcome
@@ -19,8 +19,6 @@ from airlens.session import concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The model learns one weight per step: for log ratios to the expected level, and for days with an unchanged value.
 _EXCESS_STEPS = (0.3, 0.6, 0.9, 1.2, 1.8)
 _STUCK_STEPS = (3, 4, 5, 7)
@@ -108,7 +106,7 @@ def classify_sensor_faults(
 
     A reading is judged by its sign and cap, by how far it lies from what its station and city suggest, and by how long
     its value has stood still. The model is saved in ``model`` and applied as loaded from there. Later labels are
-    returned and used to log the quality, and for nothing else.
+    returned and used to record the quality, and for nothing else.
     """
     readings = measurements.where(F.col("value").isNotNull()).withColumn("log_level", log_level(F.col("value")))
     (usual, swings), stuck = concurrently(
@@ -127,5 +125,5 @@ def classify_sensor_faults(
     scored = predict_probability(
         described.where(is_later), model, "fault_score", untrained=F.col("is_implausible").cast("double")
     ).select("id", "label", "fault_score")
-    log.info("chance that a later fault outscores a sound reading: %s", ranking_quality(scored))
+    save_figures(model, "chance that a later fault outscores a sound reading", ranking_quality=ranking_quality(scored))
     return scored

@@ -1,18 +1,16 @@
 """What stations would have read during their outages."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.statistics import log_level, relative_error
+from airlens.jobs.reporting import save_figures
 from airlens.operators.daily import apply_sanity_caps, join_locations, station_weeks
 from airlens.operators.weeks import unpack_weeks
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
+from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The share of a station's departure from its city that is still there a day later.
 _PERSISTENCE = 0.8
 
@@ -64,7 +62,9 @@ def _estimate() -> Column:
     return F.greatest(F.expm1(log_level(F.col("median")) + swing + departure), F.lit(0.0))
 
 
-def impute_missing_days(measurements: DataFrame, locations: DataFrame, withheld_day: int | None = 15) -> DataFrame:
+def impute_missing_days(
+    measurements: DataFrame, locations: DataFrame, output: Folder, withheld_day: int | None = 15
+) -> DataFrame:
     """An ``estimate`` for every date that a station's series lacks between its first and last believable day.
 
     On a log scale, a day is the station's median, plus its city's swing on that date, plus the station's own departure
@@ -72,7 +72,7 @@ def impute_missing_days(measurements: DataFrame, locations: DataFrame, withheld_
     in from both ends of the gap and fades with distance. Only the gaps are joined to the swings, not all days.
 
     To measure the error, day ``withheld_day`` of every month is hidden from the model and estimated as well, with its
-    true mean in ``actual``. That error is logged beside the error of guessing the station's median.
+    true mean in ``actual``. That error is saved in ``output`` beside that of guessing the station's median.
     """
     is_known = ~F.dayofmonth("date").eqNullSafe(withheld_day)
     weeks = join_locations(station_weeks(apply_sanity_caps(measurements), mean=("avg", "value")), locations)
@@ -92,5 +92,6 @@ def impute_missing_days(measurements: DataFrame, locations: DataFrame, withheld_
         .select(*STATION_DAY, "actual", _estimate().alias("estimate"), "median")
     )
     errors = [F.avg(relative_error(F.col(guess), F.col("actual"))) for guess in ("estimate", "median")]
-    log.info("mean error on withheld days: %s; of guessing the station's median: %s", *estimates.agg(*errors).first())
+    error, baseline = estimates.agg(*errors).first()
+    save_figures(output, "mean error on withheld days", error=error, error_of_the_median=baseline)
     return estimates.drop("median")

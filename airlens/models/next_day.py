@@ -4,7 +4,6 @@ Pollution drifts back from yesterday's level towards that of the recent weeks. O
 cities, so one model is pooled over all series, and a city with little history is served as well as any other.
 """
 
-import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,14 +14,13 @@ from pyspark.sql import functions as F
 from airlens.functions.dates import is_weekend
 from airlens.functions.scoring import breaches_who_limit
 from airlens.functions.statistics import clamp, log_level, relative_error
+from airlens.jobs.reporting import save_figures
 from airlens.models.store import feature_array, fit_and_save, predict_probability, predict_value
 from airlens.operators.daily import join_thresholds
 from airlens.schemas import CITY_DAY, CITY_SERIES
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 TRAILING_DAYS = (2, 7, 28)
 TRAFFIC_POLLUTANTS = ("no2", "co")
 
@@ -62,7 +60,7 @@ def _drift_features() -> list[Column]:
 def forecast_next_day(daily: DataFrame, cutoff: date, model: Folder) -> DataFrame:
     """Learn from the dates before ``cutoff`` and forecast each later daily mean from the days before it.
 
-    The model is saved in ``model`` and applied as loaded from there. Its mean error is logged beside that of simply
+    The model is saved in ``model`` and applied as loaded from there. Its mean error is saved beside that of simply
     repeating the previous day.
     """
     change = clamp(F.col("log_level") - F.col("base"), -_LARGEST_SWING, _LARGEST_SWING)
@@ -82,14 +80,15 @@ def forecast_next_day(daily: DataFrame, cutoff: date, model: Folder) -> DataFram
         *CITY_DAY, "actual", "previous", forecast.alias("forecast")
     )
     errors = [F.avg(relative_error(F.col(guess), F.col("actual"))) for guess in ("forecast", "previous")]
-    log.info("mean error of the forecast: %s; of repeating the previous day: %s", *forecasts.agg(*errors).first())
+    error, baseline = forecasts.agg(*errors).first()
+    save_figures(model, "mean error of the forecast", error=error, error_of_repeating=baseline)
     return forecasts
 
 
 def predict_next_day_breach(daily: DataFrame, thresholds: DataFrame, cutoff: date, model: Folder) -> DataFrame:
     """Learn from the dates before ``cutoff`` and give each later day's chance of a WHO breach from the days before it.
 
-    The model is saved in ``model`` and applied as loaded from there. Its mean squared error is logged beside that of
+    The model is saved in ``model`` and applied as loaded from there. Its mean squared error is saved beside that of
     simply repeating the previous day. A pollutant without a guideline cannot breach.
     """
     limit = F.col("who_limit")
@@ -114,5 +113,6 @@ def predict_next_day_breach(daily: DataFrame, thresholds: DataFrame, cutoff: dat
         F.when(limit.isNull(), 0.0).otherwise(F.col("chance")).alias("probability"),
     )
     errors = [F.avg((F.col(guess) - F.col("breached")) ** 2) for guess in ("probability", "breached_before")]
-    log.info("mean squared error of the chance: %s; of repeating the previous day: %s", *chances.agg(*errors).first())
+    error, baseline = chances.agg(*errors).first()
+    save_figures(model, "mean squared error of the chance", error=error, error_of_repeating=baseline)
     return chances

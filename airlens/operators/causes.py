@@ -13,7 +13,8 @@ from airlens.operators.daily import side_by_side
 from airlens.schemas import CITY_SERIES
 from airlens.standards import CORE_PARAMETERS
 
-_DOUBLE_NOISE = 1e-15
+# Sums of squares have up to 32 digits, so their products are taken in places of 16 digits.
+_PLACE = 10**16
 
 
 def weekend_effect(daily: DataFrame) -> DataFrame:
@@ -61,12 +62,36 @@ def pollutant_correlation(
     )
 
 
-def _determinant(a: str, b: str, c: str, d: str) -> Column:
-    """a * b - c * d over whole numbers: exact while it fits 38 digits, else in doubles with their noise read as 0."""
-    exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d))
-    left, right = F.col(a).cast("double") * F.col(b), F.col(c).cast("double") * F.col(d)
-    rough = F.when(F.abs(left - right) > _DOUBLE_NOISE * F.abs(left), left - right).otherwise(0.0)
-    return F.coalesce(exact.cast("double"), rough)
+def _split(number: Column) -> tuple[Column, Column]:
+    """The nearest multiple of ``_PLACE``, counted in places, and what is left."""
+    half = F.when(number < 0, -_PLACE // 2).otherwise(_PLACE // 2)
+    high = F.call_function("div", number + half, F.lit(_PLACE)).cast("decimal(17,0)")
+    return high, (number - high * _PLACE).cast("decimal(17,0)")
+
+
+def _with_determinants(rows: DataFrame, **determinants: Sequence[str]) -> DataFrame:
+    """Add a * b - c * d of four whole-number columns each. It is exact before it becomes a double, so 0 means 0."""
+    names = sorted({name for factors in determinants.values() for name in factors})
+    rows = rows.withColumns({f"{name}_places": F.array(*_split(F.col(name))) for name in names})
+
+    def places(factors: Sequence[str]) -> Column:
+        a, b, c, d = (F.col(f"{name}_places") for name in factors)
+        terms = [[a[i] * b[j] - c[i] * d[j] for j in (0, 1)] for i in (0, 1)]
+        return F.array(terms[0][0], terms[0][1] + terms[1][0], terms[1][1])
+
+    def carried(number: Column, place: int) -> Column:
+        digits = [number[index] for index in range(3)]
+        carry, digits[place] = _split(digits[place])
+        digits[place - 1] += carry
+        return F.array(*digits)
+
+    def as_double(number: Column) -> Column:
+        return F.aggregate(number, F.lit(0.0), lambda value, digit: value * float(_PLACE) + digit.cast("double"))
+
+    rows = rows.withColumns({name: places(factors) for name, factors in determinants.items()})
+    for place in (2, 1):
+        rows = rows.withColumns({name: carried(F.col(name), place) for name in determinants})
+    return rows.withColumns({name: as_double(F.col(name)) for name in determinants})
 
 
 def traffic_tracer_regression(daily: DataFrame, min_days: int = 30) -> DataFrame:
@@ -90,13 +115,13 @@ def traffic_tracer_regression(daily: DataFrame, min_days: int = 30) -> DataFrame
             for a, b in itertools.combinations_with_replacement("xzy", 2)
         ),
     )
-    determinant = _determinant("xx", "zz", "xz", "xz")
-    fitted = moments.where(F.col("days") >= min_days).withColumns(
-        {
-            "no2_slope": F.try_divide(_determinant("xy", "zz", "zy", "xz"), determinant),
-            "so2_slope": F.try_divide(_determinant("zy", "xx", "xy", "xz"), determinant),
-        }
+    solved = _with_determinants(
+        moments.where(F.col("days") >= min_days),
+        determinant=("xx", "zz", "xz", "xz"),
+        no2_slope=("xy", "zz", "zy", "xz"),
+        so2_slope=("zy", "xx", "xy", "xz"),
     )
+    fitted = solved.withColumns({name: F.try_divide(name, "determinant") for name in ("no2_slope", "so2_slope")})
     no2_slope, so2_slope = F.col("no2_slope"), F.col("so2_slope")
     return fitted.select(
         "city",

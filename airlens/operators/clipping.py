@@ -12,7 +12,7 @@ from airlens.operators.daily import apply_sanity_caps, city_days, join_locations
 from airlens.operators.ordering import doubled_median
 from airlens.operators.skew import VALUES_PER_TASK, splittable_join
 from airlens.schemas import CITY_DAY
-from airlens.sources.scratch import materialize
+from airlens.sources.scratch import Workspace, materialize, scratch_freed
 
 _OUTCOME = "city string, parameter string, date date, readings bigint, kept bigint, total bigint, rounds bigint"
 
@@ -46,20 +46,24 @@ def _mark_far_values(histogram: DataFrame, tolerance: int) -> DataFrame:
 
 def _clip_across_tasks(values: DataFrame, sizes: DataFrame, tolerance: int) -> DataFrame:
     """Clip city-days of any size: every pass is a few aggregations over counted values of the unsettled days."""
-    histogram = materialize(values.groupBy(*CITY_DAY, "value").count())
     settled, passes = None, 0
-    while settled is None or not histogram.isEmpty():
-        marked = materialize(_mark_far_values(histogram, tolerance))
-        days = marked.groupBy(*CITY_DAY).agg(
-            F.bool_or("is_far").alias("shrinks"),
-            F.sum("count").alias("kept"),
-            F.sum(F.col("value") * F.col("count")).alias("total"),
-        )
-        finished = days.where(~F.col("shrinks")).select(*CITY_DAY, "kept", "total", F.lit(passes).alias("rounds"))
-        settled = finished if settled is None else settled.unionByName(finished)
-        remaining = marked.where(~F.col("is_far")).drop("is_far")
-        histogram = materialize(splittable_join(remaining, days.where("shrinks"), CITY_DAY, "left_semi"))
-        passes += 1
+    with Workspace(values.sparkSession, "clipping") as work:
+        histogram = work.table(values.groupBy(*CITY_DAY, "value").count())
+        while settled is None or not histogram.isEmpty():
+            with scratch_freed():
+                marked = work.table(_mark_far_values(histogram, tolerance))
+            work.release(histogram)
+            days = marked.groupBy(*CITY_DAY).agg(
+                F.bool_or("is_far").alias("shrinks"),
+                F.sum("count").alias("kept"),
+                F.sum(F.col("value") * F.col("count")).alias("total"),
+            )
+            finished = work.keep(days.where(~F.col("shrinks")).drop("shrinks").withColumn("rounds", F.lit(passes)))
+            settled = finished if settled is None else settled.unionByName(finished)
+            remaining = marked.where(~F.col("is_far")).drop("is_far")
+            histogram = work.table(splittable_join(remaining, days.where("shrinks"), CITY_DAY, "left_semi"))
+            work.release(marked)
+            passes += 1
     return sizes.join(settled, CITY_DAY)
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from airlens.functions import scoring
 from airlens.functions.decimals import mean_level, thousandths
+from airlens.operators.skew import splittable_join
 from airlens.operators.weeks import Measure, pack_weeks, pool_weeks, unpack_weeks
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
+from airlens.sources.scratch import materialize
 from airlens.standards import SANITY_CAPS, SEVERITY_TIERS
 
 # The measures from which an exact mean follows: over a station's readings, and then over a city's stations.
@@ -46,6 +48,15 @@ def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(locations, "location_id")
 
 
+def readings_of(measurements: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The readings that match a row of ``wanted``, which names stations and perhaps pollutants, before any grouping.
+
+    ``wanted`` is written out first. So Spark knows its true size, and broadcasts the few stations of a city even when
+    all stations are too many.
+    """
+    return splittable_join(measurements, materialize(wanted), wanted.columns, "left_semi")
+
+
 def join_thresholds(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add both limits; rows of a pollutant without a threshold row drop.
 

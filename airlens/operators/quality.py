@@ -3,10 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlens.functions.dates import days_spanned
 from airlens.functions.decimals import mean_level, thousandths
+from airlens.functions.scoring import breaches_who_limit
 from airlens.functions.text import plain_unit
 from airlens.operators.daily import (
     POOLED_SUMS,
@@ -47,14 +49,28 @@ def coverage_report(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(measurements: DataFrame, locations: DataFrame) -> DataFrame:
-    """The runs of dates that ``coverage_report`` lacks: no station of the city has any reading of the pollutant."""
-    after_gaps = day_runs(_covered_days(measurements, locations), CITY_SERIES).where(F.col("missed") > 0)
-    return after_gaps.select(
-        *CITY_SERIES,
-        F.date_sub("first_date", "missed").alias("missing_from"),
-        F.date_sub("first_date", 1).alias("missing_to"),
-        F.col("missed").alias("days"),
+def coverage_gaps(measurements: DataFrame, locations: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
+    """The runs of dates on which no station of a city has a reading of a pollutant that the city has at all.
+
+    The ``period``, by default from the first to the last date of all readings, includes both ends. A series that starts
+    late or goes dark has a gap there, so its gaps and its days with data add up to the period.
+    """
+    if period:
+        first, last = (F.lit(day) for day in period)
+    else:
+        span = measurements.agg(F.array(F.min("date"), F.max("date"))).scalar()
+        first, last = span[0], span[1]
+    in_order = Window.partitionBy(*CITY_SERIES).orderBy("first_date")
+    before = F.struct((F.lag("last_date").over(in_order) + 1).alias("opens"), (F.col("first_date") - 1).alias("closes"))
+    after = F.struct((F.col("last_date") + 1).alias("opens"), F.lit(None).cast("date").alias("closes"))
+    is_last = F.lead("first_date").over(in_order).isNull()
+    return (
+        day_runs(_covered_days(measurements, locations), CITY_SERIES)
+        .select(*CITY_SERIES, F.when(is_last, F.array(before, after)).otherwise(F.array(before)).alias("gaps"))
+        .select(*CITY_SERIES, F.inline("gaps"))
+        .withColumns({"missing_from": F.greatest("opens", first), "missing_to": F.least("closes", last)})
+        .select(*CITY_SERIES, "missing_from", "missing_to", days_spanned("missing_from", "missing_to").alias("days"))
+        .where(F.col("days") > 0)
     )
 
 
@@ -111,6 +127,24 @@ def cap_impact(
     return lookup_limit(days, thresholds).select(*days.columns, F.coalesce(averted, F.lit(False)).alias("false_breach"))
 
 
+def restated_days(retracted: DataFrame, remaining: DataFrame, locations: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The city-days that lost readings to a retraction, with both means and whether a WHO breach is withdrawn."""
+    readings = retracted.withColumn("gone", F.lit(1)).unionByName(apply_sanity_caps(remaining), allowMissingColumns=True)
+    believable = readings.withColumn("value", F.when(within_cap(), F.col("value")))
+    marked = believable.withColumn("lost", F.when(F.col("gone") == 1, thousandths("value")))
+    weeks = station_weeks(marked, gone=("sum", "gone"), lost=("sum", "lost"), fewer=("count", "lost"), **READING_SUMS)
+    losses = {name: ("sum", name) for name in ("gone", "lost", "fewer")}
+    left = F.col("total") - F.coalesce("lost", F.lit(0)), F.col("readings") - F.col("fewer")
+    days = city_days(weeks, locations, **losses, **POOLED_SUMS).select(
+        *CITY_DAY,
+        F.col("gone").alias("retracted"),
+        mean_level("total", "readings").alias("avg_before"),
+        mean_level(*left).alias("avg_after"),
+    )
+    was, still_is = (breaches_who_limit(F.col(name), F.col("who_limit")) for name in ("avg_before", "avg_after"))
+    return lookup_limit(days, thresholds).select(*days.columns, (was > still_is).alias("breach_withdrawn"))
+
+
 def unit_mismatch_report(measurements: DataFrame, locations: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per city and pollutant: how many believable readings are in the unit of the limits, and how many are not."""
     unit, limit_unit = F.col("unit"), F.col("limit_unit")
@@ -149,10 +183,13 @@ def review_sample(measurements: DataFrame, locations: DataFrame, size: int = 20,
     """
     readings = measurements.withColumn("ticket", F.xxhash64(F.lit(seed), "id"))
     cities = locations.select("location_id", "city")
+    lots = readings.groupBy(*STATION_SERIES, F.pmod("ticket", size).alias("lot")).agg(
+        F.count("*").alias("readings"), F.min("ticket").alias("lowest")
+    )
     strata = (
-        join_locations(readings, cities)
-        .groupBy(*CITY_SERIES, F.pmod("ticket", size))
-        .agg(F.count("*").alias("readings"), F.min("ticket").alias("lowest"))
+        join_locations(lots, cities)
+        .groupBy(*CITY_SERIES, "lot")
+        .agg(F.sum("readings").alias("readings"), F.min("lowest").alias("lowest"))
         .groupBy(*CITY_SERIES)
         .agg(F.sum("readings").alias("stratum_size"), F.when(F.count("*") == size, F.max("lowest")).alias("bar"))
     )

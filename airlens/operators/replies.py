@@ -42,15 +42,24 @@ def split_failed_responses(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_station_pages(replies: DataFrame) -> DataFrame:
     """Each page of the station listing once, with its parsed ``results`` or else its ``problem``.
 
-    ``from_json`` stops reading at the end of the first object. Counting the body as the only element of an array
-    also catches text after it.
+    ``from_json`` stops reading at the end of the first object. Text after it shows when the body is counted as an
+    element of an array, alone and with another. An element that is no object becomes a station without fields.
     """
-    is_complete = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
-    page = F.from_json("body", schemas.STATION_PAGE, {"allowSingleQuotes": "false"})
+
+    def elements(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), "body", F.lit(closing)))
+
+    def parsed(text: Column | str, schema: str) -> Column:
+        return F.from_json(text, schema, {"allowSingleQuotes": "false"})
+
+    is_complete = (elements("]") == 1) & (elements(",0]") == 2)
+    texts = parsed("body", "results array<string>")["results"]
+    one_by_one = F.transform(texts, lambda text: parsed(text, schemas.SERVICE_STATION))
+    results = F.coalesce(parsed("body", schemas.STATION_PAGE)["results"], one_by_one)
     problem = F.when(~succeeded(), "failed").when(F.col("results").isNull(), "unreadable")
     return (
         replies.dropDuplicates(["response_id"])
-        .withColumn("results", F.when(succeeded() & is_complete, page["results"]))
+        .withColumn("results", F.when(succeeded() & is_complete, results))
         .withColumn("problem", problem)
     )
 

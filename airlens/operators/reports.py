@@ -185,3 +185,19 @@ def measured_limits(measurements: DataFrame, locations: DataFrame, thresholds: D
     stations = measurements.groupBy(*STATION_SERIES).count()
     series = join_locations(stations, locations).groupBy(*CITY_SERIES).agg(F.sum("count").alias("readings"))
     return lookup_limit(series, thresholds)
+
+
+def limit_changes(daily: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of the thresholds ``after`` an edit, with its scored days, its breaches then and now, and changed tiers."""
+    earlier = before.select("parameter", F.struct("who_limit", "cpcb_limit").alias("old"))
+    level, old = F.col("avg_value"), F.col("old")
+    changes_tier = scoring.aqi_category(level, old["cpcb_limit"]) != scoring.aqi_category(level, F.col("cpcb_limit"))
+    tallies = {
+        "scored_days": F.count("*"),
+        "breaches_before": F.sum(scoring.breaches_who_limit(level, old["who_limit"])),
+        "breaches_after": F.sum(scoring.breaches_who_limit(level, F.col("who_limit"))),
+        "category_changes": F.count_if(old.isNotNull() & changes_tier),
+    }
+    both = join_thresholds(daily, after).join(F.broadcast(earlier), "parameter", "left")
+    counted = both.groupBy("parameter").agg(*(tally.alias(name) for name, tally in tallies.items()))
+    return after.join(counted, "parameter", "left").fillna(0, list(tallies))

@@ -48,15 +48,24 @@ def _violation(name: str, reason: str) -> Column:
     return F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason"))
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """The lines that break a column rule, unchanged, with a ``violations`` list of (column_name, reason)."""
+def _violations() -> Column:
     violations = [F.when(broken, _violation(name, reason)) for name, reason, broken in _column_rules()]
-    return lines.where(_breaks_a_rule()).withColumn("violations", F.array_compact(F.array(*violations)))
+    return F.array_compact(F.array(*violations))
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """The lines that break no column rule, in the warehouse's types. Repeats stay: a station may have twin sensors."""
-    return lines.where(~_breaks_a_rule()).withColumns(
+def with_verdict(lines: DataFrame) -> DataFrame:
+    """Add ``is_valid``: whether the line breaks no column rule."""
+    return lines.withColumn("is_valid", ~_breaks_a_rule())
+
+
+def with_violations(invalid: DataFrame) -> DataFrame:
+    """Add to invalid lines their ``violations``, a list of (column_name, reason)."""
+    return invalid.withColumn("violations", _violations())
+
+
+def typed(valid: DataFrame) -> DataFrame:
+    """Valid lines in the warehouse's types."""
+    return valid.withColumns(
         {
             "date": F.col("date").try_cast("date"),
             "value": F.col("value").try_cast(READING),
@@ -65,6 +74,16 @@ def valid_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that break a column rule, unchanged, with their ``violations``."""
+    return with_violations(lines.where(_breaks_a_rule()))
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The lines that break no column rule, in the warehouse's types. Repeats stay: a station may have twin sensors."""
+    return typed(lines.where(~_breaks_a_rule()))
+
+
 def check_column_rules(lines: DataFrame) -> DataFrame:
     """One row per staged cell that breaks a rule: ``line_no``, ``column_name`` and ``reason``."""
     return invalid_lines(lines).select("line_no", F.inline_outer("violations"))
@@ -88,12 +107,10 @@ def check_foreign_key(readings: DataFrame, locations: DataFrame) -> DataFrame:
     return readings.where(F.col("location_id").isNotNull()).join(locations, "location_id", "left_anti")
 
 
-def unloadable_lines(lines: DataFrame, locations: DataFrame) -> DataFrame:
-    """What a load that adds no stations must set aside: ``invalid_lines``, and valid lines of unknown stations."""
-    orphans = check_foreign_key(lines.where(~_breaks_a_rule()), locations)
-    return invalid_lines(lines).unionByName(
-        orphans.withColumn("violations", F.array(_violation("location_id", "unknown_station")))
-    )
+def orphan_lines(valid: DataFrame, locations: DataFrame) -> DataFrame:
+    """What a load that adds no stations must also set aside: the lines of unknown stations, with that violation."""
+    orphans = check_foreign_key(valid, locations)
+    return orphans.withColumn("violations", F.array(_violation("location_id", "unknown_station")))
 
 
 def dedup_locations(lines: DataFrame) -> DataFrame:

@@ -4,44 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.decimals import READING, mean_level
-from airlens.operators.daily import POOLED_SUMS, READING_SUMS, apply_sanity_caps, city_days, station_weeks
+from airlens.functions.text import plain_unit
+from airlens.operators.daily import POOLED_SUMS, READING_SUMS, city_days, station_weeks, within_cap
 from airlens.schemas import CITY_DAY
 from airlens.sources.literals import literal_rows
 from airlens.standards import CORE_PARAMETERS, LIMIT_UNIT, MICROGRAMS_PER_PPB
 
-# Mass units in µg/m³, in all their spellings. A missing unit is taken to be µg/m³.
-_MASS_PREFIXES = {"u": 1, "\N{MICRO SIGN}": 1, "\N{GREEK SMALL LETTER MU}": 1, "m": 1000}
-_MASS_UNITS = {"": 1} | {f"{prefix}g/m{cubed}": size for prefix, size in _MASS_PREFIXES.items() for cubed in "3³"}
+# Mass units in µg/m³. A missing unit is taken to be µg/m³.
+_MASS_UNITS = {"": 1, "ug/m3": 1, "mg/m3": 1000}
 # Mixing ratios in parts per billion.
 _MIXING_RATIOS = {"ppb": 1, "ppm": 1000}
 
 
 def conversion_factors(spark: SparkSession) -> DataFrame:
-    """The ``factor`` that turns a core pollutant's reading in a ``unit`` into µg/m³: a few dozen rows."""
+    """The ``factor`` that turns a core pollutant's reading into µg/m³, by the unit's plain ``spelling``."""
     rows = [(parameter, unit, size) for parameter in CORE_PARAMETERS for unit, size in _MASS_UNITS.items()]
     for gas, per_ppb in MICROGRAMS_PER_PPB.items():
         rows += [(gas, unit, per_ppb * size) for unit, size in _MIXING_RATIOS.items()]
-    return literal_rows(spark, "parameter string, unit string, factor decimal(7,3)", rows)
+    return literal_rows(spark, "parameter string, spelling string, factor decimal(7,3)", rows)
 
 
 def convert_units(measurements: DataFrame) -> DataFrame:
     """The readings of the core pollutants in µg/m³, with ``was_converted``.
 
-    A reading drops if its unit cannot be converted, as with particles in ppb. Its value becomes null if the result is
-    too large to store.
+    Case, white space and the ways to write "micro" and "cubed" do not matter. If a unit cannot be converted, as with
+    particles in ppb, the value and ``was_converted`` are null. The value alone is if the result is too large to store.
     """
     factors, factor = conversion_factors(measurements.sparkSession), F.col("factor")
+    spelling = F.regexp_replace(plain_unit(F.lower(F.coalesce("unit", F.lit("")))), r"[\s^]", "")
     return (
-        measurements.fillna("", ["unit"])
-        .join(F.broadcast(factors), ["parameter", "unit"])
+        measurements.where(F.col("parameter").isin(*CORE_PARAMETERS))
+        .withColumn("spelling", spelling)
+        .join(F.broadcast(factors), ["parameter", "spelling"], "left")
         .withColumns({"value": (F.col("value") * factor).try_cast(READING), "unit": F.lit(LIMIT_UNIT)})
         .select(*measurements.columns, (factor != 1).alias("was_converted"))
     )
 
 
 def unit_converted_daily_avg(measurements: DataFrame, locations: DataFrame) -> DataFrame:
-    """Daily city means of the readings that are believable once converted, and how many of them needed converting."""
-    believable = apply_sanity_caps(convert_units(measurements))
-    weeks = station_weeks(believable, **READING_SUMS, converted=("count_if", "was_converted"))
-    days = city_days(weeks, locations, **POOLED_SUMS, converted=("sum", "converted"))
-    return days.select(*CITY_DAY, mean_level("total", "readings").alias("avg_value"), "readings", "converted")
+    """Daily city means of the ``readings`` that are believable once converted, of which some needed to be ``converted``.
+
+    ``unconvertible`` counts the readings left out for their unit. A day that has only those gets a null mean.
+    """
+    converted = convert_units(measurements.where(F.col("value").isNotNull()))
+    lacks_factor = F.col("was_converted").isNull()
+    counted = converted.where(within_cap() | lacks_factor).withColumn("left_out", lacks_factor.cast("int"))
+    weeks = station_weeks(counted, left_out=("sum", "left_out"), **READING_SUMS, converted=("count_if", "was_converted"))
+    days = city_days(weeks, locations, unconvertible=("sum", "left_out"), **POOLED_SUMS, converted=("sum", "converted"))
+    mean = mean_level("total", "readings").alias("avg_value")
+    return days.select(*CITY_DAY, mean, "readings", "converted", "unconvertible")

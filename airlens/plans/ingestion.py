@@ -131,7 +131,7 @@ def trial_pull(
     spark: SparkSession, data_dir: str, *, text: str = "delhi", scope: PullScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The readings of all sensors of the first three stations that match a text, as a trial before the full pull."""
-    return ingest.trial_pull(Snapshot(spark, data_dir), scope, text)
+    return ingest.trial_pull(Snapshot(spark, data_dir), scratch_folder(spark, "trial"), scope, text)
 
 
 def ingest_daily_readings(spark: SparkSession, data_dir: str, *, scope: PullScope = DEFAULT_SCOPE) -> DataFrame:

@@ -10,9 +10,10 @@ from airlens.functions.decimals import READING_SUM
 from airlens.jobs import end_to_end, upkeep
 from airlens.jobs.database_load import load_database
 from airlens.jobs.load import Load, LoadRefused
-from airlens.jobs.reporting import log, log_preview, reconcile
+from airlens.jobs.reporting import PREVIEW_ROWS, log, log_preview, reconcile
 from airlens.operators import staged
 from airlens.operators.daily import join_locations
+from airlens.operators.ordering import preview_rows
 from airlens.plans.rehearsal import (
     DEFAULT_SCOPE,
     in_batches,
@@ -27,6 +28,7 @@ from airlens.sources.literals import literal_rows
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.staging import append_readings_csv, scan_readings_csv
+from airlens.sources.versioned import save_report
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import PullScope
 
@@ -60,7 +62,8 @@ def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the staged data and its lines per city and per pollutant, most frequent first."""
     lines = Snapshot(spark, data_dir).staged_readings
-    log_preview("first staged lines", lines, ["line_no"])
+    first = save_report(preview_rows(lines, PREVIEW_ROWS, ["line_no"]), scratch_folder(spark, "first-lines"))
+    log_preview("first staged lines", first, ["line_no"])
     return staged.staged_profile(lines).orderBy("section", F.desc("n"), "item")
 
 
@@ -148,7 +151,7 @@ def guarded_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
             log.warning("attempt %d was refused: %s", attempt, refusal)
             clashing = refusal.clashing_stations
         offered, *stored = concurrently(
-            spark, load.valid.count, warehouse.locations.read().count, warehouse.measurements.read().count
+            spark, load.checked.valid.count, warehouse.locations.read().count, warehouse.measurements.read().count
         )
         outcomes.append((attempt, offered, clashing, not clashing, *stored))
     return literal_rows(

@@ -37,7 +37,7 @@ def classify_sensor_faults(spark: SparkSession, data_dir: str, *, cutoff: date =
 def impute_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of what stations would have read during their outages, and on withheld days as a check."""
     snapshot = Snapshot(spark, data_dir)
-    return imputation.impute_missing_days(snapshot.measurements, snapshot.locations)
+    return imputation.impute_missing_days(snapshot.measurements, snapshot.locations, scratch_folder(spark, "gaps"))
 
 
 def station_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date ranges in which a city has no reading at all of a pollutant that it measures."""
+    """The date ranges in which a city has no reading of a pollutant that it measures, also at either end."""
     snapshot = Snapshot(spark, data_dir)
     return quality.coverage_gaps(snapshot.measurements, snapshot.locations)
 
@@ -36,7 +36,7 @@ def outlier_drilldown(
 ) -> DataFrame:
     """All raw readings of a city on suspect days, to tell a sensor fault from a real event."""
     snapshot = Snapshot(spark, data_dir)
-    return quality.outlier_drilldown(snapshot.measurements, snapshot.locations, city, parameter, dates)
+    return quality.outlier_drilldown(snapshot.measurements_around(dates), snapshot.locations, city, parameter, dates)
 
 
 def apply_sanity_caps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ COVERAGE_REPORT = f"""WITH {PLACED}
 SELECT city, parameter, count(*) AS days_with_data, min(date) AS earliest_date, max(date) AS latest_date
 FROM (SELECT DISTINCT city, parameter, date FROM placed) GROUP BY 1, 2 ORDER BY 1, 2"""
 
-COVERAGE_GAPS = f"""WITH {PLACED}
-SELECT city, parameter, date + 1 AS missing_from,
-       lead(date) OVER (PARTITION BY city, parameter ORDER BY date) - 1 AS missing_to,
-       CAST(missing_to - date AS INT) AS days
-FROM (SELECT DISTINCT city, parameter, date FROM placed) QUALIFY days > 0"""
+COVERAGE_GAPS = f"""WITH {PLACED},
+covered AS (SELECT DISTINCT city, parameter, date FROM placed),
+calendar AS (SELECT min(date) + CAST(unnest(range(max(date) - min(date) + 1)) AS INT) AS date FROM measurements),
+missing AS (SELECT * FROM (SELECT DISTINCT city, parameter FROM covered), calendar EXCEPT SELECT * FROM covered)
+SELECT city, parameter, min(date) AS missing_from, max(date) AS missing_to, CAST(count(*) AS INT) AS days
+FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY city, parameter ORDER BY date) AS INT) AS run FROM missing)
+GROUP BY city, parameter, run"""
 
 OUTLIER_DRILLDOWN = f"""WITH {PLACED}
 SELECT location_name, date, value FROM placed

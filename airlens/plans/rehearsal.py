@@ -14,6 +14,7 @@ from airlens.sources.folders import Folder
 from airlens.sources.landing import Landing, write_catalog_json
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.staging import append_readings_csv, scan_staged_lines
+from airlens.sources.views import register_views
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import PullScope
 
@@ -47,6 +48,21 @@ def warehouse_with_database(work: Folder) -> Warehouse:
     return Warehouse(work / "warehouse", database=work.name.replace("-", "_"))
 
 
+def published_copy(snapshot: Snapshot, work: Folder) -> Warehouse:
+    """A warehouse that holds the snapshot's stations, readings and limits, with its database and report views."""
+    warehouse = warehouse_with_database(work)
+    files = Warehouse(warehouse.folder)
+    concurrently(
+        work.spark,
+        partial(files.locations.append, snapshot.locations),
+        partial(files.measurements.append, snapshot.measurements),
+        partial(files.thresholds.append, snapshot.thresholds),
+    )
+    warehouse.create_tables()
+    register_views(work.spark, warehouse.database)
+    return warehouse
+
+
 def in_batches(rows: DataFrame, key: str, count: int) -> list[DataFrame]:
     """All rows, split into ``count`` consecutive ranges of a whole-number column."""
     lowest, highest = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())

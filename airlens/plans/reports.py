@@ -5,12 +5,13 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlens.functions.text import equals_ignoring_case
 from airlens.jobs import publish
 from airlens.operators import daily, dashboard, drilldown, reports, units
 from airlens.sources import views
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
-from airlens.sources.sql_text import parquet_relation
+from airlens.standards import SANITY_CAPS
 
 MAIN_MEASURES = {
     "city_daily_avg": "avg_value",
@@ -53,21 +54,31 @@ def city_overall_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ranked_cities(reports.city_overall_ranking(city_daily_aqi(spark, data_dir)))
 
 
+def _one_series(snapshot: Snapshot, city: str, parameter: str) -> DataFrame:
+    """The scored days of a city and pollutant. Other readings are dropped before anything is grouped or shuffled."""
+    stations = snapshot.locations.where(equals_ignoring_case(F.col("city"), city))
+    readings = daily.readings_of(snapshot.measurements, stations.select("location_id"))
+    cap = {name: cap for name, cap in SANITY_CAPS.items() if name.lower() == parameter.lower()}
+    return daily.city_daily_aqi(daily.city_daily_avg(readings, stations, cap), snapshot.thresholds)
+
+
 def monthly_series(spark: SparkSession, data_dir: str, *, city: str = "delhi", parameter: str = "pm25") -> DataFrame:
     """One city's months for one pollutant, whatever the case of the request."""
-    return reports.monthly_series(reports.monthly_trend(city_daily_aqi(spark, data_dir)), city, parameter)
+    trend = reports.monthly_trend(_one_series(Snapshot(spark, data_dir), city, parameter))
+    return reports.monthly_series(trend, city, parameter)
 
 
 def weekday_series(spark: SparkSession, data_dir: str, *, city: str = "delhi", parameter: str = "no2") -> DataFrame:
     """One city's levels of one pollutant from Monday to Sunday."""
-    return reports.weekday_series(weekday_pattern(spark, data_dir), city, parameter)
+    pattern = reports.weekday_pattern(_one_series(Snapshot(spark, data_dir), city, parameter))
+    return reports.weekday_series(pattern, city, parameter)
 
 
 def slice_city_parameter(
     spark: SparkSession, data_dir: str, *, city: str = "delhi", parameter: str = "pm25"
 ) -> DataFrame:
     """One city's scored days for one pollutant, whatever the case of the request."""
-    return reports.slice_city_parameter(city_daily_aqi(spark, data_dir), city, parameter)
+    return _one_series(Snapshot(spark, data_dir), city, parameter)
 
 
 def lookup_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +144,7 @@ def unit_converted_daily_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six reports as views of the session and as extracts; the size and checksum of each extract."""
     snapshot = Snapshot(spark, data_dir)
-    tables = {name: parquet_relation(snapshot.files(name).uri()) for name in views.BASE_TABLES}
-    views.register_views(spark, tables=tables)
+    views.register_views(spark, tables={name: snapshot.relation(name) for name in views.BASE_TABLES})
     extracts = publish.write_report_extracts(
         snapshot.measurements, snapshot.locations, snapshot.thresholds, scratch_folder(spark, "extracts")
     )

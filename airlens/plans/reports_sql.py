@@ -122,13 +122,14 @@ FROM (SELECT *, count(*) OVER (PARTITION BY location_id, parameter, date) AS twi
 UNIT_CONVERTED_DAILY_AVG = f"""WITH {PLACED},
 gases (parameter, per_ppb) AS (VALUES ('no2', 1.88), ('so2', 2.62), ('co', 1.145), ('o3', 1.96)),
 converted AS (
-    SELECT city, parameter, date,
-           CASE WHEN coalesce(unit, '') SIMILAR TO '([uµμ]g/m[3³])?' THEN 1 WHEN unit SIMILAR TO 'mg/m[3³]' THEN 1000
-                WHEN unit = 'ppb' THEN per_ppb WHEN unit = 'ppm' THEN per_ppb * 1000 END AS factor,
+    SELECT city, parameter, date, regexp_replace(lower(coalesce(unit, '')), '[[:space:]^]', '', 'g') AS spelt,
+           CASE WHEN spelt SIMILAR TO '([uµμ]g/m[3³])?' THEN 1 WHEN spelt SIMILAR TO 'mg/m[3³]' THEN 1000
+                WHEN spelt = 'ppb' THEN per_ppb WHEN spelt = 'ppm' THEN per_ppb * 1000 END AS factor,
            TRY_CAST(round(CAST(value AS DECIMAL(20, 3)) * factor, 3) AS DECIMAL(10, 3)) AS level
-    FROM placed LEFT JOIN gases USING (parameter))
-SELECT city, parameter, date, {mean("level")} AS avg_value, count(*) AS readings, {tally("factor <> 1")} AS converted
-FROM converted WHERE level <= {CAP} GROUP BY 1, 2, 3"""
+    FROM placed LEFT JOIN gases USING (parameter) WHERE value IS NOT NULL AND {CAP} IS NOT NULL)
+SELECT city, parameter, date, {mean("level")} AS avg_value, count(level) AS readings,
+       {tally("factor <> 1")} AS converted, {tally("factor IS NULL")} AS unconvertible
+FROM converted WHERE level <= {CAP} OR factor IS NULL GROUP BY 1, 2, 3"""
 
 PUBLISH_REPORT_VIEWS = " UNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS row_count, CAST(sum({measure}) AS DECIMAL(28, 2)) AS measure_sum "

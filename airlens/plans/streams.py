@@ -70,7 +70,7 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(work / "warehouse")
     job = WarehouseLoader(work / "state", warehouse)
     lines = Snapshot(spark, data_dir).staged_readings
-    replay(lines, "line_no", csv_writer, work, lambda inbox: job.start(stream_staged_lines(inbox)))
+    replay(lines, "line_no", csv_writer, work, lambda inbox: job.start(stream_staged_lines(inbox, numbered=True)))
     series = warehouse.measurements.read().groupBy(*STATION_SERIES)
     totals = series.agg(*reading_totals(), F.max("date").alias("latest_date"))
     return join_locations(totals, warehouse.locations.read()).select(

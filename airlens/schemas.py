@@ -38,6 +38,7 @@ POLLUTANT_THRESHOLDS = "parameter string, who_limit decimal(10,3), cpcb_limit de
 FAULT_REVIEWS = "measurement_id bigint, is_fault boolean"
 QUARANTINED_LINES = f"load_id string, {STAGED_READINGS}, violations array<struct<column_name: string, reason: string>>"
 REFUSED_STATIONS = "load_id string, location_id bigint"
+REFUSED_LIMITS = "edit_id string, parameter string, problem string"
 STORED_DAILY_MEANS = (
     "city string, parameter string, date date, avg_value decimal(10,2), stations_reporting bigint, refreshed_by string"
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -41,5 +42,5 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -9,23 +9,21 @@ from airlens.sources.scratch import materialize
 _SPLIT = ["_file", "_offset"]
 
 
-def number_records(scan: DataFrame, name: str) -> DataFrame:
-    """Put ``name`` before the columns of a file scan: 1, 2, 3, ... by file path, then by place in the file.
+def with_split(scan: DataFrame) -> DataFrame:
+    """Note in a file scan or a file stream from which split of which file each record comes."""
+    return scan.withColumns({"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")})
+
+
+def number_records(records: DataFrame, name: str) -> DataFrame:
+    """Put ``name`` before the columns of records ``with_split``: 1, 2, 3, ... by file path, then by place in the file.
 
     One task reads each split of a file and counts its records in order. The text is parsed once, into a table that
-    fixes those counts, and a running total over one row per split turns them into positions without a shuffle of the
-    records.
+    fixes those counts, and a running total over one row per split turns them into positions. That is no more rows than
+    the list of splits from which Spark planned the scan.
     """
-    records = materialize(
-        scan.withColumns(
-            {
-                "_file": F.col("_metadata.file_path"),
-                "_offset": F.col("_metadata.file_block_start"),
-                "_sequence": F.monotonically_increasing_id(),
-            }
-        )
-    )
+    columns = records.drop(*_SPLIT).columns
+    records = materialize(records.withColumn("_sequence", F.monotonically_increasing_id()))
     splits = records.groupBy(*_SPLIT).agg(F.min("_sequence").alias("first"), F.count("*").alias("count"))
     shifts = splits.select(*_SPLIT, (rows_before("count", [], F.struct(*_SPLIT)) + 1 - F.col("first")).alias("_shift"))
     position = F.col("_sequence") + F.col("_shift")
-    return records.join(materialize(shifts), _SPLIT).select(position.alias(name), *scan.columns)
+    return records.join(materialize(shifts), _SPLIT).select(position.alias(name), *columns)

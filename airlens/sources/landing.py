@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from airlens import schemas
 from airlens.operators.replies import listed_sensors
-from airlens.sources.file_order import number_records
+from airlens.sources.file_order import number_records, with_split
 from airlens.sources.folders import Folder
+from airlens.standards import MICRO_BATCH_BYTES
 
 LANDED_TABLES = ("station_responses", "station_catalog", "sensor_listings", "day_responses")
 
@@ -31,14 +32,15 @@ def json_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("json").options(**_WRITING)
 
 
-def scan_json(folder: Folder, schema: str, multiline: bool = False) -> DataFrame:
+def scan_json(folder: Folder, schema: str) -> DataFrame:
     """All landed records. A damaged file fails the job, because skipping it would lose replies unnoticed."""
-    return folder.spark.read.schema(schema).options(**_READING).json(folder.path, multiLine=multiline)
+    return folder.spark.read.schema(schema).options(**_READING).json(folder.path)
 
 
-def stream_day_responses(folder: Folder) -> DataFrame:
+def stream_day_responses(folder: Folder, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Daily replies as their files land."""
-    return folder.spark.readStream.schema(schemas.DAY_RESPONSES).options(**_READING).json(folder.path)
+    reader = folder.spark.readStream.schema(schemas.DAY_RESPONSES).options(**_READING, maxBytesPerTrigger=batch_bytes)
+    return reader.json(folder.path)
 
 
 def write_catalog_json(catalog: DataFrame, folder: Folder) -> None:
@@ -50,15 +52,24 @@ def write_catalog_json(catalog: DataFrame, folder: Folder) -> None:
 def scan_catalog_json(folder: Folder) -> DataFrame:
     """The saved catalog.
 
-    Besides the output of ``write_catalog_json`` it accepts stations as the service spells them, saved as JSON lines or
-    as one indented JSON array. Such entries are numbered by their position.
+    Besides the output of ``write_catalog_json`` it accepts stations as the service spells them, each file holding JSON
+    lines or one indented JSON array. Such entries are numbered by their position.
     """
     if saved := folder.latest_version():
         return scan_json(saved, schemas.STATION_CATALOG)
     lines = folder.spark.read.text(folder.path, recursiveFileLookup=True)
-    opening = lines.select(F.regexp_substr("value", F.lit(r"[\[{]"))).dropna().first()
-    stations = scan_json(folder, schemas.SERVICE_STATION, multiline=opening is not None and opening[0] == "[")
-    return number_records(stations, "entry_no").withColumnRenamed("datetimeLast", "datetime_last")
+    brackets = with_split(lines).withColumns(
+        {"bracket": F.regexp_substr("value", F.lit(r"[\[{]")), "line": F.monotonically_increasing_id()}
+    )
+    opens_array = F.min(F.struct("_offset", "line", "bracket"))["bracket"] == "["
+    files = brackets.dropna().groupBy("_file").agg(opens_array.alias("is_array"))
+    is_array = F.col("_metadata.file_path").isin([path for path, _ in files.where("is_array").collect()])
+    reader = folder.spark.read.schema(schemas.SERVICE_STATION).options(**_READING)
+    # A condition on the path alone chooses files before any is opened.
+    arrays = reader.json(folder.path, multiLine=True).where(is_array)
+    others = reader.json(folder.path, multiLine=False).where(~is_array)
+    stations = number_records(with_split(arrays).union(with_split(others)), "entry_no")
+    return stations.withColumnRenamed("datetimeLast", "datetime_last")
 
 
 @dataclass(frozen=True)

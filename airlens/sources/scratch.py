@@ -4,6 +4,7 @@ import functools
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from airlens.sources.folders import Folder, TemporaryFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_to_be_freed: ContextVar[list[TemporaryFolder]] = ContextVar("to_be_freed")
+
 
 @functools.cache
 def _local_root() -> str:
@@ -29,7 +32,22 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, empty folder that every executor can reach and that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).temporary(f"airlens-{purpose}")
+    folder = Folder(spark, _shared_root(spark)).temporary(f"airlens-{purpose}")
+    _to_be_freed.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_freed() -> Iterator[None]:
+    """Scratch folders made within the block last only as long as it does, as a stream that never ends needs it."""
+    made = []
+    outer = _to_be_freed.set(made)
+    try:
+        yield
+    finally:
+        _to_be_freed.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def write_and_read(rows: DataFrame, folder: Folder, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The input tables of the ready-made queries, under one folder."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from airlens import schemas
 from airlens.sources.folders import Folder
 from airlens.sources.landing import LANDED_TABLES, Landing
+from airlens.sources.sql_text import identifier, parquet_relation
 from airlens.sources.staging import scan_staged_lines
 from airlens.sources.versioned import VersionedTable
+from airlens.sources.warehouse import Warehouse
 
 
 class Snapshot:
@@ -25,7 +29,23 @@ class Snapshot:
         """Where the table's Parquet export is expected."""
         return self._folder / f"{name}.parquet"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def relation(self, name: str) -> str:
+        """One of the warehouse's three core tables as an SQL relation that follows later changes."""
+        if self.files(name).exists():
+            return parquet_relation(self.files(name).uri())
+        return identifier(f"{Warehouse(self._warehouse_of(name)).in_sql().database}.{name}")
+
+    def measurements_around(self, dates: Collection[date]) -> DataFrame:
+        """At least the readings of the given dates: in a warehouse, only their months are listed."""
+        return self._read("measurements", schemas.MEASUREMENTS, {day.replace(day=1) for day in dates})
+
+    def _warehouse_of(self, name: str) -> Folder:
+        for warehouse in (self._folder / "warehouse", self._folder):
+            if (warehouse / name).latest_version():
+                return warehouse
+        raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
+
+    def _read(self, name: str, schema: str, months: Collection[date] | None = None) -> DataFrame:
         landing, staging = self._folder / "landing", self._folder / "staging"
         if self.files(name).exists():
             return self._folder.spark.read.schema(schema).parquet(self.files(name).path)
@@ -33,10 +53,9 @@ class Snapshot:
             return getattr(Landing(landing), name)
         if name == "staged_readings" and staging.exists():
             return scan_staged_lines(staging)
-        for warehouse in (self._folder / "warehouse", self._folder):
-            if (warehouse / name).latest_version():
-                return VersionedTable(warehouse / name, schema).read()
-        raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
+        warehouse = self._warehouse_of(name)
+        table = Warehouse(warehouse).measurements if name == "measurements" else VersionedTable(warehouse / name, schema)
+        return table.read(months)
 
     @cached_property
     def station_responses(self) -> DataFrame:

@@ -6,8 +6,10 @@ def identifier(name: str) -> str:
     return ".".join(_quoted(part) for part in name.split("."))
 
 
-def literal(text: str) -> str:
-    """Text as a string literal."""
+def literal(text: str | None) -> str:
+    """Text as a string literal, or null."""
+    if text is None:
+        return "CAST(NULL AS string)"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

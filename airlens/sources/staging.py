@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from airlens.schemas import STAGED_READINGS, STAGING_COLUMNS, STAGING_CSV
-from airlens.sources.file_order import number_records
+from airlens.sources.file_order import number_records, with_split
 from airlens.sources.folders import Folder
 from airlens.sources.literals import literal_rows
+from airlens.standards import MICRO_BATCH_BYTES
 
 # RFC 4180: a header, doubled quotes, and white space and line breaks that belong to their cell.
 _DIALECT = {
@@ -61,9 +62,16 @@ def scan_readings_csv(staging: Folder) -> DataFrame:
 
 def scan_staged_lines(staging: Folder) -> DataFrame:
     """The staged records with their ``line_no``, as a load needs them. A missing folder is an error."""
-    return number_records(staging.spark.read.schema(STAGING_CSV).options(**_READING).csv(staging.path), "line_no")
+    records = staging.spark.read.schema(STAGING_CSV).options(**_READING).csv(staging.path)
+    return number_records(with_split(records), "line_no")
 
 
-def stream_staged_lines(inbox: Folder) -> DataFrame:
-    """Staging files as they arrive. That order means nothing, so each record starts with its ``line_no``."""
-    return inbox.spark.readStream.schema(STAGED_READINGS).options(**_READING).csv(inbox.path)
+def stream_staged_lines(inbox: Folder, numbered: bool = False, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    """Staging files as they arrive.
+
+    Where the order of arrival means nothing, the files must be ``numbered``: each record starts with its ``line_no``.
+    """
+    reader = inbox.spark.readStream.options(**_READING, maxBytesPerTrigger=batch_bytes)
+    if numbered:
+        return reader.schema(STAGED_READINGS).csv(inbox.path)
+    return with_split(reader.schema(STAGING_CSV).csv(inbox.path))

@@ -28,6 +28,7 @@ from airlens.sources.sql_text import identifier, literal
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
+_BATCH_MARK = "#batch-"
 
 
 @dataclass(frozen=True)
@@ -45,21 +46,55 @@ def _read_manifest(table: Folder) -> Manifest:
     return Manifest(**json.loads(latest.read_text(_MANIFEST))) if latest else Manifest()
 
 
-def _month_folders(version: str, files: Folder) -> list[str]:
-    return [f"{version}/{name}" for name in files.names() if name.startswith("month=")]
+def batch_label(stream_id: str, batch_id: int) -> str:
+    """The label of a micro-batch. Only a stream's last batch is ever repeated, so a table remembers only that one."""
+    return f"{stream_id}{_BATCH_MARK}{batch_id}"
+
+
+def batch_number(label: str) -> int:
+    """The batch that a ``batch_label`` names."""
+    return int(label.rpartition(_BATCH_MARK)[2])
+
+
+def _with_label(labels: list[str], label: str | None) -> list[str]:
+    if not label:
+        return labels
+    stream, mark, _ = label.partition(_BATCH_MARK)
+    return [*(earlier for earlier in labels if not (mark and earlier.startswith(stream + mark))), label]
+
+
+def _partition_folders(path: str, files: Folder) -> list[str]:
+    """The innermost partition folders of ``files``, which has the given path in its table."""
+    found = []
+    for name in files.names():
+        if name.startswith("month="):
+            found += _partition_folders(f"{path}/{name}", files / name) or [f"{path}/{name}"]
+        elif name.startswith("bucket="):
+            found.append(f"{path}/{name}")
+    return found
+
+
+def _keys_of(folder: str) -> dict[str, str]:
+    return dict(part.split("=") for part in folder.split("/"))
 
 
 def _month_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+    return date.fromisoformat(_keys_of(folder)["month"])
+
+
+def _lies_in(folder: str, months: Collection[date] | None, buckets: Collection[int] | None) -> bool:
+    in_months = months is None or _month_of(folder) in months
+    return in_months and (buckets is None or int(_keys_of(folder)["bucket"]) in buckets)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table in ``folder``.
 
-    With ``dated_by`` it is partitioned by that column's month, and a change rewrites only the months that it touches.
-    With ``numbered_by`` it remembers that column's highest value. With ``sql_name`` every change is also shown to SQL
-    users under that name. A change may carry a ``label``; a label that was applied before makes it do nothing.
+    With ``dated_by`` it is partitioned by that column's month, and with ``bucketed_by`` into ``buckets`` by a hash of
+    that column; a change rewrites only the partitions that it touches. Their files are sorted by the date and then by
+    ``sorted_by``. With ``numbered_by`` the table remembers that column's highest value. With ``sql_name`` every change
+    is also shown to SQL users under that name. A change may carry a ``label``; one applied before makes it do nothing.
     """
 
     folder: Folder
@@ -67,6 +102,9 @@ class VersionedTable:
     dated_by: str | None = None
     numbered_by: str | None = None
     sql_name: str | None = None
+    sorted_by: Sequence[str] = ()
+    bucketed_by: str | None = None
+    buckets: int = 8
 
     def manifest(self) -> Manifest:
         return _read_manifest(self.folder)
@@ -78,40 +116,67 @@ class VersionedTable:
         """The months that hold rows, each as its first day."""
         return sorted({_month_of(folder) for folder in self.manifest().folders})
 
-    def months_of(self, rows: DataFrame) -> list[date] | None:
-        """The months in which the given rows belong; None if the table is not partitioned."""
-        if not self.dated_by:
-            return None
-        return [month for (month,) in rows.select(self._month()).distinct().collect()]
-
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The current rows, of all months or of some. Later changes do not affect the returned DataFrame."""
-        folders = [folder for folder in self.manifest().folders if months is None or _month_of(folder) in months]
+    def partitions_of(self, rows: DataFrame) -> tuple[list[date] | None, list[int] | None]:
+        """The months and the buckets in which the given rows belong; None for what the table is not partitioned by."""
+        layout = self._layout()
+        if not layout:
+            return None, None
+        found = rows.agg(*(F.collect_set(F.expr(rule)).alias(name) for name, rule in layout.items())).first().asDict()
+        return found.get("month"), found.get("bucket")
+
+    def read(self, months: Collection[date] | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. Later changes do not affect the returned DataFrame."""
+        folders = [folder for folder in self.manifest().folders if _lies_in(folder, months, buckets)]
         if not folders:
             return literal_rows(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in folders))
+        reader = self.folder.spark.read.schema(f"{self.schema}, {self._key_schema()}")
+        files = reader.option("basePath", self.folder.path).parquet(*((self.folder / name).path for name in folders))
+        return files.where(self._month_follows_date()).drop("version", *self._layout())
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows. Returns the number written."""
         return self._commit(rows, label, stays=lambda folder: True)
 
-    def replace(self, rows: DataFrame, label: str | None = None, months: Collection[date] | None = None) -> int:
-        """Put rows in the place of the whole table or of some months. Returns the number written."""
-        return self._commit(rows, label, stays=lambda folder: months is not None and _month_of(folder) not in months)
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        months: Collection[date] | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> int:
+        """Put rows in the place of the whole table or of some partitions. Returns the number written."""
+        return self._commit(rows, label, stays=lambda folder: not _lies_in(folder, months, buckets))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> int:
-        """Put rows in the place of all stored rows with the same keys, which must include ``dated_by``."""
-        months = self.months_of(rows)
-        untouched = splittable_join(self.read(months), rows.select(*keys).distinct(), keys, "left_anti")
-        return self.replace(untouched.unionByName(rows), label, months)
+        """Put rows in the place of all stored rows with the same keys, which must include the partitioning columns."""
+        touched = self.partitions_of(rows)
+        return self.replace(_without(self.read(*touched), rows, keys).unionByName(rows), label, *touched)
+
+    def delete(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        """Take out the stored rows with the keys of the given ones. Nothing is written if their partitions are empty."""
+        if folders := self.manifest().folders:
+            touched = self.partitions_of(rows)
+            if any(_lies_in(folder, *touched) for folder in folders):
+                self.replace(_without(self.read(*touched), rows, keys), label, *touched)
 
     def compact(self) -> None:
         """Rewrite the small files that many appends have left as few large ones."""
-        self.replace(self.read().hint("rebalance", *filter(None, [self.dated_by])))
+        self.replace(self.read().hint("rebalance"))
+
+    def _layout(self) -> dict[str, str]:
+        """The SQL rule of each partition column. Rows without a date that Python can name count to the year 1."""
+        rules = {
+            "month": self.dated_by and f"trunc(greatest({self.dated_by}, DATE '{date.min}'), 'month')",
+            "bucket": self.bucketed_by and f"int(pmod(xxhash64({self.bucketed_by}), {self.buckets}))",
+        }
+        return {name: rule for name, rule in rules.items() if rule}
 
-    def _month(self) -> Column:
-        """Each row's month. Rows without a date that Python can name count to the first month of the year 1."""
-        return F.trunc(F.greatest(self.dated_by, F.lit(date.min.isoformat()).cast("date")), "month")
+    def _key_schema(self) -> str:
+        return ", ".join(f"{name} {'date' if name == 'month' else 'int'}" for name in ["version", *self._layout()])
+
+    def _month_follows_date(self) -> str:
+        """A condition that all rows meet. Through it Spark turns a reader's ``date = ...`` into a choice of month."""
+        return f"month = {self._layout()['month']}" if self.dated_by else "true"
 
     def _commit(self, rows: DataFrame, label: str | None, stays: Callable[[str], bool]) -> int:
         before = self.manifest()
@@ -122,13 +187,11 @@ class VersionedTable:
         with self.folder.new_version(version) as draft:
             written = self._write(rows, draft)
             name = f"{VERSION_PREFIX}{version}"
-            added = _month_folders(name, draft)
-            if written["rows"] and not self.dated_by:
-                added = [name]
+            added = (_partition_folders(name, draft) or [name]) if written["rows"] else []
             after = Manifest(
                 version,
                 folders=[*filter(stays, before.folders), *added],
-                labels=before.labels + ([label] if label else []),
+                labels=_with_label(before.labels, label),
                 last_id=max(before.last_id, written["last_id"] or 0),
             )
             draft.write_text(_MANIFEST, json.dumps(asdict(after)))
@@ -136,47 +199,52 @@ class VersionedTable:
         return written["rows"]
 
     def _write(self, rows: DataFrame, target: Folder) -> dict[str, int]:
-        written = Observation()
+        written, layout = Observation(), self._layout()
         columns = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)]
-        typed = rows.select(*columns).observe(
-            written, F.count("*").alias("rows"), F.max(self.numbered_by or F.lit(0)).alias("last_id")
-        )
-        if self.dated_by:
-            typed.withColumn("month", self._month()).write.partitionBy("month").parquet(target.path)
+        typed = rows.select(*columns).withColumns({name: F.expr(rule) for name, rule in layout.items()})
+        figures = F.count("*").alias("rows"), F.max(self.numbered_by or F.lit(0)).alias("last_id")
+        if layout:
+            # Spark splits large partitions and joins small ones, so the files follow the data's size, not its tasks.
+            order = filter(None, [*layout, self.dated_by, *self.sorted_by])
+            typed = typed.hint("rebalance", *layout).observe(written, *figures).sortWithinPartitions(*order)
         else:
-            typed.write.parquet(target.path)
+            typed = typed.observe(written, *figures)
+        typed.write.partitionBy(*layout).parquet(target.path)
         return written.get
 
     def register(self) -> None:
         """Show the current rows to SQL users, if the table has an SQL name.
 
-        All versions are partitions of the typed catalog table ``<name>_versions``. The name itself selects the current
-        ones and is switched in one statement, so SQL readers never see a mix either.
+        All versions are partitions of the typed catalog table ``<name>_versions``, which notes the last one that it
+        knows. The name itself selects the current ones and is switched in one statement, so SQL readers never see a
+        mix either.
         """
         if not self.sql_name:
             return
-        spark, folders = self.folder.spark, self.manifest().folders
-        history = identifier(f"{self.sql_name}_versions")
-        keys = ["version", "month"] if self.dated_by else ["version"]
+        spark, manifest = self.folder.spark, self.manifest()
+        history, keys = identifier(f"{self.sql_name}_versions"), ["version", *self._layout()]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {history} ({self.schema}) USING parquet "
-            f"PARTITIONED BY ({', '.join(f'{key} string' for key in keys)}) LOCATION {literal(self.folder.uri())}"
+            f"PARTITIONED BY ({self._key_schema()}) LOCATION {literal(self.folder.uri())}"
         )
-        partitions = [
-            [f"{key} = {literal(part.partition('=')[2])}" for key, part in zip(keys, folder.split("/"))]
-            for folder in folders
-        ]
-        if partitions:
-            additions = " ".join(f"PARTITION ({', '.join(partition)})" for partition in partitions)
-            spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {additions}")
-        path = " || '/' || ".join(f"'{key}=' || {key}" for key in keys)
-        is_current = f"{path} IN ({', '.join(map(literal, folders))})" if folders else "false"
+        known = int(dict(spark.sql(f"SHOW TBLPROPERTIES {history}").collect()).get("last_version", 0))
+        new = [_keys_of(folder) for folder in manifest.folders if int(_keys_of(folder)["version"]) > known]
+        if new:
+            specs = (", ".join(f"{key} = {literal(value)}" for key, value in partition.items()) for partition in new)
+            spark.sql(f"ALTER TABLE {history} ADD IF NOT EXISTS {' '.join(f'PARTITION ({spec})' for spec in specs)}")
+            spark.sql(f"ALTER TABLE {history} SET TBLPROPERTIES (last_version = {manifest.version})")
+        path = " || '/' || ".join(f"'{key}=' || string({key})" for key in keys)
+        is_current = f"{path} IN ({', '.join(map(literal, manifest.folders))})" if manifest.folders else "false"
         spark.sql(
             f"CREATE OR REPLACE VIEW {identifier(self.sql_name)} AS "
-            f"SELECT * EXCEPT ({', '.join(keys)}) FROM {history} WHERE {is_current}"
+            f"SELECT * EXCEPT ({', '.join(keys)}) FROM {history} WHERE {is_current} AND {self._month_follows_date()}"
         )
 
 
+def _without(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return splittable_join(stored, rows.select(*keys).distinct(), keys, "left_anti")
+
+
 def retired_folders(table: Folder) -> list[str]:
     """The paths in a table that hold only replaced rows; none if the folder is no table.
 
@@ -190,7 +258,7 @@ def retired_folders(table: Folder) -> list[str]:
     in_use = {folder.partition("/")[0] for folder in current}
     earlier = {f"{VERSION_PREFIX}{number}" for number in range(1, manifest.version)}
     for version in sorted(earlier.intersection(table.names())):
-        retired += _month_folders(version, table / version) if version in in_use else [version]
+        retired += _partition_folders(version, table / version) if version in in_use else [version]
     return [(table / name).path for name in retired if name not in current]
 
 

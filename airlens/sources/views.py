@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from airlens.functions.dates import WEEKDAYS
 from airlens.functions.decimals import LEVEL, MULTIPLE, PERCENT
 from airlens.sources.sql_text import identifier, literal
 from airlens.standards import SANITY_CAPS, SEVERITY_TIERS, WORST_TIER
@@ -61,6 +62,11 @@ REPORT_VIEWS = {
         FROM {{city_daily_aqi}} GROUP BY ALL ORDER BY avg_times_who_limit DESC NULLS LAST, city""",
 }
 
+WEEKDAY_ORDER = f"array_position(array({', '.join(map(literal, WEEKDAYS))}), day_of_week)"
+
+# Each lookup with the report that it searches and the order of its rows.
+LOOKUPS = {"monthly_series": ("monthly_trend", "month"), "weekday_series": ("weekday_pattern", WEEKDAY_ORDER)}
+
 
 def register_views(spark: SparkSession, database: str | None = None, tables: Mapping[str, str] | None = None) -> None:
     """Create or replace the six views in ``database``, or without one as temporary views of the session.
@@ -72,3 +78,18 @@ def register_views(spark: SparkSession, database: str | None = None, tables: Map
     kind = "VIEW" if database else "TEMPORARY VIEW"
     for name, query in REPORT_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE {kind} {relations[name]} AS {query.format_map(relations)}")
+
+
+def register_lookups(spark: SparkSession, database: str) -> None:
+    """Create or replace two table functions over the views of ``database``, as in ``monthly_series('delhi', 'pm25')``.
+
+    They return the report's rows for a city and a pollutant in any case. White space matters, and null finds nothing.
+    Spark looks for table functions in the current database only, so callers must ``USE`` it.
+    """
+    for name, (report, order) in LOOKUPS.items():
+        spark.sql(
+            f"CREATE OR REPLACE FUNCTION {identifier(f'{database}.{name}')}(wanted_city string, wanted_parameter string) "
+            f"RETURNS TABLE RETURN SELECT * FROM {identifier(f'{database}.{report}')} "
+            f"WHERE lower(city) = lower(wanted_city) AND lower(parameter) = lower(wanted_parameter) "
+            f"ORDER BY {order}, city"
+        )

@@ -1,6 +1,8 @@
 """The warehouse: stations, readings and limits as a star schema, with the tables that loads and upkeep need."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from airlens.sources.sql_text import identifier, literal
 from airlens.sources.versioned import VersionedTable
 from airlens.standards import DEFAULT_LIMITS, LIMIT_UNIT
 
+_BY_DATE = {"dated_by": "date", "sorted_by": ("parameter", "location_id")}
+
 
 def pollutant_thresholds(spark: SparkSession, limits: Mapping[str, tuple] = DEFAULT_LIMITS) -> DataFrame:
     """Threshold rows from a mapping of each pollutant to its (WHO, national) limits."""
@@ -26,17 +30,35 @@ class Warehouse:
         self.folder = folder
         self.database = database
         self.locations = self._core_table("locations", schemas.LOCATIONS)
-        self.measurements = self._core_table("measurements", schemas.MEASUREMENTS, dated_by="date", numbered_by="id")
+        self.measurements = self._core_table("measurements", schemas.MEASUREMENTS, numbered_by="id", **_BY_DATE)
         self.thresholds = self._core_table("pollutant_thresholds", schemas.POLLUTANT_THRESHOLDS)
         self.quarantine = VersionedTable(folder / "quarantine", schemas.QUARANTINED_LINES)
         self.refused_stations = VersionedTable(folder / "refused_stations", schemas.REFUSED_STATIONS)
-        self.archive = VersionedTable(folder / "archive", schemas.MEASUREMENTS, dated_by="date")
+        self.archive = VersionedTable(folder / "archive", schemas.MEASUREMENTS, **_BY_DATE)
+        self.retracted = VersionedTable(folder / "retracted", schemas.MEASUREMENTS)
+        self.refused_limits = VersionedTable(folder / "refused_limits", schemas.REFUSED_LIMITS)
         self.daily_means = VersionedTable(folder / "daily_means", schemas.STORED_DAILY_MEANS, dated_by="date")
 
-    def _core_table(self, name: str, schema: str, **layout: str) -> VersionedTable:
+    def _core_table(self, name: str, schema: str, **layout) -> VersionedTable:
         sql_name = f"{self.database}.{name}" if self.database else None
         return VersionedTable(self.folder / name, schema, sql_name=sql_name, **layout)
 
+    def all_readings(self, months: Collection[date] | None = None) -> DataFrame:
+        """The live and the archived readings, each once, also after an expiry that stopped halfway."""
+        archived = [month for month in self.archive.months() if months is None or month in months]
+        if not archived:
+            return self.measurements.read(months)
+        only_archived = self.archive.read(archived).join(self.measurements.read(archived), "id", "left_anti")
+        return self.measurements.read(months).unionByName(only_archived)
+
+    def in_sql(self) -> "Warehouse":
+        """The same tables in the database that the catalog has for this folder, or in a new one named after it."""
+        location = (self.folder / "database").uri()
+        known = (database.name for database in self.spark.catalog.listDatabases() if database.locationUri == location)
+        named = Warehouse(self.folder, next(known, f"airlens_{hashlib.sha256(location.encode()).hexdigest()[:12]}"))
+        named.create_tables()
+        return named
+
     def create_tables(self, limits: Mapping[str, tuple] = DEFAULT_LIMITS) -> None:
         """Create whatever is missing of the database, its typed tables and the seeded limits."""
         if self.database:

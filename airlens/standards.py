@@ -44,6 +44,9 @@ CITY_ALIASES = {"New Delhi": "Delhi"}
 
 LOOKBACK_DAYS = 180
 
+# A stream works off a backlog in micro-batches of files that hold about this many bytes.
+MICRO_BATCH_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class PullScope:

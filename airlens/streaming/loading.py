@@ -1,41 +1,54 @@
 """Continuous loading of staging files into the warehouse."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlens.jobs.load import Load
-from airlens.operators.staged import dedup_locations
 from airlens.schemas import LOCATIONS
 from airlens.session import concurrently
+from airlens.sources.file_order import number_records
 from airlens.sources.folders import Folder
-from airlens.sources.scratch import cached
-from airlens.sources.versioned import VersionedTable
+from airlens.sources.scratch import cached, scratch_freed
+from airlens.sources.versioned import VersionedTable, batch_number
 from airlens.sources.warehouse import Warehouse
 from airlens.streaming.runner import start_stream
 
+# Lines that carry no number get their batch's number times this, plus their place in the batch.
+_LINES_PER_BATCH = 10**12
+
 
 class WarehouseLoader:
     """Validates every arriving line, quarantines the invalid ones and stores the rest, stations before readings.
 
     A station is named by its valid line with the lowest ``line_no``, even if that line arrives last. The lowest line
-    so far is kept under ``state``, beside the checkpoint.
+    so far is kept under ``state``, beside the checkpoint. Files as ``ingest`` writes them are numbered as they arrive.
     """
 
     def __init__(self, state: Folder, warehouse: Warehouse):
         self._state = state
         self._warehouse = warehouse
-        self._first_lines = VersionedTable(state / "first_lines", f"{LOCATIONS}, line_no bigint")
+        self._first_lines = VersionedTable(
+            state / "first_lines", f"{LOCATIONS}, line_no bigint", bucketed_by="location_id"
+        )
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(lines, self._apply_batch, self._state, interval)
 
-    def _apply_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as lines:
+    def _apply_batch(self, lines: DataFrame, label: str) -> None:
+        with scratch_freed():
+            if "line_no" not in lines.columns:
+                earlier = batch_number(label) * _LINES_PER_BATCH
+                lines = number_records(lines, "line_no").withColumn("line_no", F.col("line_no") + earlier)
             load = Load(lines, self._warehouse, label)
-            concurrently(lines.sparkSession, load.quarantine, lambda: self._store_stations(load.valid, label))
+            concurrently(lines.sparkSession, load.quarantine, lambda: self._store_stations(load.stations, label))
             load.append_readings()
 
-    def _store_stations(self, valid: DataFrame, label: str) -> None:
-        known = self._first_lines.read()
-        self._first_lines.replace(dedup_locations(valid.select(*known.columns).unionByName(known)), label)
-        self._warehouse.locations.upsert(self._first_lines.read().drop("line_no"), ["location_id"], label)
+    def _store_stations(self, offered: DataFrame, label: str) -> None:
+        """Write only the stations that are new or have an earlier line. The state follows last, so a repeat sees them."""
+        known = self._first_lines.read().select("location_id", F.col("line_no").alias("known_line"))
+        is_earlier = F.col("known_line").isNull() | (F.col("line_no") < F.col("known_line"))
+        with cached(offered.join(known, "location_id", "left").where(is_earlier).drop("known_line")) as changed:
+            if changed.count():
+                self._warehouse.locations.upsert(changed.drop("line_no"), ["location_id"], label)
+                self._first_lines.upsert(changed, ["location_id"], label)

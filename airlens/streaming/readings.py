@@ -1,7 +1,5 @@
 """Streams over typed readings: city scores, breach alerts and silent stations."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,16 +21,18 @@ class _StationDays:
 
     def __init__(self, folder: Folder):
         schema = "location_id bigint, parameter string, start date, days bigint, known_days bigint"
-        self._sets = VersionedTable(folder, schema, dated_by="start")
+        self._sets = VersionedTable(folder, schema, dated_by="start", bucketed_by="location_id")
 
-    def add(self, readings: DataFrame, label: str, reach: int = 0) -> tuple[list[date], DataFrame]:
-        """Store a batch. Returns its dates, and the sets that cover everything up to ``reach`` days from them."""
+    def add(self, readings: DataFrame, label: str, reach: int = 0) -> DataFrame:
+        """Store a batch. Returns the sets that cover its stations up to ``reach`` days from its dates."""
         with cached(day_sets.pack_days(readings, STATION_SERIES)) as arrived:
             calendar = day_sets.unpack_days(day_sets.unite_days(arrived, []))
             dates = [day for (day,) in calendar.select("date").collect()]
             months = {day_sets.block_start(day, shift).replace(day=1) for day in dates for shift in (-reach, 0, reach)}
-            self._sets.replace(day_sets.add_days(self._sets.read(months), arrived, STATION_SERIES), label, months)
-        return dates, self._sets.read(months)
+            _, buckets = self._sets.partitions_of(arrived)
+            sets = day_sets.add_days(self._sets.read(months, buckets), arrived, STATION_SERIES)
+            self._sets.replace(sets, label, months, buckets)
+        return self._sets.read(months, buckets)
 
 
 class CityScores:
@@ -52,6 +52,7 @@ class CityScores:
             "city string, parameter string, date date, avg_value decimal(10,2), stations_reporting bigint, "
             "aqi_category string, breaches_who_limit int, total bigint, readings bigint",
             dated_by="date",
+            bucketed_by="city",
         )
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -59,16 +60,13 @@ class CityScores:
         return start_stream(believable, self._apply_batch, self._output, interval)
 
     def _apply_batch(self, readings: DataFrame, label: str) -> None:
-        dates, sets = self._reported_days.add(readings, label)
-        months = {day.replace(day=1) for day in dates}
         sums = [F.sum(name).alias(name) for name in ("total", "readings", "stations_reporting")]
-        means = (
-            self.scores.read(months)
-            .unionByName(self._increments(readings, sets), allowMissingColumns=True)
-            .groupBy(*CITY_DAY)
-            .agg(pooled_mean("total", "readings").alias("avg_value"), *sums)
-        )
-        self.scores.replace(daily.city_daily_aqi(means, self._thresholds), label, months)
+        with cached(self._increments(readings, self._reported_days.add(readings, label))) as increments:
+            touched = self.scores.partitions_of(increments)
+            if any(touched):
+                days = self.scores.read(*touched).unionByName(increments, allowMissingColumns=True).groupBy(*CITY_DAY)
+                means = days.agg(pooled_mean("total", "readings").alias("avg_value"), *sums)
+                self.scores.replace(daily.city_daily_aqi(means, self._thresholds), label, *touched)
 
     def _increments(self, readings: DataFrame, sets: DataFrame) -> DataFrame:
         """What a batch adds to the city-days: its readings, and the stations that it is the first to report."""
@@ -100,7 +98,7 @@ class BreachAlerts:
 
     def _apply_batch(self, high: DataFrame, label: str) -> None:
         due, raised = (day_sets.streak_ends(days, STATION_SERIES, self._run_days) for days in ("days", "known_days"))
-        _, sets = self._high_days.add(high, label, reach=self._run_days - 1)
+        sets = self._high_days.add(high, label, reach=self._run_days - 1)
         completed = day_sets.unpack_days(sets, day_sets.without(due, raised))
         self.alerts.append(daily.join_locations(completed, self._locations), label)
 

@@ -33,7 +33,7 @@ class _SeenReplies:
         """Yield each new reply once. They count as seen only after the block, so a repeated batch gets them again."""
         dated = batch.withColumn("fetched_on", utc_date(F.col("fetched_at")))
         with cached(dated.dropDuplicates(["response_id"])) as arrived:
-            new = arrived.join(self._ids.read(self._ids.months_of(arrived)), "response_id", "left_anti")
+            new = arrived.join(self._ids.read(*self._ids.partitions_of(arrived)), "response_id", "left_anti")
             yield new
             self._ids.append(new, label)
 
@@ -81,6 +81,7 @@ class LatestReadings:
             output / "current",
             "sensor_id bigint, date date, value double, fetched_at timestamp, response_id bigint, position int",
             dated_by="date",
+            bucketed_by="sensor_id",
         )
 
     def start(self, day_responses: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -88,8 +89,10 @@ class LatestReadings:
 
     def _apply_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch) as days:
-            months = self.current.months_of(days)
-            self.current.replace(replies.latest_days(days.unionByName(self.current.read(months))), label, months)
+            touched = self.current.partitions_of(days)
+            if any(touched):
+                stored = self.current.read(*touched)
+                self.current.replace(replies.latest_days(days.unionByName(stored)), label, *touched)
 
 
 class RequestHealth:

@@ -3,6 +3,9 @@
 After a stop, Spark offers the last unfinished micro-batch again. Every table change is labelled with its stream and
 batch, so the changes that were already made are skipped and the missing ones are made.
 
+A backlog is worked off in micro-batches of bounded size. Tables that are updated in place are split by month and by a
+hash of their key, and a batch rewrites only the parts in which it has rows.
+
 No stream has a watermark. Stations report weeks late and the service revises old days, and all of that must count.
 """
 
@@ -16,14 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from airlens.schemas import MEASUREMENTS
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import cached
-from airlens.sources.versioned import VersionedTable
+from airlens.sources.versioned import VersionedTable, batch_label
+from airlens.standards import MICRO_BATCH_BYTES
 
 log = logging.getLogger(__name__)
 
 
-def stream_measurements(inbox: Folder) -> DataFrame:
+def stream_measurements(inbox: Folder, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """Typed readings as their Parquet files arrive."""
-    return inbox.spark.readStream.schema(MEASUREMENTS).parquet(inbox.path, recursiveFileLookup=True)
+    reader = inbox.spark.readStream.schema(MEASUREMENTS).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
 def start_stream(
@@ -42,7 +47,7 @@ def start_stream(
 
     def apply_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        apply_batch(batch, f"{stream_id}-{batch_id}")
+        apply_batch(batch, batch_label(stream_id, batch_id))
         log.info("stored batch %d of the stream in %s", batch_id, state.path)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

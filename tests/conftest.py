@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
+        # Tests run thousands of tiny jobs, which gain nothing from the optimising compiler, checksums or markers.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     # A failed task gets a second attempt, as on a cluster.
     session = build_session("local[4,2]", settings)
@@ -30,14 +34,20 @@ def work(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")

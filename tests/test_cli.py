@@ -41,6 +41,11 @@ def test_a_working_day(spark, work, small_dir, capsys):
     by_sql, by_query = (bag(spark.read.parquet((work / name).path)) for name in ("by_sql", "by_query"))
     assert len(by_sql) == 2 and by_sql == by_query
 
+    assert "|2026-07|" in airlens(f"sql {warehouse} \"SELECT * FROM monthly_series('delhi', 'NO2')\"")
+    assert "|no2      |NULL     |0.500" in airlens(f"set-limits {warehouse} --limit no2 none 0.5")
+    with pytest.raises(SystemExit, match="edit refused"):
+        airlens(f"set-limits {warehouse} --limit no2 1 2 --limit no2 3 4")
+
     airlens("query row_counts --data @ --save @counts")
     counts = dict(listed(spark.read.parquet((work / "counts").path), "table_name", "row_count"))
     assert counts["station_catalog"] > counts["locations"] > 0

@@ -9,13 +9,14 @@ from unittest import mock
 import pytest
 
 from airlens import schemas
-from airlens.operators.replies import reported_days
+from airlens.operators.replies import listed_stations, parse_station_pages, reported_days
+from airlens.session import concurrently
 from airlens.sources.landing import Landing
-from airlens.sources.scratch import materialize, scratch_folder
+from airlens.sources.scratch import Workspace, materialize, scratch_folder, scratch_freed
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.staging import append_readings_csv, scan_readings_csv, scan_staged_lines
 from tests.crashes import crash_before_publishing
-from tests.rows import bag, day, line, listed, staged_lines
+from tests.rows import bag, day, frame, instant, line, listed, staged_lines
 
 HEADER = ",".join(schemas.STAGING_COLUMNS)
 
@@ -95,6 +96,38 @@ def test_daily_replies_are_read_as_the_service_spells_them(work, tmp_path):
     assert listed(reported_days(Landing(work).day_responses), "sensor_id", "date", "value") == [(7, day(0), 1.5)]
 
 
+def test_a_catalog_folder_may_mix_arrays_and_json_lines(work, tmp_path):
+    stations, folder = [{"id": number, "name": "[x]"} for number in range(1, 19)], tmp_path / "station_catalog"
+    folder.mkdir()
+    (folder / "a [1].json").write_text("\n" + json.dumps(stations[:10], indent=2))
+    (folder / "b.json").write_text("\n".join(map(json.dumps, stations[10:15])))
+    (folder / "c.json").write_text(json.dumps(stations[15:]))
+    assert sorted(listed(Landing(work).station_catalog, "entry_no", "id")) == [(n, n) for n in range(1, 19)]
+
+
+def test_text_after_a_page_spoils_it_and_an_odd_element_does_not(spark):
+    # The damaged bodies are made up for the test.
+    bodies = ['{"results":[{"id":1}]}] junk', '{"results":[{"id":2,"name":"é"},7,{"id":3}]}', '{"results":7}']
+    replies = frame(spark, schemas.STATION_RESPONSES, [(n, instant(0), 200, body) for n, body in enumerate(bodies)])
+    pages = parse_station_pages(replies)
+    assert listed(pages.orderBy("response_id"), "problem") == [("unreadable",), (None,), ("unreadable",)]
+    assert listed(listed_stations(pages), "position", "id", "name") == [(1, 2, "é"), (2, None, None), (3, 3, None)]
+
+
+def _is_stored(rows) -> bool:
+    return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+
+def test_scratch_tables_are_freed_when_their_block_ends_unless_kept(spark):
+    with Workspace(spark, "test") as work:
+        released, used, kept = work.table(spark.range(1)), work.table(spark.range(2)), work.keep(spark.range(3))
+        work.release(released)
+        assert not _is_stored(released) and _is_stored(used)
+    with scratch_freed():
+        (in_a_thread,) = concurrently(spark, lambda: materialize(spark.range(4)))
+    assert list(map(_is_stored, [used, in_a_thread, kept])) == [False, False, True]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     with mock.patch.object(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get):
         stored = materialize(spark.range(3))

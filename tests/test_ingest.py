@@ -1,6 +1,5 @@
 """Starting, stopping and resuming a pull, and the run from replies to ranking."""
 
-import logging
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -8,13 +7,15 @@ import pytest
 
 from airlens import schemas
 from airlens.jobs import ingest
-from airlens.jobs.end_to_end import responses_to_ranking
+from airlens.jobs.end_to_end import responses_to_ranking, roll_warehouse_forward
+from airlens.jobs.reporting import read_figures
+from airlens.jobs.upkeep import rebuild_daily_means
 from airlens.sources.staging import scan_readings_csv
 from airlens.sources.versioned import read_report
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import PullScope
 from tests.crashes import crash_before_publishing
-from tests.rows import UNIT, bag, day, day_reply, frame, instant, listed
+from tests.rows import UNIT, bag, day, day_reply, frame, instant, listed, locations, measurements
 
 SCOPE = PullScope(run_date=day(2), lookback_days=2)
 
@@ -60,12 +61,20 @@ def test_a_pull_resumes_by_station_and_then_adds_nothing(source, work):
     ]
 
 
-def test_a_trial_takes_every_sensor_and_reports_what_it_skipped(source, caplog):
-    with caplog.at_level(logging.INFO, "airlens"):
-        readings = ingest.trial_pull(source, SCOPE, "DELHI")
+def test_a_trial_takes_every_sensor_and_reports_all_that_it_skipped(spark, source, work):
+    dead = range(100, 149)
+    listings = frame(spark, schemas.SENSOR_LISTINGS, [(1, 1, instant(0), 200, n, ("o3", UNIT)) for n in dead])
+    failures = frame(spark, schemas.DAY_RESPONSES, [day_reply(n, n, 0, {}, status=500) for n in dead])
+    troubled = SimpleNamespace(
+        station_catalog=source.station_catalog,
+        sensor_listings=source.sensor_listings.union(listings),
+        day_responses=source.day_responses.union(failures),
+    )
+    readings = ingest.trial_pull(troubled, work, SCOPE, "DELHI")
     assert bag(readings, "parameter") == {("pm25",): 2, ("temperature",): 1}
-    assert "1 stations match 'DELHI'; the trial pulled 3 records" in caplog.text
-    assert "'subject_id': 12, 'last_status': 429" in caplog.text
+    assert read_figures(work) == {"matching_stations": 1, "records": 3, "skipped": 50}
+    assert dict(listed(read_report(work / "skipped"), "subject_id", "last_status")) == {12: 429} | dict.fromkeys(dead, 500)
+    assert bag(read_report(work / "first_records")) == bag(readings)
 
 
 def test_failed_requests_are_stored_apart(spark, source, work):
@@ -90,3 +99,33 @@ def test_a_restarted_run_skips_finished_stages_and_a_later_run_merges(source, wo
     ranking = responses_to_ranking(source, work / "runs", warehouse, replace(SCOPE, run_date=day(3)), merge=True)
     assert listed(ranking) == [("Delhi", 4, 100, 1), ("Pune", 1, 0, 1)]
     assert warehouse.measurements.read().count() == 4
+
+
+def test_a_wider_scope_on_the_same_date_is_a_new_run(source, work):
+    warehouse = Warehouse(work / "warehouse", "widened")
+    for cities, found in [(["Pune"], [("Pune",)]), (["Pune", "New Delhi"], [("Delhi",), ("Pune",)])]:
+        ranking = responses_to_ranking(source, work / "runs", warehouse, replace(SCOPE, cities=cities), merge=True)
+        assert listed(ranking, "city") == found
+
+
+def test_rolling_forward_survives_stops_and_a_moved_station_takes_its_history_along(spark, source, work):
+    warehouse = Warehouse(work / "warehouse", "rolled")
+    Warehouse(warehouse.folder).locations.append(locations(spark, {1: "Agra"}))
+    stored = [(1, "pm25", day(-40), 5), (1, "pm25", day(0), 6), (1, "pm25", day(0), 7), (1, "no2", day(1), 8)]
+    Warehouse(warehouse.folder).measurements.append(measurements(spark, stored))
+    rebuild_daily_means(warehouse)
+    for table in ("measurements", "archive", "daily_means"):
+        with crash_before_publishing(f"/{table}/"):
+            roll_warehouse_forward(source, work / "runs", warehouse, SCOPE)
+    for _ in range(2):
+        counts = roll_warehouse_forward(source, work / "runs", warehouse, SCOPE)
+        assert counts == {"stored": 4, "replaced": 2, "pulled": 3, "live": 4, "archived": 1}
+    levels = [("Delhi", -40, 5), ("Delhi", 0, 60), ("Delhi", 1, 8), ("Delhi", 2, 30), ("Pune", 1, 15)]
+    means = [(city, day(offset), level) for city, offset, level in levels]
+    assert sorted(listed(warehouse.daily_means.read(), "city", "date", "avg_value")) == means
+    assert sorted(listed(spark.table("rolled.city_daily_avg"), "city", "date", "avg_value")) == means[1:]
+    (run,) = (work / "runs").names()
+    assert bag(read_report(work / "runs" / run / "reports" / "failed_replies"), "status") == {(429,): 2, (503,): 1}
+
+    roll_warehouse_forward(source, work / "runs", warehouse, replace(SCOPE, run_date=day(3)))
+    assert sorted(listed(warehouse.daily_means.read(), "city", "date", "avg_value")) == sorted([*means, ("Delhi", day(3), 90)])

@@ -8,16 +8,18 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from airlens import schemas
 from airlens.jobs import upkeep
 from airlens.jobs.database_load import load_database
 from airlens.jobs.load import Load, LoadRefused, LoadReport
+from airlens.jobs.reporting import read_figures
 from airlens.operators import daily, staged
 from airlens.sources.database import Database
 from airlens.sources.versioned import read_report
-from airlens.sources.warehouse import Warehouse
+from airlens.sources.warehouse import Warehouse, pollutant_thresholds
 from airlens.standards import DEFAULT_LIMITS
 from tests.crashes import crash_before_publishing
-from tests.rows import bag, day, line, listed, measurements, staged_lines
+from tests.rows import bag, day, frame, line, listed, measurements, staged_lines
 
 FIRST_LINES = [
     line(1, 1, city="", date="01/05/2026"),
@@ -92,6 +94,28 @@ def test_new_ids_follow_the_stored_ones(spark, filled, line_numbers):
     assert sorted(listed(new, "id")) == [(highest + 1,), (highest + 2,)]
 
 
+@pytest.mark.parametrize("last_line", [5, 2**62])
+def test_an_id_does_not_depend_on_later_line_numbers(spark, work, last_line):
+    warehouse = Warehouse(work)
+    Load(staged_lines(spark, line(1), line(2, None), line(4, value=7.0), line(last_line)), warehouse, "a").run()
+    assert listed(warehouse.measurements.read().where("value = 7"), "id") == [(2,)]
+
+
+def test_a_load_reads_and_checks_its_lines_once(spark, filled):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lines = staged_lines(spark, line(1, 7), line(2, 8), line(3, None)).mapInArrow(counted, schemas.STAGED_READINGS)
+    load = Load(lines, filled, "second")
+    load.run()
+    assert load.report() == LoadReport(3, 1, 4, 6) and rows_read.value == 3
+    assert read_figures(filled.folder / "loads")["quarantined"] == 1
+
+
 @pytest.mark.parametrize("table", ["quarantine", "locations", "measurements"])
 def test_a_restart_does_only_what_is_missing(work, first_lines, table):
     with crash_before_publishing(f"/{table}/"):
@@ -165,6 +189,50 @@ def test_expiry_neither_loses_nor_doubles_after_a_stop(filled, table):
     assert bag(filled.measurements.read()) + bag(filled.archive.read()) == everything
 
 
+def test_archived_readings_stay_in_the_means_and_give_way_to_a_merge(spark, filled):
+    def means() -> list[tuple]:
+        return sorted(listed(filled.daily_means.read(), "date", "avg_value", "stations_reporting"))
+
+    upkeep.rebuild_daily_means(filled)
+    upkeep.expire_old_readings(filled, day(11), 10)
+    upkeep.append_and_refresh(staged_lines(spark, line(1, 2, value=50.0)), filled, "late")
+    assert means() == [(day(-1), 10, 1), (day(0), 30, 2)]
+    Load(staged_lines(spark, line(1, 1, value=70.0)), filled, "revised").run(merge=True)
+    upkeep.rebuild_daily_means(filled)
+    assert means() == [(day(-1), 10, 1), (day(0), 60, 2)]
+
+
+@pytest.mark.parametrize("table", ["measurements", "archive", "daily_means"])
+def test_a_retraction_takes_only_undisputed_faults_and_survives_a_stop(spark, filled, table):
+    everything = bag(filled.measurements.read())
+    upkeep.rebuild_daily_means(filled)
+    upkeep.expire_old_readings(filled, day(10), 10)
+    verdicts = [(1, True), (2, True), (2, True), (2, None), (3, True), (3, False), (4, None), (99, True)]
+    reviews = frame(spark, schemas.FAULT_REVIEWS, verdicts)
+    with crash_before_publishing(f"/{table}/"):
+        upkeep.retract_faulty_readings(filled, reviews)
+    assert upkeep.retract_faulty_readings(filled, reviews) == 0
+    after = versions(filled)
+    assert upkeep.retract_faulty_readings(filled, reviews) == 0 and versions(filled) == after
+    assert sorted(listed(filled.retracted.read(), "id")) == [(1,), (2,)]
+    assert bag(filled.all_readings()) + bag(filled.retracted.read()) == everything
+    assert listed(filled.daily_means.read(), "date", "avg_value") == [(day(0), 20)]
+
+
+def test_limits_change_under_their_key_and_outlast_later_loads(spark, filled):
+    filled.create_tables()
+    edit = pollutant_thresholds(spark, {"pm25": (5, None), "PM25": (1, 2)})
+    assert [upkeep.edit_limits(filled, edit, name) for name in ("first", "again")] == [True, False]
+    broken = pollutant_thresholds(spark, {"o3": (1, 1), "pm25": (1, 1), None: (1, 1)}).union(edit)
+    with pytest.raises(upkeep.EditRefused) as refusal:
+        upkeep.edit_limits(filled, broken, "broken")
+    assert refusal.value.keys == [None, "pm25"]
+    assert bag(filled.refused_limits.read()) == {("broken", None, "null_key"): 1, ("broken", "pm25", "duplicate"): 1}
+    Warehouse(filled.folder).create_tables()
+    limits = {name: (who, cpcb) for name, who, cpcb, _ in listed(filled.thresholds.read())}
+    assert limits == DEFAULT_LIMITS | {"pm25": (5, None), "PM25": (1, 2)} and filled.thresholds.manifest().version == 2
+
+
 def test_the_cap_audit_stores_kept_and_rejected_readings_apart(spark, filled, work):
     readings = measurements(spark, [(1, "o3", day(0), value) for value in (-1, 500, 501, None)])
     upkeep.audit_sanity_caps(readings, filled.locations.read(), work / "audit")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlens import schemas
+from airlens.jobs.reporting import read_figures
 from airlens.models import apportionment, clusters, faults, imputation, next_day, offsets
 from airlens.plans import models
 from airlens.plans.common_sql import DAILY, KEPT, SCORED
@@ -116,7 +117,7 @@ def test_fault_scores_ignore_later_verdicts(spark, awkward_dir, work):
     assert_same_figures(with_all, with_earlier, ["id"], "fault_score")
 
 
-def test_imputation_covers_every_gap_and_does_not_see_withheld_days(spark, data_dir):
+def test_imputation_covers_every_gap_and_does_not_see_withheld_days(spark, data_dir, work):
     result, snapshot = models.impute_missing_days(spark, data_dir), Snapshot(spark, data_dir)
     gaps = f"""WITH {STATION_DAYS},
         inner_dates AS (
@@ -126,7 +127,7 @@ def test_imputation_covers_every_gap_and_does_not_see_withheld_days(spark, data_
         LEFT JOIN station_days USING (location_id, parameter, date)"""
     assert_matches_sql(result.drop("estimate"), gaps, data_dir)
     assert np.isfinite(result.toPandas().estimate).all()
-    without = imputation.impute_missing_days(snapshot.measurements.where("day(date) <> 15"), snapshot.locations)
+    without = imputation.impute_missing_days(snapshot.measurements.where("day(date) <> 15"), snapshot.locations, work)
     assert_same_figures(result, without, schemas.STATION_DAY, "estimate")
 
 
@@ -196,10 +197,37 @@ def test_apportionment_recovers_planted_shares(spark, work):
     found = apportionment.source_apportionment(frame(spark, DAILY_MEANS, rows), work).toPandas()
     assert found.set_index(["city", "source"]).pm25_share.to_dict() == pytest.approx(expected, abs=0.08)
     assert found.unexplained.max() < 0.1
-    assert read_report(work).count() == 4
-
-
-def test_every_city_gets_shares_that_add_up(spark, data_dir):
+    assert read_report(work).count() == 4 and read_figures(work)["converged"]
+
+
+def test_no_shares_are_given_where_the_pollutants_cannot_separate_the_sources(spark, work):
+    measured = {
+        "All": CORE_PARAMETERS,
+        "Coarse": ["pm10", "no2", "so2", "o3"],
+        "Fine": ["pm25"],
+        "Gases": ["no2", "so2", "co", "o3"],
+        "Ozone": ["o3"],
+    }
+    rows = [(city, name, day(n), exact(10 + n)) for city, names in measured.items() for name in names for n in range(3)]
+    found = apportionment.source_apportionment(frame(spark, DAILY_MEANS, rows), work)
+    given = found.groupBy("city", "pollutants").agg(*map(F.count, ["source", "share", "pm25_share", "reason"]))
+    assert sorted(listed(given)) == [
+        ("All", 6, 4, 4, 4, 0),
+        ("Coarse", 4, 4, 4, 0, 0),
+        ("Fine", 1, 4, 0, 0, 4),
+        ("Gases", 4, 4, 0, 0, 4),
+        ("Ozone", 1, 4, 0, 0, 4),
+    ]
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, caplog):
+    days = spark.range(20).select(*(F.rand(seed).alias(name) for seed, name in enumerate(CORE_PARAMETERS)))
+    assert not apportionment.fit_source_profiles(days, max_passes=2)[1]["converged"]
+    assert "not converged after 2 passes" in caplog.text
+
+
+def test_a_city_gets_shares_that_add_up_or_a_reason(spark, data_dir):
     found = models.source_apportionment(spark, data_dir).toPandas()
-    assert found.share.between(0, 1).all() and set(found.groupby("city").size()) == {4}
-    assert found.groupby("city").share.sum().to_numpy() == pytest.approx(1)
+    assert set(found.groupby("city").size()) == {4} and (found.share.isna() == found.reason.notna()).all()
+    given = found.dropna(subset="share")
+    assert given.share.between(0, 1).all() and given.groupby("city").share.sum().to_numpy() == pytest.approx(1)

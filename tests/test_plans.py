@@ -1,16 +1,21 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.decimals import thousandths
+from airlens.jobs import upkeep
 from airlens.operators import daily, ordering, sketches, staged, station_health
+from airlens.operators.quality import review_sample
 from airlens.plans import quality, reports
 from airlens.sources.scratch import materialize
-from tests.rows import day
+from airlens.sources.versioned import VersionedTable
+from airlens.sources.warehouse import Warehouse
+from tests.rows import day, line, locations, measurements, staged_lines
 
 
 def plan_of(rows: DataFrame, capsys, mode: str = "formatted") -> str:
@@ -35,6 +40,40 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, capsys, query)
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, small_dir), capsys, "simple"))
 
 
+@pytest.mark.parametrize("query", [reports.monthly_series, reports.weekday_series, reports.slice_city_parameter])
+def test_one_citys_stations_are_chosen_below_the_first_aggregate(spark, small_dir, capsys, query):
+    plan = plan_of(query(spark, small_dir), capsys, "simple")
+    assert re.search(r"HashAggregate\(keys=\[location_id[^\n]*partial_sum.*BroadcastHashJoin [^\n]*LeftSemi", plan, re.DOTALL)
+
+
+@pytest.fixture
+def three_months(spark, work) -> Warehouse:
+    warehouse = Warehouse(work)
+    warehouse.locations.append(locations(spark, {1: "Mumbai"}))
+    warehouse.measurements.append(measurements(spark, [(1, "pm25", day(offset), 1) for offset in (-1, 0, 1, 31)]))
+    return warehouse
+
+
+def test_a_read_of_one_day_lists_one_month(spark, three_months):
+    def files_read(rows: DataFrame) -> int:
+        assert len(rows.collect()) == 1
+        return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+    database = three_months.in_sql().database
+    assert files_read(three_months.measurements.read().where(F.col("date") == day(0))) == 1
+    assert files_read(spark.sql(f"SELECT * FROM {database}.measurements WHERE date = '{day(0)}'")) == 1
+    drilldown = quality.outlier_drilldown(spark, three_months.folder.path)
+    assert sum("month=" in name for name in drilldown.inputFiles()) == 1
+
+
+def test_a_refresh_pushes_its_dates_into_the_scan(spark, three_months, capsys):
+    upkeep.rebuild_daily_means(three_months)
+    with mock.patch.object(VersionedTable, "replace") as replace:
+        upkeep.append_and_refresh(staged_lines(spark, line(1)), three_months, "late")
+    plan = plan_of(replace.call_args.args[0], capsys)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date,2026-05-01\), LessThanOrEqual\(date,2026-05-01", plan)
+
+
 @pytest.fixture(scope="module")
 def crowded(spark) -> tuple[DataFrame, DataFrame]:
     """Readings and stations in a session that treats them as too large to broadcast, and 16 kB as a large partition.
@@ -93,3 +132,11 @@ def test_a_hot_group_is_split_while_its_median_is_taken(crowded, capsys):
     values = crowded[0].withColumn("value", thousandths("value"))
     medians = ordering.doubled_median(values, ["location_id"], "value", F.lit(1), "doubled")
     assert "location_id" in split_joins(medians, capsys)
+
+
+def test_a_sample_shuffles_single_readings_only_once(crowded, capsys):
+    readings, stations = crowded
+    with mock.patch("airlens.operators.quality.materialize", lambda rows: rows):
+        plan = plan_of(review_sample(readings.withColumn("id", F.col("location_id")), stations), capsys, "simple")
+    assert len(re.findall(r"FileScan parquet \[[^\]]*parameter", plan)) == 2
+    assert re.search(r"HashAggregate\(keys=\[location_id[^\n]*partial_count", plan)

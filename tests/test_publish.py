@@ -9,7 +9,7 @@ from airlens.jobs.reporting import ReconciliationError
 from airlens.plans import reports, reports_sql
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.sql_text import parquet_relation
-from airlens.sources.views import BASE_TABLES, REPORT_VIEWS, register_views
+from airlens.sources.views import BASE_TABLES, REPORT_VIEWS, register_lookups, register_views
 from airlens.sources.warehouse import Warehouse, pollutant_thresholds
 from tests.comparison import assert_matches_sql
 from tests.crashes import crash_before_publishing
@@ -41,6 +41,30 @@ def test_views_follow_later_loads_and_new_limits_in_any_session(spark, work):
     assert ranking() == [("Delhi", 12)]
 
 
+def test_lookups_ignore_case_only_and_follow_later_loads(spark, work):
+    warehouse, analyst = Warehouse(work, "looked_up"), spark.newSession()
+    warehouse.create_tables()
+    for _ in range(2):
+        register_views(spark, "looked_up")
+        register_lookups(spark, "looked_up")
+    cities = ["Délhi", "DÉLHI", "Délhi "]
+    Load(staged_lines(spark, *(line(n, n, city=city) for n, city in enumerate(cities))), warehouse, "first").run()
+    analyst.sql("USE looked_up")
+    months = analyst.sql("SELECT * FROM monthly_series('délhi', 'PM25')")
+    assert listed(months) == [(city, "pm25", "2026-05", 1, 1, 0, 1) for city in ("DÉLHI", "Délhi")]
+    weekdays = analyst.sql("SELECT * FROM weekday_series('délhi ', 'pm25')")
+    assert listed(weekdays) == [("Délhi ", "pm25", "Friday", "Weekday", 1)]
+
+
+def test_views_can_be_published_from_a_folder_that_holds_a_warehouse(spark, work):
+    warehouse = Warehouse(work / "warehouse", "in_place")
+    warehouse.create_tables()
+    Load(staged_lines(spark, line(1, value=30.0)), warehouse, "first").run()
+    assert ("city_daily_avg", 1, 30) in listed(reports.publish_report_views(spark, work.path))
+    Load(staged_lines(spark, line(1, 2, value=60.0)), warehouse, "second").run()
+    assert listed(spark.table("city_daily_avg"), "avg_value") == [(45,)]
+
+
 def test_extracts_replace_the_earlier_ones_together_or_not_at_all(spark, work):
     def publish_level(level: int) -> dict:
         readings = measurements(spark, [(1, "pm25", day(0), level)])

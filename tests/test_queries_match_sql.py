@@ -7,6 +7,8 @@ from airlens.plans import (
     ingestion_sql,
     loading,
     loading_sql,
+    maintenance,
+    maintenance_sql,
     quality,
     quality_sql,
     reports,
@@ -21,6 +23,7 @@ from tests.comparison import assert_matches_sql
 STATEMENTS = {
     ingestion: ingestion_sql,
     loading: loading_sql,
+    maintenance: maintenance_sql,
     quality: quality_sql,
     reports: reports_sql,
     streams: streams_sql,

@@ -11,7 +11,7 @@ from airlens import schemas
 from airlens.operators.day_sets import block_start
 from airlens.sources.folders import Folder
 from airlens.sources.landing import json_writer, stream_day_responses
-from airlens.sources.staging import csv_writer, stream_staged_lines
+from airlens.sources.staging import append_readings_csv, csv_writer, stream_staged_lines
 from airlens.sources.warehouse import Warehouse, pollutant_thresholds
 from airlens.streaming.loading import WarehouseLoader
 from airlens.streaming.readings import BreachAlerts, CityScores, StationWatch
@@ -36,7 +36,7 @@ class Inbox:
 
     def lines(self, *lines: tuple) -> DataFrame:
         csv_writer(staged_lines(self.folder.spark, *lines)).save(self._new_path())
-        return stream_staged_lines(self.folder)
+        return stream_staged_lines(self.folder, numbered=True)
 
     def readings(self, *readings: tuple) -> DataFrame:
         measurements(self.folder.spark, readings).write.parquet(self._new_path())
@@ -141,3 +141,29 @@ def test_a_late_reading_never_moves_the_last_date_back(spark, work, inbox):
     run(job, late, crash_at="last_dates")
     states = job.states(locations(spark, dict.fromkeys([1, 2, 3, 4], "Pune"))).orderBy("location_id")
     assert listed(states, "days_silent", "state") == [(0, "active"), (7, "active"), (8, "silent"), (None, "never")]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_that_leave_most_files_alone(work, inbox):
+    job = LatestReadings(work / "out")
+    for sensors in (range(20), range(20, 40), range(40, 60)):
+        inbox.replies(*(day_reply(n, n, 0, {day(-1): 1.0, day(0): 1.0}) for n in sensors))
+    query = job.start(stream_day_responses(inbox.folder, batch_bytes=8000))
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3 and len(job.current.manifest().labels) == 1
+    assert bag(job.current.read(), "value") == {(1,): 120}
+
+    before = set(job.current.read().inputFiles())
+    run(job, inbox.replies(day_reply(99, 7, 1, {day(-1): 2.0, day(0): 2.0})))
+    assert len(before) == 16 and len(before - set(job.current.read().inputFiles())) == 2
+    assert bag(job.current.read(), "value") == {(1,): 118, (2,): 2}
+
+
+def test_the_loader_reads_what_a_pull_stages_and_rewrites_no_known_station(spark, work):
+    warehouse = Warehouse(work / "warehouse")
+    job = WarehouseLoader(work / "state", warehouse)
+    for name in ("First", "Later"):
+        append_readings_csv(staged_lines(spark, line(0, location_name=name), line(0), line(0, None)), work / "staging")
+        run(job, stream_staged_lines(work / "staging"), crash_at="measurements")
+    assert listed(warehouse.locations.read()) == [(1, "First", "Pune")] and warehouse.locations.manifest().version == 1
+    assert sorted(listed(warehouse.measurements.read(), "id")) == [(1,), (2,), (3,), (4,)]
+    assert sorted(listed(warehouse.quarantine.read(), "line_no")) == [(3,), (10**12 + 3,)]

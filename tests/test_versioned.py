@@ -3,7 +3,7 @@
 import pytest
 from pyspark import TaskContext
 
-from airlens.sources.versioned import VersionedTable, retired_folders
+from airlens.sources.versioned import VersionedTable, batch_label, retired_folders
 from tests.crashes import crash_before_publishing
 from tests.rows import day, frame, listed
 
@@ -81,3 +81,19 @@ def test_compaction_keeps_the_rows_and_retires_the_earlier_versions(spark, table
     assert notes(table) == "abcd"
     assert len(table.read().inputFiles()) == 2
     assert retired(table) == ["version=1", "version=2"]
+
+
+def test_files_are_sorted_and_do_not_grow_with_the_input_tasks(spark, work):
+    for tasks in (1, 12):
+        table = VersionedTable(work / f"from-{tasks}", SCHEMA, dated_by="date", sorted_by=["id"])
+        table.append(spark.range(600, 0, -1, tasks).selectExpr("id", "DATE '2026-04-01' + int(id % 61) AS date", "'' note"))
+        assert len(table.read().inputFiles()) == 2
+        april = listed(table.read(ALL_OF_APRIL), "date", "id")
+        assert april == sorted(april)
+
+
+def test_only_the_last_batch_of_each_stream_is_remembered(spark, table):
+    for label in (batch_label("a", 0), "load", batch_label("ab", 0), batch_label("a", 1), batch_label("a", 1)):
+        table.append(frame(spark, SCHEMA, [(10, JUNE, "d")]), label)
+    assert notes(table) == "abcdddd"
+    assert table.manifest().labels == ["load", batch_label("ab", 0), batch_label("a", 1)]
