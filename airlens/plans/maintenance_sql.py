@@ -32,9 +32,9 @@ faults AS (
     SELECT measurement_id FROM fault_reviews WHERE is_fault
     EXCEPT SELECT measurement_id FROM fault_reviews WHERE NOT is_fault),
 marked AS (
-    SELECT city, parameter, date, id IN (SELECT * FROM faults) AS goes, if(value <= {CAP}, value, NULL) AS counted,
+    SELECT city, parameter, date, measurement_id IS NOT NULL AS goes, if(value <= {CAP}, value, NULL) AS counted,
            if(goes, NULL, counted) AS stays
-    FROM placed),
+    FROM placed LEFT JOIN faults ON id = measurement_id),
 restated AS (
     SELECT city, parameter, date, {tally("goes")} AS retracted, {mean("counted")} AS avg_before,
            {mean("stays")} AS avg_after
