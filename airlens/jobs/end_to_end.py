@@ -103,7 +103,8 @@ def roll_warehouse_forward(source: PullSource, runs: Folder, warehouse: Warehous
     def archive() -> dict:
         upkeep.expire_old_readings(warehouse, scope.run_date, scope.lookback_days)
         held = _counts(live=warehouse.measurements.read(), archived=warehouse.archive.read())
-        reconcile(expected=before["stored"] - before["replaced"] + before["pulled"], live_or_archived=sum(held.values()))
+        expected = before["stored"] - before["replaced"] + before["pulled"]
+        reconcile(expected=expected, live_or_archived=sum(held.values()))
         return held
 
     def renew_means() -> None:

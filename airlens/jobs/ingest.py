@@ -93,7 +93,9 @@ def ingest_readings(source: PullSource, staging: Folder, reports: Folder, scope:
         lambda: materialize(stations.target_stations(source.station_catalog, scope.cities)),
         lambda: _parsed(staging.spark, source),
     )
-    pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging))) if staging.exists() else targets
+    pending = targets
+    if staging.exists():
+        pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging)))
     sensors = materialize(pull.wanted_sensors(pending, listings, scope.parameters))
     appended, target_count, pending_count, skipped = concurrently(
         staging.spark,

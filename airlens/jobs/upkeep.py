@@ -76,7 +76,7 @@ def _city_days_of(readings: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def _on_dates(day_numbers: dict[date, int]) -> Column:
-    """A range that reaches the scan, and the exact days. A bound inside the calendar gap would shift on its way there."""
+    """A range that reaches the scan, and the exact days. A bound inside the calendar gap would shift there."""
     first, last = min(day_numbers, default=date.max), max(day_numbers, default=date.min)
     before, after = _CALENDAR_GAP
     span = (before if before < first < after else first), (after if before < last < after else last)
@@ -117,10 +117,10 @@ def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int
 
 
 def retract_faulty_readings(warehouse: Warehouse, reviews: DataFrame) -> int:
-    """Move the readings that reviews call a fault, and none calls sound, to ``retracted``. Returns how many are new there.
+    """Move the readings that reviews call a fault, and none calls sound, to ``retracted``.
 
     That table is written first and skips ids that it holds, so a stop neither loses nor doubles a reading. Only the
-    months concerned are rewritten, in the archive too. Stored daily means follow.
+    months concerned are rewritten, in the archive too. Stored daily means follow. Returns how many are newly retracted.
     """
     verdicts = reviews.groupBy(F.col("measurement_id").alias("id")).agg(F.bool_and("is_fault").alias("is_fault"))
     faulty = materialize(warehouse.all_readings().join(verdicts.where("is_fault"), "id", "left_semi"))

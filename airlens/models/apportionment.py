@@ -78,7 +78,8 @@ def _refit(days: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, float]:
         for batch in batches:
             blends, levels, weights, misses = blend(batch)
             gram = np.einsum("ns,nt,np->stp", blends, blends, weights)
-            sums = np.concatenate([gram.ravel(), (blends.T @ (weights * levels)).ravel(), [np.sum(weights * misses**2)]])
+            moments = blends.T @ (weights * levels)
+            sums = np.concatenate([gram.ravel(), moments.ravel(), [np.sum(weights * misses**2)]])
             yield pd.DataFrame({"entry": np.arange(len(sums)), "sum": sums})
 
     sums = np.zeros((sources + 1) * profiles.size + 1)

@@ -129,7 +129,8 @@ def cap_impact(
 
 def restated_days(retracted: DataFrame, remaining: DataFrame, locations: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The city-days that lost readings to a retraction, with both means and whether a WHO breach is withdrawn."""
-    readings = retracted.withColumn("gone", F.lit(1)).unionByName(apply_sanity_caps(remaining), allowMissingColumns=True)
+    gone = retracted.withColumn("gone", F.lit(1))
+    readings = gone.unionByName(apply_sanity_caps(remaining), allowMissingColumns=True)
     believable = readings.withColumn("value", F.when(within_cap(), F.col("value")))
     marked = believable.withColumn("lost", F.when(F.col("gone") == 1, thousandths("value")))
     weeks = station_weeks(marked, gone=("sum", "gone"), lost=("sum", "lost"), fewer=("count", "lost"), **READING_SUMS)

@@ -188,7 +188,7 @@ def measured_limits(measurements: DataFrame, locations: DataFrame, thresholds: D
 
 
 def limit_changes(daily: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each row of the thresholds ``after`` an edit, with its scored days, its breaches then and now, and changed tiers."""
+    """Each threshold row ``after`` an edit, with its scored days, its breaches then and now, and changed tiers."""
     earlier = before.select("parameter", F.struct("who_limit", "cpcb_limit").alias("old"))
     level, old = F.col("avg_value"), F.col("old")
     changes_tier = scoring.aqi_category(level, old["cpcb_limit"]) != scoring.aqi_category(level, F.col("cpcb_limit"))

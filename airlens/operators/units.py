@@ -42,14 +42,15 @@ def convert_units(measurements: DataFrame) -> DataFrame:
 
 
 def unit_converted_daily_avg(measurements: DataFrame, locations: DataFrame) -> DataFrame:
-    """Daily city means of the ``readings`` that are believable once converted, of which some needed to be ``converted``.
+    """Daily city means of the ``readings`` that are believable in µg/m³, of which some had to be ``converted``.
 
     ``unconvertible`` counts the readings left out for their unit. A day that has only those gets a null mean.
     """
     converted = convert_units(measurements.where(F.col("value").isNotNull()))
     lacks_factor = F.col("was_converted").isNull()
     counted = converted.where(within_cap() | lacks_factor).withColumn("left_out", lacks_factor.cast("int"))
-    weeks = station_weeks(counted, left_out=("sum", "left_out"), **READING_SUMS, converted=("count_if", "was_converted"))
+    tallies = {"left_out": ("sum", "left_out"), "converted": ("count_if", "was_converted")}
+    weeks = station_weeks(counted, **tallies, **READING_SUMS)
     days = city_days(weeks, locations, unconvertible=("sum", "left_out"), **POOLED_SUMS, converted=("sum", "converted"))
     mean = mean_level("total", "readings").alias("avg_value")
     return days.select(*CITY_DAY, mean, "readings", "converted", "unconvertible")

@@ -71,7 +71,7 @@ def retract_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_warehouse_forward(spark: SparkSession, data_dir: str, *, scope: PullScope = DEFAULT_SCOPE) -> DataFrame:
-    """Ingest, merge, archive and renew the reports; the scored daily means of the lookback with their earlier values."""
+    """Ingest, merge, archive and renew the reports; the scored daily means of the lookback, now and before."""
     snapshot, work = Snapshot(spark, data_dir), scratch_folder(spark, "update")
     warehouse, landing = concurrently(
         spark, lambda: published_copy(snapshot, work), lambda: land_pull_inputs(snapshot, work)

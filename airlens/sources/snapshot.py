@@ -54,8 +54,9 @@ class Snapshot:
         if name == "staged_readings" and staging.exists():
             return scan_staged_lines(staging)
         warehouse = self._warehouse_of(name)
-        table = Warehouse(warehouse).measurements if name == "measurements" else VersionedTable(warehouse / name, schema)
-        return table.read(months)
+        if name == "measurements":
+            return Warehouse(warehouse).measurements.read(months)
+        return VersionedTable(warehouse / name, schema).read()
 
     @cached_property
     def station_responses(self) -> DataFrame:

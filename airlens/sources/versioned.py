@@ -153,7 +153,7 @@ class VersionedTable:
         return self.replace(_without(self.read(*touched), rows, keys).unionByName(rows), label, *touched)
 
     def delete(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
-        """Take out the stored rows with the keys of the given ones. Nothing is written if their partitions are empty."""
+        """Take out the stored rows with the same keys. Nothing is written if their partitions are empty."""
         if folders := self.manifest().folders:
             touched = self.partitions_of(rows)
             if any(_lies_in(folder, *touched) for folder in folders):

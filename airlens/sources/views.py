@@ -88,8 +88,9 @@ def register_lookups(spark: SparkSession, database: str) -> None:
     """
     for name, (report, order) in LOOKUPS.items():
         spark.sql(
-            f"CREATE OR REPLACE FUNCTION {identifier(f'{database}.{name}')}(wanted_city string, wanted_parameter string) "
-            f"RETURNS TABLE RETURN SELECT * FROM {identifier(f'{database}.{report}')} "
-            f"WHERE lower(city) = lower(wanted_city) AND lower(parameter) = lower(wanted_parameter) "
+            f"CREATE OR REPLACE FUNCTION {identifier(f'{database}.{name}')}"
+            "(wanted_city string, wanted_parameter string) RETURNS TABLE "
+            f"RETURN SELECT * FROM {identifier(f'{database}.{report}')} "
+            "WHERE lower(city) = lower(wanted_city) AND lower(parameter) = lower(wanted_parameter) "
             f"ORDER BY {order}, city"
         )

@@ -45,7 +45,7 @@ class WarehouseLoader:
             load.append_readings()
 
     def _store_stations(self, offered: DataFrame, label: str) -> None:
-        """Write only the stations that are new or have an earlier line. The state follows last, so a repeat sees them."""
+        """Write only stations that are new or have an earlier line. The state goes last, so a repeat finds them."""
         known = self._first_lines.read().select("location_id", F.col("line_no").alias("known_line"))
         is_earlier = F.col("known_line").isNull() | (F.col("line_no") < F.col("known_line"))
         with cached(offered.join(known, "location_id", "left").where(is_earlier).drop("known_line")) as changed:

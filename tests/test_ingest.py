@@ -73,7 +73,8 @@ def test_a_trial_takes_every_sensor_and_reports_all_that_it_skipped(spark, sourc
     readings = ingest.trial_pull(troubled, work, SCOPE, "DELHI")
     assert bag(readings, "parameter") == {("pm25",): 2, ("temperature",): 1}
     assert read_figures(work) == {"matching_stations": 1, "records": 3, "skipped": 50}
-    assert dict(listed(read_report(work / "skipped"), "subject_id", "last_status")) == {12: 429} | dict.fromkeys(dead, 500)
+    skipped = listed(read_report(work / "skipped"), "subject_id", "last_status")
+    assert dict(skipped) == {12: 429} | dict.fromkeys(dead, 500)
     assert bag(read_report(work / "first_records")) == bag(readings)
 
 
@@ -128,4 +129,5 @@ def test_rolling_forward_survives_stops_and_a_moved_station_takes_its_history_al
     assert bag(read_report(work / "runs" / run / "reports" / "failed_replies"), "status") == {(429,): 2, (503,): 1}
 
     roll_warehouse_forward(source, work / "runs", warehouse, replace(SCOPE, run_date=day(3)))
-    assert sorted(listed(warehouse.daily_means.read(), "city", "date", "avg_value")) == sorted([*means, ("Delhi", day(3), 90)])
+    renewed = listed(warehouse.daily_means.read(), "city", "date", "avg_value")
+    assert sorted(renewed) == sorted([*means, ("Delhi", day(3), 90)])

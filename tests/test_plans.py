@@ -43,7 +43,7 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, capsys, query)
 @pytest.mark.parametrize("query", [reports.monthly_series, reports.weekday_series, reports.slice_city_parameter])
 def test_one_citys_stations_are_chosen_below_the_first_aggregate(spark, small_dir, capsys, query):
     plan = plan_of(query(spark, small_dir), capsys, "simple")
-    assert re.search(r"HashAggregate\(keys=\[location_id[^\n]*partial_sum.*BroadcastHashJoin [^\n]*LeftSemi", plan, re.DOTALL)
+    assert re.search(r"(?s)HashAggregate\(keys=\[location_id[^\n]*partial_sum.*BroadcastHashJoin [^\n]*LeftSemi", plan)
 
 
 @pytest.fixture

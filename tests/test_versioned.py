@@ -86,7 +86,8 @@ def test_compaction_keeps_the_rows_and_retires_the_earlier_versions(spark, table
 def test_files_are_sorted_and_do_not_grow_with_the_input_tasks(spark, work):
     for tasks in (1, 12):
         table = VersionedTable(work / f"from-{tasks}", SCHEMA, dated_by="date", sorted_by=["id"])
-        table.append(spark.range(600, 0, -1, tasks).selectExpr("id", "DATE '2026-04-01' + int(id % 61) AS date", "'' note"))
+        ids = spark.range(600, 0, -1, tasks)
+        table.append(ids.selectExpr("id", "DATE '2026-04-01' + int(id % 61) AS date", "'' note"))
         assert len(table.read().inputFiles()) == 2
         april = listed(table.read(ALL_OF_APRIL), "date", "id")
         assert april == sorted(april)

@@ -121,7 +121,7 @@ def test_the_staged_profile_counts_invalid_lines_but_no_blank_items(spark):
 
 def test_staged_and_stored_days_are_equal_only_with_the_same_repeats(spark):
     offered = [(0, 1.0004), (0, None), (1, 2.0), (1, 2.0), (2, 3.0)]
-    lines = staged_lines(spark, *(line(n, date=str(day(offset)), value=value) for n, (offset, value) in enumerate(offered)))
+    lines = staged_lines(spark, *(line(n, date=str(day(at)), value=value) for n, (at, value) in enumerate(offered)))
     stored = measurements(spark, [*series(1, "pm25", 1, 2, None, 4, 5), (1, "pm25", day(0), None), *series(1, "o3", 1)])
     assert rows_of(staged.reconcile_staged_stored(staged.valid_lines(lines), stored)) == [(1, "pm25", 1, 2, 1, 1)]
 
@@ -237,7 +237,8 @@ def test_the_earlier_month_wins_a_tie_for_best_or_worst(spark, limits):
 
 def test_monthly_ranks_share_ties_and_ignore_null_and_zero_limits(spark, limits):
     levels = [("A", DECEMBER, 20), ("B", DECEMBER, 20), ("C", DECEMBER, 10), ("C", JANUARY, 30), ("A", MARCH, 5)]
-    days = [(city, "pm25", when, level) for city, when, level in levels] + [("A", "co", JANUARY, 9), ("B", "o3", MARCH, 9)]
+    days = [(city, "pm25", when, level) for city, when, level in levels]
+    days += [("A", "co", JANUARY, 9), ("B", "o3", MARCH, 9)]
     assert rows_of(trends.monthly_city_ranks(daily.city_daily_aqi(means(spark, *days), limits))) == [
         ("A", "2025-12", 2, 1, None),
         ("A", "2026-03", 0.5, 1, None),
@@ -248,8 +249,8 @@ def test_monthly_ranks_share_ties_and_ignore_null_and_zero_limits(spark, limits)
 
 
 def test_an_episode_ends_at_the_limit_or_at_a_missing_day(spark, limits):
-    aqi = daily.city_daily_aqi(means(spark, *series("A", "pm25", 11, 30, 30, 10, 12, None, 13), *series("A", "o3", 99)), limits)
-    assert rows_of(trends.breach_episodes(aqi).drop("city", "parameter")) == [
+    days = means(spark, *series("A", "pm25", 11, 30, 30, 10, 12, None, 13), *series("A", "o3", 99))
+    assert rows_of(trends.breach_episodes(daily.city_daily_aqi(days, limits)).drop("city", "parameter")) == [
         (day(0), day(2), 3, 30, day(1)),
         (day(4), day(4), 1, 12, day(4)),
         (day(6), day(6), 1, 13, day(6)),
@@ -257,7 +258,8 @@ def test_an_episode_ends_at_the_limit_or_at_a_missing_day(spark, limits):
 
 
 def test_the_weekend_effect_needs_two_days_a_side_and_some_variation(spark):
-    days = means(spark, *series("A", "no2", 10, 1, 7, 18), *series("B", "no2", 2, 1, 1, 2), *series("C", "no2", 1, 2, 3))
+    levels = {"A": (10, 1, 7, 18), "B": (2, 1, 1, 2), "C": (1, 2, 3)}
+    days = means(spark, *(row for city, own in levels.items() for row in series(city, "no2", *own)))
     assert rows_of(causes.weekend_effect(days)) == [
         ("A", "no2", 2, 2, 14, 4, pytest.approx(10 / math.sqrt(32 / 2 + 18 / 2))),
         ("B", "no2", 2, 2, 2, 1, None),
@@ -296,7 +298,8 @@ def test_the_tracer_regression_tells_collinear_from_nearly_collinear_at_any_size
 
 
 def test_gaps_include_late_starts_and_early_ends(spark, places):
-    readings = measurements(spark, [(1, "o3", day(0), 1), (2, "o3", day(99), None), *series(9, "o3", None, 1, 1, None, 1)])
+    at_both_ends = [(1, "o3", day(0), 1), (2, "o3", day(99), None)]
+    readings = measurements(spark, [*at_both_ends, *series(9, "o3", None, 1, 1, None, 1)])
     assert rows_of(quality.coverage_gaps(readings, places).drop("parameter")) == [
         ("A", day(1), day(98), 98),
         ("B", day(0), day(0), 1),
@@ -336,7 +339,8 @@ def test_a_day_is_loaded_twice_only_if_all_its_readings_are(spark):
 def test_an_outlier_is_over_ten_times_a_positive_median_of_three_stations(spark, places):
     levels = {1: (1, 1, 0, 1), 2: (2, 2, 0), 3: (3, 20, 9, 999), 4: (26,)}
     readings = measurements(spark, [row for station, own in levels.items() for row in series(station, "o3", *own)])
-    assert rows_of(station_health.cross_station_outliers(readings, places)) == [(4, "o3", day(0), "A", 26, 2.5, 4, 10.4)]
+    outliers = station_health.cross_station_outliers(readings, places)
+    assert rows_of(outliers) == [(4, "o3", day(0), "A", 26, 2.5, 4, 10.4)]
 
 
 def test_a_twin_sensor_does_not_break_a_stuck_run_but_a_gap_does(spark):
