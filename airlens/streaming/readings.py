@@ -108,7 +108,9 @@ class StationWatch:
 
     def __init__(self, output: Folder):
         self._output = output
-        self.last_dates = VersionedTable(output / "last_dates", "location_id bigint, last_date date")
+        self.last_dates = VersionedTable(
+            output / "last_dates", "location_id bigint, last_date date", bucketed_by="location_id"
+        )
 
     def start(self, measurements: DataFrame, interval: str | None = None) -> StreamingQuery:
         last_dates = station_health.last_report_dates(measurements)
