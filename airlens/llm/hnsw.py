@@ -70,7 +70,8 @@ def _connect(vectors: np.ndarray, layer: np.ndarray, new: np.ndarray, neighbours
     for size in np.unique(sizes):
         alike = np.flatnonzero(sizes == size)
         incoming = np.full((len(alike), counts[alike].max()), -1, np.int32)
-        incoming[np.arange(incoming.shape[1]) < counts[alike, None]] = sources[missing[ranges(firsts[alike], counts[alike])]]
+        is_link = np.arange(incoming.shape[1]) < counts[alike, None]
+        incoming[is_link] = sources[missing[ranges(firsts[alike], counts[alike])]]
         links = np.sort(np.hstack([layer[owners[alike]], incoming]), axis=1)[:, ::-1]
         full = links[:, layer.shape[1]] >= 0
         ranked = _best(links[full], _scores(vectors, links[full], vectors[owners[alike[full]]]), links.shape[1])

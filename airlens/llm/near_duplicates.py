@@ -97,7 +97,7 @@ def _bucket_members(originals: DataFrame, sketch: SetSketch) -> DataFrame:
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """Add the bucket's ``pivots``: a random member, and the smallest, which has least besides what all of them share."""
+    """Add the bucket's ``pivots``: a random member, and the smallest, which has least besides what all share."""
     smallness = F.shiftleft("n_shingles", 32) + F.hash("doc_id")
     pivots = F.array(F.min_by("doc_id", F.xxhash64("doc_id")), F.min_by("doc_id", smallness))
     return splittable_join(members, members.groupBy("bucket").agg(pivots.alias("pivots")), ["bucket"])
@@ -157,7 +157,11 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _still_linkable(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members that could not reach their bucket's smallest size even with every shingle that other components have."""
+    """Drop the members that can have no further link in their bucket.
+
+    A member's overlap with a partner is at most its shingles that occur in any other component. It stays only if that
+    would be enough for the most favourable size that a partner can have.
+    """
     shingles = profiles.join(members.select("doc_id", "component").distinct(), "doc_id").select(
         "doc_id", "component", F.explode("shingles").alias("shingle")
     )
@@ -228,7 +232,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = work.table(first_per_key(linkable, ["content"], ["doc_id"]))
         members = work.table(_with_pivots(work.table(_bucket_members(originals, similarity.sketch))))
-        profiles = work.table(_profiles(docs, originals.join(members.select("doc_id").distinct(), "doc_id"), similarity))
+        colliding = originals.join(members.select("doc_id").distinct(), "doc_id")
+        profiles = work.table(_profiles(docs, colliding, similarity))
 
         components = connected_components(work.table(_pivot_links(members, profiles, similarity)))
         rest = work.table(_unsettled(members, components))

@@ -19,6 +19,7 @@ _INDEX = (
     "dimension int, shard bigint, ids array<bigint>, id_bounds array<bigint>, vectors array<double>, "
     "layer_sizes array<int>, layers array<array<int>>"
 )
+_HITS = "query_id bigint, vec_id bigint, score double"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -92,16 +93,17 @@ def nearest_neighbours(
     component, take no part. Rows that share an id count once, with the greatest vector. Vectors meet only those of
     their own length, and other columns are ignored.
     """
+    width, no_hits = max(search_width, k + 1), arrow_schema(_HITS).empty_table()
 
     def search(block: pa.Table, shards: pa.Table) -> pa.Table:
         if not len(block) or not len(shards):
-            return pa.table([np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], ["query_id", "vec_id", "score"])
+            return no_hits
         ids, id_bounds, vectors, sizes = (
             shards[name][0].values.to_numpy() for name in ("ids", "id_bounds", "vectors", "layer_sizes")
         )
         layers = [layer.values.to_numpy().reshape(size, -1) for layer, size in zip(shards["layers"][0], sizes)]
         vectors, points = vectors.reshape(sizes[0], -1), _matrix(block)
-        found = search_layers(_single_precision(vectors), layers, _single_precision(points, 1), max(search_width, k + 1))
+        found = search_layers(_single_precision(vectors), layers, _single_precision(points, 1), width)
 
         # Adding up in the order of the components gives equal vectors equal scores in every shard.
         scores = np.where(found >= 0, 0.0, -np.inf)
@@ -124,7 +126,7 @@ def nearest_neighbours(
         _for_each(blocks, last_shards, "shard")
         .groupBy(*keys)
         .cogroup(_for_each(index, last_blocks, "block").groupBy(*keys))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        .applyInArrow(search, _HITS)
         .where(F.col("query_id") != F.col("vec_id"))
     )
     nearest = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

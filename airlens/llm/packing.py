@@ -164,7 +164,7 @@ def plan_packing(tokens: DataFrame, capacity: int = 2048, max_padding: float = 0
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, **plan) -> DataFrame:
-    """Tokenise and pack: per piece ``doc_id``, ``doc_tokens``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
+    """Tokenise and pack: the ``pieces`` of all documents, each with its ``sequence_id`` and its ``offset`` there.
 
     Every id of every row lies in exactly one piece, and a sequence is filled from 0 without gaps. A null or empty text
     is ``end_id`` alone, and a long one spans several sequences. Repeated rows and rows without an id are packed like
@@ -175,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, **plan) ->
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """One row per sequence: its ``ids``, its ``n_tokens`` before padding, and the ``doc_ids`` that begin at ``offsets``.
+    """Per sequence its ``ids``, its ``n_tokens`` before padding, and the ``doc_ids`` that begin at ``offsets``.
 
     A sequence is padded to ``capacity`` with ``pad_id`` unless its length is a power of two.
     """

@@ -146,8 +146,8 @@ def scan_secrets(
     """Bring the ledger up to date and add each row's ``findings``, ordered by start and then as the rules are.
 
     ``path`` names the columns that tell versions apart, such as a repository, a file and a commit. A finding has a
-    ``kind`` and runs from ``start`` up to ``end`` in code points, or ``byte_start`` up to ``byte_end`` in UTF-8, from 0.
-    Findings of different rules may overlap. Without a ledger, a new one in the shared folder is used.
+    ``kind`` and runs from ``start`` up to ``end`` in code points, or ``byte_start`` up to ``byte_end`` in UTF-8,
+    from 0. Findings of different rules may overlap. Without a ledger, a new one in the shared folder is used.
 
     A null or empty text has no findings. Every row comes back, repeated ones too, and any column may be null.
     """

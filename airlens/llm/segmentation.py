@@ -41,7 +41,8 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     is_special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
     spelled = {piece: model.id_to_piece(piece) for piece in all_ids if not any(test(piece) for test in is_special)}
     byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-    if not all(model.is_byte(byte_ids.tolist())) or any(_SPACE_MARK in text.lstrip(_SPACE_MARK) for text in spelled.values()):
+    spans_words = any(_SPACE_MARK in text.lstrip(_SPACE_MARK) for text in spelled.values())
+    if spans_words or not all(model.is_byte(byte_ids.tolist())):
         raise ValueError(f"{model_path} lacks byte fallback or has pieces that span words")
 
     surfaces = {piece: text.replace(_SPACE_MARK, " ").encode() for piece, text in spelled.items()}

@@ -96,7 +96,7 @@ class Comparison:
         return best[:, 0]
 
     def may_reach(self, similarity: float, risk: float = 1e-9) -> np.ndarray:
-        """Which pairs a likelihood-ratio test cannot rule out. It rejects a pair that does reach with chance ``risk``."""
+        """Which pairs a likelihood-ratio test cannot rule out. It wrongly rejects a pair with chance ``risk``."""
         estimate = self.estimate()[:, None]
         ratio = self.log_likelihood(np.maximum(estimate, similarity)) - self.log_likelihood(estimate)
         return ratio[:, 0] >= math.log(risk)

@@ -14,12 +14,13 @@ from airlens.llm import line_quality, near_duplicates, packing, repeats, secret_
 from airlens.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, read_table
 from airlens.session import build_session
 from airlens.sources.folders import Folder
-from airlens.sources.scratch import scratch_folder, shuffles_freed
+from airlens.sources.scratch import scratch_folder, scratch_freed, shuffles_freed
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or mostly boilerplate."""
-    return line_quality.keep_good_documents(docs, line_quality.fit_line_model(docs, read_table(spark, sf_dir, "labels")))
+    model = line_quality.fit_line_model(docs, read_table(spark, sf_dir, "labels"))
+    return line_quality.keep_good_documents(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if not (output / name).exists():
-            with output.draft() as draft, shuffles_freed(spark):
+            with output.draft() as draft, scratch_freed(), shuffles_freed(spark):
                 stage(spark, docs, sf_dir).write.parquet(draft.path)
                 draft.rename_to(output / name)
         docs = spark.read.parquet((output / name).path)

@@ -7,7 +7,11 @@ from airlens.llm import language, queries
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashing_columns
 
 # Three invented languages, which share the syllable "a".
-SYLLABLES = {"aa": ("ta", "ren", "mil", "a", "ku"), "bb": ("schö", "ung", "pf", "a", "keit"), "cc": ("жи", "да", "a", "ло")}
+SYLLABLES = {
+    "aa": ("ta", "ren", "mil", "a", "ku"),
+    "bb": ("schö", "ung", "pf", "a", "keit"),
+    "cc": ("жи", "да", "a", "ло"),
+}
 
 
 def _text(lang, seed, count):
@@ -43,7 +47,8 @@ def test_the_whole_text_counts(spark, model):
 def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2, ids=[None] * 22), "score", "lang_pred")
     rows = language.identify_languages(docs, model).collect()
-    assert [(row.lang_pred, row.score) for row in rows[:11]] == [(row.lang_pred, pytest.approx(row.score)) for row in rows[11:]]
+    for row, copy in zip(rows, rows[11:]):
+        assert (row.lang_pred, row.score) == (copy.lang_pred, pytest.approx(copy.score))
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in model.languages and 0 < row.score <= 1

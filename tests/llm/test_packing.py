@@ -76,11 +76,12 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, vocabulary, tokenizer)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 50256, 64).collect()}
     for number, row in sequences.items():
         padding = 0 if row.n_tokens.bit_count() == 1 else 64 - row.n_tokens
-        assert row.n_tokens == filled[number] and np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [50256] * padding
+        assert row.n_tokens == filled[number]
+        assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [50256] * padding
     recovered = defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        recovered[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
-    assert recovered == {doc_id: _ids(tokenizer, text).tobytes() * ids.count(doc_id) for doc_id, text in zip(ids, texts)}
+        recovered[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+    assert recovered == {key: _ids(tokenizer, text).tobytes() * ids.count(key) for key, text in zip(ids, texts)}
 
 
 def test_one_hot_length_that_fits_badly_is_cut_and_spread(spark, vocabulary):

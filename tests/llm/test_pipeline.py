@@ -23,7 +23,8 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, work, monkeypa
     # The password is made up for the test.
     leaking = {60: f"{prose(60, 150)} password=not-a-real-password"}
     rows = [*(clean | menus | copies | quoting | leaking | dict(enumerate(ODD_TEXTS, 70))).items(), (2, clean[2])]
-    docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows], lang=([None] * len(rows), pa.string()))
+    doc_ids, texts = zip(*rows)
+    docs = documents(spark, texts, doc_ids, lang=([None] * len(rows), pa.string()))
     docs = with_clashing_columns(docs, "kept", "n_words", "findings", "ids", "quality")
     _write_tables(work, docs, dict.fromkeys(range(10), 1) | dict.fromkeys(range(30, 35), 0))
 

@@ -55,7 +55,8 @@ def test_odd_rows(spark):
 def test_without_labels_every_score_is_a_half(spark):
     no_labels = table(spark, doc_id=([], pa.int64()), quality=([], pa.int32()))
     model = quality_model.fit_quality_model(documents(spark, []), no_labels)
-    assert [row.score for row in quality_model.score_quality(documents(spark, ["a b", None]), model).collect()] == [0.5] * 2
+    scored = quality_model.score_quality(documents(spark, ["a b", None]), model)
+    assert [row.score for row in scored.collect()] == [0.5] * 2
     assert quality_model.score_quality(documents(spark, []), model).collect() == []
 
 

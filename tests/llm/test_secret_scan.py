@@ -36,7 +36,8 @@ def _spans(row):
 
 def test_spans_follow_the_patterns_on_odd_rows(spark):
     draw = random.Random(0)
-    fragments = ["Token", "API_key", "secret", "ſecret", "=", " : ", '"', "😀", "é", "\n", "AKIA", "A1B2C3D", HEX[:8], "x"]
+    fragments = ["Token", "API_key", "secret", "ſecret", "=", " : ", '"', "😀", "é", "\n", "x"]
+    fragments += ["AKIA", "A1B2C3D", HEX[:8]]
     texts = ["".join(draw.choices(fragments, k=60)) for _ in range(200)] + ODD_TEXTS
     texts += [HEX[:15], HEX, ACCESS[:17], ACCESS[:18], f"token=secret = {HEX}", f"é {HEX} " * 20_000, *[ACCESS] * 100]
     docs = documents(spark, texts, ids=[number % 3 or None for number in range(len(texts))])

@@ -50,7 +50,8 @@ def test_the_segmentations_are_the_best_of_the_whole_text(spark, vocabulary, pro
 def test_odd_rows_round_trip(spark, vocabulary):
     texts = [*ODD_TEXTS, prose(1, 100_000), "<s> <0x41> <unk>"] * 2
     docs = with_clashing_columns(documents(spark, texts, ids=[None] * len(texts)), "segmentations", "ids")
-    encoded = segmentation.encode_nbest(docs, vocabulary).select(F.col("text").alias("original"), F.inline("segmentations"))
+    encoded = segmentation.encode_nbest(docs, vocabulary)
+    encoded = encoded.select(F.col("text").alias("original"), F.inline("segmentations"))
     rows = segmentation.decode(encoded, vocabulary).toArrow().to_pylist()
     assert all(row["round_trips"] and row["text"] == (row["original"] or "") for row in rows)
     assert rows[: len(rows) // 2] == rows[len(rows) // 2 :]
