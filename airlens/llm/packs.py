@@ -5,7 +5,7 @@ target into one binary cell, a pack, and Spark shuffles and groups the packs.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,23 +68,31 @@ class Router:
         base = math.ceil(self.targets ** (1 / hops))
         return [base**hop for hop in reversed(range(hops))]
 
+    @property
+    def regroups(self) -> bool:
+        return self.targets > self.fanout
+
     def deal(self, records: np.ndarray, hop: int = 0) -> pa.Table:
         """Rows of ``PACKS`` for the given shuffle. They depend on the records alone, so a retried task repeats them."""
         nodes, span = records[0], self._spans()[hop]
         if span > 1:
             places = (mix(nodes) % self.targets).view(np.int64)
-            nodes = places - places % span + int(mix(records.sum(axis=0)).sum()) % span
+            nodes = places - places % span + int(mix(records[:2].sum(axis=0)).sum()) % span
         order = grouping_order(nodes)
         nodes = nodes[order]
         starts = np.flatnonzero(run_starts(nodes))
         packs = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
         return pa.table({"node": nodes[starts], "pack": pa.array(packs, pa.binary())})
 
-    def deliver(self, packs: DataFrame) -> DataFrame:
-        """Carry dealt packs on until ``node`` is their target, ready to be grouped by it."""
+    def deliver(self, packs: DataFrame, combine: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
+        """Carry dealt packs on until ``node`` is their target, ready to be grouped by it.
+
+        ``combine`` may merge the records that meet on the way, so that a key which every batch sends arrives few times.
+        """
+
+        def relay(hop: int):
+            return lambda group: self.deal(combine(unpack(group["pack"])), hop)
+
         for hop in range(1, len(self._spans())):
-            packs = packs.groupBy("node").applyInArrow(self._relay(hop), PACKS)
+            packs = packs.groupBy("node").applyInArrow(relay(hop), PACKS)
         return packs
-
-    def _relay(self, hop: int):
-        return lambda group: self.deal(unpack(group["pack"]), hop)

@@ -43,23 +43,31 @@ _WALK_TILE = ["doc_id", "source_id", "shift", "tile"]
 _SPANS = "array<struct<start: int, end: int>>"
 
 
-def _earlier_occurrences(edges: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences that are not their edge's first, and the source of each.
+def _settle(records: np.ndarray, reachable: int | None = None) -> np.ndarray:
+    """Give every occurrence that is not its edge's first among these records a source, in place.
 
-    The source is the first occurrence, or the latest one in the same document, which unrolls a cycle into one path.
+    The source is the first occurrence, or the latest one in the same document, which unrolls a cycle into one path. A
+    settled record has the source's document in place of the fingerprint and its position plus 1 in the last row. It
+    need meet no other record, so it leaves its edge's shard for a random one: of the first ``reachable``, or else of
+    those to which these records are going.
     """
-    repeated = np.flatnonzero(pd.Index(edges).duplicated(keep=False))
-    repeated = repeated[np.lexsort((positions[repeated], docs[repeated], edges[repeated]))]
+    shards, ids, positions, edges, settled = records
+    repeated = np.flatnonzero(pd.Index(edges).duplicated(keep=False) & (settled == 0))
+    repeated = repeated[np.lexsort((positions[repeated], ids[repeated], edges[repeated]))]
     is_first = run_starts(edges[repeated])
-    sources = np.where(run_starts(docs[repeated]), repeated[is_first][np.cumsum(is_first) - 1], np.roll(repeated, 1))
-    return repeated[~is_first], sources[~is_first]
+    sources = np.where(run_starts(ids[repeated]), repeated[is_first][np.cumsum(is_first) - 1], np.roll(repeated, 1))
+    later, sources = repeated[~is_first], sources[~is_first]
+    edges[later], settled[later] = ids[sources], positions[sources] + 1
+    draws = mix(ids[later] + (positions[later] >> 10 << 40))
+    shards[later] = draws % reachable if reachable else (ahead := np.sort(pd.unique(shards)))[draws % len(ahead)]
+    return records
 
 
 def repeated_edges(docs: DataFrame, k: int, router: Router, fingerprint_bits: int, batch_bytes: int) -> DataFrame:
     """Every occurrence of an edge but its first: ``doc_id``, ``position``, ``source_id``, ``source_position``.
 
-    A batch settles its own repeats and sends each edge to its shard once, so a very common passage heats no shard. The
-    shard comes from a second hash, so the chance of a false match does not grow with the corpus.
+    Repeats are settled wherever they first meet, beginning within their batch, so a very common passage heats no shard.
+    The shard comes from a second hash, so the chance of a false match does not grow with the corpus.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,23 +75,15 @@ def repeated_edges(docs: DataFrame, k: int, router: Router, fingerprint_bits: in
             texts = Texts(utf8_of(batch["text"]))
             words, (starts, owners) = texts.word_hashes(), texts.windows(k)
             records = np.zeros((5, len(starts)), np.int64)
-            shards, ids, positions, edges, settled = records
+            shards, ids, positions, edges, _ = records
             shards[:] = window_hashes(mix(words), k)[starts] % router.targets
             ids[:] = batch["doc_id"].to_numpy()[owners]
             positions[:] = starts - texts.word_bounds[owners]
             edges[:] = window_hashes(words, k)[starts].view(np.int64) >> (64 - fingerprint_bits)
-            # A settled repeat carries its source in place of the fingerprint, and may pass through any shard.
-            later, sources = _earlier_occurrences(edges, ids, positions)
-            edges[later], settled[later] = ids[sources], positions[sources] + 1
-            shards[later] = mix(ids[later] + (positions[later] >> 10 << 40)) % router.targets
-            yield from router.deal(records).to_batches()
+            yield from router.deal(_settle(records, router.targets)).to_batches()
 
     def match(packs: pa.Table) -> pa.Table:
-        _, ids, positions, edges, settled = unpack(packs["pack"])
-        unsettled = np.flatnonzero(settled == 0)
-        found = _earlier_occurrences(edges[unsettled], ids[unsettled], positions[unsettled])
-        later, sources = (unsettled[index] for index in found)
-        edges[later], settled[later] = ids[sources], positions[sources] + 1
+        _, ids, positions, edges, settled = _settle(unpack(packs["pack"]))
         repeats = np.flatnonzero(settled)
         columns = [ids[repeats], positions[repeats], edges[repeats], settled[repeats] - 1]
         return pa.table(columns, ["doc_id", "position", "source_id", "source_position"])
@@ -91,7 +91,7 @@ def repeated_edges(docs: DataFrame, k: int, router: Router, fingerprint_bits: in
     # Sorting gives a retried task the same batches, and so the same packs.
     packs = docs.select("text", "doc_id").sortWithinPartitions("doc_id").mapInArrow(deal, PACKS)
     schema = "doc_id bigint, position bigint, source_id bigint, source_position bigint"
-    return router.deliver(packs).groupBy("node").applyInArrow(match, schema)
+    return router.deliver(packs, _settle).groupBy("node").applyInArrow(match, schema)
 
 
 def tile_walks(repeats: DataFrame) -> DataFrame:
@@ -188,7 +188,10 @@ def _verify(docs: DataFrame, walks: DataFrame, spelled: DataFrame, k: int) -> Da
 
 
 def _settle_doubts(docs: DataFrame, verdicts: DataFrame, k: int, work: Workspace) -> DataFrame:
-    """Add the span of each doubted window whose words do start earlier, found by a scan of all windows."""
+    """Add the spans of all later occurrences of the doubted windows, found by their words in a scan of all windows.
+
+    A window that was matched wrongly has not met its true copies either, so those need settling as well.
+    """
 
     def windows(rows: DataFrame, positions) -> DataFrame:
         def window(position):
@@ -198,19 +201,24 @@ def _settle_doubts(docs: DataFrame, verdicts: DataFrame, k: int, work: Workspace
         worded = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
         return worded.where(F.size("words") >= k).select("doc_id", F.inline(F.transform(positions, window)))
 
-    doubted = work.table(windows(docs.join(verdicts.where(F.size("doubts") > 0), "doc_id"), "doubts"))
+    in_doubt = docs.join(verdicts.where(F.size("doubts") > 0), "doc_id")
+    doubted = work.table(windows(in_doubt, "doubts").select("digest").distinct())
     everywhere = windows(docs, F.sequence(F.lit(0), F.size("words") - k))
     coordinate = F.struct("doc_id", "position")
-    alike = splittable_join(everywhere, doubted.select("digest").distinct(), ["digest"], "left_semi")
+    alike = work.table(splittable_join(everywhere, doubted, ["digest"], "left_semi"))
     firsts = alike.groupBy("digest").agg(F.min(coordinate).alias("first"))
     span = F.struct(F.col("position").alias("start"), (F.col("position") + k).alias("end"))
-    confirmed = splittable_join(doubted, firsts, ["digest"]).where(coordinate > F.col("first"))
+    confirmed = splittable_join(alike, firsts, ["digest"]).where(coordinate > F.col("first"))
     spans = verdicts.select("doc_id", "spans").union(confirmed.select("doc_id", F.array(span)))
     return spans.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
 def repeated_spans(
-    docs: DataFrame, k: int = 20, fingerprint_bits: int = 64, batch_bytes: int = BATCH_BYTES, fanout: int = Router.fanout
+    docs: DataFrame,
+    k: int = 20,
+    fingerprint_bits: int = 64,
+    batch_bytes: int = BATCH_BYTES,
+    fanout: int = Router.fanout,
 ) -> DataFrame:
     """For each document with any: the ``spans`` of words, in order, covered by a ``k``-word window that starts earlier.
 

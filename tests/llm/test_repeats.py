@@ -37,16 +37,20 @@ def test_passages_of_every_length_and_alignment_in_odd_and_long_texts(spark):
     source = invented_words(0, 30_000)
     cuts = [(0, 19), (100, 20), (200, 21), (320, 83), (511, 84), (640, 147), (1000, 5000), (29_950, 50)]
     quotes = [f"{prose(start + 1, 30)} {' '.join(source[start : start + size])}" for start, size in cuts]
-    texts = [" ".join(source), *quotes, *ODD_TEXTS, *ODD_TEXTS, " ".join(source[:25] * 9), " ".join(source[:60]).upper()]
+    cycle, other_case = " ".join(source[:25] * 9), " ".join(source[:60]).upper()
+    texts = [" ".join(source), *quotes, *ODD_TEXTS, *ODD_TEXTS, cycle, other_case]
     _assert_as_defined(spark, dict(zip([-(2**63), *range(len(texts) - 2), 2**63 - 1], texts)))
 
 
 @pytest.mark.parametrize(
-    "options", [{"batch_bytes": 400, "fanout": 4}, {"fingerprint_bits": 5}], ids=["many shards", "colliding fingerprints"]
+    "options",
+    [{"batch_bytes": 400, "fanout": 4}, {"fingerprint_bits": 5}, {"batch_bytes": 900, "fingerprint_bits": 9}],
+    ids=["many shards", "colliding fingerprints", "collisions within batches"],
 )
 def test_a_tangled_graph_with_a_hot_passage(spark, options):
     draw = random.Random(3)
-    texts = [" ".join(draw.choices("abcdefg", k=draw.randint(0, 90))) + " h o t s p o t" * (n % 3 == 0) for n in range(60)]
+    texts = [" ".join(draw.choices("abcdefg", k=draw.randint(0, 90))) for _ in range(60)]
+    texts[::3] = [f"{text} h o t s p o t" for text in texts[::3]]
     _assert_as_defined(spark, dict(zip(draw.sample(range(1000), 60), texts)), k=4, **options)
 
 
@@ -75,8 +79,8 @@ def test_no_documents(spark):
 
 def test_the_query_matches_the_definition(spark, medium_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(medium_dir, "documents")}
-    expected = {
-        (doc_id, size := len(words_of(texts[doc_id])), size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for doc_id, kept in kept_words(texts).items()
-    }
+    expected = []
+    for doc_id, kept in kept_words(texts).items():
+        size = len(words_of(texts[doc_id]))
+        expected.append((doc_id, size, size - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest()))
     assert sorted(map(tuple, queries.repeated_passages(spark, medium_dir).collect())) == sorted(expected)
