@@ -2,7 +2,7 @@
 
 A seen n-gram has its Good-Turing discounted count over the total of its context. An unseen one has the context's
 backoff weight times its probability under the next shorter context, with the weight chosen so that every context's
-probabilities add up to 1. Below the unigrams, all unknown words count as one token.
+probabilities add up to 1. What the unigrams free is shared evenly by the unseen words, so gibberish scores low.
 
 Words, counts and weights stay in sharded tables. Documents are kept in blocks, each of which asks the shards for its
 distinct n-grams and then evaluates the recursion for every token.
@@ -19,11 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm import sharded
 from airlens.llm.arrays import bounds_of, list_sums
 from airlens.llm.frames import BATCH_BYTES, annotate, batch_count, bounded_batches, text_column, workspace
 from airlens.llm.packs import PACKS, Router, pack, unpack
-from airlens.llm.sharded import ShardedTable
+from airlens.llm.sharded import (
+    ShardedTable,
+    answers_for,
+    ask,
+    distinct_by_shard,
+    from_each_block,
+    partial_sums,
+    total_sums,
+)
 from airlens.llm.texts import Texts, utf8_of
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import Workspace
@@ -36,16 +43,17 @@ _END = 1
 
 @dataclass(frozen=True)
 class Estimates:
-    """The part of a model that does not grow. ``discounts[n - 1][r]`` is the share that an n-gram seen r times keeps."""
+    """The small part of a model. ``discounts[n - 1][r]`` is the share that an n-gram seen r times keeps."""
 
     train_tokens: int
     distinct_tokens: int
     unigram_total: float
+    unseen_words: int
     unknown_probability: float
     discounts: list[list[float]]
 
     def log_probabilities(self, counts: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
-        """Per token, from the counts of its n-grams and the totals and log weights of their contexts, shortest first."""
+        """Per token, from its n-grams' counts and their contexts' totals and log weights, shortest first."""
         if contexts:
             totals, log_weights = contexts[-1]
             result = log_weights + self.log_probabilities(counts[:-1], contexts[:-1])
@@ -59,7 +67,7 @@ class Estimates:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The id of each word, the counts of each order from 1, and the total and log weight of each context from order 2."""
+    """Word ids, the counts of each order from 1, and the contexts' totals and log weights from order 2."""
 
     estimates: Estimates
     vocabulary: ShardedTable
@@ -101,12 +109,12 @@ def _grams(ids: np.ndarray, order: int) -> np.ndarray:
 
 
 def _word_blocks(docs: DataFrame, router: Router, batch_bytes: int) -> DataFrame:
-    """Per block its distinct word hashes as ``pack``, every word's slot among them, and its documents' ids and sizes."""
+    """Per block its distinct word hashes as ``pack``, each word's slot there, and its documents' ids and sizes."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, batch_bytes):
             texts = Texts([text.lower() for text in utf8_of(batch["text"])])
-            words, slots = sharded.distinct_by_shard(texts.word_hashes().view(np.int64)[None], router)
+            words, slots = distinct_by_shard(texts.word_hashes().view(np.int64)[None], router)
             block = {
                 "pack": [pack(words)],
                 "slots": [pack(slots[None])],
@@ -124,23 +132,23 @@ def _number_words(blocks: DataFrame, router: Router) -> DataFrame:
     """An id for every word. Those found in many blocks get small ones, which pack better."""
 
     def occurrences(_: int, words: np.ndarray) -> pa.Table:
-        return sharded.partial_sums(words, np.ones(words.shape), router)
+        return partial_sums(words, np.ones(words.shape), router)
 
     def number(shard: int, spread: np.ndarray) -> np.ndarray:
         return _END + 1 + shard + router.targets * np.argsort(np.argsort(-spread, kind="stable"))
 
-    return sharded.total_sums(sharded.from_each_block(blocks, occurrences), router, 1, number)
+    return total_sums(from_each_block(blocks, occurrences), router, 1, number)
 
 
 def _id_blocks(blocks: DataFrame, home: Router, vocabulary: ShardedTable, work: Workspace) -> DataFrame:
     """Replace word blocks by blocks whose ``pack`` holds the ids of all tokens."""
 
     def encode(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = sharded.answers_for(unpack(block["slots"])[0], answers["pack"], 1)[0]
+        ids = answers_for(unpack(block["slots"])[0], answers["pack"], 1)[0]
         ended = np.insert(ids, np.cumsum(block["sizes"][0].values.to_numpy()), _END)
         return block.select(["node", "doc_ids"]).append_column("pack", [[pack(ended[None])]])
 
-    answers = work.table(sharded.ask(blocks, home, vocabulary, lambda words: words))
+    answers = ask(blocks, home, vocabulary, lambda words: words, work)
     paired = blocks.drop("pack").groupBy("node").cogroup(answers.groupBy("node"))
     encoded = work.table(paired.applyInArrow(encode, "node bigint, doc_ids array<bigint>, pack binary"))
     work.release(blocks, answers)
@@ -149,9 +157,9 @@ def _id_blocks(blocks: DataFrame, home: Router, vocabulary: ShardedTable, work:
 
 def _count_grams(blocks: DataFrame, router: Router, order: int) -> DataFrame:
     def occurrences(_: int, ids: np.ndarray) -> pa.Table:
-        return sharded.partial_sums(_grams(ids[0], order), np.ones(ids.shape), router)
+        return partial_sums(_grams(ids[0], order), np.ones(ids.shape), router)
 
-    return sharded.total_sums(sharded.from_each_block(blocks, occurrences), router, order)
+    return total_sums(from_each_block(blocks, occurrences), router, order)
 
 
 def _summarise(counts: DataFrame, limit: int) -> tuple[int, int, list[int]]:
@@ -159,7 +167,8 @@ def _summarise(counts: DataFrame, limit: int) -> tuple[int, int, list[int]]:
 
     def figures(batch: pa.RecordBatch) -> dict:
         shards = (unpack([cell])[-1].view(float).astype(np.int64) for cell in batch["pack"])
-        return {"figures": [[own.sum(), len(own), *np.bincount(own[own <= limit], minlength=limit + 1)] for own in shards]}
+        rows = [[own.sum(), len(own), *np.bincount(own[own <= limit], minlength=limit + 1)] for own in shards]
+        return {"figures": rows}
 
     summaries = annotate(counts, ["pack"], figures, "figures array<bigint>")
     sums = summaries.agg(*(F.sum(F.col("figures")[place]) for place in range(limit + 3))).first()
@@ -176,29 +185,28 @@ def _evaluate(
     schema: str,
     work: Workspace,
 ) -> DataFrame:
-    """Keep what ``finish`` makes of each block, its records, and its n-grams' last word counts and log probabilities."""
+    """What ``finish`` makes of each block, its records, and its n-grams' last word counts and log probabilities."""
     order, router, estimates = len(model.counts), model.vocabulary.router, model.estimates
     # The parts of an n-gram that are the key of each table: its suffixes, then their contexts.
     key_parts = [slice(-n, None) for n in range(1, order + 1)] + [slice(-n, -1) for n in range(2, order + 1)]
 
     def keys_of(parts: slice):
-        return lambda records: sharded.distinct_by_shard(grams_of(records)[parts], router)[0]
+        return lambda records: distinct_by_shard(grams_of(records)[parts], router)[0]
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
         records, found = unpack(block["pack"]), []
         grams = grams_of(records)
         for number, parts in enumerate(key_parts):
-            slots = sharded.distinct_by_shard(grams[parts], router)[1]
+            slots = distinct_by_shard(grams[parts], router)[1]
             packs = answers["pack"].filter(pc.equal(answers["table"], number))
-            found.append(sharded.answers_for(slots, packs, 1 if number < order else 2))
+            found.append(answers_for(slots, packs, 1 if number < order else 2))
         counts = [values[0] for values in found[:order]]
         return finish(block, records, counts[0], estimates.log_probabilities(counts, found[order:]))
 
-    answers = [
-        work.table(sharded.ask(blocks, home, table, keys_of(parts)).withColumn("table", F.lit(number)))
-        for number, (table, parts) in enumerate(zip([*model.counts, *model.contexts], key_parts))
-    ]
-    paired = blocks.groupBy("node").cogroup(functools.reduce(DataFrame.union, answers).groupBy("node"))
+    tables = [*model.counts, *model.contexts]
+    answers = [ask(blocks, home, table, keys_of(parts), work) for table, parts in zip(tables, key_parts)]
+    numbered = (packs.withColumn("table", F.lit(number)) for number, packs in enumerate(answers))
+    paired = blocks.groupBy("node").cogroup(functools.reduce(DataFrame.union, numbered).groupBy("node"))
     result = work.table(paired.applyInArrow(evaluate, schema))
     work.release(*answers)
     return result
@@ -210,14 +218,14 @@ def _weigh_contexts(lower: KatzModel, counts: ShardedTable, discounts: list[floa
 
     def by_context(_block: pa.Table, records: np.ndarray, _counts: np.ndarray, log_lower: np.ndarray) -> pa.Table:
         seen = records[-1].view(float)
-        return sharded.partial_sums(records[:-2], [seen, seen - _discounted(seen, discounts), 10**log_lower], router)
+        return partial_sums(records[:-2], [seen, seen - _discounted(seen, discounts), 10**log_lower], router)
 
     def weigh(_: int, sums: np.ndarray) -> list[np.ndarray]:
         totals, freed = _with_reserve(sums[0], sums[1])
         return [totals, np.log10(freed / totals / (1 - sums[2]))]
 
     partial = _evaluate(lower, counts.rows, router, lambda records: records[1:-1], by_context, PACKS, work)
-    contexts = ShardedTable(work.keep(sharded.total_sums(partial, router, len(lower.counts), weigh)), router)
+    contexts = ShardedTable(work.keep(total_sums(partial, router, len(lower.counts), weigh)), router)
     work.release(partial)
     return contexts
 
@@ -226,14 +234,16 @@ def fit_katz(
     docs: DataFrame,
     order: int = DEFAULT_ORDER,
     max_discounted: int = 5,
+    unseen_words: int | None = None,
     batch_bytes: int = BATCH_BYTES,
     fanout: int = Router.fanout,
 ) -> KatzModel:
     """Count all n-grams up to ``order`` in all rows, repeated ones too, and discount counts up to ``max_discounted``.
 
     A text's tokens are its words, with A to Z in lower case, and then one end. Words are told apart by a 64-bit hash.
-    Without rows, every token is unknown and has probability 1. The tables lie in the shared folder until the
-    application ends; see ``save_model``. The last two parameters change the work, never the result.
+    The language is taken to have ``unseen_words`` more, by default as many as were seen. Without rows, every token is
+    unknown and has probability 1. The tables lie in the shared folder until the application ends; see ``save_model``.
+    The last two parameters change the work, never the result.
     """
     router = Router(batch_count(docs, batch_bytes), fanout)
     with workspace(docs, "language-model") as work:
@@ -247,7 +257,9 @@ def fit_katz(
         discounts = good_turing_discounts(frequencies)
         freed = sum(count * times * (1 - discounts[count]) for count, times in enumerate(frequencies))
         total, freed = _with_reserve(tokens, freed)
-        model = KatzModel(Estimates(tokens, distinct, total, freed / total, [discounts]), vocabulary, tables[:1], [])
+        unseen_words = unseen_words or max(distinct, 1)
+        estimates = Estimates(tokens, distinct, total, unseen_words, freed / total / unseen_words, [discounts])
+        model = KatzModel(estimates, vocabulary, tables[:1], [])
         for counts in tables[1:]:
             discounts = good_turing_discounts(_summarise(counts.rows, max_discounted + 1)[2])
             contexts = _weigh_contexts(model, counts, discounts, work)

@@ -2,6 +2,7 @@
 
 Keys are the columns of an int64 matrix and values those of a float64 matrix. A table is split by a hash of the whole
 key into shards, one pack each. A block of rows sends each distinct key once, so a frequent key heats no shard.
+Where the blocks are so many that even that would, sums are combined on the way and requests are answered in portions.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,10 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from airlens.llm.arrays import mix
+from airlens.llm.frames import workspace
 from airlens.llm.packs import PACKS, Router, grouping_order, pack, unpack
+from airlens.operators.skew import splittable_join
+from airlens.sources.scratch import Workspace
 
 
 @dataclass(frozen=True)
@@ -74,10 +79,14 @@ def from_each_block(blocks: DataFrame, deal: Callable[[int, np.ndarray], pa.Tabl
     return blocks.select("node", "pack").mapInArrow(run, PACKS)
 
 
+def _sum_records(keys: np.ndarray, values: np.ndarray, router: Router) -> np.ndarray:
+    keys, sums = _summed(keys, values)
+    return np.vstack([_shards(keys, router), keys, sums.view(np.int64)])
+
+
 def partial_sums(keys: np.ndarray, values: np.ndarray, router: Router) -> pa.Table:
     """One block's sums by key, as packs for ``total_sums``."""
-    keys, sums = _summed(keys, values)
-    return router.deal(np.vstack([_shards(keys, router), keys, sums.view(np.int64)]))
+    return router.deal(_sum_records(keys, values, router))
 
 
 def total_sums(
@@ -85,19 +94,33 @@ def total_sums(
 ) -> DataFrame:
     """The rows of a table of all sums by key, or of the values that ``finish`` makes of a shard's number and sums."""
 
+    def combine(records: np.ndarray) -> np.ndarray:
+        return _sum_records(records[1 : 1 + key_parts], records[1 + key_parts :].view(float), router)
+
     def add_up(packs: pa.Table) -> pa.Table:
         records, shard = unpack(packs["pack"]), packs["node"][0].as_py()
         keys, sums = _summed(records[1 : 1 + key_parts], records[1 + key_parts :].view(float))
         values = np.array(finish(shard, sums), float) if finish else sums
         return pa.table({"node": [shard], "pack": [pack(np.vstack([keys, values.view(np.int64)]))]})
 
-    return router.deliver(partial).groupBy("node").applyInArrow(add_up, PACKS)
+    return router.deliver(partial, combine).groupBy("node").applyInArrow(add_up, PACKS)
 
 
-def ask(blocks: DataFrame, home: Router, table: ShardedTable, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Look up the keys that ``keys_of`` takes from each block's records. The answers' ``node`` is their block's.
+def _in_portions(requests: DataFrame, shards: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Split the requests of a shard that gets over twice the average, and give each portion a copy of the shard."""
+    loads = requests.groupBy("node").agg(F.sum(F.octet_length("pack")).alias("load"))
+    portions = loads.select("node", F.ceil(F.col("load") / loads.agg(2 * F.avg("load")).scalar()).alias("portions"))
+    dealt = splittable_join(requests, portions, ["node"]).withColumn("portion", F.pmod(F.hash("pack"), "portions"))
+    copies = shards.join(portions, "node").withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+    return dealt.drop("portions").groupBy("node", "portion"), copies.drop("portions").groupBy("node", "portion")
 
-    ``home`` routes to the blocks.
+
+def ask(
+    blocks: DataFrame, home: Router, table: ShardedTable, keys_of: Callable[[np.ndarray], np.ndarray], work: Workspace
+) -> DataFrame:
+    """Look up the keys that ``keys_of`` takes from each block's records, as a table of ``work``.
+
+    ``home`` routes the answers back, so that their ``node`` is their block's.
     """
     router = table.router
 
@@ -116,8 +139,14 @@ def ask(blocks: DataFrame, home: Router, table: ShardedTable, keys_of: Callable[
         found = np.flatnonzero(entries >= 0)
         return home.deal(np.vstack([asked[1:3].take(found, axis=1), stored[parts:].take(entries[found], axis=1)]))
 
+    def answered(asked: GroupedData, shards: GroupedData) -> DataFrame:
+        return work.table(home.deliver(asked.cogroup(shards).applyInArrow(answer, PACKS)))
+
     requests = router.deliver(from_each_block(blocks, request))
-    return home.deliver(requests.groupBy("node").cogroup(table.rows.groupBy("node")).applyInArrow(answer, PACKS))
+    if not home.regroups:
+        return answered(requests.groupBy("node"), table.rows.groupBy("node"))
+    with workspace(blocks, "requests") as waiting:
+        return answered(*_in_portions(waiting.table(requests), table.rows))
 
 
 def answers_for(slots: np.ndarray, packs: pa.ChunkedArray, value_parts: int) -> np.ndarray:

@@ -17,7 +17,7 @@ def _tokens(text):
 
 
 class PlainKatz:
-    """The textbook model in dictionaries."""
+    """The textbook model in dictionaries, for a language of twice the words seen."""
 
     def __init__(self, texts, order):
         self.order, self.after = order, defaultdict(Counter)
@@ -26,7 +26,8 @@ class PlainKatz:
                 self.after[history[start:]][token] += 1
         self.discounts = []
         for size in range(order):
-            times = Counter(count for history, seen in self.after.items() if len(history) == size for count in seen.values())
+            contexts = [seen for history, seen in self.after.items() if len(history) == size]
+            times = Counter(count for seen in contexts for count in seen.values())
             self.discounts.append(katz.good_turing_discounts([times[count] for count in range(7)]))
         self.context = functools.cache(self.context)
 
@@ -38,7 +39,7 @@ class PlainKatz:
         seen = self.after[history]
         kept = {token: count * self.discounts[len(history)][min(count, 6)] for token, count in seen.items()}
         total = seen.total() + (kept == seen)
-        elsewhere = 1 - sum(self.probability(history[1:], token) for token in seen) if history else 1
+        elsewhere = 1 - sum(self.probability(history[1:], token) for token in seen) if history else len(seen)
         return {token: count / total for token, count in kept.items()}, (1 - sum(kept.values()) / total) / elsewhere
 
     def probability(self, history, token):
@@ -60,15 +61,19 @@ def test_discounts_free_the_share_of_the_singletons():
     discounts = katz.good_turing_discounts(frequencies)
     assert discounts[1] == pytest.approx((0.6 - 0.21) / (1 - 0.21)) and discounts[6] == 1
     assert sum(count * times * (1 - discounts[count]) for count, times in enumerate(frequencies)) == pytest.approx(1000)
-    assert katz.good_turing_discounts([0, 0, 9, 0, 0, 0, 0]) == katz.good_turing_discounts([0, 9, 0, 0, 0, 0, 0]) == [1] * 7
+    for irregular in ([0, 0, 9, 0, 0, 0, 0], [0, 9, 0, 0, 0, 0, 0]):
+        assert katz.good_turing_discounts(irregular) == [1] * 7
 
 
-@pytest.mark.parametrize("order, layout", [(1, {}), (2, {"batch_bytes": 1500, "fanout": 4}), (3, {"batch_bytes": 4000})])
+@pytest.mark.parametrize(
+    "order, layout", [(1, {}), (2, {"batch_bytes": 1500, "fanout": 4}), (3, {"batch_bytes": 4000})]
+)
 def test_scores_equal_the_textbook_model_whose_contexts_sum_to_one(spark, work, order, layout):
     train = _zipf_texts(0, 150) + ODD_TEXTS + ["only this"] * 20
     plain = PlainKatz(train, order)
+    language = [*plain.after[()], *(f"unseen-{number}" for number in range(len(plain.after[()])))]
     for history in [*list(plain.after)[:50], ("only",)[: order - 1]]:
-        assert sum(plain.probability(history, token) for token in [*plain.after[()], "unknown"]) == pytest.approx(1)
+        assert sum(plain.probability(history, token) for token in language) == pytest.approx(1)
 
     katz.save_model(katz.fit_katz(documents(spark, train, ids=[None] * len(train)), order, **layout), work)
     texts = _zipf_texts(1, 50) + ODD_TEXTS + ["only that", "never seen words", " ".join(_zipf_texts(2, 3000))]
@@ -78,6 +83,12 @@ def test_scores_equal_the_textbook_model_whose_contexts_sum_to_one(spark, work,
     assert [row.score for row in rows] == pytest.approx([plain.score(texts[row.doc_id or 0]) for row in rows], rel=1e-9)
 
 
+def test_familiar_order_scores_above_shuffled_words_and_those_above_gibberish(spark):
+    model = katz.fit_katz(documents(spark, _zipf_texts(0, 150) + ["w5 w6 w7 w8 w9"] * 9))
+    scores = by_id(katz.score_documents(documents(spark, ["w5 w6 w7 w8 w9", "w8 w6 w9 w7 w5", "q r s t u"]), model))
+    assert scores[0]["score"] > scores[1]["score"] > scores[2]["score"]
+
+
 def test_no_documents_to_learn_from_or_to_score(spark):
     model = katz.fit_katz(documents(spark, []))
     assert list(map(tuple, katz.score_documents(documents(spark, ["a b"]), model).collect())) == [(0, 3, 0, 0.0, 0.0)]
@@ -92,5 +103,5 @@ def test_the_query_counts_all_training_tokens(spark, small_dir):
     for doc_id, text in texts.items():
         known = [counts[token] for token in _tokens(text)]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in known)
-        expected = [doc_id, doc_id in held_out, len(known), sum(map(bool, known)), counts.total(), base, plain.score(text)]
-        assert list(rows[doc_id].values()) == pytest.approx(expected, rel=1e-9)
+        expected = [doc_id, doc_id in held_out, len(known), sum(map(bool, known)), counts.total(), base]
+        assert list(rows[doc_id].values()) == pytest.approx([*expected, plain.score(text)], rel=1e-9)
