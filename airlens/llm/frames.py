@@ -82,6 +82,14 @@ def annotate(
     return annotated.withColumns({name: F.col(result)[name] for name in added.names}).drop(result)
 
 
+def beside_texts(per_document: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts, so that they stream past it unsorted.
+
+    It covers a steady share of the documents, so it is partitioned like them at every size and never broadcast.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text. ``n_chars``, if there is such a column, follows wherever the text changes."""
     changes = {"text": text}

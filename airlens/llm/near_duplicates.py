@@ -29,7 +29,7 @@ from airlens.llm.arrays import (
     to_lists,
     window_hashes,
 )
-from airlens.llm.frames import annotate, text_column, unique_documents, workspace
+from airlens.llm.frames import annotate, beside_texts, text_column, unique_documents, workspace
 from airlens.llm.set_sketch import REGISTER_TYPE, SetSketch
 from airlens.llm.texts import Texts, utf8_of
 from airlens.operators.identity import connected_components
@@ -110,7 +110,7 @@ def _profiles(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> Dat
         sets = similarity.shingle_sets(batch["text"])
         return {"shingles": to_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))}
 
-    profiled = annotate(docs.join(wanted, "doc_id"), ["text"], shingle, "shingles array<bigint>")
+    profiled = annotate(docs.join(beside_texts(wanted), "doc_id"), ["text"], shingle, "shingles array<bigint>")
     return profiled.select("doc_id", "n_shingles", "registers", "shingles")
 
 
@@ -269,5 +269,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, of the documents that ``near_duplicate_groups`` keeps: one of each group."""
     docs = unique_documents(docs)
-    dropped = _groups(docs, similarity, block_shingles).where(~F.col("kept")).select("doc_id")
+    dropped = beside_texts(_groups(docs, similarity, block_shingles).where(~F.col("kept")).select("doc_id"))
     return docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti").select("row.*")

@@ -25,6 +25,7 @@ from airlens.llm.frames import (
     BATCH_BYTES,
     annotate,
     batch_count,
+    beside_texts,
     bounded_batches,
     text_column,
     unique_documents,
@@ -267,7 +268,7 @@ def remove_repeats(docs: DataFrame, counts: bool = True, **options) -> DataFrame
     docs = unique_documents(docs)
     spans = repeated_spans(docs, **options)
     identified = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = splittable_join(identified, spans, ["doc_id"], "left")
+    joined = splittable_join(identified, beside_texts(spans), ["doc_id"], "left")
     inputs = [F.col("row.text").cast("string").alias("text"), "spans"]
     cut = annotate(joined, inputs, _cut_out, "n_words bigint, n_removed bigint, shortened string")
     result = unused_name(docs, "_cut")

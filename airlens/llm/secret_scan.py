@@ -19,6 +19,7 @@ from airlens.sources.scratch import scratch_folder, shuffles_freed, write_and_re
 
 _SCANNED = "blob binary, rule_versions array<string>"
 _FINDINGS = "blob binary, rule_version string, start int, end int, byte_start int, byte_end int"
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -122,6 +123,24 @@ class Ledger:
     def findings(self) -> DataFrame:
         return self._read("findings", _FINDINGS)
 
+    def split_off_clean(self, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The scanned rows that surely have no finding, and the others, without shuffling either.
+
+        Blobs with findings set bits in a filter of at most ``_FILTER_WORDS`` 64-bit words, which is broadcast. The
+        fuller it is, the more clean rows go along with the others.
+        """
+
+        def word_and_bit(blob: Column) -> tuple[Column, Column]:
+            place = F.pmod(F.xxhash64(blob), F.lit(64 * _FILTER_WORDS))
+            return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+
+        word, bit = word_and_bit(F.col("blob"))
+        words, bits = unused_name(versions, "_word"), unused_name(versions, "_bits")
+        marks = self.findings().groupBy(word.alias(words)).agg(F.bit_or(bit).alias(bits))
+        word, bit = word_and_bit(_blob())
+        is_marked = (word == F.col(words)) & (bit.bitwiseAND(F.col(bits)) != 0)
+        return tuple(versions.join(F.broadcast(marks), is_marked, how) for how in ("left_anti", "left_semi"))
+
     def update(self, versions: DataFrame, rules: Sequence[Rule], path: Sequence[str]) -> None:
         """Scan the unseen pairs of blob and rule version. Each blob is read from one of the paths that hold it."""
         held = versions.select(_blob().alias("blob"), F.xxhash64(*path).alias("holder"), F.col("text").cast("string"))
@@ -151,8 +170,16 @@ def scan_secrets(
 
     A null or empty text has no findings. Every row comes back, repeated ones too, and any column may be null.
     """
+    return _with_findings(versions, _updated(ledger, versions, rules, path), rules)
+
+
+def _updated(ledger: Ledger | None, versions: DataFrame, rules: Sequence[Rule], path: Sequence[str]) -> Ledger:
     ledger = ledger or Ledger(scratch_folder(versions.sparkSession, "ledger"))
     ledger.update(versions, rules, path)
+    return ledger
+
+
+def _with_findings(versions: DataFrame, ledger: Ledger, rules: Sequence[Rule]) -> DataFrame:
     place = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version")).cast("int")
     kind = F.element_at(F.lit([rule.kind for rule in rules]), place)
     finding = F.struct("start", place.alias("place"), "end", kind.alias("kind"), "byte_start", "byte_end")
@@ -180,13 +207,21 @@ def _redacted(text: Column, findings: Column, placeholder: str) -> Column:
     return F.when(F.size(findings) > 0, F.array_join(parts, placeholder)).otherwise(text)
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", **scan) -> DataFrame:
-    """Replace what ``scan_secrets`` finds under the given options, overlapping findings as one.
+def redact_secrets(
+    docs: DataFrame,
+    placeholder: str = "[REDACTED]",
+    ledger: Ledger | None = None,
+    rules: Sequence[Rule] = RULES,
+    path: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Replace what ``scan_secrets`` finds by the placeholder, overlapping findings as one.
 
     Rows and columns stay the same, but for ``text`` and ``n_chars`` where something was found. A null text stays null.
     """
+    ledger = _updated(ledger, docs, rules, path)
+    clean, suspect = ledger.split_off_clean(docs)
     theirs, found = unused_name(docs, "_findings"), unused_name(docs, "_secrets")
     name = next((column for column in docs.columns if column.lower() == "findings"), "findings")
-    scanned = scan_secrets(docs.withColumnRenamed(name, theirs), **scan)
+    scanned = _with_findings(suspect.withColumnRenamed(name, theirs), ledger, rules)
     scanned = scanned.withColumn(found, _redacted(F.col("text"), F.col("findings"), placeholder)).drop("findings")
-    return with_text(scanned, F.col(found)).drop(found).withColumnRenamed(theirs, name)
+    return clean.union(with_text(scanned, F.col(found)).drop(found))
