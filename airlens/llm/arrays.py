@@ -58,6 +58,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sorting order of int64 keys, taken as unsigned.
+
+    Sorting values is several times faster than ``argsort``, so each position rides in the low bits of its key. Keys too
+    wide for that are sorted by their lower digits first.
+    """
+    keys, index_bits = keys.view(np.uint64), len(keys).bit_length()
+    positions, order = np.arange(len(keys), dtype=np.uint64), None
+    for shift in range(0, max(int(keys.max(initial=0)).bit_length(), 1), 64 - index_bits):
+        tagged = ((keys if order is None else keys[order]) >> shift << index_bits) | positions
+        tagged.sort()
+        step = (tagged & ((1 << index_bits) - 1)).view(np.int64)
+        order = step if order is None else order[step]
+    return order
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in any of the half-open spans, which may overlap."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0

@@ -9,8 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from airlens.llm.arrays import bounds_of, covered, from_binaries, owners_of, ranges, run_starts
-from airlens.llm.packs import grouping_order
+from airlens.llm.arrays import bounds_of, covered, from_binaries, owners_of, ranges, run_starts, stable_order
 
 # No UTF-8 text holds this byte, so no piece reaches across it.
 _SEPARATOR = 0xFF
@@ -64,7 +63,7 @@ class Lattice:
 
         # Edges that end equally far into their chunks are relaxed together.
         depths = ranges(0, sizes + 1)[ends]
-        order = grouping_order(depths)
+        order = stable_order(depths)
         self._starts, self._ends, self._ids = starts, ends, ids = starts[order], ends[order], ids[order]
         self._weights = vocabulary.scores[ids]
         self.forward = np.full(node_bounds[-1], -np.inf)
@@ -106,7 +105,7 @@ class Lattice:
 
 @dataclass(frozen=True)
 class PathSearch:
-    """The edges into each node, from ``edge_bounds[node]`` on, and the forward scores, in a form that is quick to index."""
+    """The edges into each node, from ``edge_bounds[node]`` on, and the forward scores, quick to index singly."""
 
     edge_bounds: memoryview
     starts: memoryview

@@ -9,12 +9,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from airlens.llm.arrays import mix, run_starts
+from airlens.llm.arrays import mix, run_starts, stable_order
 
 PACKS = "node bigint, pack binary"
 
@@ -45,12 +44,6 @@ def unpack(packs: Iterable[pa.Scalar]) -> np.ndarray:
     return np.hstack([_unpack_one(cell.as_py()) for cell in packs])
 
 
-def grouping_order(keys: np.ndarray) -> np.ndarray:
-    """The stable sorting order of keys of which few are distinct, by radix sort."""
-    codes, distinct = pd.factorize(keys, sort=True)
-    return np.argsort(codes.astype(np.min_scalar_type(len(distinct))), kind="stable")
-
-
 @dataclass(frozen=True)
 class Router:
     """Brings records to about ``targets`` targets, each of which gets about as many as one batch sends.
@@ -78,7 +71,7 @@ class Router:
         if span > 1:
             places = (mix(nodes) % self.targets).view(np.int64)
             nodes = places - places % span + int(mix(records[:2].sum(axis=0)).sum()) % span
-        order = grouping_order(nodes)
+        order = stable_order(nodes)
         nodes = nodes[order]
         starts = np.flatnonzero(run_starts(nodes))
         packs = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]

@@ -9,14 +9,13 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from airlens.llm.arrays import mix
+from airlens.llm.arrays import mix, run_starts, stable_order
 from airlens.llm.frames import workspace
-from airlens.llm.packs import PACKS, Router, grouping_order, pack, unpack
+from airlens.llm.packs import PACKS, Router, pack, unpack
 from airlens.operators.skew import splittable_join
 from airlens.sources.scratch import Workspace
 
@@ -47,25 +46,27 @@ def _shards(keys: np.ndarray, router: Router) -> np.ndarray:
     return (hashes % router.targets).view(np.int64)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    ascending, slots = np.unique(_sort_keys(keys), return_inverse=True)
-    examples = np.empty(len(ascending), np.int64)
-    examples[slots] = np.arange(len(slots))
-    return keys.take(examples, axis=1), slots
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, the order that sorts all keys, and where each distinct one starts in it."""
+    combined = _sort_keys(keys)
+    order = stable_order(combined)
+    starts = np.flatnonzero(run_starts(combined[order]))
+    return keys.take(order[starts], axis=1), order, starts
 
 
 def distinct_by_shard(keys: np.ndarray, router: Router) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys by shard and then ascending, the order in which they pack best, and each key's slot there."""
-    keys, slots = _distinct(keys)
-    order = grouping_order(_shards(keys, router))
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return keys.take(order, axis=1), places[slots]
+    distinct, order, starts = _grouped(keys)
+    by_shard = stable_order(_shards(distinct, router))
+    places, slots = np.empty(len(starts), np.int32), np.empty(len(order), np.int32)
+    places[by_shard] = np.arange(len(starts), dtype=np.int32)
+    slots[order] = np.repeat(places, np.diff(starts, append=len(order)))
+    return distinct.take(by_shard, axis=1), slots
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, slots = _distinct(keys)
-    return keys, np.array([np.bincount(slots, row) for row in values], float)
+    distinct, order, starts = _grouped(keys)
+    return distinct, np.array([np.add.reduceat(row[order], starts) for row in values])
 
 
 def from_each_block(blocks: DataFrame, deal: Callable[[int, np.ndarray], pa.Table]) -> DataFrame:
@@ -134,9 +135,9 @@ def ask(
             return home.deal(np.zeros((1, 0), np.int64))
         asked, stored = unpack(requests["pack"]), unpack(shard["pack"])
         parts, size = len(asked) - 3, stored.shape[1]
-        keys = _sort_keys(np.hstack([stored[:parts], asked[3:]]))
-        entries = pd.Index(keys[:size]).get_indexer(keys[size:])
-        found = np.flatnonzero(entries >= 0)
+        keys = _sort_keys(np.hstack([stored[:parts], asked[3:]])).view(np.uint64)
+        entries = np.searchsorted(keys[: size - 1], keys[size:])
+        found = np.flatnonzero(keys[entries] == keys[size:])
         return home.deal(np.vstack([asked[1:3].take(found, axis=1), stored[parts:].take(entries[found], axis=1)]))
 
     def answered(asked: GroupedData, shards: GroupedData) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airlens.llm import frames
-from airlens.llm.arrays import bounds_of, window_hashes
+from airlens.llm.arrays import bounds_of, stable_order, window_hashes
 from airlens.llm.chain_crf import ChainCrf, Features
 from airlens.llm.packs import Router, pack, unpack
 from airlens.llm.texts import Texts
@@ -28,6 +28,13 @@ def test_words_are_found_and_hash_equal_only_when_they_are(texts):
         assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes, strict=True)))
 
 
+@settings(deadline=None)
+@given(st.lists(INT64 | st.integers(0, 3), max_size=40))
+def test_the_stable_order_is_that_of_a_stable_sort(values):
+    keys = np.array(values, np.int64)
+    assert np.array_equal(stable_order(keys), np.argsort(keys.view(np.uint64), kind="stable"))
+
+
 @settings(deadline=None)
 @given(st.lists(INT64, max_size=40))
 def test_packs_round_trip(values):
