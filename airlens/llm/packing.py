@@ -21,6 +21,7 @@ from airlens.llm.tokens import ID_TYPE, tokenize
 from airlens.operators.ordering import rows_before
 
 _SLOTS = "length bigint, first_rank bigint, end_rank bigint, copies bigint, first_sequence bigint, first_offset bigint"
+_SECTION_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -74,6 +75,15 @@ def _small_table(like: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
     return F.broadcast(like.sparkSession.createDataFrame(table))
 
 
+def _pieces_before(sizes: DataFrame) -> DataFrame:
+    """Per group, the pieces in ``earlier`` groups of its length. Two short running totals stand in for one long one."""
+    sizes = sizes.withColumn("section", F.shiftright("group", _SECTION_BITS))
+    sections = sizes.groupBy("length", "section").agg(F.sum("count").alias("count"))
+    starts = sections.select("length", "section", rows_before("count", ["length"], "section").alias("first"))
+    earlier = F.col("first") + rows_before("count", ["length", "section"], "group")
+    return sizes.join(starts, ["length", "section"]).select("length", "group", earlier.alias("earlier"))
+
+
 @dataclass(frozen=True)
 class Packing:
     """Tokenised documents, how finely their tails are cut, and the patterns that their pieces fill."""
@@ -106,10 +116,10 @@ class Packing:
             )
         )
 
-    def place(self, pieces: DataFrame, tokens_per_group: int = 1 << 21) -> DataFrame:
+    def place(self, pieces: DataFrame, pieces_per_group: int = 256) -> DataFrame:
         """Add ``sequence_id`` and ``offset`` to all of ``pieces()``. Columns dropped beforehand are not shuffled.
 
-        The pieces of a length are ranked in groups of about ``tokens_per_group``, so a common length is spread widely.
+        The pieces of a length are ranked in salted groups, so that a common length is spread over many tasks.
         """
         slots, ranked, first_sequence = [], Counter(), 0
         for pattern in self.patterns:
@@ -119,12 +129,11 @@ class Packing:
                 slots.append((length, ranked[length], end_rank, copies, first_sequence, offset))
                 ranked[length], offset = end_rank, offset + copies * length
             first_sequence += pattern.count
-        groups = [(length, count * length // tokens_per_group + 1) for length, count in ranked.items()]
+        groups = [(length, count // pieces_per_group + 1) for length, count in ranked.items()]
 
         grouped = pieces.join(_small_table(pieces, groups, "length bigint, groups bigint"), "length")
         grouped = grouped.withColumn("group", F.pmod(F.xxhash64("row", "start"), F.col("groups")))
-        sizes = grouped.groupBy("length", "group").count()
-        earlier = sizes.select("length", "group", rows_before("count", ["length"], "group").alias("earlier"))
+        earlier = _pieces_before(grouped.groupBy("length", "group").count())
         place = F.row_number().over(Window.partitionBy("length", "group").orderBy("row", "start"))
         rank, nth = F.col("rank"), F.col("rank") - F.col("first_rank")
         return (

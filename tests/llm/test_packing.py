@@ -84,9 +84,10 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, vocabulary, tokenizer)
     assert recovered == {key: _ids(tokenizer, text).tobytes() * ids.count(key) for key, text in zip(ids, texts)}
 
 
-def test_one_hot_length_that_fits_badly_is_cut_and_spread(spark, vocabulary):
+def test_one_hot_length_that_fits_badly_is_cut_and_spread(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "_SECTION_BITS", 2)
     plan = packing.plan_packing(tokens.tokenize(documents(spark, [" a" * 1099] * 200), vocabulary, 1))
-    pieces = plan.place(plan.pieces().drop("ids"), tokens_per_group=5000).collect()
+    pieces = plan.place(plan.pieces().drop("ids"), pieces_per_group=5).collect()
     assert len(assert_gapless(pieces, 2048)) <= 1.02 * 200 * 1100 / 2048
     assert Counter((piece.start, piece.length) for piece in pieces) == {(0, 1024): 200, (1024, 76): 200}
 
