@@ -1,9 +1,10 @@
 """Token ids of whole documents, by a byte-level BPE vocabulary of the ``tokenizers`` library.
 
-Such a tokenizer never joins a word with the space after it. So texts are cut there, and each worker tokenises a
+Such a tokenizer never joins a word with the white space after it. So texts are cut there, and each worker tokenises a
 distinct chunk once and remembers it, which gives the same ids several times faster.
 """
 
+import itertools
 import os
 from collections.abc import Sequence
 
@@ -33,47 +34,55 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _load(path: str) -> Tokenizer:
+def load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and how many bytes of text each id stands for."""
     tokenizer = Tokenizer.from_file(path)
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     splits_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    spans_words = any(" " in token.content or token.rstrip for token in added)
+    spans_words = any(" " in token.content or token.lstrip or token.rstrip for token in added)
     if not splits_words or splitter.add_prefix_space or tokenizer.normalizer is not None or spans_words:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    sizes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return tokenizer, sizes
 
 
 def _spaces_after_words(data: np.ndarray) -> np.ndarray:
     last, last_but_one = data[1:-1], data[:-2]
     cuts = np.zeros(len(data), bool)
-    cuts[2:] = (data[2:] == 0x20) & (last > 0x20)
+    cuts[2:] = ((data[2:] == 0x20) | (data[2:] == 0x0A)) & (last > 0x20)
     wide = np.flatnonzero(cuts[2:] & (last >= 0x80))
     cuts[wide + 2] = ~_MAY_BE_SPACE[last_but_one[wide]]
     return cuts
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: Sequence[bytes]) -> list[bytes]:
-    ids, sizes = [b""], [np.zeros(0, np.int64)]
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        words = [chunk.decode(errors="replace") for chunk in chunks[start : start + _CHUNKS_PER_CALL]]
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE).tobytes())
-        sizes.append(np.bincount(encoding.word_ids, minlength=len(words)))
-    return utf8_of(to_binaries(b"".join(ids), ID_TYPE.itemsize * bounds_of(np.concatenate(sizes))))
+def _encode_chunks(tokenizer: Tokenizer, sizes: np.ndarray, chunks: Sequence[bytes]) -> list[bytes]:
+    """Chunks are strung together wherever a text could be cut between them, and the ids told apart by their sizes."""
+    chunks = [chunk if chunk.isascii() else chunk.decode(errors="replace").encode() for chunk in chunks]
+    joined, bounds = b"".join(chunks), bounds_of(list(map(len, chunks)))
+    goes_on = np.append(_spaces_after_words(np.frombuffer(joined, np.uint8))[bounds[:-1]], False)
+    goes_on[::_CHUNKS_PER_CALL] = False
+    strings = (joined[start:end].decode() for start, end in itertools.pairwise(bounds[~goes_on].tolist()))
+    encodings = (tokenizer.encode_batch_fast([string], add_special_tokens=False)[0] for string in strings)
+    ids = np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    return utf8_of(to_binaries(ids.tobytes(), ID_TYPE.itemsize * np.searchsorted(bounds_of(sizes[ids]), bounds)))
 
 
-def encode_texts(tokenizer: Tokenizer, memory: dict, texts: Sequence[bytes], end_id: int) -> pa.LargeBinaryArray:
+def encode_texts(
+    tokenizer: Tokenizer, sizes: np.ndarray, memory: dict, texts: Sequence[bytes], end_id: int
+) -> pa.LargeBinaryArray:
     """Each text's ids and ``end_id`` as bytes. ``memory`` keeps a bounded number of chunks from call to call."""
     distinct, codes, bounds = distinct_chunks(texts, _spaces_after_words)
     chunks = utf8_of(distinct)
     encoded = list(map(memory.get, chunks))
     new = [index for index, ids in enumerate(encoded) if ids is None]
-    for index, ids in zip(new, _encode_chunks(tokenizer, [chunks[index] for index in new])):
+    for index, ids in zip(new, _encode_chunks(tokenizer, sizes, [chunks[index] for index in new])):
         encoded[index] = ids
         chunk = chunks[index]
-        if len(memory) < _REMEMBERED_CHUNKS and len(chunk) <= _REMEMBERED_CHUNK_BYTES and b"\n" not in chunk:
+        if len(memory) < _REMEMBERED_CHUNKS and len(chunk) <= _REMEMBERED_CHUNK_BYTES:
             memory[chunk] = ids
     parts = pa.array([*encoded, np.array(end_id, ID_TYPE).tobytes()], pa.large_binary())
     return join_binaries(parts, np.insert(codes, bounds[1:], len(encoded)), bounds + np.arange(len(bounds)))
@@ -85,7 +94,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     The file is read where the application starts. A null or empty text gives ``end_id`` alone.
     """
     # A worker holds on to a broadcast value between tasks, and with it the chunks that it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((_load(tokenizer_path), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((*load_tokenizer(tokenizer_path), {}))
 
     def encode(batch: pa.RecordBatch) -> dict:
         ids = encode_texts(*shared.value, utf8_of(batch["text"]), end_id)

@@ -23,6 +23,11 @@ def tokenizer(vocabulary):
     return Tokenizer.from_file(vocabulary)
 
 
+@pytest.fixture(scope="module")
+def loaded(vocabulary):
+    return tokens.load_tokenizer(vocabulary)
+
+
 def _ids(tokenizer, text):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
@@ -37,12 +42,12 @@ def assert_gapless(pieces, capacity):
     return filled
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join), max_size=4))
-def test_encoding_by_chunks_gives_the_tokenizers_own_ids(tokenizer, texts):
+def test_encoding_by_chunks_gives_the_tokenizers_own_ids(tokenizer, loaded, texts):
     memory = {}
     for _ in range(2):
-        encoded = tokens.encode_texts(tokenizer, memory, [text.encode() for text in texts], 1)
+        encoded = tokens.encode_texts(*loaded, memory, [text.encode() for text in texts], 1)
         assert encoded.to_pylist() == [_ids(tokenizer, text).tobytes() for text in texts]
 
 
