@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _BUCKETS = 1 << 17
 _GRAM_LENGTHS = (1, 2, 3)
 _AFFIX_LENGTHS = (1, 2, 3, 4)
+_FEWEST_DOCUMENTS = 50
 _PASSAGE_WORDS = 16
 _PASSAGE_CHARS = 256
 _WORDS_PER_BATCH = 1024
@@ -96,9 +97,8 @@ def _sample_passages(docs: DataFrame, passages_per_language: int, max_languages:
     labelled = docs.select(F.col("lang").cast("string"), text_column())
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     # Lots are drawn among distinct texts, so that copies do not crowd out the rest.
-    lots = labelled.select("lang", lot("text").alias("lot")).distinct()
-    drawn = top_per_key(lots, ["lang"], ["lot"], max(passages_per_language // 4, 1), "place")
-    limits = drawn.groupBy("lang").agg(F.max("lot").alias("limit")).limit(max_languages + 1).toArrow()
+    share = max(passages_per_language // 4, _FEWEST_DOCUMENTS) / F.approx_count_distinct(lot("text"))
+    limits = labelled.groupBy("lang").agg(share.alias("limit")).limit(max_languages + 1).toArrow()
     if len(limits) > max_languages:
         raise ValueError(f"lang has over {max_languages} values; raise max_languages if they are all languages")
     chosen = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(limits)), "lang")
