@@ -8,8 +8,11 @@ import numpy as np
 
 from airlens.llm.arrays import ranges
 
-_INSERTED_AT_ONCE = 256
-_VISITED_CELLS = 1 << 23
+# So many searches or insertions advance together, which keeps their arrays in the processor's cache.
+_AT_ONCE = 128
+# A single-precision number leaves this many low bits of a double empty.
+_SPARE_BITS = 29
+_FAR = float(np.finfo(np.float32).max)
 
 
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -18,39 +21,40 @@ def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray
 
 
 def _scores(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return np.where(nodes >= 0, (vectors[nodes] @ queries[:, :, None])[:, :, 0], -np.inf)
+    return np.where(nodes >= 0, (vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
 
 
 def _search_layer(
     vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Beam search: expand each query's best unexpanded node until its ``width`` best are all expanded. Best first."""
-    nodes, scores = np.full((len(queries), width), -1, np.int32), np.full((len(queries), width), -np.inf, np.float32)
-    nodes[:, :1], scores[:, :1] = entries, _scores(vectors, entries, queries)
-    waiting = scores.copy()
-    # The last column stands for the filler -1, which counts as visited.
-    visited = np.zeros((len(queries), len(layer) + 1), bool)
-    live = np.arange(len(queries))
-    visited[:, -1] = visited[live, entries[:, 0]] = True
-    while len(live):
-        best = waiting[live].argmax(axis=1)
-        waiting[live, best] = -np.inf
-        rows, offered = live[:, None], layer[nodes[live, best]]
-        fresh = np.where(visited[rows, offered], -1, offered)
-        visited[rows, offered] = True
-        fresh_scores = _scores(vectors, fresh, queries[live])
-        pooled = np.hstack([scores[live], fresh_scores])
-        kept = np.argpartition(pooled, -width, axis=1)[:, -width:] + pooled.shape[1] * np.arange(len(live))[:, None]
-        scores[live] = pooled.take(kept)
-        nodes[live] = np.hstack([nodes[live], fresh]).take(kept)
-        waiting[live] = still_waiting = np.hstack([waiting[live], fresh_scores]).take(kept)
-        live = live[still_waiting.max(axis=1) > -np.inf]
-    return _best(nodes, scores, width)
+    """Beam search: expand each query's best unexpanded node until its ``width`` best are all expanded. Best first.
+
+    A beam is one sorted row of negated scores, each with its node and a mark for "unexpanded" in its spare bits.
+    """
+    beams, rows = np.full((len(queries), width + layer.shape[1]), _FAR), np.arange(len(queries))
+    tags, tag_mask = beams.view(np.int64), (1 << _SPARE_BITS) - 1
+    # Each query's cells follow one for the filler -1, which counts as visited.
+    visited, origins = np.zeros(len(queries) * (len(layer) + 1), bool), rows[:, None] * (len(layer) + 1) + 1
+    visited[origins - 1] = True
+    offered = np.pad(entries, [(0, 0), (0, layer.shape[1] - 1)], constant_values=-1)
+    while True:
+        fresh = np.where(visited.take(origins + offered), -1, offered)
+        visited[origins + offered] = True
+        beams[:, width:] = np.minimum(-_scores(vectors, fresh, queries), _FAR)
+        tags[:, width:] |= np.maximum(2 * fresh + 1, 0)
+        beams.sort(axis=1)
+        waiting = (tags[:, :width] & 1).astype(bool)
+        if not waiting.any():
+            filled = beams[:, :width] < _FAR
+            return np.where(filled, (tags[:, :width] & tag_mask) >> 1, -1), np.where(filled, -beams[:, :width], -np.inf)
+        best = waiting.argmax(axis=1)
+        tags[rows, best] &= ~1
+        offered = layer[(tags[rows, best] & tag_mask) >> 1]
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     """Of candidates, best first: those nearer to their owner than to any chosen before them, then the best others."""
-    points = vectors[nodes]
+    points = vectors.take(nodes, axis=0)
     shadows = points @ points.transpose(0, 2, 1) > scores[:, None, :]
     chosen = nodes >= 0
     for place in range(nodes.shape[1] - 1):
@@ -90,7 +94,7 @@ def build_layers(vectors: np.ndarray, links: int, width: int) -> list[np.ndarray
     layers = [np.full((size, links if level else 2 * links), -1, np.int32) for level, size in enumerate(sizes)]
     inserted = 1
     while inserted < len(vectors):
-        end = min(2 * inserted, inserted + _INSERTED_AT_ONCE, *(size for size in sizes if size > inserted))
+        end = min(2 * inserted, inserted + _AT_ONCE, *(size for size in sizes if size > inserted))
         new, points = np.arange(inserted, end, dtype=np.int32), vectors[inserted:end]
         # Nodes that are inserted together cannot find each other through the graph.
         peers = np.where(np.eye(len(new), dtype=bool), -1, new)
@@ -111,7 +115,7 @@ def build_layers(vectors: np.ndarray, links: int, width: int) -> list[np.ndarray
 def search_layers(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, width: int) -> np.ndarray:
     """Descend greedily, then search the base: each query's ``width`` best nodes found, best first, or -1."""
     results = []
-    for part in np.array_split(queries, min(len(queries) * len(vectors) // _VISITED_CELLS + 1, len(queries))):
+    for part in np.split(queries, range(_AT_ONCE, len(queries), _AT_ONCE)):
         found = np.zeros((len(part), 1), np.int32)
         for level in reversed(range(len(layers))):
             found, _ = _search_layer(vectors, layers[level], part, found, 1 if level else width)
