@@ -62,15 +62,19 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable sorting order of int64 keys, taken as unsigned.
 
     Sorting values is several times faster than ``argsort``, so each position rides in the low bits of its key. Keys too
-    wide for that are sorted by their lower digits first.
+    wide for that are sorted by their lower digits first, and narrow ones by NumPy's radix sort.
     """
     keys, index_bits = keys.view(np.uint64), len(keys).bit_length()
+    key_bits = int(keys.max(initial=0)).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
     positions, order = np.arange(len(keys), dtype=np.uint64), None
-    for shift in range(0, max(int(keys.max(initial=0)).bit_length(), 1), 64 - index_bits):
-        tagged = ((keys if order is None else keys[order]) >> shift << index_bits) | positions
+    for shift in range(0, key_bits, 64 - index_bits):
+        tagged = (keys if order is None else keys[order] >> shift) << index_bits
+        tagged |= positions
         tagged.sort()
-        step = (tagged & ((1 << index_bits) - 1)).view(np.int64)
-        order = step if order is None else order[step]
+        tagged &= (1 << index_bits) - 1
+        order = tagged.view(np.int64) if order is None else order[tagged.view(np.int64)]
     return order
 
 

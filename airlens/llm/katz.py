@@ -28,6 +28,8 @@ from airlens.llm.sharded import (
     ask,
     distinct_by_shard,
     from_each_block,
+    keys_by_shard,
+    partial_counts,
     partial_sums,
     total_sums,
 )
@@ -132,7 +134,7 @@ def _number_words(blocks: DataFrame, router: Router) -> DataFrame:
     """An id for every word. Those found in many blocks get small ones, which pack better."""
 
     def occurrences(_: int, words: np.ndarray) -> pa.Table:
-        return partial_sums(words, np.ones(words.shape), router)
+        return partial_counts(words, router)
 
     def number(shard: int, spread: np.ndarray) -> np.ndarray:
         return _END + 1 + shard + router.targets * np.argsort(np.argsort(-spread, kind="stable"))
@@ -157,7 +159,7 @@ def _id_blocks(blocks: DataFrame, home: Router, vocabulary: ShardedTable, work:
 
 def _count_grams(blocks: DataFrame, router: Router, order: int) -> DataFrame:
     def occurrences(_: int, ids: np.ndarray) -> pa.Table:
-        return partial_sums(_grams(ids[0], order), np.ones(ids.shape), router)
+        return partial_counts(_grams(ids[0], order), router)
 
     return total_sums(from_each_block(blocks, occurrences), router, order)
 
@@ -191,7 +193,7 @@ def _evaluate(
     key_parts = [slice(-n, None) for n in range(1, order + 1)] + [slice(-n, -1) for n in range(2, order + 1)]
 
     def keys_of(parts: slice):
-        return lambda records: distinct_by_shard(grams_of(records)[parts], router)[0]
+        return lambda records: keys_by_shard(grams_of(records)[parts], router)
 
     def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
         records, found = unpack(block["pack"]), []

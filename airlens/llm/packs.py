@@ -4,6 +4,7 @@ Records are the columns of an int64 matrix whose first row names their target. A
 target into one binary cell, a pack, and Spark shuffles and groups the packs.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -13,35 +14,74 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from airlens.llm.arrays import mix, run_starts, stable_order
+from airlens.llm.arrays import bounds_of, mix, run_starts, stable_order
 
 PACKS = "node bigint, pack binary"
 
 
+def _pack_runs(records: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A pack for each run of records. All runs are coded together, so that a small pack costs only its compression.
+
+    Rows that mostly rise become their differences. All are split into planes of bytes, and planes of zeros are left
+    out. A pack holds the number of rows, which of them rise, which planes it has, its size, its first record and then
+    the compressed planes.
+    """
+    records, size, starts = np.ascontiguousarray(records, np.int64), bounds[-1], bounds[:-1]
+    rising, used, planes = [], [], []
+    for row in records:
+        steps = np.zeros(size + 1, np.int64)
+        np.subtract(row[1:], row[:-1], out=steps[1:size])
+        steps[starts] = 0
+        rising.append(bool(10 * np.count_nonzero(steps < 0) < size))
+        coded = ((steps << 1) ^ (steps >> 63))[:size] if rising[-1] else row
+        used.append(np.bitwise_or.reduce(coded, keepdims=True).view(np.uint8) > 0)
+        planes += [coded.view(np.uint8)[byte::8] for byte in np.flatnonzero(used[-1])]
+    planes = np.array(planes, np.uint8).reshape(len(planes), size)
+    layout = bytes([len(records), *rising]) + np.packbits(used).tobytes()
+    firsts = records[:, starts] if size else np.zeros((len(records), len(starts)), np.int64)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    runs = zip(np.vstack([np.diff(bounds), firsts]).T, itertools.pairwise(bounds.tolist()))
+    return [layout + head.tobytes() + compress(planes[:, start:end].copy().ravel()) for head, (start, end) in runs]
+
+
 def pack(records: np.ndarray) -> bytes:
-    """Compress a matrix: rows that mostly rise become their differences, and all are split into planes of bytes."""
-    values = np.array(records, np.int64, order="C")
-    steps = np.diff(values, prepend=0)
-    rising = 10 * (steps < 0).sum(axis=1) < values.shape[1]
-    steps = steps[rising]
-    values[rising] = (steps << 1) ^ (steps >> 63)
-    planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)
-    return bytes([len(values)]) + rising.tobytes() + zstandard.compress(np.ascontiguousarray(planes).data, 1)
-
-
-def _unpack_one(data: bytes) -> np.ndarray:
-    fields = data[0]
-    rising = np.frombuffer(data, bool, fields, 1)
-    planes = np.frombuffer(zstandard.decompress(data[1 + fields :]), np.uint8).reshape(fields, 8, -1)
-    values = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(np.int64)[..., 0]
-    steps = values[rising]
-    values[rising] = np.cumsum((steps.view(np.uint64) >> 1).view(np.int64) ^ -(steps & 1), axis=1)
-    return values
+    """Compress a matrix."""
+    return _pack_runs(records, np.array([0, np.shape(records)[1]]))[0]
+
+
+def _unpack_alike(packs: list[bytes]) -> np.ndarray:
+    """Decode packs together in which the same rows rise."""
+    fields = packs[0][0]
+    head_start = 1 + 2 * fields
+    head_end = head_start + 8 * (1 + fields)
+
+    def parts(start: int, end: int, dtype) -> np.ndarray:
+        return np.frombuffer(b"".join(data[start:end] for data in packs), dtype).reshape(len(packs), -1)
+
+    used = np.unpackbits(parts(1 + fields, head_start, np.uint8), axis=1).view(bool)
+    sizes, *firsts = parts(head_start, head_end, np.int64).T
+    bounds, needed = bounds_of(sizes), np.flatnonzero(used.any(axis=0))
+    planes, decompress = np.zeros((len(needed), bounds[-1]), np.uint8), zstandard.ZstdDecompressor().decompress
+    for data, own, (start, end) in zip(packs, used[:, needed], itertools.pairwise(bounds.tolist())):
+        if start < end:
+            planes[own, start:end] = np.frombuffer(decompress(data[head_end:]), np.uint8).reshape(-1, end - start)
+
+    records = np.zeros((fields, bounds[-1]), np.int64)
+    for number, plane in zip(needed, planes):
+        records[number // 8].view(np.uint8)[number % 8 :: 8] = plane
+    for number in np.flatnonzero(np.frombuffer(packs[0], bool, fields, 1)):
+        row = records[number]
+        if number in needed // 8:
+            np.cumsum((row.view(np.uint64) >> 1).view(np.int64) ^ -(row & 1), out=row)
+        row += np.repeat(firsts[number] - row[bounds[:-1]], sizes)
+    return records
 
 
 def unpack(packs: Iterable[pa.Scalar]) -> np.ndarray:
     """The records of one or more packs, in their order."""
-    return np.hstack([_unpack_one(cell.as_py()) for cell in packs])
+    alike = itertools.groupby((cell.as_py() for cell in packs), lambda data: data[: 1 + data[0]])
+    parts = [_unpack_alike(list(group)) for _, group in alike]
+    return parts[0] if len(parts) == 1 else np.hstack(parts)
 
 
 @dataclass(frozen=True)
@@ -71,10 +111,11 @@ class Router:
         if span > 1:
             places = (mix(nodes) % self.targets).view(np.int64)
             nodes = places - places % span + int(mix(records[:2].sum(axis=0)).sum()) % span
-        order = stable_order(nodes)
-        nodes = nodes[order]
+        if (nodes[1:] < nodes[:-1]).any():
+            order = stable_order(nodes)
+            nodes, records = nodes[order], records.take(order, axis=1)
         starts = np.flatnonzero(run_starts(nodes))
-        packs = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
+        packs = _pack_runs(records, np.append(starts, len(nodes)))
         return pa.table({"node": nodes[starts], "pack": pa.array(packs, pa.binary())})
 
     def deliver(self, packs: DataFrame, combine: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:

@@ -54,6 +54,31 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys.take(order[starts], axis=1), order, starts
 
 
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order with their counts. Keys that fit one integer are sorted as plain values."""
+    widths = [int(part.max(initial=0)).bit_length() for part in keys]
+    if sum(widths) > 63:
+        distinct, _, starts = _grouped(keys)
+    else:
+        combined = keys[0].astype(np.int64)
+        for part, width in zip(keys[1:], widths[1:]):
+            combined <<= width
+            combined |= part
+        combined.sort()
+        starts = np.flatnonzero(run_starts(combined))
+        parts = [combined[starts]]
+        for width in reversed(widths[1:]):
+            parts[:1] = parts[0] >> width, parts[0] & ((1 << width) - 1)
+        distinct = np.array(parts)
+    return distinct, np.diff(starts, append=keys.shape[1])
+
+
+def keys_by_shard(keys: np.ndarray, router: Router) -> np.ndarray:
+    """The keys of ``distinct_by_shard``, without the work of finding their slots."""
+    distinct = _counted(keys)[0]
+    return distinct.take(stable_order(_shards(distinct, router)), axis=1)
+
+
 def distinct_by_shard(keys: np.ndarray, router: Router) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys by shard and then ascending, the order in which they pack best, and each key's slot there."""
     distinct, order, starts = _grouped(keys)
@@ -90,6 +115,12 @@ def partial_sums(keys: np.ndarray, values: np.ndarray, router: Router) -> pa.Tab
     return router.deal(_sum_records(keys, values, router))
 
 
+def partial_counts(keys: np.ndarray, router: Router) -> pa.Table:
+    """How often each key occurs in one block, as packs for ``total_sums``."""
+    distinct, counts = _counted(keys)
+    return router.deal(np.vstack([_shards(distinct, router), distinct, counts.astype(float).view(np.int64)]))
+
+
 def total_sums(
     partial: DataFrame, router: Router, key_parts: int, finish: Callable[[int, np.ndarray], np.ndarray] | None = None
 ) -> DataFrame:

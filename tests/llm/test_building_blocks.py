@@ -1,4 +1,5 @@
 import itertools
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airlens.llm import frames
+from airlens.llm import frames, sharded
 from airlens.llm.arrays import bounds_of, stable_order, window_hashes
 from airlens.llm.chain_crf import ChainCrf, Features
 from airlens.llm.packs import Router, pack, unpack
@@ -42,6 +43,26 @@ def test_packs_round_trip(values):
     assert np.array_equal(unpack(pa.array([pack(records)])), records)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 300) | INT64), max_size=30), min_size=1))
+def test_packs_of_unlike_blocks_are_read_together_in_their_order(blocks):
+    packs, expected = [], []
+    for number, block in enumerate(blocks):
+        records = np.array(sorted(block) if number % 3 else block, np.int64).reshape(-1, 2)
+        packs += [*Router(4).deal(records.T)["pack"].to_pylist(), pack(records.T)]
+        expected += sorted(records.tolist(), key=lambda record: record[0]) + records.tolist()
+    assert unpack(pa.array(packs)).T.tolist() == expected
+
+
+@pytest.mark.parametrize("parts, lowest, highest", [(1, -(1 << 63), 1 << 63), (3, 0, 9), (3, 0, 1 << 40), (2, 0, 1)])
+def test_keys_are_counted_and_listed_alike_however_wide_they_are(parts, lowest, highest):
+    draw, router = np.random.default_rng(0), Router(5)
+    keys = draw.choice(draw.integers(lowest, highest, 6), (parts, 400))
+    assert np.array_equal(sharded.keys_by_shard(keys, router), sharded.distinct_by_shard(keys, router)[0])
+    counted = unpack(sharded.partial_counts(keys, router)["pack"])
+    assert dict(zip(map(tuple, counted[1:-1].T), counted[-1].view(float))) == Counter(map(tuple, keys.T))
+
+
 def test_several_hops_deliver_every_record_in_few_packs(spark):
     records = np.array([np.arange(500) % 50 * (1 << 33), np.arange(500)])
     router = Router(targets=50, fanout=4)
