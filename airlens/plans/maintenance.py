@@ -4,43 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.jobs import end_to_end, upkeep
-from airlens.jobs.reporting import log
-from airlens.operators import daily, quality, reports
+from airlens.operators import daily, quality
 from airlens.plans.rehearsal import DEFAULT_SCOPE, land_pull_inputs, published_copy
-from airlens.schemas import CITY_DAY, POLLUTANT_THRESHOLDS
+from airlens.schemas import CITY_DAY
 from airlens.session import concurrently
 from airlens.sources import views
-from airlens.sources.literals import literal_rows
 from airlens.sources.scratch import scratch_folder
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.sql_text import literal
-from airlens.standards import DEFAULT_LIMITS, LIMIT_UNIT, PullScope
-
-# Edits as (pollutant, WHO limit, national limit): the published limits with one for lead, then two that break the key.
-LIMIT_EDITS = (
-    [*((name, *limits) for name, limits in DEFAULT_LIMITS.items()), ("pb", None, 1)],
-    [("no2", 10, 40), ("pm25", 5, 40), ("pm25", 10, 40)],
-    [("pm10", 15, 60), (None, 1, 1)],
-)
+from airlens.standards import PullScope
 
 # Requests as (city, pollutant). The last two must find nothing.
 LOOKUP_REQUESTS = (("delhi", "pm25"), ("delhi", "no2"), ("MUMBAI", "PM25"), ("del%", "pm25"), (None, "no2"))
 
 
-def edit_pollutant_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try three edits of the limits, of which two are refused; each limit afterwards with how its scores moved."""
-    warehouse = published_copy(Snapshot(spark, data_dir), scratch_folder(spark, "limits"))
-    before = warehouse.thresholds.read()
-    for number, limits in enumerate(LIMIT_EDITS, start=1):
-        edit = literal_rows(spark, POLLUTANT_THRESHOLDS, [(*row, LIMIT_UNIT) for row in limits])
-        try:
-            upkeep.edit_limits(warehouse, edit, f"edit-{number}")
-        except upkeep.EditRefused as refusal:
-            log.warning("edit %d was refused: %s", number, refusal)
-    means = daily.city_daily_avg(warehouse.measurements.read(), warehouse.locations.read())
-    return reports.limit_changes(means, before, warehouse.thresholds.read())
-
-
 def publish_sql_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly and weekday series as SQL table functions; their answers to five requests."""
     database = published_copy(Snapshot(spark, data_dir), scratch_folder(spark, "lookups")).database

@@ -1,21 +1,8 @@
 """What the queries in ``maintenance`` return, stated in DuckDB SQL."""
 
-from airlens.plans.common_sql import CAP, PLACED, PULLED, ROUNDED_VALUE, SCORED, TIER, mean, tally
+from airlens.plans.common_sql import CAP, PLACED, PULLED, ROUNDED_VALUE, TIER, mean, tally
 from airlens.plans.reports_sql import CITY_DAILY_AVG, MONTHLY_TREND, WEEKDAY_PATTERN
 
-EDIT_POLLUTANT_LIMITS = f"""WITH {SCORED},
-edit AS (
-    SELECT parameter, CAST(who AS DECIMAL(10, 3)) AS who_limit, CAST(cpcb AS DECIMAL(10, 3)) AS cpcb_limit,
-           'µg/m³' AS unit
-    FROM (VALUES ('pm25', 15, 60), ('pm10', 45, 100), ('no2', 25, 80), ('so2', 40, 80), ('co', 4000, 4000),
-                 ('o3', 100, 100), ('pb', NULL, 1)) AS accepted (parameter, who, cpcb)),
-edited AS (SELECT * FROM edit UNION ALL SELECT * FROM pollutant_thresholds ANTI JOIN edit USING (parameter)),
-earlier AS (SELECT city, parameter, date, aqi_category, breaches_who_limit FROM scored)
-SELECT parameter, who_limit, cpcb_limit, unit, count(date) AS scored_days,
-       {tally("breaches_who_limit = 1")} AS breaches_before, {tally("avg_value > who_limit")} AS breaches_after,
-       {tally(f"aqi_category <> {TIER}")} AS category_changes
-FROM edited LEFT JOIN daily USING (parameter) LEFT JOIN earlier USING (city, parameter, date) GROUP BY 1, 2, 3, 4"""
-
 PUBLISH_SQL_LOOKUPS = f"""WITH requests (request_no, wanted_city, wanted_parameter) AS (
     VALUES (1, 'delhi', 'pm25'), (2, 'delhi', 'no2'), (3, 'MUMBAI', 'PM25'), (4, 'del%', 'pm25'), (5, NULL, 'no2')),
 periods AS (
