@@ -50,5 +50,9 @@ class WarehouseLoader:
         is_earlier = F.col("known_line").isNull() | (F.col("line_no") < F.col("known_line"))
         with cached(offered.join(known, "location_id", "left").where(is_earlier).drop("known_line")) as changed:
             if changed.count():
-                self._warehouse.locations.upsert(changed.drop("line_no"), ["location_id"], label)
+                locations, stations = self._warehouse.locations, changed.drop("line_no")
+                if locations.read().join(stations, "location_id", "left_semi").isEmpty():
+                    locations.append(stations, label)
+                else:
+                    locations.upsert(stations, ["location_id"], label)
                 self._first_lines.upsert(changed, ["location_id"], label)

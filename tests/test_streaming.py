@@ -167,3 +167,14 @@ def test_the_loader_reads_what_a_pull_stages_and_rewrites_no_known_station(spark
     assert listed(warehouse.locations.read()) == [(1, "First", "Pune")] and warehouse.locations.manifest().version == 1
     assert sorted(listed(warehouse.measurements.read(), "id")) == [(1,), (2,), (3,), (4,)]
     assert sorted(listed(warehouse.quarantine.read(), "line_no")) == [(3,), (10**12 + 3,)]
+
+
+@pytest.mark.parametrize("crash_at", ["locations", "first_lines"])
+def test_a_new_station_leaves_the_files_of_the_stored_ones_alone(work, inbox, crash_at):
+    warehouse = Warehouse(work / "warehouse")
+    job = WarehouseLoader(work / "state", warehouse)
+    run(job, inbox.lines(line(1, 1)))
+    stored_files = set(warehouse.locations.read().inputFiles())
+    run(job, inbox.lines(line(2, 1), line(3, 2)), crash_at)
+    assert sorted(listed(warehouse.locations.read(), "location_id")) == [(1,), (2,)]
+    assert stored_files < set(warehouse.locations.read().inputFiles())
