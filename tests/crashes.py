@@ -1,10 +1,13 @@
-"""Stopping a job at a chosen write, as a crash would."""
+"""Stopping a job at a chosen write, as a crash would, and taking its shuffle output, as a lost executor would."""
 
+import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
 from airlens.sources.folders import Folder
 
@@ -21,3 +24,30 @@ def crash_before_publishing(path_part: str) -> Iterator[None]:
 
     with mock.patch.object(Folder, "rename_to", crash_or_rename), pytest.raises(Exception, match="simulated crash"):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Shuffles of the block lose their output once, soon after they have any, so that their tasks must run again."""
+    tracker, finished, lost = spark._jsc.sc().env().mapOutputTracker(), threading.Event(), set()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose(earlier: set[int]) -> None:
+        while not finished.wait(0.002):
+            for shuffle in shuffles() - earlier - lost:
+                # Spark may have freed the shuffle in the meantime.
+                with suppress(Py4JJavaError):
+                    if tracker.getNumAvailableOutputs(shuffle):
+                        tracker.unregisterAllMapAndMergeOutput(shuffle)
+                        lost.add(shuffle)
+
+    thread = threading.Thread(target=lose, args=[shuffles()])
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+    assert lost

@@ -18,7 +18,7 @@ from airlens.sources.database import Database
 from airlens.sources.versioned import read_report
 from airlens.sources.warehouse import Warehouse, pollutant_thresholds
 from airlens.standards import DEFAULT_LIMITS
-from tests.crashes import crash_before_publishing
+from tests.crashes import crash_before_publishing, losing_shuffle_output
 from tests.rows import bag, day, frame, line, listed, measurements, staged_lines
 
 FIRST_LINES = [
@@ -278,3 +278,12 @@ def test_connection_settings_come_from_the_environment_and_are_not_shown(spark):
     assert "made-up" not in repr(database)
     with pytest.raises(RuntimeError, match="AIRLENS_JDBC_URL"):
         Database.from_environment(spark, {})
+
+
+def test_a_load_that_loses_its_shuffle_output_stores_the_same_rows_and_ids(spark, work, first_lines, filled):
+    disturbed = Warehouse(work / "disturbed")
+    with losing_shuffle_output(spark):
+        Load(first_lines, disturbed, "first").run()
+    for table in ("locations", "measurements"):
+        assert bag(getattr(disturbed, table).read()) == bag(getattr(filled, table).read())
+    assert disturbed.measurements.manifest().last_id == filled.measurements.manifest().last_id
