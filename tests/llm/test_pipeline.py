@@ -1,9 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from airlens.llm import queries, tokens
+from tests.crashes import losing_shuffle_output
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, prose, table, with_clashing_columns
 from tests.llm.test_packing import assert_gapless
 
@@ -42,6 +44,19 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, work, monkeypa
     assert corpus_pipeline.run(spark, work.path, (work / "out").path).count() == len(pieces)
 
 
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (corpus_pipeline.run, ["doc_id", "start", "length", "ids"]),
+        (queries.language_model_scores, ["doc_id", "n_known", "train_tokens", "round(score, 6)"]),
+    ],
+)
+def test_lost_shuffle_output_changes_no_result(spark, small_dir, job, columns):
+    with losing_shuffle_output(spark):
+        disturbed = job(spark, small_dir).selectExpr(*columns).collect()
+    assert sorted(disturbed) == sorted(job(spark, small_dir).selectExpr(*columns).collect())
+
+
 def test_empty_tables(spark, work):
     _write_tables(work, documents(spark, []), {})
     assert corpus_pipeline.run(spark, work.path).collect() == []
