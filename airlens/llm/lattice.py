@@ -13,6 +13,7 @@ from airlens.llm.arrays import bounds_of, covered, from_binaries, owners_of, ran
 
 # No UTF-8 text holds this byte, so no piece reaches across it.
 _SEPARATOR = 0xFF
+_GROUP_BYTES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Lattice:
         sizes = np.diff(bounds)
         node_bounds = bounds_of(sizes + 1)
         self._firsts, self._lasts = node_bounds[:-1], node_bounds[1:] - 1
-        positions = ranges(self._firsts, sizes).astype(np.int32)
+        positions = ranges(self._firsts, sizes)
         starts, ends, ids = vocabulary.matches(np.insert(data, bounds[1:], _SEPARATOR), positions)
 
         # Edges that end equally far into their chunks are relaxed together.
@@ -91,18 +92,25 @@ class Lattice:
         self.regrets = np.full(len(self.scores), np.inf)
         np.minimum.at(self.regrets, owners_of(self.best_bounds), self.forward[path] - runners_up[path])
 
-    def searcher(self, chunks: np.ndarray) -> "PathSearch":
-        """Prepare the search for further paths through the given chunks."""
-        chunks = np.unique(chunks)
-        wanted = np.zeros(len(self.forward), bool)
-        wanted[ranges(self._firsts[chunks] + 1, (self._lasts - self._firsts)[chunks])] = True
-        edges = np.flatnonzero(wanted[self._ends])
-        edges = edges[np.argsort(self._ends[edges], kind="stable")]
-        edge_bounds = bounds_of(np.bincount(self._ends[edges], minlength=len(wanted)))
+    def searcher(self) -> "PathSearch":
+        """Prepare the search for further paths."""
+        edges = stable_order(self._ends)
+        edge_bounds = bounds_of(np.bincount(self._ends, minlength=len(self.forward)))
         columns = self._starts[edges], self._ids[edges], self._weights[edges], self.forward, self._firsts, self._lasts
         return PathSearch(*map(memoryview, (edge_bounds, *columns)))
 
 
+def viterbi(vocabulary: Vocabulary, chunks: pa.LargeBinaryArray) -> tuple[np.ndarray, ...]:
+    """The ids of all chunks' best paths, and per chunk their number, its score and its regret.
+
+    Chunks are taken in groups whose lattice stays in the processor's cache, and no edges are kept.
+    """
+    cuts = np.flatnonzero(run_starts(from_binaries(chunks)[1][:-1] // _GROUP_BYTES))[1:].tolist()
+    lattices = (Lattice(vocabulary, chunks[low:high]) for low, high in itertools.pairwise([0, *cuts, len(chunks)]))
+    results = [(each.best_ids, np.diff(each.best_bounds), each.scores, each.regrets) for each in lattices]
+    return tuple(map(np.concatenate, zip(*results)))
+
+
 @dataclass(frozen=True)
 class PathSearch:
     """The edges into each node, from ``edge_bounds[node]`` on, and the forward scores, quick to index singly."""

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from airlens.llm.arrays import bounds_of, from_lists, join_binaries, owners_of, ranges, run_starts, to_lists
 from airlens.llm.frames import annotate, text_column
-from airlens.llm.lattice import Lattice, Vocabulary
+from airlens.llm.lattice import Lattice, Vocabulary, viterbi
 from airlens.llm.texts import distinct_chunks, utf8_of
 
 _SPACE_MARK = "▁"
@@ -72,19 +72,20 @@ def load_vocabulary(model_path: str) -> Vocabulary:
 def _segment(vocabulary: Vocabulary, texts: list[bytes], count: int) -> tuple[np.ndarray, list[float], pa.ListArray]:
     """Where each text's segmentations begin, and the score and ids of every one."""
     chunks, codes, bounds = distinct_chunks(texts, lambda data: (data == ord(" ")) & run_starts(data))
-    lattice = Lattice(vocabulary, chunks)
-    sizes = np.diff(lattice.best_bounds)[codes]
-    best_ids, id_bounds = lattice.best_ids[ranges(lattice.best_bounds[codes], sizes)], bounds_of(sizes)
-    regrets, chunk_scores = lattice.regrets[codes], lattice.scores[codes]
+    ids, sizes, chunk_scores, regrets = viterbi(vocabulary, chunks)
+    best_ids, id_bounds = ids[ranges(bounds_of(sizes)[codes], sizes[codes])], bounds_of(sizes[codes])
+    regrets, chunk_scores = regrets[codes], chunk_scores[codes]
     spans = list(itertools.pairwise(bounds.tolist()))
     doubtful = [low + np.sort(np.argsort(regrets[low:high], kind="stable")[: count - 1]) for low, high in spans]
-    search = lattice.searcher(codes[np.concatenate(doubtful)])
+    searched = np.unique(codes[np.concatenate(doubtful)])
+    search = Lattice(vocabulary, chunks.take(searched)).searcher()
 
     counts, scores, segmentations = [], [], []
     for (low, high), places in zip(spans, doubtful):
         cuts = id_bounds[[low, *(place + step for place in places.tolist() for step in (0, 1)), high]].tolist()
         settled = [best_ids[start:end] for start, end in zip(cuts[0::2], cuts[1::2])]
-        best, found = chunk_scores[low:high].sum(), list(search.best_paths(codes[places].tolist(), count))
+        best = chunk_scores[low:high].sum()
+        found = list(search.best_paths(searched.searchsorted(codes[places]).tolist(), count))
         for loss, paths in found:
             parts = [part for path, after in zip(paths, settled[1:]) for part in (np.array(path, np.int32), after)]
             segmentations.append(np.concatenate([settled[0], *parts]))
