@@ -16,12 +16,15 @@ from airlens.jobs.ingest import PullSource, ingest_readings
 from airlens.jobs.load import Load
 from airlens.jobs.reporting import once, reconcile
 from airlens.operators import replies, staged
-from airlens.operators.skew import splittable_join
-from airlens.schemas import STATION_DAY
+from airlens.operators.day_sets import not_covered
+from airlens.operators.sparse_joins import split_candidates
+from airlens.schemas import STATION_SERIES
+from airlens.session import bounded_tasks
 from airlens.sources.folders import Folder
+from airlens.sources.scratch import materialize
 from airlens.sources.sql_text import identifier
 from airlens.sources.staging import scan_staged_lines
-from airlens.sources.versioned import save_report
+from airlens.sources.versioned import read_report, save_report
 from airlens.sources.views import register_views
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import PullScope
@@ -76,7 +79,7 @@ def roll_warehouse_forward(source: PullSource, runs: Folder, warehouse: Warehous
     archived. Every failed reply is listed in the run's ``reports``, and invalid lines go to quarantine.
     """
     run = _run_folder(runs, warehouse, scope)
-    progress = run / "progress"
+    progress, changed_cities = run / "progress", run / "reports" / "changed_cities"
     months = {(scope.first_date + timedelta(days)).replace(day=1) for days in range(scope.lookback_days + 1)}
 
     def ingest() -> dict:
@@ -85,14 +88,20 @@ def roll_warehouse_forward(source: PullSource, runs: Folder, warehouse: Warehous
         return asdict(ingest_readings(source, run / "staging", run / "reports", scope))
 
     def take_stock(load: Load) -> dict:
-        pulled = load.checked.valid
-        covered = pulled.select(*STATION_DAY).distinct()
-        return _counts(
-            stored=warehouse.all_readings(),
-            replaced=splittable_join(warehouse.all_readings(months), covered, STATION_DAY, "left_semi"),
-            pulled=pulled,
-            new_or_moved=load.stations.join(warehouse.locations.read(), ["location_id", "city"], "left_anti"),
-        )
+        pulled, stations, known = load.checked.valid, materialize(load.stations), warehouse.locations.read()
+        former_cities = known.join(stations, "location_id", "left_semi").select("city")
+        save_report(former_cities.union(stations.select("city")).distinct(), changed_cities)
+        candidates, _ = split_candidates(warehouse.all_readings(months), pulled, STATION_SERIES)
+        with bounded_tasks(warehouse.spark):
+            stock = _counts(
+                stored=warehouse.all_readings(),
+                candidates=candidates,
+                staying=not_covered(candidates, pulled, STATION_SERIES),
+                pulled=pulled,
+                new_or_moved=stations.join(known, ["location_id", "city"], "left_anti"),
+            )
+        stock["replaced"] = stock.pop("candidates") - stock.pop("staying")
+        return stock
 
     def merge() -> dict:
         load = Load(scan_staged_lines(run / "staging"), warehouse, run.name)
@@ -108,9 +117,12 @@ def roll_warehouse_forward(source: PullSource, runs: Folder, warehouse: Warehous
         return held
 
     def renew_means() -> None:
-        # A station's new city also holds for its readings from before the lookback.
-        everything = before["new_or_moved"] or upkeep.means_are_behind(warehouse, run.name)
-        upkeep.rebuild_daily_means(warehouse, None if everything else months)
+        if upkeep.means_are_behind(warehouse, run.name) or not changed_cities.latest_version():
+            upkeep.rebuild_daily_means(warehouse)
+        else:
+            # A station's new city also holds for its readings from before the lookback.
+            changed_months = None if before["new_or_moved"] else months
+            upkeep.rebuild_daily_means(warehouse, changed_months, read_report(changed_cities))
 
     once(progress, "ingest", ingest)
     warehouse.create_tables()

@@ -13,7 +13,7 @@ from airlens.operators.staged import staged_profile
 from airlens.schemas import STATION_DAY
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
-from airlens.sources.scratch import materialize
+from airlens.sources.scratch import DENSE_PARQUET, materialize
 from airlens.sources.staging import append_readings_csv, scan_readings_csv
 from airlens.sources.versioned import save_report
 from airlens.standards import PullScope
@@ -40,7 +40,9 @@ class IngestReport:
 
 def _parsed(spark: SparkSession, source: PullSource) -> list[DataFrame]:
     """The listings and the daily replies, parsed once for both the readings and the account of failed requests."""
-    return concurrently(spark, lambda: materialize(source.sensor_listings), lambda: materialize(source.day_responses))
+    return concurrently(
+        spark, lambda: materialize(source.sensor_listings), lambda: materialize(source.day_responses, DENSE_PARQUET)
+    )
 
 
 def _report_skipped(stations: DataFrame, sensors: DataFrame, requests: DataFrame, reports: Folder) -> int:

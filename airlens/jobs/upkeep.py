@@ -10,6 +10,7 @@ from airlens.jobs.load import Load
 from airlens.jobs.reporting import log
 from airlens.operators import daily, quality, sketches, staged
 from airlens.operators.skew import splittable_join
+from airlens.operators.sparse_joins import sparse_join, split_candidates
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_SERIES
 from airlens.session import concurrently
 from airlens.sources.folders import Folder
@@ -30,18 +31,31 @@ class EditRefused(ValueError):
         self.keys = keys
 
 
-def rebuild_daily_means(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
+def rebuild_daily_means(
+    warehouse: Warehouse, months: Collection[date] | None = None, cities: DataFrame | None = None
+) -> None:
     """Store ``city_daily_avg`` of the readings, archived ones too, in the place of the stored daily means.
 
-    Name ``months`` only if the means of all others are up to date.
+    Name ``months``, or ``cities`` in a column ``city``, only if the means of all others are up to date.
     """
     loads, included = warehouse.measurements.manifest().labels, warehouse.daily_means.manifest().labels
     label = loads[-1] if loads and loads[-1] not in included else None
-    means = daily.city_daily_avg(warehouse.all_readings(months), warehouse.locations.read())
-    stored = warehouse.daily_means.replace(means.withColumn("refreshed_by", F.lit(None)), label, months)
+    readings, stations = warehouse.all_readings(months), warehouse.locations.read()
+    if cities is not None:
+        stations = materialize(_by_city(stations, cities, "left_semi"))
+        readings, _ = split_candidates(readings, stations, ["location_id"])
+    means = daily.city_daily_avg(readings, stations).sortWithinPartitions("date")
+    if cities is not None:
+        unchanged = _by_city(warehouse.daily_means.read(months), cities, "left_anti")
+        means = means.unionByName(unchanged.drop("refreshed_by"))
+    stored = warehouse.daily_means.replace(means.withColumn("refreshed_by", F.lit(None)), label, months, laid_out=True)
     log.info("rebuilt %d daily means", stored)
 
 
+def _by_city(rows: DataFrame, cities: DataFrame, how: str) -> DataFrame:
+    return rows.join(cities.select(F.col("city").alias("_city")), F.col("city").eqNullSafe(F.col("_city")), how)
+
+
 def means_are_behind(warehouse: Warehouse, load_id: str | None = None) -> bool:
     """Whether the means lack any load but this one. Each of their changes is labelled with the last load it covers."""
     means = warehouse.daily_means.manifest()
@@ -109,9 +123,9 @@ def expire_old_readings(warehouse: Warehouse, run_date: date, lookback_days: int
     candidates, is_old = warehouse.measurements.read(months), F.col("date") < cutoff
     if candidates.where(is_old).isEmpty():
         return 0
-    not_archived = candidates.where(is_old).join(warehouse.archive.read(months), "id", "left_anti")
-    archived = warehouse.archive.append(not_archived)
-    warehouse.measurements.replace(candidates.where(~is_old), months=months)
+    not_archived = candidates.where(is_old).join(warehouse.archive.read(months).hint("merge"), "id", "left_anti")
+    archived = warehouse.archive.append(not_archived, laid_out=True)
+    warehouse.measurements.replace(candidates.where(~is_old), months=months, laid_out=True)
     log.info("archived %d readings dated before %s", archived, cutoff)
     return archived
 

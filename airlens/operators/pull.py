@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airlens.functions.dates import days_spanned
 from airlens.operators import replies
 from airlens.operators.skew import splittable_join
+from airlens.operators.sparse_joins import split_candidates
 from airlens.schemas import STAGING_COLUMNS
 from airlens.standards import CORE_PARAMETERS, LOOKBACK_DAYS, PullScope
 
@@ -41,10 +42,10 @@ def flatten_readings(joined: DataFrame) -> DataFrame:
 def pull_readings(station_sensors: DataFrame, day_replies: DataFrame, scope: PullScope) -> DataFrame:
     """One flat reading per given sensor and date in the lookback, from the latest reply that reports it.
 
-    Replies of other sensors are dropped while they are still one row each, and station names are attached only after
-    the shuffle that picks the latest day.
+    Nearly all replies of other sensors are dropped where they are read, while they are still one row each. The rest go
+    when station names are attached, which is only after the shuffle that picks the latest day.
     """
-    wanted = splittable_join(day_replies, station_sensors, ["sensor_id"], "left_semi")
+    wanted, _ = split_candidates(day_replies, station_sensors, ["sensor_id"])
     days = filter_lookback(replies.reported_days(wanted), scope.run_date, scope.lookback_days)
     return flatten_readings(join_station_sensor_days(station_sensors, replies.latest_days(days)))
 
