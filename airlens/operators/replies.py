@@ -13,7 +13,7 @@ from airlens import schemas
 from airlens.functions.dates import local_date, utc_hour
 from airlens.operators.ordering import last_per_key
 from airlens.operators.skew import splittable_join
-from airlens.operators.weeks import pack_weeks, unpack_weeks
+from airlens.operators.weeks import day_columns, pack_weeks, unpack_weeks
 from airlens.sources.scratch import materialize
 from airlens.standards import CORE_PARAMETERS
 
@@ -132,8 +132,16 @@ def dated_days(replies: DataFrame) -> DataFrame:
 
 
 def latest_days(days: DataFrame) -> DataFrame:
-    """The latest version of each sensor's day, even if its value is null."""
-    return last_per_key(days, SENSOR_DAY, RECENCY)
+    """The latest version of each sensor's day, even if its value is null.
+
+    The days of a sensor's week are shuffled as one row. They also come out together, so later steps can pack them too.
+    """
+    others = [name for name in days.columns if name not in SENSOR_DAY]
+    version = F.struct(*RECENCY, *(name for name in others if name not in RECENCY))
+    weekday = F.coalesce(F.weekday("date"), F.lit(0))
+    cells = [F.max(F.when(weekday == number, version)).alias(cell) for number, cell in enumerate(day_columns("latest"))]
+    weeks = days.groupBy("sensor_id", F.date_sub("date", weekday).alias("week")).agg(*cells)
+    return unpack_weeks(weeks, "latest").select(*SENSOR_DAY, *(f"latest.{name}" for name in others))
 
 
 def _merge_versions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

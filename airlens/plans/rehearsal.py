@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlens.session import concurrently
+from airlens.session import bounded_tasks, concurrently
 from airlens.sources.folders import Folder
 from airlens.sources.landing import Landing, write_catalog_json
 from airlens.sources.snapshot import Snapshot
@@ -87,4 +87,5 @@ def replay(
     concurrently(work.spark, *(partial(writer(batch).save, folder.path) for batch, folder in zip(batches, waiting)))
     for number in DELIVERY_ORDER:
         waiting[number].rename_to(work / "inbox" / waiting[number].name)
-        start(work / "inbox").awaitTermination()
+        with bounded_tasks(work.spark):
+            start(work / "inbox").awaitTermination()

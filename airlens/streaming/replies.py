@@ -81,7 +81,9 @@ class LatestReadings:
             output / "current",
             "sensor_id bigint, date date, value double, fetched_at timestamp, response_id bigint, position int",
             dated_by="date",
+            sorted_by=["sensor_id"],
             bucketed_by="sensor_id",
+            dense=True,
         )
 
     def start(self, day_responses: DataFrame, interval: str | None = None) -> StreamingQuery:
