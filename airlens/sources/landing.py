@@ -6,7 +6,7 @@
     day_responses/        one line per reply with a sensor's daily means
     station_catalog/      the catalog saved from the station listing
 
-Other bodies are nested JSON. An error page, which is not, must be left out of its line.
+Other bodies are nested JSON. An error page, which is not, must be left out of its line. Files may be plain or gzipped.
 """
 
 from dataclasses import dataclass
@@ -24,12 +24,16 @@ LANDED_TABLES = ("station_responses", "station_catalog", "sensor_listings", "day
 
 # The default format writes milliseconds only, which would change which of two replies is the later one.
 _WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# Replies repeat their field names for every day. A gzipped file cannot be split, so it is kept small enough for a task.
+_COMPRESSION = {"compression": "gzip", "maxRecordsPerFile": "20000"}
+# About how many bytes of text one byte of gzipped replies holds.
+_GZIP_RATIO = 13
 _READING = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
 
 
 def json_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of JSON lines in the landing format."""
-    return rows.write.format("json").options(**_WRITING)
+    """A writer of gzipped JSON lines in the landing format."""
+    return rows.write.format("json").options(**_WRITING, **_COMPRESSION)
 
 
 def scan_json(folder: Folder, schema: str) -> DataFrame:
@@ -38,7 +42,13 @@ def scan_json(folder: Folder, schema: str) -> DataFrame:
 
 
 def stream_day_responses(folder: Folder, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """Daily replies as their files land."""
+    """Daily replies as their files land, about ``batch_bytes`` of text at a time.
+
+    Spark counts the bytes of files, so the bound is scaled down if the folder holds gzipped ones at the start.
+    """
+    gzipped = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
+    if gzipped.inputFiles():
+        batch_bytes = max(batch_bytes // _GZIP_RATIO, 1)
     reader = folder.spark.readStream.schema(schemas.DAY_RESPONSES).options(**_READING, maxBytesPerTrigger=batch_bytes)
     return reader.json(folder.path)
 
