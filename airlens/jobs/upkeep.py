@@ -137,14 +137,16 @@ def retract_faulty_readings(warehouse: Warehouse, reviews: DataFrame) -> int:
     months concerned are rewritten, in the archive too. Stored daily means follow. Returns how many are newly retracted.
     """
     verdicts = reviews.groupBy(F.col("measurement_id").alias("id")).agg(F.bool_and("is_fault").alias("is_fault"))
-    faulty = materialize(warehouse.all_readings().join(verdicts.where("is_fault"), "id", "left_semi"))
+    confirmed = materialize(verdicts.where("is_fault").select("id"))
+    faulty = materialize(sparse_join(warehouse.all_readings(), confirmed, ["id"], "left_semi"))
     has_means, label, retracted = warehouse.daily_means.manifest().version > 0, None, 0
     if not faulty.isEmpty():
         label = f"retraction-{warehouse.measurements.manifest().version}"
         retracted = warehouse.retracted.append(faulty.join(warehouse.retracted.read(), "id", "left_anti"))
         months, _ = warehouse.measurements.partitions_of(faulty)
-        remaining = warehouse.measurements.read(months).join(faulty, "id", "left_anti")
-        warehouse.measurements.replace(remaining, label, months)
+        suspects, sound = split_candidates(warehouse.measurements.read(months), faulty, ["id"])
+        cleared = warehouse.measurements.lay_out(suspects.join(faulty, "id", "left_anti"))
+        warehouse.measurements.replace(sound.unionByName(cleared), label, months, laid_out=True)
         warehouse.archive.delete(faulty, ["id", "date"])
     if has_means and means_are_behind(warehouse, label):
         rebuild_daily_means(warehouse)

@@ -9,7 +9,7 @@ from airlens.plans.rehearsal import DEFAULT_SCOPE, land_pull_inputs, published_c
 from airlens.schemas import CITY_DAY
 from airlens.session import concurrently
 from airlens.sources import views
-from airlens.sources.scratch import scratch_folder
+from airlens.sources.scratch import materialize, scratch_folder
 from airlens.sources.snapshot import Snapshot
 from airlens.sources.sql_text import literal
 from airlens.standards import PullScope
@@ -44,7 +44,7 @@ def retract_faulty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = published_copy(snapshot, scratch_folder(spark, "retraction"))
     upkeep.retract_faulty_readings(warehouse, snapshot.fault_reviews)
     tables = warehouse.retracted, warehouse.measurements, warehouse.locations, warehouse.thresholds
-    return quality.restated_days(*(table.read() for table in tables))
+    return materialize(quality.restated_days(*(table.read() for table in tables)))
 
 
 def roll_warehouse_forward(spark: SparkSession, data_dir: str, *, scope: PullScope = DEFAULT_SCOPE) -> DataFrame:
