@@ -13,6 +13,8 @@ from airlens.sources.scratch import materialize
 
 # The share of a station's departure from its city that is still there a day later.
 _PERSISTENCE = 0.8
+# About how many readings the series have that one task puts in order.
+READINGS_PER_TASK = 1_000_000
 
 
 def _in_their_series(station_days: DataFrame, is_known: Column) -> DataFrame:
@@ -76,8 +78,10 @@ def impute_missing_days(
     """
     is_known = ~F.dayofmonth("date").eqNullSafe(withheld_day)
     weeks = join_locations(station_weeks(apply_sanity_caps(measurements), mean=("avg", "value")), locations)
-    # Each series is brought together for the window while it still has a seventh of its rows.
-    station_days = unpack_weeks(weeks.repartition(*STATION_SERIES), "mean").select(
+    # Each series is brought together for the window while it still has a seventh of its rows. Spark would size the
+    # tasks by those packed rows, so their number follows the readings instead.
+    tasks = max(measurements.count() // READINGS_PER_TASK + 1, output.spark.sparkContext.defaultParallelism)
+    station_days = unpack_weeks(weeks.repartition(tasks, *STATION_SERIES), "mean").select(
         *STATION_DAY, "city", (F.col("mean") / 1000).alias("level")
     )
     days = materialize(_in_their_series(station_days, is_known))
