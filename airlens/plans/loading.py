@@ -45,7 +45,7 @@ def _copy_of_warehouse(spark: SparkSession, snapshot: Snapshot) -> Warehouse:
     concurrently(
         spark,
         lambda: warehouse.locations.append(snapshot.locations),
-        lambda: warehouse.measurements.append(snapshot.measurements),
+        lambda: warehouse.measurements.append(snapshot.measurements, laid_out=True),
     )
     return warehouse
 
@@ -211,7 +211,7 @@ def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged readings into a copy of the stored ones; every reading with its origin."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse(scratch_folder(spark, "warehouse"))
-    warehouse.measurements.append(snapshot.measurements)
+    warehouse.measurements.append(snapshot.measurements, laid_out=True)
     is_new = F.col("id") > warehouse.measurements.manifest().last_id
     load = Load(snapshot.staged_readings, warehouse, LOAD_ID)
     concurrently(spark, load.quarantine, load.merge_readings)
@@ -231,7 +231,7 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_old_readings(spark: SparkSession, data_dir: str, *, scope: PullScope = DEFAULT_SCOPE) -> DataFrame:
     """Move the readings before the lookback from a copy of the table to an archive; what each store holds."""
     warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    warehouse.measurements.append(Snapshot(spark, data_dir).measurements)
+    warehouse.measurements.append(Snapshot(spark, data_dir).measurements, laid_out=True)
     upkeep.expire_old_readings(warehouse, scope.run_date, scope.lookback_days)
     live = warehouse.measurements.read().withColumn("store", F.lit("live"))
     both = live.unionByName(warehouse.archive.read().withColumn("store", F.lit("archive")))
