@@ -1,13 +1,14 @@
 """The staging CSV: flat readings between a pull and a load.
 
-It is a folder with one subfolder of files per append. A single CSV file from another tool can be read as well. Every
-value survives the round trip, except that empty text comes back as null.
+It is a folder with one subfolder of plain or gzipped files per append. A single CSV file from another tool can be read
+as well. Every value survives the round trip, except that empty text comes back as null.
 """
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from airlens.schemas import STAGED_READINGS, STAGING_COLUMNS, STAGING_CSV
+from airlens.session import bounded_tasks
 from airlens.sources.file_order import number_records, with_split
 from airlens.sources.folders import Folder
 from airlens.sources.literals import literal_rows
@@ -40,14 +41,16 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_WRITING)
 
 
-def append_readings_csv(readings: DataFrame, staging: Folder) -> int:
+def append_readings_csv(readings: DataFrame, staging: Folder, compression: str = "gzip") -> int:
     """Append the seven staging columns as one batch that appears whole or not at all. Returns the rows appended.
 
-    Without rows nothing is appended, not even a header.
+    Without rows nothing is appended, not even a header. Every line repeats its station's name and city, so the files
+    are gzipped unless ``compression`` is "none".
     """
     written = Observation()
-    with staging.draft() as draft:
-        csv_writer(readings.select(*STAGING_COLUMNS).observe(written, F.count("*").alias("rows"))).save(draft.path)
+    lines = readings.select(*STAGING_COLUMNS).observe(written, F.count("*").alias("rows"))
+    with staging.draft() as draft, bounded_tasks(lines.sparkSession):
+        csv_writer(lines).save(draft.path, compression=compression)
         if written.get["rows"]:
             draft.rename_to(staging / f"{_BATCH_PREFIX}{staging.last_number(_BATCH_PREFIX) + 1:08d}")
     return written.get["rows"]
