@@ -293,7 +293,7 @@ def retired_folders(table: Folder) -> list[str]:
 
 def save_report(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as the folder's new version, in the place of the earlier report, and return them as stored."""
-    with folder.new_version() as draft:
+    with folder.new_version() as draft, bounded_tasks(rows.sparkSession):
         rows.write.partitionBy(*partition_by).parquet(draft.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.latest_version().path)
 
