@@ -12,6 +12,7 @@ from airlens.models.store import feature_array, fit_and_save, predict_probabilit
 from airlens.operators.ordering import rows_before
 from airlens.operators.quality import cap_outcome
 from airlens.operators.skew import splittable_join
+from airlens.operators.sparse_joins import sparse_join
 from airlens.operators.station_health import stuck_sensor_runs
 from airlens.operators.weeks import day_columns, pack_weeks, pool_weeks, unpack_weeks
 from airlens.schemas import CITY_DAY, CITY_SERIES, STATION_DAY, STATION_SERIES
@@ -43,7 +44,7 @@ def _expected_levels(readings: DataFrame, locations: DataFrame) -> tuple[DataFra
 
     A city's swing starts from that of the whole network, so a city's only station is not judged by itself.
     """
-    positive = readings.where(F.col("value") > 0)
+    positive = readings.where(F.col("value") > 0).withColumn("log_level", log_level(F.col("value")))
     usual = materialize(
         positive.groupBy(*STATION_SERIES)
         .agg(_rough_median("log_level").alias("usual"))
@@ -53,7 +54,7 @@ def _expected_levels(readings: DataFrame, locations: DataFrame) -> tuple[DataFra
     weeks = weeks.withColumns({day: F.col(day) - F.col("usual") for day in day_columns("own")})
     pooled = pool_weeks(weeks, CITY_SERIES, own=("avg", "own"), stations=("count", "own"))
     cities = unpack_weeks(materialize(pooled), "own", "stations")
-    network = cities.groupBy("parameter", "date").agg(_rough_median("own").alias("network"))
+    network = materialize(cities.groupBy("parameter", "date").agg(_rough_median("own").alias("network")))
     pull = clamp(F.col("own") - F.col("network"), -_LARGEST_PULL, _LARGEST_PULL) * (1 - 1 / F.col("stations"))
     swings = splittable_join(cities, network, ["parameter", "date"])
     return usual, swings.select(*CITY_DAY, (F.col("network") + pull).alias("swing"))
@@ -71,7 +72,7 @@ def _is_implausible() -> Column:
 
 def _features() -> Column:
     value = F.col("value")
-    excess = F.when(value > 0, F.col("log_level") - F.col("usual") - F.coalesce("swing", F.lit(0.0)))
+    excess = F.when(value > 0, log_level(value) - F.col("usual") - F.coalesce("swing", F.lit(0.0)))
     return feature_array(
         [
             _is_implausible(),
@@ -108,17 +109,19 @@ def classify_sensor_faults(
     its value has stood still. The model is saved in ``model`` and applied as loaded from there. Later labels are
     returned and used to record the quality, and for nothing else.
     """
-    readings = measurements.where(F.col("value").isNotNull()).withColumn("log_level", log_level(F.col("value")))
-    (usual, swings), stuck = concurrently(
-        model.spark, lambda: _expected_levels(readings, locations), lambda: _stuck_days(measurements)
+    readings = measurements.where(F.col("value").isNotNull())
+    (usual, swings), stuck, labels = concurrently(
+        model.spark,
+        lambda: _expected_levels(readings, locations),
+        lambda: _stuck_days(measurements),
+        lambda: materialize(agreed_labels(reviews)),
     )
     is_later = F.col("date") >= cutoff
+    wanted = sparse_join(readings, labels, ["id"], "left").where(is_later | F.col("label").isNotNull())
     described = materialize(
-        readings.join(agreed_labels(reviews), "id", "left")
-        .where(is_later | F.col("label").isNotNull())
+        sparse_join(wanted, stuck, [*STATION_DAY, "value"], "left")
         .join(usual, STATION_SERIES, "left")
         .join(swings, CITY_DAY, "left")
-        .join(stuck, [*STATION_DAY, "value"], "left")
         .select("id", "date", "label", _is_implausible().alias("is_implausible"), _features())
     )
     fit_and_save(LogisticRegression(regParam=0.01, tol=1e-4), described.where(~is_later), model)
