roll_warehouse_forward: work out what a pull changes only once

Symptom: The recurring update read about sixteen times as many rows as its input holds.
Evidence: Its counts and reports redid the work of the ingest and the merge: replaced readings were searched for twice, the pulled days packed four times, the stations derived twice and the landed JSON parsed twice. Counting and merging read 107 M of the 204 M rows.
Fix: The merge is planned once, from pulled days that are packed once, and the reconciliation and the write share that plan. Failed replies are listed from the parsed tables, and the archive's last date comes from its last month.
Effect: at 1 GB of input CPU 2885 -> 2163 s, shuffle 5.07 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 5.80 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 15230 -> 10138 s, shuffle 39.82 -> 38.30 GB, spill 0.05 -> 0.00 GB, read 37.55 -> 33.89 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 923 -> 539 MB; with hot keys, at 1 GB of input CPU 2625 -> 2219 s, shuffle 5.37 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 6.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from airlens.jobs import upkeep
 from airlens.jobs.ingest import PullSource, ingest_readings
-from airlens.jobs.load import Load
+from airlens.jobs.load import Load, MergePlan
 from airlens.jobs.reporting import once, reconcile
-from airlens.operators import replies, staged
-from airlens.operators.day_sets import not_covered
-from airlens.operators.sparse_joins import split_candidates
-from airlens.schemas import STATION_SERIES
+from airlens.operators import staged
 from airlens.session import bounded_tasks
 from airlens.sources.folders import Folder
 from airlens.sources.scratch import materialize
@@ -41,6 +38,22 @@ def _counts(**tables: DataFrame) -> dict[str, int]:
     return dict(staged.row_counts(tables).select("table_name", "row_count").collect())
 
 
+def _count_replaced(warehouse: Warehouse, plan: MergePlan) -> int:
+    """The stored readings that give way in a merge. One that is both live and archived counts once."""
+    replaced = 0
+    if live := plan.live:
+        found = _counts(candidates=live.candidates, spared=live.spared)
+        replaced += found["candidates"] - found["spared"]
+    if archived := plan.archived:
+        months, _ = archived.touched
+        found = _counts(
+            candidates=warehouse.no_longer_live(archived.candidates, months),
+            spared=warehouse.no_longer_live(archived.spared, months),
+        )
+        replaced += found["candidates"] - found["spared"]
+    return replaced
+
+
 def responses_to_ranking(
     source: PullSource, runs: Folder, warehouse: Warehouse, scope: PullScope, merge: bool = False
 ) -> DataFrame:
@@ -83,25 +96,19 @@ def roll_warehouse_forward(source: PullSource, runs: Folder, warehouse: Warehous
     months = {(scope.first_date + timedelta(days)).replace(day=1) for days in range(scope.lookback_days + 1)}
 
     def ingest() -> dict:
-        _, failed = replies.split_failed_responses(replies.request_log(source.sensor_listings, source.day_responses))
-        save_report(failed.distinct(), run / "reports" / "failed_replies")
-        return asdict(ingest_readings(source, run / "staging", run / "reports", scope))
+        return asdict(ingest_readings(source, run / "staging", run / "reports", scope, list_failed=True))
 
     def take_stock(load: Load) -> dict:
-        pulled, stations, known = load.checked.valid, materialize(load.stations), warehouse.locations.read()
+        plan = load.plan_merge()
+        stations, known = plan.stations, warehouse.locations.read()
         former_cities = known.join(stations, "location_id", "left_semi").select("city")
         save_report(former_cities.union(stations.select("city")).distinct(), changed_cities)
-        candidates, _ = split_candidates(warehouse.all_readings(months), pulled, STATION_SERIES)
         with bounded_tasks(warehouse.spark):
             stock = _counts(
                 stored=warehouse.all_readings(),
-                candidates=candidates,
-                staying=not_covered(candidates, pulled, STATION_SERIES),
-                pulled=pulled,
                 new_or_moved=stations.join(known, ["location_id", "city"], "left_anti"),
             )
-        stock["replaced"] = stock.pop("candidates") - stock.pop("staying")
-        return stock
+            return stock | {"replaced": _count_replaced(warehouse, plan), "pulled": load.checked.within_rules}
 
     def merge() -> dict:
         load = Load(scan_staged_lines(run / "staging"), warehouse, run.name)

@@ -83,18 +83,25 @@ def trial_pull(
     return readings
 
 
-def ingest_readings(source: PullSource, staging: Folder, reports: Folder, scope: PullScope) -> IngestReport:
+def ingest_readings(
+    source: PullSource, staging: Folder, reports: Folder, scope: PullScope, list_failed: bool = False
+) -> IngestReport:
     """Append the readings of all target stations that have no staged line yet.
 
     The same call starts a pull and resumes one. The append is all-or-nothing, so a stop never leaves a station half
     staged, and a second run appends nothing. Stations and sensors that no good reply covers are stored under
-    ``reports`` as ``skipped``, with their last status, and the counts as ``figures``.
+    ``reports`` as ``skipped``, with their last status, and the counts as ``figures``. With ``list_failed``, every
+    failed reply is stored there too, as ``failed_replies``.
     """
     targets, (listings, day_replies) = concurrently(
         staging.spark,
         lambda: materialize(stations.target_stations(source.station_catalog, scope.cities)),
         lambda: _parsed(staging.spark, source),
     )
+    requests = replies.request_log(listings, day_replies)
+    if list_failed:
+        _, failed = replies.split_failed_responses(requests)
+        save_report(failed.distinct(), reports / "failed_replies")
     pending = targets
     if staging.exists():
         pending = materialize(stations.pending_stations(targets, scan_readings_csv(staging)))
@@ -104,7 +111,7 @@ def ingest_readings(source: PullSource, staging: Folder, reports: Folder, scope:
         lambda: append_readings_csv(pull.pull_readings(sensors, day_replies, scope), staging),
         targets.count,
         pending.count,
-        lambda: _report_skipped(pending, sensors, replies.request_log(listings, day_replies), reports),
+        lambda: _report_skipped(pending, sensors, requests, reports),
     )
     report = IngestReport(target_count - pending_count, pending_count, appended)
     save_figures(reports, "pull", **asdict(report), skipped=skipped)

@@ -56,14 +56,15 @@ def unpack_days(sets: DataFrame, days: Column | None = None) -> DataFrame:
     )
 
 
-def not_covered(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_covered(rows: DataFrame, others: DataFrame, keys: Sequence[str], packed: bool = False) -> DataFrame:
     """The rows whose keys and ``date`` do not occur in ``others``, as an anti join gives them.
 
     The dates that are left over are found between the sets of both sides. Only rows that may lie on such a date are
-    shuffled and checked, so rows that ``others`` covers are mostly dropped where they are read.
+    shuffled and checked, so rows that ``others`` covers are mostly dropped where they are read. Both sides are read
+    twice, so a caller that has stored the ``pack_days`` of ``others`` passes those instead, as ``packed``.
     """
     block, offset = [*keys, "start"], F.pmod(F.unix_date("date"), F.lit(BLOCK_DAYS))
-    covered = pack_days(others, keys).withColumnRenamed("days", "_covered").hint("merge")
+    covered = (others if packed else pack_days(others, keys)).withColumnRenamed("days", "_covered").hint("merge")
     covered_days = F.coalesce("_covered", F.lit(0))
     dated = rows.where(F.col("date").isNotNull())
     left_over = unpack_days(pack_days(dated, keys).join(covered, block, "left"), without(F.col("days"), covered_days))

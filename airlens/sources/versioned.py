@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airlens.operators.day_sets import not_covered
+from airlens.operators.day_sets import not_covered, pack_days, unite_days, unpack_days
 from airlens.operators.skew import splittable_join
 from airlens.operators.sparse_joins import split_candidates
 from airlens.session import bounded_tasks
 from airlens.sources.folders import VERSION_PREFIX, Folder
 from airlens.sources.literals import literal_rows
-from airlens.sources.scratch import DENSE_PARQUET
+from airlens.sources.scratch import DENSE_PARQUET, materialize
 from airlens.sources.sql_text import identifier, literal
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,24 @@ class Manifest:
     last_id: int = 0
 
 
+@dataclass(frozen=True)
+class Overlap:
+    """How the keys of an upsert or a delete meet the stored rows. It holds until the table next changes.
+
+    In the ``touched`` months and buckets, the ``candidates`` may have one of the keys, and the ``spared`` among them
+    turn out not to. Any other rows there are ``untouched``.
+    """
+
+    touched: tuple[list[date] | None, list[int] | None]
+    candidates: DataFrame
+    spared: DataFrame
+    untouched: DataFrame | None = None
+
+    def materialized(self) -> "Overlap":
+        """The same with the spared rows worked out once, for a caller that reads them before it makes the change."""
+        return Overlap(self.touched, self.candidates, materialize(self.spared, DENSE_PARQUET), self.untouched)
+
+
 def _read_manifest(table: Folder) -> Manifest:
     latest = table.latest_version()
     return Manifest(**json.loads(latest.read_text(_MANIFEST))) if latest else Manifest()
@@ -157,19 +175,35 @@ class VersionedTable:
         """Put rows in the place of the whole table or of some partitions. Returns the number written."""
         return self._commit(rows, label, laid_out, stays=lambda folder: not _lies_in(folder, months, buckets))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> int:
-        """Put rows in the place of all stored rows with the same keys, which must include the partitioning columns."""
+    def overlap(self, rows: DataFrame, keys: Sequence[str]) -> Overlap:
+        """Find the stored rows that stay if those with the given keys go. ``upsert`` and ``delete`` can reuse it."""
+        series = [key for key in keys if key != "date"]
+        if self.dense and series and "date" in keys and self.manifest().folders:
+            days = materialize(pack_days(rows, series))
+            partitioning = [key for key in series if key in (self.dated_by, self.bucketed_by)]
+            touched = self.partitions_of(unpack_days(unite_days(days, partitioning)))
+            candidates, untouched = split_candidates(self.read(*touched), days, series)
+            return Overlap(touched, candidates, not_covered(candidates, days, series, packed=True), untouched)
         touched = self.partitions_of(rows)
-        staying = self._without(self.read(*touched), rows, keys)
+        stored = self.read(*touched)
+        return Overlap(touched, stored, splittable_join(stored, rows.select(*keys).distinct(), keys, "left_anti"))
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, overlap: Overlap | None = None
+    ) -> int:
+        """Put rows in the place of all stored rows with the same keys, which must include the partitioning columns."""
+        overlap = overlap or self.overlap(rows, keys)
         incoming = rows.sortWithinPartitions(*self._order()) if self.dense and self._order() else rows
-        return self.replace(staying.unionByName(incoming), label, *touched, laid_out=self.dense)
+        return self.replace(self._without(overlap).unionByName(incoming), label, *overlap.touched, laid_out=self.dense)
 
-    def delete(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+    def delete(
+        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, overlap: Overlap | None = None
+    ) -> None:
         """Take out the stored rows with the same keys. Nothing is written if their partitions are empty."""
         if folders := self.manifest().folders:
-            touched = self.partitions_of(rows)
-            if any(_lies_in(folder, *touched) for folder in folders):
-                self.replace(self._without(self.read(*touched), rows, keys), label, *touched, laid_out=self.dense)
+            overlap = overlap or self.overlap(rows, keys)
+            if any(_lies_in(folder, *overlap.touched) for folder in folders):
+                self.replace(self._without(overlap), label, *overlap.touched, laid_out=self.dense)
 
     def compact(self) -> None:
         """Rewrite the small files that many appends have left as few large ones."""
@@ -183,14 +217,10 @@ class VersionedTable:
         grouped = rows.withColumns({name: F.expr(rule) for name, rule in layout.items()}).hint("rebalance", *layout)
         return grouped.sortWithinPartitions(*layout, *self._order()).drop(*layout)
 
-    def _without(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that have none of the given keys. Those of a dense table are laid out."""
-        series = [key for key in keys if key != "date"]
-        if self.dense and series and "date" in keys and self.manifest().folders:
-            candidates, untouched = split_candidates(stored, rows, series)
-            return untouched.unionByName(self.lay_out(not_covered(candidates, rows, series)))
-        staying = splittable_join(stored, rows.select(*keys).distinct(), keys, "left_anti")
-        return self.lay_out(staying) if self.dense else staying
+    def _without(self, overlap: Overlap) -> DataFrame:
+        """The rows of the touched partitions that have none of the keys. Those of a dense table are laid out."""
+        spared = self.lay_out(overlap.spared) if self.dense else overlap.spared
+        return spared if overlap.untouched is None else overlap.untouched.unionByName(spared)
 
     def _order(self) -> list[str]:
         return list(filter(None, [self.dated_by, *self.sorted_by]))

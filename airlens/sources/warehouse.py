@@ -49,11 +49,16 @@ class Warehouse:
         archived = [month for month in self.archive.months() if months is None or month in months]
         if not archived:
             return self.measurements.read(months)
-        old, live = self.archive.read(archived), self.measurements.read(archived)
+        return self.measurements.read(months).unionByName(self.no_longer_live(self.archive.read(archived), archived))
+
+    def no_longer_live(self, old: DataFrame, months: Collection[date]) -> DataFrame:
+        """Archived readings of the given months, without those that an expiry which stopped halfway also left live."""
+        archived = [month for month in self.archive.months() if month in months]
+        live, last_date = self.measurements.read(archived), self.archive.read(archived[-1:]).agg(F.max("date"))
         # A finished expiry leaves no live reading as old as an archived one, and so none that is in both tables.
-        if not live.where(F.col("date") <= old.agg(F.max("date")).scalar()).isEmpty():
-            old = old.join(live.hint("merge"), "id", "left_anti")
-        return self.measurements.read(months).unionByName(old)
+        if live.where(F.col("date") <= last_date.scalar()).isEmpty():
+            return old
+        return old.join(live.hint("merge"), "id", "left_anti")
 
     def in_sql(self) -> "Warehouse":
         """The same tables in the database that the catalog has for this folder, or in a new one named after it."""

@@ -1,4 +1,4 @@
-"""What the tasks of a block of code shuffled, wrote and held in memory, and made-up tables large enough to show it."""
+"""What the tasks of a block read, shuffled, wrote and held in memory, and made-up tables large enough to show it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +14,7 @@ DAYS = 56
 
 @dataclass
 class Costs:
+    read_rows: int = 0
     shuffled_rows: int = 0
     written_bytes: int = 0
     memory_of_writes: int = 0
@@ -36,6 +37,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
     # In a long session Spark soon forgets the stages that it skipped.
     for number in filter(tracker.getStageInfo, stages):
         stage = context.statusStore().lastStageAttempt(number)
+        costs.read_rows += stage.inputRecords()
         costs.shuffled_rows += stage.shuffleWriteRecords()
         costs.written_bytes += stage.outputBytes()
         costs.memory_of_writes += stage.peakExecutionMemory() if stage.outputRecords() else 0

@@ -8,15 +8,27 @@ import pytest
 
 from airlens import schemas
 from airlens.jobs.end_to_end import roll_warehouse_forward
-from airlens.jobs.upkeep import rebuild_daily_means
+from airlens.jobs.upkeep import expire_old_readings, rebuild_daily_means
 from airlens.operators import sparse_joins
 from airlens.operators.daily import city_daily_avg
 from airlens.operators.day_sets import not_covered
+from airlens.schemas import STATION_DAY
 from airlens.session import SPLIT_BYTES, bounded_tasks
 from airlens.sources.warehouse import Warehouse
 from airlens.standards import PullScope
 from tests.costs import DAYS, daily_readings, measured
-from tests.rows import UNIT, bag, day, day_reply, frame, instant, locations
+from tests.crashes import crash_before_publishing
+from tests.rows import UNIT, bag, day, day_reply, frame, instant, locations, measurements
+
+
+def pull_of(spark, stations: range, values: dict) -> SimpleNamespace:
+    """Landed replies in which one sensor of each station reports the given values."""
+    listings = [(n, n, instant(0), 200, n, ("pm25", UNIT)) for n in stations]
+    return SimpleNamespace(
+        station_catalog=frame(spark, schemas.STATION_CATALOG, [(n, n, "Site", "Pune", None, None) for n in stations]),
+        sensor_listings=frame(spark, schemas.SENSOR_LISTINGS, listings),
+        day_responses=frame(spark, schemas.DAY_RESPONSES, [day_reply(n, n, 0, values) for n in stations]),
+    )
 
 
 def test_an_update_shuffles_a_fraction_of_the_warehouse_and_its_means_equal_a_rebuild(spark, work):
@@ -39,6 +51,46 @@ def test_an_update_shuffles_a_fraction_of_the_warehouse_and_its_means_equal_a_re
     assert costs.shuffled_rows < 300 * DAYS
 
 
+def test_an_update_looks_for_the_replaced_readings_once(spark, work):
+    warehouse, stored = Warehouse(work / "warehouse", "rolled_once"), 100 * DAYS
+    warehouse.create_tables()
+    warehouse.measurements.append(daily_readings(spark, 100))
+    source = pull_of(spark, range(50), {day(offset): 1.0 for offset in range(1, DAYS)})
+    with measured(spark) as costs:
+        counts = roll_warehouse_forward(source, work / "runs", warehouse, PullScope(day(DAYS), DAYS))
+    pulled = 50 * (DAYS - 1)
+    assert counts == {"stored": stored, "replaced": pulled, "pulled": pulled, "live": stored, "archived": 0}
+    assert costs.read_rows < 8 * stored + 10 * pulled
+
+
+@pytest.mark.parametrize("stations, lookback, replaced, pulled", [(range(1, 2), 8, 4, 3), (range(0), 3, 0, 0)])
+def test_an_update_counts_odd_and_half_archived_readings_once(spark, work, stations, lookback, replaced, pulled):
+    warehouse = Warehouse(work / "warehouse", f"rolled_oddly_{pulled}")
+    warehouse.create_tables()
+    covered = [(1, "pm25", day(1), 1), (1, "pm25", day(3), 2), (1, "pm25", day(3), 2), (1, "pm25", day(6), None)]
+    others = [(1, "pm25", when, 3) for when in (day(-40), day(0), day(5), day(7))]
+    others += [(None, "pm25", day(1), 4), (1, None, day(6), 5)]
+    warehouse.measurements.append(measurements(spark, covered + others))
+    expire_old_readings(warehouse, day(2), 0)
+    with crash_before_publishing("/measurements/"):
+        expire_old_readings(warehouse, day(5), 0)
+    staying = bag(warehouse.all_readings().where(f"id > {replaced}"))
+    source = pull_of(spark, stations, {day(1): 9.0, day(3): None, day(6): 9.0, day(7): 1e12})
+    counts = roll_warehouse_forward(source, work / "runs", warehouse, PullScope(day(8), lookback))
+    assert (counts["stored"], counts["replaced"], counts["pulled"]) == (10, replaced, pulled)
+    assert bag(warehouse.all_readings().where("id <= 10")) == staying
+
+
+def test_null_keys_replace_nothing_and_repeated_keys_all_give_way(spark, work):
+    table = Warehouse(work).measurements
+    odd = [(None, "o3", day(0), 1), (1, None, day(0), 1), (1, "o3", None, 1)]
+    table.append(measurements(spark, [*odd, (1, "o3", day(0), 1), (1, "o3", day(0), 1), (1, "o3", day(40), 1)]))
+    incoming = measurements(spark, [*odd, (1, "o3", day(0), 2), (1, "o3", day(0), 2)], first_id=10)
+    expected = bag(table.read().join(incoming, STATION_DAY, "left_anti"), *incoming.columns) + bag(incoming)
+    table.upsert(incoming, STATION_DAY)
+    assert bag(table.read()) == expected
+
+
 @pytest.mark.parametrize("words", [1, sparse_joins.FILTER_WORDS])
 def test_filtered_joins_are_exact_with_nulls_repeats_and_a_full_filter(spark, words):
     rng = random.Random(0)
