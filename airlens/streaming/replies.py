@@ -33,9 +33,12 @@ class _SeenReplies:
         """Yield each new reply once. They count as seen only after the block, so a repeated batch gets them again."""
         dated = batch.withColumn("fetched_on", utc_date(F.col("fetched_at")))
         with cached(dated.dropDuplicates(["response_id"])) as arrived:
-            new = arrived.join(self._ids.read(*self._ids.partitions_of(arrived)), "response_id", "left_anti")
-            yield new
-            self._ids.append(new, label)
+            seen = self._ids.read(*self._ids.partitions_of(arrived))
+            # Several writes read the new replies. They share one lookup, as the seen ids can far outnumber a batch.
+            with cached(arrived.select("response_id").join(seen, "response_id", "left_semi")) as copies:
+                new = arrived if copies.isEmpty() else arrived.join(copies, "response_id", "left_anti")
+                yield new
+                self._ids.append(new, label)
 
 
 class ReadingIngest:
